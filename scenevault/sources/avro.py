@@ -1,0 +1,47 @@
+"""Writing Avro container files, for the few types that Iceberg manifests use.
+
+Spark's Avro source is a separate package and cannot put table properties in a file's header.
+"""
+
+import json
+import uuid
+from collections.abc import Mapping, Sequence
+
+MAGIC = b"Obj\x01"
+
+
+def container(schema: dict, records: Sequence[Mapping], properties: Mapping[str, str]) -> bytes:
+    """Encode records as an uncompressed Avro file with one block."""
+    header = {"avro.schema": json.dumps(schema), "avro.codec": "null", **properties}
+    entries = b"".join(_encode("string", text) for entry in header.items() for text in entry)
+    block = b"".join(_encode(schema, record) for record in records)
+    sync = uuid.uuid4().bytes
+    parts = (MAGIC, _long(len(header)), entries, _long(0), sync)
+    return b"".join((*parts, _long(len(records)), _encode("bytes", block), sync))
+
+
+def _encode(schema: dict | list | str, value: object) -> bytes:
+    match schema:
+        case "int" | "long":
+            return _long(value)
+        case "string":
+            return _encode("bytes", value.encode())
+        case "bytes":
+            return _long(len(value)) + value
+        case ["null", present]:
+            return _long(0) if value is None else _long(1) + _encode(present, value)
+        case {"type": "array", "items": items}:
+            elements = b"".join(_encode(items, element) for element in value)
+            return (_long(len(value)) + elements if value else b"") + _long(0)
+        case {"type": "record", "fields": fields}:
+            return b"".join(_encode(field["type"], value.get(field["name"])) for field in fields)
+    raise TypeError(f"no Avro encoding for {schema}")
+
+
+def _long(value: int) -> bytes:
+    """Encode a number in zig-zag order, seven bits to a byte."""
+    rest, encoded = (value << 1) ^ (value >> 63), bytearray()
+    while rest > 0x7F:
+        encoded.append(rest & 0x7F | 0x80)
+        rest >>= 7
+    return bytes([*encoded, rest])
