@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from scenevault.functions.sql import literal
 from scenevault.jobs.build import fetch_items
 from scenevault.layout import MONTH_KEY
+from scenevault.model import Month
 from scenevault.operators import quality
 from scenevault.operators.frames import summarise, union_all, with_columns
 from scenevault.operators.items import usable_items
@@ -47,7 +48,9 @@ def dedupe(scenes: DataFrame, destination: Archive) -> DataFrame:
     """Write one row per scene, and return them as stored. Rows without id go to quarantine."""
     quarantine = storage.join(destination.root, f"reports/rows_without_id/{uuid.uuid4().hex}")
     write_report(scenes.where("id IS NULL"), quarantine)
-    write_in_curve_order(quality.first_copies(scenes.drop("n_copies", "n_months")), destination)
+    months = months_of(scenes)
+    kept = quality.first_copies(scenes.drop("n_copies", "n_months"))
+    destination.clear_months(set(months) - set(write_in_curve_order(kept, destination)))
     return destination.read()
 
 
@@ -77,10 +80,10 @@ def upsert(archive: Archive, links: DataFrame, documents: DataFrame) -> DataFram
     return with_columns(archive.read(), action=f"IF(merge_run = {run_id}, merge_action, 'kept')")
 
 
-def write_in_curve_order(scenes: DataFrame, archive: Archive) -> None:
+def write_in_curve_order(scenes: DataFrame, archive: Archive) -> list[Month]:
     """Replace the rows' months. The rows are checkpointed first, so they may come from there."""
     placed = with_curve_index(scenes.checkpoint(), "id")
-    archive.replace_months(
+    return archive.replace_months(
         with_columns(placed, scene_order=SCENE_ORDER),
         order=["curve_index", "scene_order"],
         unstored=["scene_order"],

@@ -10,10 +10,16 @@ from importlib.resources.abc import Traversable
 
 
 def statements() -> dict[str, str]:
-    """Give each run's statement by name, with the shared tables that it needs in front."""
-    folder = resources.files(__name__)
-    shared = _read_all(folder / "shared")
-    return {name: _self_contained(text, shared) for name, text in _read_all(folder).items()}
+    """Give each run's statement by name."""
+    texts = _read_all(resources.files(__name__))
+    return {name: self_contained(text) for name, text in texts.items()}
+
+
+def self_contained(text: str) -> str:
+    """Put the shared tables that a statement needs in front of it."""
+    shared = _read_all(resources.files(__name__) / "shared")
+    tables = ",\n".join(f"{name} AS (\n{shared[name]})" for name in _needed(text, shared))
+    return f"WITH {tables}\nSELECT * FROM (\n{text})" if tables else text
 
 
 def _read_all(folder: Traversable) -> dict[str, str]:
@@ -21,11 +27,6 @@ def _read_all(folder: Traversable) -> dict[str, str]:
     return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
 
 
-def _self_contained(text: str, shared: dict[str, str]) -> str:
-    tables = ",\n".join(f"{name} AS (\n{shared[name]})" for name in _needed(text, shared))
-    return f"WITH {tables}\nSELECT * FROM (\n{text})" if tables else text
-
-
 def _needed(text: str, shared: dict[str, str]) -> list[str]:
     """Name the shared tables that a text reads, each after those that it reads itself."""
     read = [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text) if name in shared]

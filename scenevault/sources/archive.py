@@ -94,7 +94,7 @@ class Archive:
         months: Iterable[Month] | None = None,
         order: Sequence[str] = (),
         unstored: Sequence[str] = (),
-    ) -> None:
+    ) -> list[Month]:
         """Write the rows of `months`, by default all, in place of what these months held.
 
         With an `order`, rows follow it within and across each month's files. Either way a
@@ -116,6 +116,15 @@ class Archive:
                 self._mark_finished(month)
 
         concurrently(self.spark, write, sorted({month.collection_id for month in months}))
+        return months
+
+    def clear_months(self, months: Iterable[Month]) -> set[Month]:
+        """Empty those of the months that are stored, and tell which these were."""
+        months = set(months)
+        keys = {month.collection_id for month in months}
+        stored = months & {month for key in keys for month in self.stored_months(key)}
+        self.write_empty_months(stored)
+        return stored
 
     def write_empty_months(self, months: Iterable[Month]) -> None:
         """Store each month as one file without rows, in place of what it held."""
