@@ -1,33 +1,72 @@
-"""Strict, field-by-field reading of JSON.
+"""Reading JSON by a stated shape, strictly and field by field.
 
 Spark's JSON reader is lenient where a catalogue needs strictness (it ignores trailing text and
-reads numbers as strings) and strict where it needs leniency (one mistyped field spoils a
-record). So a body is parsed once into VARIANT fields, and each field is then read by its
-stated type: a value of another JSON type becomes null and affects nothing else.
+reads any value as a string) and strict where it needs leniency (one mistyped field spoils a
+record). Here a value of another JSON type than stated becomes null and affects nothing else.
+
+A shape is a dict for an object, a one-element list for an array, `Members` for an object with
+any keys, or one of the leaves below.
 """
 
 from collections.abc import Iterable
+from typing import NamedTuple
+
+from scenevault.functions.sql import first_label, let, literal, named
 
-from pyspark.sql import types as T
+TEXT, NUMBER, INTEGER, LONG, BOOLEAN = "string", "double", "int", "bigint", "boolean"
 
-from scenevault.functions import times
-from scenevault.functions.sql import first_label, let, literal
+# Any JSON value as a VARIANT, and an object that is left as JSON text.
+ANYTHING, OBJECT_TEXT = "variant", "object text"
 
 STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'malformed')"
 )
 
+# What Spark's reader makes of a value that is no string, when it is asked for one.
+OTHER_VALUE_AS_TEXT = r'\A([\[{]|(true|false|-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?|"-?Infinity")\z)'
 
-def parse_object(body: str, fields: str) -> str:
-    """Parse a body into a struct of `fields`; null unless it is exactly one valid JSON object.
 
-    The body is parsed as the first of two array elements, so text after it is a syntax error.
+class Members(NamedTuple):
+    """An object with any keys, read as a map."""
+
+    of: "Shape"
+
+
+type Shape = dict[str, Shape] | list[Shape] | Members | str
+
+
+def read_object(body: str, shape: dict[str, Shape]) -> str:
+    """Read a body as a struct of `shape`; null unless it is exactly one valid JSON object.
+
+    Nearly all bodies are as stated and take one pass of the typed reader. Those that it
+    rejects, or that it may have misread, are read again through VARIANT, which knows each
+    value's JSON type but is several times slower.
     """
-    schema = literal(f"pair array<struct<{fields}>>, malformed string")
-    parsed = f"""from_json(concat('{{"pair":[', {body}, ',null]}}'), {schema}, {STRICT_OPTIONS})"""
-    whole = "json.malformed IS NULL AND array_size(json.pair) = 2 AND get(json.pair, 1) IS NULL"
-    return let("json", parsed, f"IF({whole}, get(json.pair, 0), NULL)")
+    members = {
+        key: f"IF({_is_object('json', key)}, texts.`{key}`, NULL)"
+        if member == OBJECT_TEXT
+        else _from_variant("json", key, member)
+        for key, member in shape.items()
+    }
+    careful = let(
+        "texts",
+        _parse(body, dict.fromkeys(shape, TEXT)),
+        f"IF(texts IS NULL, NULL, {let('json', f'try_parse_json({body})', named(members))})",
+    )
+    trusted = f"quick IS NOT NULL AND ({_doubts(body, 'quick', shape)}) IS NOT TRUE"
+    return let("quick", _parse(body, shape), f"IF({trusted}, quick, {careful})")
+
+
+def spark_type(shape: Shape) -> str:
+    match shape:
+        case dict():
+            return f"struct<{', '.join(f'`{key}`: {spark_type(s)}' for key, s in shape.items())}>"
+        case Members(member):
+            return f"map<string, {spark_type(member)}>"
+        case [element]:
+            return f"array<{spark_type(element)}>"
+    return TEXT if shape == OBJECT_TEXT else shape
 
 
 def cast(value: str, key: str | None, data_type: str) -> str:
@@ -37,62 +76,18 @@ def cast(value: str, key: str | None, data_type: str) -> str:
 
 
 def text(value: str, key: str | None = None) -> str:
-    """Read a JSON string. Nothing else casts to binary, which makes this a cheap type test."""
+    """Read a variant that holds a string. Nothing else casts to binary."""
     return f"CAST({cast(value, key, 'binary')} AS string)"
 
 
-def number(value: str, key: str | None = None) -> str:
-    digits = f"try_cast({cast(value, key, 'string')} AS double)"
-    return f"IF({cast(value, key, 'binary')} IS NULL, {digits}, NULL)"
-
-
-def is_object(value: str, key: str | None = None) -> str:
-    return f"{cast(value, key, 'struct<>')} IS NOT NULL"
-
-
-def member_texts(value: str, key: str, member: str) -> str:
-    """Read one string from each object of an array, with a null for every other element."""
-    objects = cast(value, key, f"array<struct<{member}: binary>>")
-    return f"CAST({objects}.{member} AS array<string>)"
-
-
-def typed(value: str, key: str | None, data_type: T.DataType) -> str:
-    """Read a variant, or its member `key`, by a stated type. Timestamps come from time text."""
-    match data_type:
-        case T.StringType():
-            return text(value, key)
-        case T.TimestampType():
-            return times.instant(text(value, key))
-        case T.DoubleType():
-            return number(value, key)
-        case T.IntegerType() | T.LongType() | T.BooleanType():
-            stored = "BOOLEAN" if data_type == T.BooleanType() else "BIGINT"
-            fits = f"schema_of_variant({cast(value, key, 'variant')}) = '{stored}'"
-            return f"IF({fits}, {cast(value, key, data_type.simpleString())}, NULL)"
-        case T.ArrayType(elementType=T.StringType()):
-            return f"CAST({cast(value, key, 'array<binary>')} AS array<string>)"
-        case T.ArrayType(elementType=element):
-            elements = cast(value, key, "array<variant>")
-            return f"transform({elements}, element -> {typed('element', None, element)})"
-        case T.StructType():
-            owner = value if key is None else cast(value, key, "variant")
-            members = ", ".join(
-                f"{literal(field.name)}, "
-                + typed(owner, field.metadata.get("key", field.name), field.dataType)
-                for field in data_type
-            )
-            return f"IF({is_object(value, key)}, named_struct({members}), NULL)"
-    raise TypeError(f"JSON cannot be read as {data_type.simpleString()}")
-
-
-def whole_list(elements: str) -> str:
-    """Keep a list only if every element could be read."""
-    return let("elements", elements, "IF(forall(elements, e -> e IS NOT NULL), elements, NULL)")
+def members_of(object_text: str) -> str:
+    return cast(f"try_parse_json({object_text})", None, "map<string, variant>")
 
 
 def other_members(members: str, known: Iterable[str]) -> str:
     """Write the entries of a map that are not `known` as a JSON object; null without any."""
-    others = f"map_filter({members}, (name, member) -> name NOT IN ({', '.join(map(literal, known))}))"
+    names = ", ".join(map(literal, known))
+    others = f"map_filter({members}, (name, member) -> name NOT IN ({names}))"
     return let("others", others, "IF(size(others) > 0, to_json(others), NULL)")
 
 
@@ -106,3 +101,61 @@ def type_name(value: str) -> str:
         "object": "startswith(stored, 'OBJECT')",
     }
     return let("stored", f"schema_of_variant({value})", first_label(rules, "number"))
+
+
+def _parse(body: str, shape: dict[str, Shape]) -> str:
+    """Run Spark's reader; null on any error.
+
+    The body is parsed as the first of two array elements, so text after it is a syntax error.
+    """
+    schema = literal(f"pair array<{spark_type(shape)}>, malformed string")
+    parsed = f"""from_json(concat('{{"pair":[', {body}, ',null]}}'), {schema}, {STRICT_OPTIONS})"""
+    whole = "read.malformed IS NULL AND array_size(read.pair) = 2 AND get(read.pair, 1) IS NULL"
+    return let("read", parsed, f"IF({whole}, get(read.pair, 0), NULL)")
+
+
+def _doubts(body: str, value: str, shape: Shape) -> str:
+    """Test whether the typed reader may have mistaken a type, or kept a key twice."""
+    match shape:
+        case dict():
+            return " OR ".join(_doubts(body, f"{value}.`{k}`", s) for k, s in shape.items())
+        case Members(member):
+            repeated = f"size(array_distinct(map_keys({value}))) < size({value})"
+            return f"{repeated} OR {_doubts(body, f'map_values({value})', [member])}"
+        case [element] if element == OBJECT_TEXT:
+            return _doubts(body, value, element)
+        case [element]:
+            return f"exists({value}, element -> {_doubts(body, 'element', element)})"
+    if shape == OBJECT_TEXT:
+        # A string can pass for an object only if it holds quotes, which are then escaped.
+        return rf"""contains({body}, r'\"')"""
+    return f"{value} RLIKE r'{OTHER_VALUE_AS_TEXT}'" if shape == TEXT else "false"
+
+
+def _is_object(value: str, key: str | None) -> str:
+    return f"{cast(value, key, 'struct<>')} IS NOT NULL"
+
+
+def _from_variant(value: str, key: str | None, shape: Shape) -> str:
+    """Read a variant, or its member `key`, by a shape."""
+    own = value if key is None else cast(value, key, ANYTHING)
+    match shape:
+        case dict():
+            members = {name: _from_variant(own, name, member) for name, member in shape.items()}
+            return f"IF({_is_object(value, key)}, {named(members)}, NULL)"
+        case Members(member):
+            entries = cast(value, key, "map<string, variant>")
+            return f"transform_values({entries}, (_, v) -> {_from_variant('v', None, member)})"
+        case [element]:
+            elements = cast(value, key, "array<variant>")
+            return f"transform({elements}, v -> {_from_variant('v', None, element)})"
+    fits = {
+        ANYTHING: "true",
+        OBJECT_TEXT: _is_object(value, key),
+        TEXT: f"schema_of_variant({own}) = 'STRING'",
+        NUMBER: f"schema_of_variant({own}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'",
+        INTEGER: f"schema_of_variant({own}) = 'BIGINT'",
+        LONG: f"schema_of_variant({own}) = 'BIGINT'",
+        BOOLEAN: f"schema_of_variant({own}) = 'BOOLEAN'",
+    }
+    return f"IF({fits[shape]}, {cast(value, key, spark_type(shape))}, NULL)"

@@ -26,6 +26,11 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def named(members: Mapping[str, str]) -> str:
+    """Build a struct from member names and their expressions."""
+    return f"named_struct({', '.join(f'{literal(key)}, {sql}' for key, sql in members.items())})"
+
+
 def first_label(rules: Mapping[str, str], otherwise: str | None = None) -> str:
     """Give the label of the first rule whose condition holds."""
     branches = " ".join(f"WHEN {test} THEN {literal(label)}" for label, test in rules.items())

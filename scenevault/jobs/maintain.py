@@ -82,7 +82,7 @@ def upsert(archive: Archive, links: DataFrame, documents: DataFrame) -> DataFram
 
 def write_in_curve_order(scenes: DataFrame, archive: Archive) -> list[Month]:
     """Replace the rows' months. The rows are checkpointed first, so they may come from there."""
-    placed = with_curve_index(scenes.checkpoint(), "id")
+    placed = with_curve_index(scenes, "id").checkpoint()
     return archive.replace_months(
         with_columns(placed, scene_order=SCENE_ORDER),
         order=["curve_index", "scene_order"],

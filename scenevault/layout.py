@@ -12,7 +12,7 @@ from scenevault.model import Month
 
 DEFAULT_VERSION = "v2"
 LINK_ROOT = "links"
-LINK_FOLDER = r"^links/([^/]+)/([0-9]{4})/(0[1-9]|1[0-2])/"
+LINK_FOLDER = r"^links/[^/]+/[0-9]{4}/(0[1-9]|1[0-2])/"
 DAY_FILE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].json"
 
 # The columns that name a month folder.
@@ -49,11 +49,6 @@ def standard_file_sql(version: str, collection_id: str, year: str, month: str) -
     )
 
 
-def link_folder_part_sql(path: str, group: int) -> str:
-    """Take the folder (0), collection (1), year (2) or month (3) from a path in a link folder."""
-    return f"regexp_extract({path}, r'{LINK_FOLDER}', {group})"
-
-
 def listed_day_sql(path: str = "path") -> str:
     """Take the real date that starts a file's name; null without one."""
     name = f"substring_index({path}, '/', -1)"

@@ -86,9 +86,8 @@ def mosaic_cover(searches: DataFrame, scenes: DataFrame) -> DataFrame:
     rank = "struct(cloud_cover, id, bbox) AS rank"
     members = with_block(searchable(scenes).where(RATED).selectExpr(*PLACEMENT, rank))
     reached, certain = (_covered_points(box, "wraps") for box in ("hull", "core"))
-    matches = match(
-        searches, members, summarise_blocks(members, rank="min(rank)"), f"{reached} = {certain}"
-    )
+    blocks = summarise_blocks(members, rank="min(rank)")
+    matches = match(_with_sample_points(searches), members, blocks, f"{reached} = {certain}")
     covered = _covered_points("bbox", "bbox.xmin > bbox.xmax")
     offers = matches.blocks.selectExpr("search_id", "rank", f"{reached} AS points").union(
         matches.rows.selectExpr("search_id", "rank", covered)
@@ -115,14 +114,21 @@ def mosaic_cover(searches: DataFrame, scenes: DataFrame) -> DataFrame:
     )
 
 
+def _with_sample_points(searches: DataFrame) -> DataFrame:
+    """Add the longitudes `x0`, `x1`, ... and latitudes `y0`, `y1`, ... of the sample points."""
+    places = {
+        f"{axis}{step}": f"{low} + {literal(step + 0.5)} * ({high} - {low}) / {POINTS_PER_SIDE}"
+        for axis, low, high in (("x", "west", "east"), ("y", "south", "north"))
+        for step in range(POINTS_PER_SIDE)
+    }
+    return with_columns(searches, **places)
+
+
 def _covered_points(box: str, wraps: str) -> str:
     """Give a bit for each sample point of the search box that lies in or on `box`."""
     columns, rows = [], []
     for step in range(POINTS_PER_SIDE):
-        x, y = (
-            f"{low} + {literal(step + 0.5)} * ({high} - {low}) / {POINTS_PER_SIDE}"
-            for low, high in (("west", "east"), ("south", "north"))
-        )
+        x, y = f"x{step}", f"y{step}"
         holds_x = boxes.meets_longitudes(f"{box}.xmin", f"{box}.xmax", wraps, x, x)
         holds_y = f"{box}.ymin <= {y} AND {box}.ymax >= {y}"
         columns.append(f"IF({holds_x}, {1 << step}, 0)")

@@ -3,43 +3,53 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
 from scenevault.functions import json_values, times, wkb
-from scenevault.functions.sql import let, literal
-from scenevault.operators.frames import computed_once, with_columns
-
-
-def _member(column: str, key: str, data_type: T.DataType) -> T.StructField:
-    return T.StructField(column, data_type, metadata={"key": key})
-
-
-SOFTWARE = T.StructType(
-    [
-        _member("atmospheric_correction", "Atmospheric Correction", T.StringType()),
-        _member("cloud_masking", "Cloud Masking", T.StringType()),
-    ]
+from scenevault.functions.json_values import (
+    ANYTHING,
+    INTEGER,
+    LONG,
+    NUMBER,
+    OBJECT_TEXT,
+    TEXT,
+    Members,
 )
+from scenevault.functions.sql import let, literal, named
+from scenevault.operators.frames import computed_once, with_columns
 
-# The properties that have a column of their own: column, key in the document, type.
-PROPERTIES = T.StructType(
-    [
-        _member("datetime", "datetime", T.TimestampType()),
-        _member("start_datetime", "start_datetime", T.TimestampType()),
-        _member("end_datetime", "end_datetime", T.TimestampType()),
-        _member("platform", "platform", T.StringType()),
-        _member("cloud_cover", "eo:cloud_cover", T.DoubleType()),
-        _member("sun_azimuth", "view:sun_azimuth", T.DoubleType()),
-        _member("view_azimuth", "view:azimuth", T.DoubleType()),
-        _member("relative_orbit", "sat:relative_orbit", T.IntegerType()),
-        _member("proj_epsg", "proj:epsg", T.IntegerType()),
-        _member("proj_shape", "proj:shape", T.ArrayType(T.LongType())),
-        _member("proj_transform", "proj:transform", T.ArrayType(T.DoubleType())),
-        _member("processing_software", "processing:software", SOFTWARE),
-    ]
-)
+# The top level of a document.
+ITEM = {
+    "id": TEXT,
+    "type": TEXT,
+    "collection": TEXT,
+    "stac_version": TEXT,
+    "stac_extensions": [TEXT],
+    "bbox": [NUMBER],
+    "geometry": OBJECT_TEXT,
+    "properties": OBJECT_TEXT,
+    "assets": Members(Members(ANYTHING)),
+    "links": [{"rel": TEXT, "href": TEXT, "type": TEXT, "title": TEXT}],
+}
+
+SOFTWARE = {"atmospheric_correction": "Atmospheric Correction", "cloud_masking": "Cloud Masking"}
+
+# The properties that have a column of their own: column, key in the document, shape.
+PROPERTIES = {
+    "datetime": ("datetime", TEXT),
+    "start_datetime": ("start_datetime", TEXT),
+    "end_datetime": ("end_datetime", TEXT),
+    "platform": ("platform", TEXT),
+    "cloud_cover": ("eo:cloud_cover", NUMBER),
+    "sun_azimuth": ("view:sun_azimuth", NUMBER),
+    "view_azimuth": ("view:azimuth", NUMBER),
+    "relative_orbit": ("sat:relative_orbit", INTEGER),
+    "proj_epsg": ("proj:epsg", INTEGER),
+    "proj_shape": ("proj:shape", [LONG]),
+    "proj_transform": ("proj:transform", [NUMBER]),
+    "processing_software": ("processing:software", dict.fromkeys(SOFTWARE.values(), TEXT)),
+}
+TIME_PROPERTIES = ("datetime", "start_datetime", "end_datetime")
 
-LINK_MEMBERS = ("rel", "href", "type", "title")
 BOX_MEMBERS = ("xmin", "ymin", "xmax", "ymax")
 
 # What the archive stores of an item. Properties without a column are kept, as JSON text, in
@@ -51,60 +61,52 @@ WHOLE_ITEM = (
     "stac_extensions",
     "bbox",
     "geometry",
-    *PROPERTIES.names,
+    *PROPERTIES,
     "other_properties",
     "assets",
     "links",
 )
 
 
-def _read(value: str, key: str | None, data_type: T.DataType) -> str:
-    read = json_values.typed(value, key, data_type)
-    return json_values.whole_list(read) if isinstance(data_type, T.ArrayType) else read
+def _whole(elements: str) -> str:
+    """Keep a list only if every element could be read."""
+    return f"IF(forall({elements}, element -> element IS NOT NULL), {elements}, NULL)"
+
+
+def _property(column: str) -> str:
+    key, shape = PROPERTIES[column]
+    value = f"properties.`{key}`"
+    if column in TIME_PROPERTIES:
+        return times.instant(value)
+    if isinstance(shape, dict):
+        return f"CAST({value} AS {json_values.spark_type(dict.fromkeys(SOFTWARE, TEXT))})"
+    return _whole(value) if isinstance(shape, list) else value
 
 
 def _readers() -> dict[str, tuple[str, str]]:
     """Map each column that can be parsed to its top-level field and the SQL that reads it."""
-    corners = ", ".join(f"'{name}', sides[{at}]" for at, name in enumerate(BOX_MEMBERS))
-    bbox = let(
-        "sides",
-        _read("item.bbox", None, T.ArrayType(T.DoubleType())),
-        f"IF(array_size(sides) = 4, named_struct({corners}), NULL)",
-    )
-    assets = f"""transform(
-        map_entries({json_values.cast("item.assets", None, "map<string, map<string, variant>>")}),
-        asset -> named_struct(
-            'asset_name', asset.key,
-            'href', {json_values.text("try_element_at(asset.value, 'href')")},
-            'details', {json_values.other_members("asset.value", ["href"])}))"""
-    raw_links, text_links = (
-        f"array<struct<{', '.join(f'{name}: {kind}' for name in LINK_MEMBERS)}>>"
-        for kind in ("binary", "string")
-    )
-    links = f"CAST({json_values.cast('item.links', None, raw_links)} AS {text_links})"
-    asset_names = f"map_keys({json_values.cast('item.assets', None, 'map<string, struct<>>')})"
-    extensions = _read("item.stac_extensions", None, T.ArrayType(T.StringType()))
-    properties = json_values.cast("item.properties", None, "map<string, variant>")
-    property_types = f"""transform(map_entries({properties}), member -> named_struct(
-        'property', member.key, 'json_type', {json_values.type_name("member.value")}))"""
-    known = [field.metadata["key"] for field in PROPERTIES]
+    corners = named({name: f"item.bbox[{at}]" for at, name in enumerate(BOX_MEMBERS)})
+    asset = {
+        "asset_name": "asset.key",
+        "href": json_values.text("try_element_at(asset.value, 'href')"),
+        "details": json_values.other_members("asset.value", ["href"]),
+    }
+    known = [key for key, _ in PROPERTIES.values()]
+    properties = json_values.members_of("item.properties")
+    has_others = f"""exists(json_object_keys(item.properties),
+                            key -> key NOT IN ({", ".join(map(literal, known))}))"""
+    others = f"IF({has_others}, {json_values.other_members(properties, known)}, NULL)"
+    typed = named({"property": "member.key", "json_type": json_values.type_name("member.value")})
     return {
-        **{
-            name: (name, json_values.text(f"item.{name}"))
-            for name in ("id", "type", "collection", "stac_version")
-        },
-        **{
-            field.name: ("properties", _read("item.properties", key, field.dataType))
-            for field, key in zip(PROPERTIES, known, strict=True)
-        },
-        "other_properties": ("properties", json_values.other_members(properties, known)),
-        "property_types": ("properties", property_types),
-        "stac_extensions": ("stac_extensions", extensions),
-        "bbox": ("bbox", bbox),
+        **{name: (name, f"item.{name}") for name in ITEM},
+        **{column: ("properties", _property(column)) for column in PROPERTIES},
+        "other_properties": ("properties", others),
+        "property_types": ("properties", f"transform(map_entries({properties}), member -> {typed})"),
+        "stac_extensions": ("stac_extensions", _whole("item.stac_extensions")),
+        "bbox": ("bbox", f"IF(array_size({_whole('item.bbox')}) = 4, {corners}, NULL)"),
         "geojson": ("geometry", "item.geometry"),
-        "assets": ("assets", assets),
-        "n_assets": ("assets", f"array_size({asset_names})"),
-        "links": ("links", links),
+        "assets": ("assets", f"transform(map_entries(item.assets), asset -> {named(asset)})"),
+        "n_assets": ("assets", "array_size(map_keys(item.assets))"),
     }
 
 
@@ -114,19 +116,20 @@ READERS = _readers()
 def parse_items(documents: DataFrame, columns: Sequence[str] = WHOLE_ITEM) -> DataFrame:
     """Add `usable`, true if `body` is one valid JSON object, and the asked item columns.
 
-    Each body is parsed once, and only the top-level fields behind these columns are kept.
+    Only the fields behind these columns are built; the rest of a body is merely checked.
     """
-    names = ["geojson" if name == "geometry" else name for name in columns]
-    fields = sorted({READERS[name][0] for name in names} or {"id"})
-    # The geometry stays text, which keeps every coordinate bit for bit.
-    schema = ", ".join(f"{f}: {'string' if f == 'geometry' else 'variant'}" for f in fields)
-    items = computed_once(documents, "item", json_values.parse_object("body", schema)).selectExpr(
+    fields = [READERS[name][0] for name in columns] or ["id"]
+    item = json_values.read_object("body", {name: ITEM[name] for name in fields})
+    parsed = computed_once(documents, "item", item)
+    if wanted := dict(PROPERTIES[name] for name in columns if name in PROPERTIES):
+        properties = json_values.read_object("item.properties", wanted)
+        parsed = computed_once(parsed, "properties", properties)
+    items = parsed.selectExpr(
         *documents.columns,
         "item IS NOT NULL AS usable",
-        *(f"{READERS[name][1]} AS {name}" for name in names),
+        *(f"{READERS[name][1]} AS {name}" for name in columns),
     )
     if "geometry" in columns:
-        items = items.withColumnRenamed("geojson", "geometry")
         items = items.withColumn("geometry", wkb.from_geojson("geometry")["wkb"])
     return items
 
@@ -147,15 +150,14 @@ def encode_geometries(documents: DataFrame) -> DataFrame:
     )
 
 
-def standard_value(field: T.StructField) -> str:
-    """Give a property's column with the member names that documents use."""
-    if not isinstance(field.dataType, T.StructType):
-        return field.name
-    members = ", ".join(
-        f"{literal(member.metadata['key'])}, {field.name}.{member.name}"
-        for member in field.dataType
-    )
-    return f"IF({field.name} IS NULL, NULL, named_struct({members}))"
+def property_values() -> dict[str, str]:
+    """Map each property's key to its column, with the member names that documents use."""
+    return {
+        key: f"CAST({column} AS {json_values.spark_type(shape)})"
+        if isinstance(shape, dict)
+        else column
+        for column, (key, shape) in PROPERTIES.items()
+    }
 
 
 def asset_map(value: str) -> str:
@@ -169,12 +171,9 @@ def with_item_json(scenes: DataFrame) -> DataFrame:
 
     Null values are left out, except for the datetime and geometry that every item must have.
     """
-    values = {field.metadata["key"]: standard_value(field) for field in PROPERTIES}
-    for name in ("datetime", "start_datetime", "end_datetime"):
-        values[name] = times.instant_text(name)
+    values = property_values() | {name: times.instant_text(name) for name in TIME_PROPERTIES}
     values["datetime"] = f"coalesce(CAST({values['datetime']} AS variant), parse_json('null'))"
-    properties = f"named_struct({', '.join(f'{literal(k)}, {v}' for k, v in values.items())})"
-    asset = "named_struct('href', asset.href)"
+    properties, asset = named(values), named({"href": "asset.href"})
     if "other_properties" in scenes.columns:
         properties = _extended(properties, "other_properties")
     if "details" in scenes.schema["assets"].dataType.elementType.names:
@@ -191,14 +190,15 @@ def with_item_json(scenes: DataFrame) -> DataFrame:
         "assets": asset_map(asset),
         **({"links": "links"} if "links" in scenes.columns else {}),
     }
-    item = f"named_struct({', '.join(f'{literal(k)}, {v}' for k, v in members.items())})"
     decoded = scenes.withColumn("geojson", wkb.to_geojson("geometry"))
-    item_json = f"to_json({item}, map('ignoreNullFields', 'true'))"
-    return with_columns(decoded, item_json=item_json).drop("geojson")
+    return with_columns(decoded, item_json=_without_nulls(named(members))).drop("geojson")
+
+
+def _without_nulls(struct: str) -> str:
+    return f"to_json({struct}, map('ignoreNullFields', 'true'))"
 
 
 def _extended(known: str, others: str) -> str:
     """Join a struct's non-null members and those of a JSON object into one map."""
-    texts = (f"to_json({known}, map('ignoreNullFields', 'true'))", f"coalesce({others}, '{{}}')")
-    maps = (f"CAST(parse_json({text}) AS map<string, variant>)" for text in texts)
-    return f"map_concat({', '.join(maps)})"
+    texts = (_without_nulls(known), f"coalesce({others}, '{{}}')")
+    return f"map_concat({', '.join(map(json_values.members_of, texts))})"

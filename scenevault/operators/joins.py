@@ -23,10 +23,12 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     A hash of the keys is joined on as well. Both sides then get a shuffle of their own, which
     adaptive skew handling needs and would not find if the table was just aggregated by these
     keys. It also spares the sort from comparing urls and ids with long common prefixes.
+
+    The table is never broadcast: Spark's size estimate for parsed JSON is far too low.
     """
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+    return left.join(right.hint("merge"), ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def sliced_join(
@@ -40,7 +42,8 @@ def sliced_join(
 
     Adaptive execution sees input bytes, not the pairs that they make. So the `rows` of a
     crowded key are dealt into slices by a hash of `slice_by`, and only the probes of that key
-    are repeated for each slice. `rows` is read twice and should be cheap to read.
+    are repeated for each slice. `rows` is read twice and should be cheap to read. Neither side
+    is broadcast, since Spark cannot tell how large an exploded table is.
     """
     crowded = (
         summarise(rows, [key], _slices=f"int(ceil(count(*) / {rows_per_slice}))")
@@ -49,11 +52,11 @@ def sliced_join(
     )
     n_crowded = crowded.count()
     if n_crowded == 0:
-        return rows.join(probes, key)
+        return rows.hint("shuffle_hash").join(probes, key)
     if n_crowded <= MAX_BROADCAST_ROWS:
         crowded = F.broadcast(crowded)
     slices = "coalesce(_slices, 1)"
     rows, probes = (side.join(crowded, key, "left") for side in (rows, probes))
     rows = with_columns(rows, _slice=f"int(pmod(xxhash64({slice_by}), {slices}))")
     probes = with_columns(probes, _slice=f"explode(sequence(0, {slices} - 1))")
-    return rows.drop("_slices").join(probes.drop("_slices"), [key, "_slice"]).drop("_slice")
+    return rows.hint("shuffle_hash").join(probes, [key, "_slice"]).drop("_slice", "_slices")

@@ -18,11 +18,14 @@ BODY_PROBLEM = first_label({"empty": is_blank("body"), "unreadable": "NOT usable
 
 def in_link_folders(rows: DataFrame) -> DataFrame:
     """Keep the rows whose `path` lies in a month's link folder, and add that month's key."""
+    collection, year, month = (
+        f"substring_index(substring_index(path, '/', {depth}), '/', -1)" for depth in (2, 3, 4)
+    )
     return with_columns(
         rows.where(f"path RLIKE r'{layout.LINK_FOLDER}'"),
-        collection_id=layout.link_folder_part_sql("path", 1),
-        file_year=f"try_cast({layout.link_folder_part_sql('path', 2)} AS int)",
-        file_month=f"try_cast({layout.link_folder_part_sql('path', 3)} AS int)",
+        collection_id=collection,
+        file_year=f"try_cast({year} AS int)",
+        file_month=f"try_cast({month} AS int)",
     )
 
 

@@ -4,19 +4,47 @@ Pages may be landed twice. Wherever a page boils down to a few values, copies ar
 parsing, so that bodies are never shuffled.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import types as T
 
-from scenevault import schemas
-from scenevault.functions import json_values, tiles, urls
+from scenevault.functions import json_values, tiles, times, urls
+from scenevault.functions.json_values import ANYTHING, BOOLEAN, OBJECT_TEXT, TEXT
 from scenevault.functions.sql import first_label, is_blank, let
 from scenevault.model import check_protocol
 from scenevault.operators.frames import computed_once, summarise, with_columns
+from scenevault.operators.joins import lookup_join
 
 PAGE_KEY = ["harvest_id", "page_no"]
-PAGE_BODY = "feed: struct<entry: array<variant>>"
+
+# Entries are read one by one, so that a malformed one costs its page nothing.
+PAGE = {"feed": {"entry": [OBJECT_TEXT]}}
+LINK = {
+    "rel": TEXT,
+    "title": TEXT,
+    "hreflang": TEXT,
+    "href": TEXT,
+    "inherited": BOOLEAN,
+    "length": TEXT,
+}
+ENTRY = {
+    "id": TEXT,
+    "title": TEXT,
+    "producer_granule_id": TEXT,
+    "collection_concept_id": TEXT,
+    "time_start": TEXT,
+    "time_end": TEXT,
+    "updated": TEXT,
+    # Digits in a string, which only a variant tells from a number.
+    "cloud_cover": ANYTHING,
+    "day_night_flag": TEXT,
+    "dataset_id": TEXT,
+    "data_center": TEXT,
+    "coordinate_system": TEXT,
+    "original_format": TEXT,
+    "browse_flag": BOOLEAN,
+    "online_access_flag": BOOLEAN,
+    "polygons": [[TEXT]],
+    "links": [LINK],
+}
 
 # A page without a continuation token is the last of its harvest.
 IS_CLOSING = is_blank("search_after")
@@ -24,12 +52,12 @@ IS_CLOSING = is_blank("search_after")
 # An audited harvest can be used even if the announced number of hits was wrong.
 READ_TO_END = "verdict IN ('ok', 'miscount')"
 
-ENTRY_HREFS = json_values.member_texts("entry", "links", "href")
+ENTRY_HREFS = json_values.read_object("entry", {"links": [{"href": TEXT}]}) + ".links.href"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add each good page's `entries`, and the `problem` of every other page."""
-    body = json_values.parse_object("IF(http_status = 200, body, NULL)", PAGE_BODY)
+    body = json_values.read_object("IF(http_status = 200, body, NULL)", PAGE)
     problems = {
         "http_error": "http_status != 200",
         "empty_body": is_blank("body"),
@@ -43,17 +71,17 @@ def bad_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where("entries IS NULL").drop("entries")
 
 
-def page_entries(parsed: DataFrame, fields: Sequence[str] | None = None) -> DataFrame:
-    """Give a row per entry: its page, `entry_no`, and all or some of the granule columns."""
+def page_entries(parsed: DataFrame) -> DataFrame:
+    """Give a row per entry: its page, its `entry_no` there, and the columns of a granule."""
     columns = {
-        field.name: json_values.typed("entry", field.name, field.dataType)
-        for field in T.StructType.fromDDL(schemas.GRANULES)
+        **{name: f"granule.{name}" for name in ENTRY},
+        **{name: times.instant(f"granule.{name}") for name in ("time_start", "time_end", "updated")},
+        "cloud_cover": json_values.text("granule.cloud_cover"),
+        "tile_id": tiles.tile_of("granule.title"),
     }
-    columns["tile_id"] = tiles.tile_of(columns["title"])
-    return parsed.selectExpr(*PAGE_KEY, "posexplode(entries) AS (position, entry)").selectExpr(
-        *PAGE_KEY,
-        "position + 1 AS entry_no",
-        *(f"{columns[name]} AS {name}" for name in fields or columns),
+    entries = parsed.selectExpr(*PAGE_KEY, "posexplode(entries) AS (position, entry)")
+    return computed_once(entries, "granule", json_values.read_object("entry", ENTRY)).selectExpr(
+        *PAGE_KEY, "position + 1 AS entry_no", *(f"{sql} AS {name}" for name, sql in columns.items())
     )
 
 
@@ -94,10 +122,25 @@ def audit_harvests(summaries: DataFrame) -> DataFrame:
     return judged.drop("n_good", "first_page", "last_page", "closed")
 
 
+def complete_harvests(summaries: DataFrame) -> DataFrame:
+    """Give the harvests whose good pages run unbroken from 1 to the first closing one."""
+    good = summaries.where("n_entries IS NOT NULL AND page_no >= 1")
+    ends = summarise(good.where("closing"), ["harvest_id"], n_pages="min(page_no)")
+    totals = summarise(
+        lookup_join(good, ends, ["harvest_id"], "inner").where("page_no <= n_pages"),
+        ["harvest_id", "n_pages"],
+        n_entries="sum(n_entries)",
+        completed_at="max(fetched_at)",
+        n_arrived="count(*)",
+    )
+    return totals.where("n_arrived = n_pages").drop("n_arrived")
+
+
 def link_defects(parsed: DataFrame) -> DataFrame:
     """Count the entries by what link extraction makes of them, and their malformed links."""
+    any_links = json_values.cast("try_parse_json(entry)", "links", "string")
     verdicts = {
-        "no_links": "hrefs IS NULL AND " + json_values.cast("entry", "links", "string") + " IS NULL",
+        "no_links": f"hrefs IS NULL AND {any_links} IS NULL",
         "not_a_list": "hrefs IS NULL",
         "ok": f"{urls.first_document_link('hrefs', 'https')} IS NOT NULL",
         "s3_only": f"{urls.first_document_link('hrefs', 's3')} IS NOT NULL",

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from scenevault.functions import boxes, times
 from scenevault.functions.sql import first_label, literal, steps
 from scenevault.model import Box, TimeRange
-from scenevault.operators.frames import computed_once, summarise, with_columns
+from scenevault.operators.frames import computed_once, spread, summarise, with_columns
 from scenevault.operators.joins import broadcast_if_small
 
 SEARCH_COLUMNS = ["search_id", "wanted_collection", "start", "end", *boxes.SIDES]
@@ -54,8 +54,9 @@ def check_searches(requests: DataFrame) -> DataFrame:
 
 
 def well_formed(requests: DataFrame) -> DataFrame:
-    """Give the well-formed searches in the shape that the batch searches take."""
-    return check_searches(requests).where("problem IS NULL").select(*SEARCH_COLUMNS)
+    """Give the well-formed searches, read once, in the shape that the batch searches take."""
+    checked = check_searches(spread(requests, "search_id"))
+    return checked.where("problem IS NULL").select(*SEARCH_COLUMNS).checkpoint()
 
 
 def malformed(requests: DataFrame) -> DataFrame:

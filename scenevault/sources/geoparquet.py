@@ -124,7 +124,7 @@ def _item_columns(rows: DataFrame) -> list[str]:
         "collection_id AS collection",
         "geometry",
         "bbox",
-        *(f"{items.standard_value(f)} AS `{f.metadata['key']}`" for f in items.PROPERTIES),
+        *(f"{value} AS `{key}`" for key, value in items.property_values().items()),
         f"{items.asset_map('struct(asset.href AS href)')} AS assets",
         *(name for name in ("links", "other_properties") if name in rows.columns),
     ]

@@ -1,12 +1,10 @@
 """Streams of catalogue pages and granules: newest revisions, finished harvests, daily counts."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from scenevault import schemas
 from scenevault.model import Collection
@@ -17,6 +15,9 @@ from scenevault.streaming.base import BatchLog, StreamJob
 
 REVISIONS = f"harvest_id bigint, page_no int, entry_no int, {schemas.GRANULES}"
 HARVESTS = "harvest_id bigint, n_pages int, n_entries bigint, completed_at timestamp"
+WAITING_PAGES = (
+    "harvest_id bigint, page_no int, fetched_at timestamp, n_entries int, closing boolean"
+)
 DAILY_HITS = (
     "collection_id string, day date, hits bigint, n_stragglers bigint, last_updated timestamp"
 )
@@ -56,53 +57,30 @@ class CatalogUpsert(StreamJob):
 
 
 class HarvestCompletion(StreamJob):
-    """Announces each harvest once, as soon as its pages from 1 to a closing one have arrived."""
+    """Announces each harvest once, as soon as its pages from 1 to a closing one have arrived.
+
+    Between batches it keeps a short row for each page of the unfinished harvests.
+    """
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self.announced = BatchLog(spark, self.path("announced"), HARVESTS)
+        self.waiting = BatchLog(spark, self.path("waiting"), WAITING_PAGES)
 
     def writer(self, catalog_pages: DataFrame) -> DataStreamWriter:
-        good = pages.parse_pages(catalog_pages).where("entries IS NOT NULL")
-        arrivals = good.selectExpr(
-            *pages.PAGE_KEY,
-            "bigint(array_size(entries)) AS n_entries",
-            "unix_micros(fetched_at) AS fetched",
-            f"{pages.IS_CLOSING} AS closing",
-        )
-        totals = "n_pages int, n_entries bigint, fetched bigint"
-        complete = arrivals.groupBy("harvest_id").applyInPandasWithState(
-            track_harvest,
-            outputStructType=f"harvest_id bigint, {totals}",
-            stateStructType=f"{totals}, closed boolean, waiting array<array<bigint>>",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.NoTimeout,
-        )
-        announced = with_columns(complete, completed_at="timestamp_micros(fetched)").drop("fetched")
-        return announced.writeStream.format("parquet").option("path", self.path("harvests"))
+        return catalog_pages.writeStream.foreachBatch(self.announce)
+
+    def announce(self, batch: DataFrame, batch_id: int) -> None:
+        waiting = self.waiting.read(self.waiting.last_batch())
+        arrived = pages.page_summaries(pages.parse_pages(batch)).select(*waiting.columns)
+        known = waiting.union(arrived).distinct()
+        unfinished = known.join(self.announced.read(), "harvest_id", "left_anti").checkpoint()
+        self.announced.append(pages.complete_harvests(unfinished), batch_id)
+        left_over = unfinished.join(self.announced.read(batch_id), "harvest_id", "left_anti")
+        self.waiting.append(left_over, batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(HARVESTS).parquet(self.path("harvests"))
-
-
-def track_harvest(
-    key: tuple[int], arrivals: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Fold a harvest's unbroken run of pages into totals; only pages beyond a gap are kept."""
-    n_pages, n_entries, fetched, closed, held = state.getOption or (0, 0, 0, False, [])
-    if closed:
-        return
-    waiting = {page[0]: list(page) for page in held}
-    for frame in arrivals:
-        for _, *page in frame.to_numpy("int64").tolist():
-            if page[0] > n_pages:
-                waiting[page[0]] = page
-        while not closed and n_pages + 1 in waiting:
-            n_pages, n_more, fetched_at, closed = waiting.pop(n_pages + 1)
-            n_entries += n_more
-            fetched = fetched_at if n_pages == 1 else max(fetched, fetched_at)
-    state.update((n_pages, n_entries, fetched, bool(closed), [] if closed else [*waiting.values()]))
-    if closed:
-        yield pd.DataFrame(
-            [(key[0], n_pages, n_entries, fetched)],
-            columns=["harvest_id", "n_pages", "n_entries", "fetched"],
-        )
+        return self.announced.read()
 
 
 class DailyHits(StreamJob):

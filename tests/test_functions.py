@@ -1,5 +1,6 @@
 """Scalar expressions: tiles, the curve, strict JSON and literals."""
 
+import json
 import math
 from datetime import date
 from itertools import pairwise, product
@@ -92,11 +93,33 @@ def test_only_exactly_one_json_object_is_parsed(spark):
     bad = ['{"a":"x"} y', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]}', '[{"a":"x"}]', "{'a':'x'}"]
     bad += ['{"a":"x",}', '{"b":NaN,"a":"x"}', '{"b":[01],"a":"x"}', '{"a":"x"', "null", '""', ""]
     bodies = local_table(spark, [(body,) for body in good + bad], "body string")
-    parsed = bodies.selectExpr("body", f"{json_values.parse_object('body', 'a: variant')} AS item")
-    found = rows(parsed, "body", "item IS NOT NULL", json_values.text("item.a"))
+    item = json_values.read_object("body", {"a": json_values.TEXT})
+    found = rows(bodies, "body", f"{item} IS NOT NULL", f"{item}.a")
     assert set(found) == {(b, True, "x") for b in good} | {(b, False, None) for b in bad}
 
 
+@pytest.mark.parametrize(
+    ("shape", "fits"),
+    [
+        (json_values.TEXT, lambda value: isinstance(value, str)),
+        (json_values.NUMBER, lambda value: type(value) in (int, float)),
+        (json_values.INTEGER, lambda value: type(value) is int and abs(value) < 2**31),
+        (json_values.BOOLEAN, lambda value: isinstance(value, bool)),
+        (json_values.OBJECT_TEXT, lambda value: isinstance(value, dict)),
+    ],
+)
+def test_a_value_of_another_type_is_null_and_spares_its_neighbours(spark, shape, fits):
+    plain = [7, -7, 2**40, 10**30, 0.5, 1e-7, 1.5e300, True, False, None, [1], {"k": 1}, "x", ""]
+    values = plain + [json.dumps(value) for value in plain]
+    bodies = [(at, json.dumps({"a": v, "b": [v], "c": "kept"})) for at, v in enumerate(values)]
+    item = json_values.read_object("body", {"a": shape, "b": [shape], "c": json_values.TEXT})
+    found = rows(local_table(spark, bodies, "at int, body string"), "at", item)
+    for (_, read), value in zip(found, values, strict=True):
+        expected = ('{"k":1}' if isinstance(value, dict) else value) if fits(value) else None
+        assert read["a"] == read["b"][0] == pytest.approx(expected)
+        assert read["c"] == "kept"
+
+
 @pytest.mark.parametrize("value", ["it's \\ ${spark.master} é", -7, 1e-7, date(2025, 5, 1)])
 def test_literals_keep_their_value(spark, value):
     assert rows(spark.range(1), literal(value)) == [(value,)]
