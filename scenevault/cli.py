@@ -10,11 +10,12 @@ import os
 import sys
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scenevault import layout
+from scenevault.jobs.audit import audit_store
 from scenevault.jobs.build import MonthResult, build_months
 from scenevault.jobs.cache import cache_links
 from scenevault.jobs.publish import publish_month, read_published
@@ -29,7 +30,9 @@ from scenevault.model import (
     TimeRange,
     parse_instant,
 )
+from scenevault.operators.calendar import month_spine
 from scenevault.operators.items import with_item_json
+from scenevault.operators.reconcile import completeness_ratio
 from scenevault.operators.spatial_order import FETCH_BATCH_SIZE
 from scenevault.session import build_session
 from scenevault.sources import geoparquet
@@ -37,6 +40,7 @@ from scenevault.sources.archive import Archive
 from scenevault.sources.catalog import Catalog, CatalogTable, RemoteCatalog
 from scenevault.sources.documents import DocumentSource, DocumentTable, RemoteDocuments
 from scenevault.sources.link_files import LinkCache
+from scenevault.sources.store_tables import StoreTables
 from scenevault.sources.tables import Tables
 from scenevault.sources.transport import WebTransport
 
@@ -94,8 +98,8 @@ def publish(spark: SparkSession, args: Arguments) -> int:
     """Publish a collection's snapshot, after checking that the named month is stored."""
     month = Month(args.collection_id, args.month.year, args.month.month)
     snapshot = publish_month(_archive(spark, args), month)
-    totals = {"files": snapshot.n_files, "rows": snapshot.n_rows}
-    print(json.dumps({"snapshot": snapshot.pointer_location, **totals}))
+    totals = snapshot.manifest(spark).selectExpr("count(*) AS files", "sum(n_rows) AS rows")
+    print(json.dumps({"snapshot": snapshot.pointer_location, **totals.first().asDict()}))
     return 0
 
 
@@ -134,14 +138,29 @@ def sql(spark: SparkSession, args: Arguments) -> int:
     """Run Spark SQL on the view `scenes`, which holds the published rows."""
     within = TimeRange.parse(args.range) if args.range else None
     read_published(_archive(spark, args), args.collection, within).createOrReplaceTempView("scenes")
-    return _emit(spark.sql(args.statement).selectExpr("to_json(struct(*))"), args.output)
+    return _emit(_as_json(spark.sql(args.statement)), args.output)
 
 
 def export_geoparquet(spark: SparkSession, args: Arguments) -> int:
     """Copy the published rows, in their stored order, into GeoParquet files for map readers."""
     rows = read_published(_archive(spark, args), args.collection, in_order=True)
     files = geoparquet.export_months(rows, args.destination, args.version)
-    return _emit(files.selectExpr("to_json(struct(path, n_rows))"), None)
+    return _emit(_as_json(files.select("path", "n_rows")))
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> int:
+    """Compare the monthly counts of the catalogue and the published archive."""
+    collections = _collections(spark, args)
+    hits = _catalog(spark, args).month_hits(collections, _today(args))
+    ratios = completeness_ratio(hits, read_published(_archive(spark, args)))
+    return _emit(_as_json(ratios.orderBy("collection_id", "month_start")))
+
+
+def audit(spark: SparkSession, args: Arguments) -> int:
+    """List the day files and data files that are missing, extra or unpublished."""
+    store = StoreTables(LinkCache(spark, args.links or args.store), _archive(spark, args))
+    months = month_spine(spark, _collections(spark, args), _today(args))
+    return _emit(_as_json(audit_store(store, months).orderBy("path")))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -157,9 +176,9 @@ def build_parser() -> argparse.ArgumentParser:
             add_options(sub.add_argument)
         return sub.add_argument
 
-    workflow = (_input_options, _catalog_options, _document_options, _run_options)
+    workflow = (_input_options, _link_options, _document_options, _run_options)
 
-    option = add(cache_day, _input_options, _catalog_options)
+    option = add(cache_day, _input_options, _link_options)
     option("day", type=date.fromisoformat)
     option("--until", type=date.fromisoformat, help="last day of a range")
     option("--skip-existing", action="store_true")
@@ -190,6 +209,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(sql, _collection_option, _reading_options)("statement")
     add(export_geoparquet, _collection_option)("destination")
+    add(reconcile, _input_options, _catalog_options, _run_options)
+    add(audit, _input_options, _run_options)
     return parser
 
 
@@ -218,8 +239,12 @@ def _input_options(option: Callable) -> None:
 
 
 def _catalog_options(option: Callable) -> None:
-    _box_option(option)
     option("--catalog-url", help="granule search service to ask")
+
+
+def _link_options(option: Callable) -> None:
+    _catalog_options(option)
+    _box_option(option)
     option("--protocol", choices=PROTOCOLS, help="by default https for cache-day, else s3")
 
 
@@ -311,7 +336,15 @@ def _report(results: Iterable[MonthResult]) -> int:
     return int(failed)
 
 
-def _emit(lines: DataFrame, output: str | None) -> int:
+def _today(args: Arguments) -> date:
+    return (args.run_time or datetime.now(UTC)).date()
+
+
+def _as_json(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("to_json(struct(*))")
+
+
+def _emit(lines: DataFrame, output: str | None = None) -> int:
     """Write a column of text to a folder, or print it one partition at a time."""
     if output:
         lines.write.text(output)

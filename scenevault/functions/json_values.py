@@ -54,7 +54,11 @@ def read_object(body: str, shape: dict[str, Shape]) -> str:
         _parse(body, dict.fromkeys(shape, TEXT)),
         f"IF(texts IS NULL, NULL, {let('json', f'try_parse_json({body})', named(members))})",
     )
-    trusted = f"quick IS NOT NULL AND ({_doubts(body, 'quick', shape)}) IS NOT TRUE"
+    doubts = _doubts("quick", shape)
+    if OBJECT_TEXT in _leaves(shape):
+        # A string that starts with a brace would pass for an object.
+        doubts += f""" OR contains({body}, '"{{')"""
+    trusted = f"quick IS NOT NULL AND ({doubts}) IS NOT TRUE"
     return let("quick", _parse(body, shape), f"IF({trusted}, quick, {careful})")
 
 
@@ -114,22 +118,27 @@ def _parse(body: str, shape: dict[str, Shape]) -> str:
     return let("read", parsed, f"IF({whole}, get(read.pair, 0), NULL)")
 
 
-def _doubts(body: str, value: str, shape: Shape) -> str:
+def _doubts(value: str, shape: Shape) -> str:
     """Test whether the typed reader may have mistaken a type, or kept a key twice."""
     match shape:
         case dict():
-            return " OR ".join(_doubts(body, f"{value}.`{k}`", s) for k, s in shape.items())
+            return " OR ".join(_doubts(f"{value}.`{key}`", inner) for key, inner in shape.items())
         case Members(member):
             repeated = f"size(array_distinct(map_keys({value}))) < size({value})"
-            return f"{repeated} OR {_doubts(body, f'map_values({value})', [member])}"
-        case [element] if element == OBJECT_TEXT:
-            return _doubts(body, value, element)
+            return f"{repeated} OR {_doubts(f'map_values({value})', [member])}"
         case [element]:
-            return f"exists({value}, element -> {_doubts(body, 'element', element)})"
-    if shape == OBJECT_TEXT:
-        # A string can pass for an object only if it holds quotes, which are then escaped.
-        return rf"""contains({body}, r'\"')"""
-    return f"{value} RLIKE r'{OTHER_VALUE_AS_TEXT}'" if shape == TEXT else "false"
+            return f"exists({value}, element -> {_doubts('element', element)})"
+    doubts = {
+        TEXT: f"{value} RLIKE r'{OTHER_VALUE_AS_TEXT}'",
+        OBJECT_TEXT: f"NOT startswith({value}, '{{')",
+    }
+    return doubts.get(shape, "false")
+
+
+def _leaves(shape: Shape) -> set[str]:
+    if isinstance(shape, str):
+        return {shape}
+    return set().union(*map(_leaves, shape.values() if isinstance(shape, dict) else shape))
 
 
 def _is_object(value: str, key: str | None) -> str:

@@ -11,7 +11,7 @@ from scenevault.model import Month
 from scenevault.operators import quality
 from scenevault.operators.frames import summarise, union_all, with_columns
 from scenevault.operators.items import usable_items
-from scenevault.operators.joins import lookup_join
+from scenevault.operators.joins import lookup_join, size_checked_join
 from scenevault.operators.links import in_link_folders
 from scenevault.operators.ordering import nulls_last, out_of_order
 from scenevault.operators.reconcile import archive_counts
@@ -35,7 +35,7 @@ def recluster(scenes: DataFrame, destination: Archive) -> DataFrame:
     has changed.
     """
     counts = sorted(archive_counts(scenes).collect())
-    write_in_curve_order(scenes, destination)
+    _write_in_curve_order(with_curve_index(scenes, "id"), destination)
     stored = destination.read_in_order()
     if sorted(archive_counts(destination.scan()).collect()) != counts:
         raise RuntimeError(f"row counts changed on the way to {destination.root}")
@@ -49,8 +49,8 @@ def dedupe(scenes: DataFrame, destination: Archive) -> DataFrame:
     quarantine = storage.join(destination.root, f"reports/rows_without_id/{uuid.uuid4().hex}")
     write_report(scenes.where("id IS NULL"), quarantine)
     months = months_of(scenes)
-    kept = quality.first_copies(scenes.drop("n_copies", "n_months"))
-    destination.clear_months(set(months) - set(write_in_curve_order(kept, destination)))
+    kept = with_curve_index(quality.first_copies(scenes.drop("n_copies", "n_months")), "id")
+    destination.clear_months(set(months) - _write_in_curve_order(kept.checkpoint(), destination))
     return destination.read()
 
 
@@ -68,21 +68,20 @@ def upsert(archive: Archive, links: DataFrame, documents: DataFrame) -> DataFram
 
     revisions = changes.where("is_stored").select(*MERGE_KEY, "revised")
     is_revised = f"revised != struct({', '.join(REVISED)})"
+    stored = with_curve_index(archive.read(months), "id")
     kept = with_columns(
-        lookup_join(archive.read(months), revisions, MERGE_KEY, "left"),
+        size_checked_join(stored, revisions, MERGE_KEY, "left"),
         **{name: f"IF({is_revised}, revised.{name}, {name})" for name in REVISED},
         merge_action=f"IF({is_revised}, 'updated', 'kept')",
     )
     new_links = changes.where("NOT is_stored").select(*MONTH_KEY, "url")
     added = fetch_items(new_links, DocumentTable(documents)).drop("reason")
     merged = union_all([kept.drop("revised"), with_columns(added, merge_action="'inserted'")])
-    write_in_curve_order(with_columns(merged, merge_run=run_id), archive)
+    _write_in_curve_order(with_columns(merged, merge_run=run_id).checkpoint(), archive)
     return with_columns(archive.read(), action=f"IF(merge_run = {run_id}, merge_action, 'kept')")
 
 
-def write_in_curve_order(scenes: DataFrame, archive: Archive) -> list[Month]:
-    """Replace the rows' months. The rows are checkpointed first, so they may come from there."""
-    placed = with_curve_index(scenes, "id").checkpoint()
+def _write_in_curve_order(placed: DataFrame, archive: Archive) -> set[Month]:
     return archive.replace_months(
         with_columns(placed, scene_order=SCENE_ORDER),
         order=["curve_index", "scene_order"],

@@ -9,7 +9,7 @@ from scenevault import layout
 from scenevault.model import Month
 from scenevault.operators.frames import union_all
 from scenevault.operators.links import in_link_folders
-from scenevault.sources.archive import Archive, months_of
+from scenevault.sources.archive import Archive
 from scenevault.sources.link_files import LinkCache, write_link_lists
 
 
@@ -30,6 +30,4 @@ def restore_finished_months(
     }
     listed = listing.where(F.col("path").isin(list(paths))).select("path")
     finished = {paths[row.path] for row in listed.collect()}
-    filled = finished.intersection(months_of(scenes))
-    archive.replace_months(scenes, filled)
-    archive.write_empty_months(finished - filled)
+    archive.write_empty_months(finished - archive.replace_months(scenes, finished))

@@ -4,6 +4,8 @@ links/<collection_id>/<yyyy>/<mm>/<yyyy-mm-dd>.json     one JSON array of urls p
 <version>/<collection_id>/year=<y>/month=<m>/*.parquet  the archive, month unpadded
 <version>/<collection_id>/table/                        snapshots
 <version>/<collection_id>/iceberg/                      the latest snapshot for other engines
+replaced/<run>/                                         months as they were before a rebuild
+reports/                                                rows and links that jobs set aside
 """
 
 from datetime import date
@@ -12,6 +14,7 @@ from scenevault.model import Month
 
 DEFAULT_VERSION = "v2"
 LINK_ROOT = "links"
+REPLACED_ROOT = "replaced"
 LINK_FOLDER = r"^links/[^/]+/[0-9]{4}/(0[1-9]|1[0-2])/"
 DAY_FILE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].json"
 

@@ -9,6 +9,7 @@ from typing import NamedTuple, Self
 from scenevault.functions.times import TIME_TEXT
 
 PROTOCOLS = ("s3", "https")
+DAY_END = time(23, 59, 59)
 
 # A collection's id is its short name plus this product version.
 COLLECTION_SUFFIX = "_2.0"
@@ -106,10 +107,9 @@ class TimeRange:
         return cls(*map(parse_instant, ends))
 
     @classmethod
-    def of_day(cls, day: date) -> Self:
+    def of_days(cls, first: date, last: date) -> Self:
         """Give the window that the catalogue is asked for: 00:00:00 to 23:59:59 UTC."""
-        start = datetime.combine(day, time.min, UTC)
-        return cls(start, start + timedelta(days=1, seconds=-1))
+        return cls(datetime.combine(first, time.min, UTC), datetime.combine(last, DAY_END, UTC))
 
 
 def parse_instant(text: str) -> datetime:

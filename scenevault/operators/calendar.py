@@ -30,6 +30,10 @@ def with_origin(rows: DataFrame, collections: Sequence[Collection]) -> DataFrame
     return with_columns(rows, origin_date=lookup("collection_id", origins, "date"))
 
 
+def earliest_origin(collections: Sequence[Collection], default: date) -> date:
+    return min((collection.origin_date for collection in collections), default=default)
+
+
 def month_spine(
     spark: SparkSession, collections: Sequence[Collection], last: date, first: date | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from scenevault import layout
-from scenevault.functions import times, urls
+from scenevault.functions import urls
 from scenevault.layout import MONTH_KEY
 from scenevault.model import Collection
 from scenevault.operators import granules as catalog
@@ -19,7 +19,7 @@ from scenevault.operators.frames import summarise, union_all, with_columns
 from scenevault.operators.links import in_link_folders
 
 # Every day of a month is expected, except that the origin month starts at the origin.
-FIRST_EXPECTED_DAY = f"IF({times.month_start('origin_date')} = month_start, origin_date, month_start)"
+FIRST_EXPECTED_DAY = "IF(trunc(origin_date, 'MM') = month_start, origin_date, month_start)"
 
 
 def compare_day_files(months: DataFrame, listing: DataFrame) -> DataFrame:

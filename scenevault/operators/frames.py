@@ -25,7 +25,8 @@ def with_columns(rows: DataFrame, **expressions: str) -> DataFrame:
 
 def summarise(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
     """Group by `keys` and compute the named aggregates, each given as SQL."""
-    return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    columns = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    return rows.groupBy(*keys).agg(*columns)
 
 
 def computed_once(rows: DataFrame, name: str, expression: str) -> DataFrame:

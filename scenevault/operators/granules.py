@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from scenevault.functions import boxes, times, urls
 from scenevault.functions.sql import first_label, literal
 from scenevault.model import Box, Collection, TimeRange, check_protocol
-from scenevault.operators.calendar import of_collections
+from scenevault.operators.calendar import earliest_origin, of_collections
 from scenevault.operators.frames import computed_once, summarise, with_columns
-from scenevault.operators.joins import broadcast_if_small
+from scenevault.operators.joins import size_checked_join
 
 HREFS = "links.href"
 
@@ -39,8 +39,8 @@ def by_day(
     box: Box | None = None,
 ) -> DataFrame:
     """Repeat each granule for every `day` it is listed on, from `first` or else its origin."""
-    earliest = first or min((c.origin_date for c in collections), default=last)
-    window = TimeRange(TimeRange.of_day(min(earliest, last)).start, TimeRange.of_day(last).end)
+    earliest = first or earliest_origin(collections, last)
+    window = TimeRange.of_days(min(earliest, last), last)
     days = times.span_days(literal(first) if first else "origin_date", literal(last))
     return with_columns(search(granules, collections, window, box), day=f"explode({days})")
 
@@ -96,6 +96,6 @@ def merge_revisions(granules: DataFrame, entries: DataFrame) -> DataFrame:
         )
         .checkpoint()
     )
-    replaced = broadcast_if_small(changes.where("action = 'updated'").select("id"))
-    kept = with_columns(granules.join(replaced, "id", "left_anti"), action="'kept'")
-    return kept.unionByName(changes)
+    replaced = changes.where("action = 'updated'").select("id")
+    kept = size_checked_join(granules, replaced, ["id"], "left_anti")
+    return with_columns(kept, action="'kept'").unionByName(changes)

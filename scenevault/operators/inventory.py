@@ -9,7 +9,7 @@ from scenevault.functions.sql import literal
 from scenevault.model import Collection
 from scenevault.operators.calendar import with_origin
 from scenevault.operators.frames import summarise, with_columns
-from scenevault.operators.joins import broadcast_if_small
+from scenevault.operators.joins import size_checked_join
 
 NAMED_FILES = "array_distinct(array_compact(file_paths))"
 
@@ -104,8 +104,9 @@ def history(snapshots: DataFrame, scenes: DataFrame) -> DataFrame:
 def visible_rows(snapshots: DataFrame, scenes: DataFrame) -> DataFrame:
     """Give the rows of the files that each collection's latest snapshot names."""
     latest = with_is_latest(snapshots).where("is_latest")
-    named = latest.selectExpr("snapshot_id", "collection_id", f"explode({NAMED_FILES}) AS file_path")
-    return scenes.drop("collection_id").join(broadcast_if_small(named), "file_path")
+    file_path = f"explode({NAMED_FILES}) AS file_path"
+    named = latest.selectExpr("snapshot_id", "collection_id", file_path)
+    return size_checked_join(scenes.drop("collection_id"), named, ["file_path"])
 
 
 def _rows_per_file(scenes: DataFrame) -> DataFrame:

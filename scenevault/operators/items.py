@@ -14,7 +14,7 @@ from scenevault.functions.json_values import (
     TEXT,
     Members,
 )
-from scenevault.functions.sql import let, literal, named
+from scenevault.functions.sql import literal, named
 from scenevault.operators.frames import computed_once, with_columns
 
 # The top level of a document.
@@ -97,11 +97,12 @@ def _readers() -> dict[str, tuple[str, str]]:
                             key -> key NOT IN ({", ".join(map(literal, known))}))"""
     others = f"IF({has_others}, {json_values.other_members(properties, known)}, NULL)"
     typed = named({"property": "member.key", "json_type": json_values.type_name("member.value")})
+    types = f"transform(map_entries({properties}), member -> {typed})"
     return {
         **{name: (name, f"item.{name}") for name in ITEM},
         **{column: ("properties", _property(column)) for column in PROPERTIES},
         "other_properties": ("properties", others),
-        "property_types": ("properties", f"transform(map_entries({properties}), member -> {typed})"),
+        "property_types": ("properties", types),
         "stac_extensions": ("stac_extensions", _whole("item.stac_extensions")),
         "bbox": ("bbox", f"IF(array_size({_whole('item.bbox')}) = 4, {corners}, NULL)"),
         "geojson": ("geometry", "item.geometry"),

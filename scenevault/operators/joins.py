@@ -11,14 +11,22 @@ MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 2_000
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a table of narrow rows once, and mark it for broadcast only if it proves small."""
-    rows = rows.checkpoint()
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+def size_checked_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join rows to a narrow table that is usually small, broadcasting it only if it proves so."""
+    table = table.checkpoint()
+    if table.count() <= max_rows:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup_join(rows, table, keys, how)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join rows to a table that has one row per key, leaving Spark free to split hot keys.
+    """Join rows to a table with few rows per key, leaving Spark free to split hot keys.
 
     A hash of the keys is joined on as well. Both sides then get a shuffle of their own, which
     adaptive skew handling needs and would not find if the table was just aggregated by these

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from scenevault.operators.frames import summarise, with_columns
-from scenevault.operators.joins import broadcast_if_small
+from scenevault.operators.joins import size_checked_join
 
 ROWS_PER_CHECK = 100_000
 
@@ -43,7 +43,7 @@ def number_runs(
             for name, groups in positions.items()
         ),
     )
-    shifted = rows.join(broadcast_if_small(shifts), keys)
+    shifted = size_checked_join(rows, shifts, keys)
     return with_columns(shifted, **{name: f"{name} + {index}" for name in positions})
 
 

@@ -45,6 +45,7 @@ ENTRY = {
     "polygons": [[TEXT]],
     "links": [LINK],
 }
+ENTRY_TIMES = ("time_start", "time_end", "updated")
 
 # A page without a continuation token is the last of its harvest.
 IS_CLOSING = is_blank("search_after")
@@ -75,13 +76,15 @@ def page_entries(parsed: DataFrame) -> DataFrame:
     """Give a row per entry: its page, its `entry_no` there, and the columns of a granule."""
     columns = {
         **{name: f"granule.{name}" for name in ENTRY},
-        **{name: times.instant(f"granule.{name}") for name in ("time_start", "time_end", "updated")},
+        **{name: times.instant(f"granule.{name}") for name in ENTRY_TIMES},
         "cloud_cover": json_values.text("granule.cloud_cover"),
         "tile_id": tiles.tile_of("granule.title"),
     }
     entries = parsed.selectExpr(*PAGE_KEY, "posexplode(entries) AS (position, entry)")
     return computed_once(entries, "granule", json_values.read_object("entry", ENTRY)).selectExpr(
-        *PAGE_KEY, "position + 1 AS entry_no", *(f"{sql} AS {name}" for name, sql in columns.items())
+        *PAGE_KEY,
+        "position + 1 AS entry_no",
+        *(f"{sql} AS {name}" for name, sql in columns.items()),
     )
 
 

@@ -6,6 +6,7 @@ from scenevault.functions import boxes, tiles, wkb
 from scenevault.functions.sql import is_blank
 from scenevault.layout import MONTH_KEY
 from scenevault.operators.frames import summarise, union_all, with_columns
+from scenevault.operators.joins import size_checked_join
 from scenevault.operators.ordering import nulls_last
 
 # What makes a search miss or misjudge a row.
@@ -72,18 +73,19 @@ def preview(scenes: DataFrame, n_rows: int = 10) -> DataFrame:
 def first_copies(scenes: DataFrame) -> DataFrame:
     """Keep each scene's earliest stored row, whole, and count its copies and their months.
 
-    An aggregate rather than a window: copies meet within each task before the shuffle.
+    Copies are found from the key columns alone. Only their rows are ranked, and each task
+    passes on just its own first copy of a scene.
     """
     keys = ["collection_id", "id"]
-    row = ", ".join(f"`{name}`" for name in scenes.columns if name not in keys)
+    named = scenes.where("id IS NOT NULL")
+    per_month = summarise(named, [*MONTH_KEY, "id"], n="count(*)")
+    copies = summarise(per_month, keys, n_copies="sum(n)", n_months="count(*)")
+    counted = size_checked_join(named, copies.where("n_copies > 1"), keys, "left")
     order = [c for c in ("file_year", "file_month", "file_path", "datetime") if c in scenes.columns]
-    return summarise(
-        scenes.where("id IS NOT NULL"),
-        keys,
-        kept=f"min_by(struct({row}), {nulls_last(*order)})",
-        n_copies="count(*)",
-        n_months="bigint(size(collect_set(struct(file_year, file_month))))",
-    ).select(*keys, "kept.*", "n_copies", "n_months")
+    copy_no = f"row_number() OVER (PARTITION BY collection_id, id ORDER BY {nulls_last(*order)})"
+    firsts = with_columns(counted.where("n_copies > 1"), copy_no=copy_no).where("copy_no = 1")
+    singles = counted.where("n_copies IS NULL").fillna(1, ["n_copies", "n_months"])
+    return singles.unionByName(firsts.drop("copy_no"))
 
 
 def distinct_estimates(scenes: DataFrame) -> DataFrame:

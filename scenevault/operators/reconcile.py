@@ -1,4 +1,7 @@
-"""Catalogue against archive: monthly counts, and the scenes behind the differences."""
+"""Catalogue against archive: monthly counts, and the scenes behind the differences.
+
+`hits` are the catalogue's monthly counts, as `catalog_hits` or the remote service gives them.
+"""
 
 from collections.abc import Mapping, Sequence
 from datetime import date
@@ -10,7 +13,7 @@ from scenevault.functions import numbers, times, urls
 from scenevault.functions.sql import first_label, literal
 from scenevault.layout import MONTH_KEY
 from scenevault.model import Collection
-from scenevault.operators.calendar import month_spine, of_collections, with_origin
+from scenevault.operators.calendar import earliest_origin, month_spine, of_collections
 from scenevault.operators.frames import summarise, union_all, with_columns
 from scenevault.operators.granules import HREFS
 from scenevault.operators.items import usable_items
@@ -29,7 +32,7 @@ def catalog_hits(granules: DataFrame, collections: Sequence[Collection], last: d
     Months run from the earliest origin to that of `last`. `carried_in` counts the hits that
     started in an earlier month.
     """
-    first = min((c.origin_date for c in collections), default=last)
+    first = earliest_origin(collections, last)
     overlaps = of_collections(granules, collections).selectExpr(
         "collection_id",
         f"{times.month_number('time_start')} AS start_number",
@@ -64,13 +67,10 @@ def month_pivot(scenes: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return with_columns(counts, total=" + ".join(columns)).orderBy("year", "month")
 
 
-def completeness_ratio(
-    granules: DataFrame, scenes: DataFrame, collections: Sequence[Collection], last: date
-) -> DataFrame:
+def completeness_ratio(hits: DataFrame, scenes: DataFrame) -> DataFrame:
     """Tell for each month since a collection's origin whether the archive meets the target."""
     return (
-        catalog_hits(granules, collections, last)
-        .where(f"month_start >= {times.month_start('origin_date')}")
+        hits.where(f"month_start >= {times.month_start('origin_date')}")
         .join(archive_counts(scenes), MONTH_KEY, "left")
         .fillna(0, ["n_archive"])
         .selectExpr(
@@ -84,20 +84,14 @@ def completeness_ratio(
     )
 
 
-def report(
-    granules: DataFrame,
-    scenes: DataFrame,
-    collections: Sequence[Collection],
-    last: date,
-    prefixes: Mapping[str, str],
-) -> DataFrame:
-    """Put monthly counts side by side: in total, and under a prefix for each named collection.
+def report(hits: DataFrame, scenes: DataFrame, prefixes: Mapping[str, str]) -> DataFrame:
+    """Put monthly counts side by side: under a prefix for each named collection, and in total.
 
     A difference is shown only for months that both sides have, and is 0 for the others.
     `total_gap` is the plain subtraction, which also reveals months that are wholly missing.
     """
-    stored = with_origin(archive_counts(scenes), collections).where("origin_date IS NOT NULL")
-    both = union_all([catalog_hits(granules, collections, last), stored])
+    both = union_all([hits, archive_counts(scenes)])
+    both = both.where(F.col("collection_id").isin(*prefixes.values()))
     scopes = {prefix: f"collection_id = {literal(key)}" for prefix, key in prefixes.items()}
     on_both_sides = "count(hits) > 0 AND count(n_archive) > 0"
     columns = {}
@@ -113,9 +107,7 @@ def report(
     return with_columns(wide, total_gap="total_catalog - total_archive")
 
 
-def series(
-    granules: DataFrame, scenes: DataFrame, collections: Sequence[Collection], last: date
-) -> DataFrame:
+def series(hits: DataFrame, scenes: DataFrame, collections: Sequence[Collection]) -> DataFrame:
     """Give the report in long form, without totals: a monthly series per collection and source."""
     prefixes = {f"c{at}": c.collection_id for at, c in enumerate(collections)}
     points = ", ".join(
@@ -124,23 +116,15 @@ def series(
         for source in SOURCES
     )
     return (
-        report(granules, scenes, collections, last, prefixes)
+        report(hits, scenes, prefixes)
         .where("year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12")
         .selectExpr("make_date(year, month, 1) AS month_start", f"inline(array({points}))")
     )
 
 
-def top_gaps(
-    granules: DataFrame,
-    scenes: DataFrame,
-    collections: Sequence[Collection],
-    last: date,
-    n_months: int = 12,
-) -> DataFrame:
+def top_gaps(hits: DataFrame, scenes: DataFrame, n_months: int = 12) -> DataFrame:
     """Rank the months by how many more granules the catalogue has than the archive."""
-    counts = catalog_hits(granules, collections, last).join(
-        archive_counts(scenes), MONTH_KEY, "left"
-    )
+    counts = hits.join(archive_counts(scenes), MONTH_KEY, "left")
     months = summarise(
         counts, ["month_start"], n_catalog="sum(hits)", n_archive="coalesce(sum(n_archive), 0)"
     )

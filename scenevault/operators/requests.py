@@ -146,7 +146,8 @@ def planned_days(requests: DataFrame, collections: Sequence[Collection]) -> Data
     )
     months = check_workflows(requests, collections).select(*month).union(backfills).distinct()
     single_days = _daily_calls(requests, collections).where(f"{first_label(DAILY_ERRORS)} IS NULL")
-    concept_id = lookup("collection_id", {c.collection_id: c.concept_id for c in collections}, "string")
+    concept_ids = {c.collection_id: c.concept_id for c in collections}
+    concept_id = lookup("collection_id", concept_ids, "string")
     days = union_all([day_spine(months), single_days])
     return days.selectExpr(f"{concept_id} AS concept_id", "day").distinct()
 

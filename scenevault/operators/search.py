@@ -6,7 +6,7 @@ from scenevault.functions import boxes, times
 from scenevault.functions.sql import first_label, literal, steps
 from scenevault.model import Box, TimeRange
 from scenevault.operators.frames import computed_once, spread, summarise, with_columns
-from scenevault.operators.joins import broadcast_if_small
+from scenevault.operators.joins import size_checked_join
 
 SEARCH_COLUMNS = ["search_id", "wanted_collection", "start", "end", *boxes.SIDES]
 
@@ -87,7 +87,7 @@ def prune_files(searches: DataFrame, files: DataFrame) -> DataFrame:
     months = steps(f"greatest({start}, {first})", f"least({end}, {last})")
     probes = with_columns(searches, month=f"explode({months})")
     spans = with_columns(files, month=f"explode({steps(low, high)})")
-    kept = probes.join(broadcast_if_small(spans), "month").where(
+    kept = size_checked_join(probes, spans, ["month"]).where(
         f"""coalesce(wanted_collection = collection_id, true)
             AND min_datetime <= end AND max_datetime >= start
             AND month = greatest({low}, {start})"""

@@ -10,10 +10,8 @@ from scenevault.sources.tables import Tables
 
 def catalog_month_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the catalogue's granules per collection and month, by overlap."""
-    tables = Tables(spark, data_dir)
-    return reconcile.catalog_hits(tables.granules, tables.collections, LAST_DAY).select(
-        "collection_id", "month_start", "hits", "carried_in"
-    )
+    hits = _hits(Tables(spark, data_dir))
+    return hits.select("collection_id", "month_start", "hits", "carried_in")
 
 
 def archive_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,27 +25,26 @@ def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     prefixes = {"a": COLLECTION_A, "b": COLLECTION_B}
     shown = [c for c in tables.collections if c.collection_id in prefixes.values()]
-    return reconcile.report(tables.granules, tables.archive_scenes, shown, LAST_DAY, prefixes)
+    hits = reconcile.catalog_hits(tables.granules, shown, LAST_DAY)
+    return reconcile.report(hits, tables.archive_scenes, prefixes)
 
 
 def reconcile_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the comparison in long form, as monthly series for charts."""
     tables = Tables(spark, data_dir)
-    return reconcile.series(tables.granules, tables.archive_scenes, tables.collections, LAST_DAY)
+    return reconcile.series(_hits(tables), tables.archive_scenes, tables.collections)
 
 
 def archive_completeness_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test month by month whether the archive holds 99 percent of the catalogue's granules."""
     tables = Tables(spark, data_dir)
-    return reconcile.completeness_ratio(
-        tables.granules, tables.archive_scenes, tables.collections, LAST_DAY
-    )
+    return reconcile.completeness_ratio(_hits(tables), tables.archive_scenes)
 
 
 def top_gap_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the twelve months with the greatest difference between catalogue and archive."""
     tables = Tables(spark, data_dir)
-    return reconcile.top_gaps(tables.granules, tables.archive_scenes, tables.collections, LAST_DAY)
+    return reconcile.top_gaps(_hits(tables), tables.archive_scenes)
 
 
 def missing_granule_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +66,7 @@ def catalog_archive_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find archived scenes whose cloud cover or time no longer agrees with the catalogue."""
     tables = Tables(spark, data_dir)
     return reconcile.drift(tables.granules, tables.archive_scenes, tables.collections)
+
+
+def _hits(tables: Tables) -> DataFrame:
+    return reconcile.catalog_hits(tables.granules, tables.collections, LAST_DAY)

@@ -5,18 +5,23 @@ A month is as many files as its size asks for. In frames, its folder is named by
 """
 
 import re
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from scenevault import layout, schemas
 from scenevault.functions.sql import literal
 from scenevault.layout import MONTH_KEY
 from scenevault.model import Month
-from scenevault.operators.frames import local_table, union_all
+from scenevault.operators.frames import computed_once, local_table, union_all
 from scenevault.operators.ordering import number_runs
 from scenevault.session import concurrently
 from scenevault.sources import storage
@@ -27,7 +32,9 @@ COMPRESSION = "zstd"
 # Written into a month's folder after its files, so that half a month never counts as finished.
 FINISHED_MARKER = "_SUCCESS"
 
-STORED_NAMES = {"collection_id": "collection", "file_year": "year", "file_month": "month"}
+# The column that names a month's folder while it is being written.
+DRAFT = "draft"
+
 MONTH_FOLDER = re.compile(r"year=(-?[0-9]+)/month=(-?[0-9]+)/")
 STATED_ITEM = f"{schemas.ITEM_COLUMNS}, url string, curve_index bigint"
 STATED_COLUMNS = f"collection_id string, file_year int, file_month int, {STATED_ITEM}"
@@ -43,10 +50,14 @@ class Archive:
         self.root = storage.qualify(spark, str(root))
         self.version = version
 
-    def location(self, collection_id: str) -> str:
+    def path(self, collection_id: str) -> str:
+        """Name a collection's folder below the root."""
         if not collection_id.strip("."):
             raise ValueError(f"{collection_id!r} cannot name a collection's folder")
-        return storage.join(self.root, f"{self.version}/{quote(collection_id, safe='')}")
+        return f"{self.version}/{quote(collection_id, safe='')}"
+
+    def location(self, collection_id: str) -> str:
+        return storage.join(self.root, self.path(collection_id))
 
     def folder(self, collection_id: str) -> storage.Folder:
         return storage.Folder(self.location(collection_id))
@@ -75,9 +86,9 @@ class Archive:
             if folder + FINISHED_MARKER in paths or layout.standard_file(month) in paths
         }
 
-    def scan(self, collection_ids: Iterable[str] | None = None) -> DataFrame:
+    def scan(self, collection_ids: Iterable[str] | None = None, located: bool = False) -> DataFrame:
         """Read the stated item columns of some or all collections, opening no footer up front."""
-        return self._read(self._folders(collection_ids), T.StructType.fromDDL(STATED_ITEM))
+        return self._read(self._folders(collection_ids), T.StructType.fromDDL(STATED_ITEM), located)
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
         """Read some or all months with every column of any file, matched by name."""
@@ -85,8 +96,7 @@ class Archive:
 
     def read_in_order(self) -> DataFrame:
         """Scan all months and add `pos`, each row's place in its month's files in name order."""
-        rows = self._read(self._folders(), T.StructType.fromDDL(STATED_ITEM), located=True)
-        return with_stored_position(rows)
+        return with_stored_position(self.scan(located=True))
 
     def replace_months(
         self,
@@ -94,29 +104,47 @@ class Archive:
         months: Iterable[Month] | None = None,
         order: Sequence[str] = (),
         unstored: Sequence[str] = (),
-    ) -> list[Month]:
-        """Write the rows of `months`, by default all, in place of what these months held.
+    ) -> set[Month]:
+        """Store the rows of some or all months in place of what these held; tell which had rows.
 
         With an `order`, rows follow it within and across each month's files. Either way a
-        large month is split over many tasks. `unstored` columns serve only the order.
+        large month is split over many tasks. `unstored` columns serve only the order. Nothing
+        changes before all rows are written, so they may come from the archive itself.
         """
-        months = months_of(rows) if months is None else list(months)
-
-        def write(collection_id: str) -> None:
-            own = [month for month in months if month.collection_id == collection_id]
-            stored = rows.where(in_months(own)).withColumnsRenamed(STORED_NAMES)
-            keys = ["year", "month", *order]
-            if order:
-                stored = stored.repartitionByRange(*keys).sortWithinPartitions(*keys)
-            else:
-                stored = stored.hint("rebalance", *keys)
-            writer = _writer(stored.drop(*unstored)).option("partitionOverwriteMode", "dynamic")
-            writer.partitionBy("year", "month").parquet(self.location(collection_id))
-            for month in own:
-                self._mark_finished(month)
-
-        concurrently(self.spark, write, sorted({month.collection_id for month in months}))
-        return months
+        if months is not None:
+            if not (months := set(months)):
+                return set()
+            rows = rows.where(in_months(months))
+        # Out of a generator, the folder cannot be folded to a constant, which would lose the sort.
+        name = "concat_ws('_', file_month, file_year, hex(collection_id))"
+        drafts = computed_once(rows, DRAFT, name).drop("file_year", "file_month")
+        if order:
+            drafts = drafts.repartitionByRange(DRAFT, *order).sortWithinPartitions(DRAFT, *order)
+        else:
+            drafts = drafts.hint("rebalance", DRAFT)
+        writer = drafts.drop(*unstored).withColumnRenamed("collection_id", "collection").write
+        writer = writer.options(compression=COMPRESSION, maxRecordsPerFile=MAX_ROWS_PER_FILE)
+
+        store = storage.Folder(self.root)
+        with store.staging() as staging:
+            writer.partitionBy(DRAFT).parquet(storage.join(self.root, staging))
+            written = {}
+            for folder in store.folders(staging):
+                month, year, key = folder.removeprefix(f"{DRAFT}=").split("_")
+                written[Month(bytes.fromhex(key).decode(), int(year), int(month))] = folder
+            self._swap_in({month: f"{staging}/{folder}" for month, folder in written.items()})
+        return set(written)
+
+    def write_empty_months(self, months: Iterable[Month]) -> None:
+        """Store each month as one file without rows, in place of what it held."""
+        empty = to_arrow_schema(T.StructType.fromDDL(schemas.ITEM_COLUMNS)).empty_table()
+        store = storage.Folder(self.root)
+        with store.staging() as staging:
+            drafts = {month: f"{staging}/{number}" for number, month in enumerate(months)}
+            for draft in drafts.values():
+                with store.create(f"{draft}/empty-{uuid.uuid4().hex}.parquet") as file:
+                    pq.write_table(empty, file)
+            self._swap_in(drafts)
 
     def clear_months(self, months: Iterable[Month]) -> set[Month]:
         """Empty those of the months that are stored, and tell which these were."""
@@ -126,19 +154,19 @@ class Archive:
         self.write_empty_months(stored)
         return stored
 
-    def write_empty_months(self, months: Iterable[Month]) -> None:
-        """Store each month as one file without rows, in place of what it held."""
-
-        def write(month: Month) -> None:
-            folder = storage.join(self.location(month.collection_id), layout.month_folder(month))
-            _writer(local_table(self.spark, [], schemas.ITEM_COLUMNS)).parquet(folder)
-            self._mark_finished(month)
+    def _swap_in(self, drafts: Mapping[Month, str]) -> None:
+        """Put finished folders in their months' places. What lay there is kept, not deleted."""
+        store = storage.Folder(self.root)
+        kept = f"{layout.REPLACED_ROOT}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-        concurrently(self.spark, write, months)
+        def swap(month: Month) -> None:
+            place = f"{self.path(month.collection_id)}/{layout.month_folder(month)}"
+            store.write(f"{drafts[month]}/{FINISHED_MARKER}", b"")
+            store.move_folder(place, f"{kept}/{place}", FINISHED_MARKER)
+            store.move_folder(drafts[month], place, FINISHED_MARKER)
 
-    def _mark_finished(self, month: Month) -> None:
-        marker = f"{layout.month_folder(month)}/{FINISHED_MARKER}"
-        self.folder(month.collection_id).write(marker, b"")
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(swap, drafts))
 
     def _listing(self, collection_id: str) -> list[str]:
         folder = self.folder(collection_id)
@@ -218,9 +246,3 @@ def in_months(months: Iterable[Month]) -> str:
 def _month_folders(collection_id: str, paths: Iterable[str]) -> set[tuple[Month, str]]:
     matches = filter(None, map(MONTH_FOLDER.match, paths))
     return {(Month(collection_id, int(m[1]), int(m[2])), m[0]) for m in matches}
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(
-        compression=COMPRESSION, maxRecordsPerFile=MAX_ROWS_PER_FILE
-    )

@@ -15,7 +15,7 @@ from scenevault.functions.sql import literal
 from scenevault.layout import MONTH_KEY
 from scenevault.operators import items
 from scenevault.operators.frames import with_columns
-from scenevault.operators.joins import broadcast_if_small
+from scenevault.operators.joins import size_checked_join
 from scenevault.operators.quality import geo_extents
 from scenevault.sources import storage
 from scenevault.sources.archive import COMPRESSION, MAX_ROWS_PER_FILE
@@ -80,9 +80,8 @@ def export_months(
     standard = _standard_file(version)
     numbered = rf"regexp_replace({standard}, r'\.parquet$', format_string('-%05d.parquet', part))"
     is_whole = f"count(*) OVER (PARTITION BY {', '.join(MONTH_KEY)}) = 1"
-    files = broadcast_if_small(
-        with_columns(geo_extents(rows, keys), path=f"IF({is_whole}, {standard}, {numbered})")
-    )
+    path = f"IF({is_whole}, {standard}, {numbered})"
+    files = with_columns(geo_extents(rows, keys), path=path).checkpoint()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = storage.Folder(root)
@@ -100,7 +99,7 @@ def export_months(
 
     geo = f"IF((pos - 1) % {rows_per_file} = 0, {geo_document()}, NULL) AS geo"
     in_files = (
-        rows.join(files, keys)
+        size_checked_join(rows, files, keys)
         .selectExpr("path", "pos", geo, *_item_columns(rows))
         .repartition("path")
         .sortWithinPartitions("path", "pos")

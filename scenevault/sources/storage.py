@@ -9,6 +9,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from datetime import datetime
 from typing import NamedTuple
@@ -22,6 +23,9 @@ LOCATION = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTA
 # Hadoop's names for stores that Arrow knows under another scheme.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+STAGING = "_staging"
+MAX_CONCURRENT_MOVES = 32
+
 
 class StoredFile(NamedTuple):
     path: str
@@ -62,6 +66,11 @@ class Folder:
             self._files, bucket = fs.FileSystem.from_uri(uri)
             self._base = (bucket.rstrip("/") + path).rstrip("/")
 
+    @property
+    def has_folders(self) -> bool:
+        """False for object stores, where a folder is only a common prefix."""
+        return self._files.type_name in ("local", "hdfs")
+
     def files(self, below: str = "") -> list[StoredFile]:
         """List all files below a subfolder, in path order."""
         start = len(self._base) + 1
@@ -98,7 +107,7 @@ class Folder:
         Until then it lies in `_staging`, where no listing of data looks. A task that is
         repeated, or lost halfway, therefore never leaves a damaged file.
         """
-        target, draft = join(self._base, path), join(self._base, f"_staging/{uuid.uuid4().hex}")
+        target, draft = join(self._base, path), join(self._base, f"{STAGING}/{uuid.uuid4().hex}")
         try:
             with self._open_new(draft) as stream:
                 yield stream
@@ -118,6 +127,34 @@ class Folder:
         self._make_parent(target)
         self._files.move(join(self._base, path), target)
 
+    def move_folder(self, path: str, new_path: str, seal: str) -> None:
+        """Move a folder, if it has files. It has the file `seal` only while it is whole.
+
+        An object store cannot rename a folder, so there the seal leaves first and arrives last.
+        """
+        names = [file.path.removeprefix(f"{path}/") for file in self.files(path)]
+        if names and self.has_folders:
+            self.move(path, new_path)
+            return
+        in_transit = f"{STAGING}/{uuid.uuid4().hex}"
+        if seal in names:
+            self.move(f"{path}/{seal}", in_transit)
+        others = [name for name in names if name != seal]
+        with ThreadPoolExecutor(MAX_CONCURRENT_MOVES) as pool:
+            list(pool.map(lambda name: self.move(f"{path}/{name}", f"{new_path}/{name}"), others))
+        if seal in names:
+            self.move(in_transit, f"{new_path}/{seal}")
+
+    @contextmanager
+    def staging(self) -> Iterator[str]:
+        """Make a new folder for drafts, and remove what is left of it when the block ends."""
+        path = f"{STAGING}/{uuid.uuid4().hex}"
+        try:
+            yield path
+        finally:
+            with suppress(OSError):
+                self._files.delete_dir(join(self._base, path))
+
     @contextmanager
     def marker(self, below: str) -> Iterator[str]:
         """Keep an empty file with a new name in a subfolder for as long as the block runs."""
@@ -139,6 +176,5 @@ class Folder:
         return self._files.open_output_stream(path, compression=None)
 
     def _make_parent(self, path: str) -> None:
-        # Object stores have no folders, and HDFS needs them only for a rename.
-        if self._files.type_name not in ("s3", "gcs"):
+        if self.has_folders:
             self._files.create_dir(path.rpartition("/")[0])

@@ -319,7 +319,7 @@ def scene_shape(rng: random.Random) -> tuple[dict | None, bytes | None]:
 
 
 def archive_scenes(rng: random.Random) -> list[dict]:
-    assets = [{"asset_name": name, "href": href} for name in ("B1", None) for href in ("x", "y", None)]
+    assets = [{"asset_name": n, "href": href} for n in ("B1", None) for href in ("x", "y", None)]
     records = []
     for _ in range(600):
         collection = rng.choice(COLLECTIONS)

@@ -163,7 +163,8 @@ def expected_item(scene: dict) -> dict:
         "assets": None if scene["assets"] is None else assets,
         "properties": {"datetime": None, **present(properties)},
     }
-    return {"geometry": json.loads(wkb.geojson_text(scene["geometry"] or b"") or "null")} | present(members)
+    geometry = json.loads(wkb.geojson_text(scene["geometry"] or b"") or "null")
+    return {"geometry": geometry, **present(members)}
 
 
 def test_exported_items_parse_back_to_their_rows(spark, data_dir):

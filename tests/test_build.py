@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -17,7 +18,8 @@ from scenevault.sources.archive import Archive
 from scenevault.sources.catalog import CatalogTable
 from scenevault.sources.documents import DocumentTable
 from scenevault.sources.link_files import LinkCache, LinkTable
-from tests.builders import A, at, document, frame, granule, rectangle, url_of
+from scenevault.sources.storage import Folder
+from tests.builders import A, at, document, frame, granule, rectangle, scene, url_of
 from tests.compare import rows
 
 MAY, JUNE = Month(A.collection_id, 2025, 5), Month(A.collection_id, 2025, 6)
@@ -53,7 +55,8 @@ def data_files(root, below: str = "") -> dict:
 
 def test_curve_order_reaches_the_files_and_ties_keep_listing_order(spark, tmp_path, many_tasks):
     listed = [f"S.T{tile}.{99 - n}" for n in range(30) for tile in reversed(TILES)]
-    build_months([MAY], link_table(spark, may=listed), documents(spark, *listed), Archive(spark, tmp_path))
+    links = link_table(spark, may=listed)
+    build_months([MAY], links, documents(spark, *listed), Archive(spark, tmp_path))
     files = sorted(tmp_path.glob("v2/OPTA30_2.0/year=2025/month=5/*.parquet"))
     stored = [name for file in files for name in pq.ParquetFile(file).read()["id"].to_pylist()]
     assert len(files) > 1
@@ -111,12 +114,47 @@ def test_a_rerun_replaces_only_its_months(spark, tmp_path):
     assert data_files(tmp_path, "month=6") == june_files
 
 
+@pytest.mark.parametrize("has_folders", [True, False])
+def test_a_replaced_month_is_kept_and_no_draft_is_left(spark, tmp_path, monkeypatch, has_folders):
+    def make_parent(folder, path):
+        Path(path).parent.mkdir(parents=True, exist_ok=True)
+
+    monkeypatch.setattr(Folder, "has_folders", has_folders)
+    monkeypatch.setattr(Folder, "_make_parent", make_parent)
+    archive = Archive(spark, tmp_path)
+    for name in ("old", "new"):
+        archive.replace_months(frame(spark, [scene(name, None)], schemas.ARCHIVE_SCENES))
+    (kept,) = (tmp_path / "replaced").iterdir()
+    assert rows(archive.read(), "id") == [("new",)]
+    assert rows(Archive(spark, kept).read(), "id") == [("old",)]
+    assert archive.finished_months(A.collection_id) == {MAY}
+    assert not list((tmp_path / "_staging").iterdir())
+
+
+def test_a_failed_write_changes_no_month(spark, tmp_path):
+    archive = Archive(spark, tmp_path)
+    archive.replace_months(frame(spark, [scene("a", None)], schemas.ARCHIVE_SCENES))
+    failing = archive.read().selectExpr("*", "string(raise_error('stopped')) AS x")
+    with pytest.raises(Exception, match="stopped"):
+        archive.replace_months(failing)
+    assert rows(archive.read(), "id") == [("a",)]
+    assert archive.finished_months(A.collection_id) == {MAY}
+
+
+def test_the_order_survives_constant_month_columns(spark, tmp_path, many_tasks):
+    month = ("'c' AS collection_id", "2025 AS file_year", "5 AS file_month")
+    shuffled = spark.range(5000).selectExpr(*month, "id * 7919 % 5000 + 1 AS curve_index")
+    archive = Archive(spark, tmp_path)
+    archive.replace_months(shuffled, order=["curve_index"])
+    assert archive.read_in_order().where("pos = curve_index").count() == 5000
+
+
 def test_a_half_written_month_is_not_skipped(spark, tmp_path):
     folder = tmp_path / "v2/OPTA30_2.0/year=2025/month=5"
     folder.mkdir(parents=True)
     (folder / "part-00000.parquet").write_bytes(b"left by a stopped run")
-    archive = Archive(spark, tmp_path)
-    build_months([MAY], link_table(spark, may=["a"]), documents(spark, "a"), archive, skip_existing=True)
+    archive, links = Archive(spark, tmp_path), link_table(spark, may=["a"])
+    build_months([MAY], links, documents(spark, "a"), archive, skip_existing=True)
     assert rows(archive.read(), "id") == [("a",)]
 
 

@@ -46,9 +46,14 @@ def test_a_workflow_takes_its_collections_from_a_file(run, sample_dir, spark, tm
     status, (month,) = run("backfill", "--run-time", "2025-06-11", *inputs)
     assert (status, month["month"], month["days_cached"]) == (0, "MINE_2.0 2025-05", 12)
 
+    _, (counts,) = run("reconcile", "--run-time", "2025-05-31", *inputs)
+    assert 0 < counts["n_archive"] == month["n_written"] < counts["n_catalog"]
+    assert run("audit", "--run-time", "2025-05-31", *inputs) == (0, [])
+
 
 @pytest.mark.parametrize(
-    "arguments", [("--collection", "UNKNOWN"), ("--box", "5", "0", "1", "1"), ("--start", "2099-01")]
+    "arguments",
+    [("--collection", "UNKNOWN"), ("--box", "5", "0", "1", "1"), ("--start", "2099-01")],
 )
 def test_bad_arguments_are_refused_before_anything_is_written(run, sample_dir, tmp_path, arguments):
     assert run("backfill", "--tables", sample_dir, *arguments) == (2, [])

@@ -115,7 +115,9 @@ def test_a_search_reaches_the_parquet_scan(spark, archive, capsys):
     assert rows(hits) == [("a",)]
 
 
-@pytest.mark.parametrize(("within", "area"), [("2025-05-01", None), (None, (1, 1, 1, 2)), (None, ())])
+@pytest.mark.parametrize(
+    ("within", "area"), [("2025-05-01", None), (None, (1, 1, 1, 2)), (None, ())]
+)
 def test_a_search_rejects_bad_arguments(archive, within, area):
     with pytest.raises(ValueError):
         search_archive(archive, within, area)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scenevault.operators.joins import broadcast_if_small, lookup_join, sliced_join
+from scenevault.operators.joins import lookup_join, size_checked_join, sliced_join
 from scenevault.operators.ordering import out_of_order, with_position
 from tests.compare import rows
 
@@ -58,7 +58,8 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, skewed, capsys):
             spark.conf.unset(key)
 
 
-@pytest.mark.parametrize(("max_rows", "hinted"), [(3000, True), (2999, False)])
-def test_only_a_small_table_is_marked_for_broadcast(skewed, capsys, max_rows, hinted):
-    broadcast_if_small(skewed, max_rows).explain(extended=True)
-    assert ("broadcast" in capsys.readouterr().out) == hinted
+@pytest.mark.parametrize(("max_rows", "broadcast"), [(400, True), (399, False)])
+def test_only_a_table_that_proves_small_is_broadcast(skewed, capsys, max_rows, broadcast):
+    joined = size_checked_join(skewed, skewed.groupBy("key").count(), ["key"], max_rows=max_rows)
+    assert ("Broadcast" in final_plan(joined, capsys)) == broadcast
+    assert rows(joined, "id", "count") == rows(skewed, "id", "count(*) OVER (PARTITION BY key)")

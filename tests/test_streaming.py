@@ -65,7 +65,10 @@ def test_an_older_revision_never_replaces_a_newer_one(spark, tmp_path, inbox, st
     job.catch_up(deliver(page(2, 1, [oldest, entry("b")])))
     job.catch_up(deliver(page(3, 1, [oldest, entry("b")])))
     assert list(job.compacted.batches()) == [1]
-    assert rows(job.result(), "title", "harvest_id", "cloud_cover") == [("a", 1, None), ("b", 3, None)]
+    assert rows(job.result(), "title", "harvest_id", "cloud_cover") == [
+        ("a", 1, None),
+        ("b", 3, None),
+    ]
     assert rows(job.quarantine.read(), "page_no", "problem") == [(2, "http_error")]
 
 
@@ -109,7 +112,8 @@ def test_links_and_documents_pair_up_in_either_order(spark, tmp_path, inbox):
     job = LinkDocumentJoin(spark, tmp_path / "job")
     job.catch_up(links(link(1, "x", "a"), link(2, "x", "lost")), documents(document("b")))
     assert rows(job.result()) == []
-    job.catch_up(links(link(3, "x", "b"), link(4, "x", "b")), documents(document("a") | {"body": ""}))
+    empty = document("a") | {"body": ""}
+    job.catch_up(links(link(3, "x", "b"), link(4, "x", "b")), documents(empty))
     assert rows(job.result(), "link_id", "usable", "id") == [
         (1, False, None),
         (3, True, "b"),
