@@ -51,7 +51,7 @@ def dedupe(scenes: DataFrame, destination: Archive) -> DataFrame:
     months = months_of(scenes)
     kept = with_curve_index(quality.first_copies(scenes.drop("n_copies", "n_months")), "id")
     destination.clear_months(set(months) - _write_in_curve_order(kept.checkpoint(), destination))
-    return destination.read()
+    return union_all([kept.limit(0), destination.read()])
 
 
 def upsert(archive: Archive, links: DataFrame, documents: DataFrame) -> DataFrame:
