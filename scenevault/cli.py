@@ -9,7 +9,6 @@ import logging
 import os
 import sys
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -331,7 +330,7 @@ def _workflow(spark: SparkSession, args: Arguments) -> Workflow:
 def _report(results: Iterable[MonthResult]) -> int:
     failed = False
     for result in results:
-        print(json.dumps({**asdict(result), "month": str(result.month)}))
+        print(result.to_json())
         failed |= result.error is not None
     return int(failed)
 

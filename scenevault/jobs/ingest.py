@@ -20,21 +20,23 @@ def ingest_pages(catalog_pages: DataFrame, destination: str) -> DataFrame:
     parsed = pages.parse_pages(catalog_pages.dropDuplicates(pages.PAGE_KEY))
     parsed = with_columns(parsed, body="IF(entries IS NULL, body, NULL)").checkpoint()
     write_report(pages.bad_pages(parsed), storage.join(destination, "quarantine"))
-    return write_table(pages.page_entries(parsed), storage.join(destination, "entries"))
+    entries = pages.read_entries(pages.page_entries(parsed)).drop("entry")
+    return write_table(entries, storage.join(destination, "entries"))
 
 
 def upsert_catalog(table: DataFrame, catalog_pages: DataFrame, destination: str) -> DataFrame:
     """Write the catalogue table, with the newest harvested revisions merged in, to `granules`.
 
-    The harvested entries are kept in `entries`, where those without an id or readable times
-    lie in quarantine.
+    Entries without an id or readable times go to `quarantine`.
     """
     problems = {"no_id": "id IS NULL", "unreadable_time": "updated IS NULL OR time_start IS NULL"}
-    entries = pages.page_entries(pages.parse_pages(catalog_pages))
-    accepted = write_with_quarantine(
-        with_columns(entries, problem=first_label(problems)), storage.join(destination, "entries")
+    entries = pages.read_entries(
+        pages.page_entries(pages.parse_pages(catalog_pages)), ["id", "updated", "time_start"]
     )
-    merged = granules.merge_revisions(table, accepted)
+    entries = with_columns(entries, problem=first_label(problems)).checkpoint()
+    rejected = entries.where("problem IS NOT NULL").distinct()
+    write_report(rejected, storage.join(destination, "quarantine"))
+    merged = granules.merge_revisions(table, entries.where("problem IS NULL"))
     return write_table(merged, storage.join(destination, "granules"))
 
 

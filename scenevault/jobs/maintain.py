@@ -1,15 +1,14 @@
 """Maintenance of an existing archive: reorder it, remove copies, merge in new documents."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 
+from scenevault import layout
 from scenevault.functions.sql import literal
 from scenevault.jobs.build import fetch_items
 from scenevault.layout import MONTH_KEY
 from scenevault.model import Month
 from scenevault.operators import quality
-from scenevault.operators.frames import summarise, union_all, with_columns
+from scenevault.operators.frames import spread, summarise, union_all, with_columns
 from scenevault.operators.items import usable_items
 from scenevault.operators.joins import lookup_join, size_checked_join
 from scenevault.operators.links import in_link_folders
@@ -46,7 +45,7 @@ def recluster(scenes: DataFrame, destination: Archive) -> DataFrame:
 
 def dedupe(scenes: DataFrame, destination: Archive) -> DataFrame:
     """Write one row per scene, and return them as stored. Rows without id go to quarantine."""
-    quarantine = storage.join(destination.root, f"reports/rows_without_id/{uuid.uuid4().hex}")
+    quarantine = storage.join(destination.root, layout.report_path("rows_without_id"))
     write_report(scenes.where("id IS NULL"), quarantine)
     months = months_of(scenes)
     kept = with_curve_index(quality.first_copies(scenes.drop("n_copies", "n_months")), "id")
@@ -60,7 +59,7 @@ def upsert(archive: Archive, links: DataFrame, documents: DataFrame) -> DataFram
     A stored scene takes the time and cloud cover of its newest document; a new one is added
     whole. Returns the merged archive with what this run did to each row as `action`.
     """
-    run_id = literal(uuid.uuid4().hex)
+    run_id = literal(layout.new_run_name())
     changes = _changes(archive.scan(), links, documents).checkpoint()
     months = months_of(changes)
     if not months:
@@ -92,7 +91,8 @@ def _write_in_curve_order(placed: DataFrame, archive: Archive) -> set[Month]:
 def _changes(scenes: DataFrame, links: DataFrame, documents: DataFrame) -> DataFrame:
     """Give the newest document of each scene that is new or differs from a stored row."""
     listed = in_link_folders(links).select(*MONTH_KEY, "url").distinct()
-    offered = lookup_join(listed, usable_items(documents, ["id", *REVISED]), ["url"], "inner")
+    items = usable_items(spread(documents, "url"), ["id", *REVISED])
+    offered = lookup_join(listed, items, ["url"], "inner")
     values = f"struct({', '.join(REVISED)})"
     winners = summarise(
         offered.where("id IS NOT NULL"),

@@ -8,7 +8,8 @@ replaced/<run>/                                         months as they were befo
 reports/                                                rows and links that jobs set aside
 """
 
-from datetime import date
+import uuid
+from datetime import UTC, date, datetime
 
 from scenevault.model import Month
 
@@ -40,6 +41,15 @@ def standard_file(month: Month) -> str:
     return f"{month_folder(month)}/{month.collection_id}-{month.year}-{month.month}.parquet"
 
 
+def new_run_name() -> str:
+    """Make a unique name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
+def report_path(kind: str) -> str:
+    return f"reports/{kind}/{new_run_name()}"
+
+
 def day_file_sql(collection_id: str = "collection_id", day: str = "day") -> str:
     name = f"date_format({day}, 'yyyy/MM/yyyy-MM-dd')"
     return f"concat('{LINK_ROOT}/', {collection_id}, '/', {name}, '.json')"

@@ -11,6 +11,7 @@ from scenevault.model import Box, Collection, TimeRange, check_protocol
 from scenevault.operators.calendar import earliest_origin, of_collections
 from scenevault.operators.frames import computed_once, summarise, with_columns
 from scenevault.operators.joins import size_checked_join
+from scenevault.operators.pages import ENTRY_KEY, read_entries
 
 HREFS = "links.href"
 
@@ -76,26 +77,26 @@ def protocol_links(granules: DataFrame) -> DataFrame:
 def newest_revisions(entries: DataFrame) -> DataFrame:
     """Keep each id's latest harvested entry; of equal revisions, the one harvested last."""
     others = ", ".join(name for name in entries.columns if name != "id")
-    newest = f"max_by(struct({others}), struct(updated, harvest_id, page_no, entry_no))"
+    newest = f"max_by(struct({others}), struct(updated, {', '.join(ENTRY_KEY)}))"
     return summarise(entries, ["id"], newest=newest).select("id", "newest.*")
 
 
 def merge_revisions(granules: DataFrame, entries: DataFrame) -> DataFrame:
-    """Merge harvested entries into the catalogue table and tell each row's `action`.
+    """Merge page entries with an `id` and `updated` into the table; tell each row's `action`.
 
-    Only ids and revision times are compared, and the stored rows, which are wide and mostly
-    unchanged, are shuffled only if the updates are too many to broadcast.
+    Only these two are compared, and only the entries that change something are read in full.
+    The stored rows, which are wide and mostly unchanged, are shuffled only if the changes are
+    too many to broadcast.
     """
     stored = granules.selectExpr("id", "updated AS stored_updated")
     changes = (
-        newest_revisions(entries)
+        newest_revisions(entries.select("id", "updated", *ENTRY_KEY))
         .join(stored, "id", "left")
         .where("stored_updated IS NULL OR updated > stored_updated")
-        .selectExpr(
-            *granules.columns, "IF(stored_updated IS NULL, 'inserted', 'updated') AS action"
-        )
+        .selectExpr("id", *ENTRY_KEY, "IF(stored_updated IS NULL, 'inserted', 'updated') AS action")
         .checkpoint()
     )
-    replaced = changes.where("action = 'updated'").select("id")
-    kept = size_checked_join(granules, replaced, ["id"], "left_anti")
-    return with_columns(kept, action="'kept'").unionByName(changes)
+    kept = size_checked_join(granules, changes.select("id"), ["id"], "left_anti")
+    winners = size_checked_join(entries, changes.drop("id"), ENTRY_KEY).dropDuplicates(ENTRY_KEY)
+    changed = read_entries(winners).select(*granules.columns, "action")
+    return with_columns(kept, action="'kept'").unionByName(changed)

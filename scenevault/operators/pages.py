@@ -4,6 +4,8 @@ Pages may be landed twice. Wherever a page boils down to a few values, copies ar
 parsing, so that bodies are never shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from scenevault.functions import json_values, tiles, times, urls
@@ -14,6 +16,7 @@ from scenevault.operators.frames import computed_once, summarise, with_columns
 from scenevault.operators.joins import lookup_join
 
 PAGE_KEY = ["harvest_id", "page_no"]
+ENTRY_KEY = [*PAGE_KEY, "entry_no"]
 
 # Entries are read one by one, so that a malformed one costs its page nothing.
 PAGE = {"feed": {"entry": [OBJECT_TEXT]}}
@@ -73,19 +76,22 @@ def bad_pages(parsed: DataFrame) -> DataFrame:
 
 
 def page_entries(parsed: DataFrame) -> DataFrame:
-    """Give a row per entry: its page, its `entry_no` there, and the columns of a granule."""
-    columns = {
-        **{name: f"granule.{name}" for name in ENTRY},
-        **{name: times.instant(f"granule.{name}") for name in ENTRY_TIMES},
-        "cloud_cover": json_values.text("granule.cloud_cover"),
-        "tile_id": tiles.tile_of("granule.title"),
-    }
+    """Give a row per `entry`, still as JSON text, with its page and its `entry_no` there."""
     entries = parsed.selectExpr(*PAGE_KEY, "posexplode(entries) AS (position, entry)")
-    return computed_once(entries, "granule", json_values.read_object("entry", ENTRY)).selectExpr(
-        *PAGE_KEY,
-        "position + 1 AS entry_no",
-        *(f"{sql} AS {name}" for name, sql in columns.items()),
-    )
+    return entries.selectExpr(*PAGE_KEY, "position + 1 AS entry_no", "entry")
+
+
+def read_entries(entries: DataFrame, fields: Sequence[str] = tuple(ENTRY)) -> DataFrame:
+    """Add some or all fields of each `entry` as the columns of a granule."""
+    columns = {name: f"granule.{name}" for name in fields}
+    for name in columns.keys() & ENTRY_TIMES:
+        columns[name] = times.instant(columns[name])
+    if "cloud_cover" in columns:
+        columns["cloud_cover"] = json_values.text(columns["cloud_cover"])
+    if "title" in columns:
+        columns["tile_id"] = tiles.tile_of(columns["title"])
+    granule = json_values.read_object("entry", {name: ENTRY[name] for name in fields})
+    return with_columns(computed_once(entries, "granule", granule), **columns).drop("granule")
 
 
 def with_urls(parsed: DataFrame, protocol: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scenevault.jobs import maintain
 from scenevault.layout import MONTH_KEY
 from scenevault.operators import quality
-from scenevault.operators.frames import spread, with_columns
+from scenevault.operators.frames import with_columns
 from scenevault.operators.ordering import with_position
 from scenevault.operators.spatial_order import with_curve_index
 from scenevault.plans.stores import new_archive, restored_archive
@@ -31,8 +31,7 @@ def archive_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge newly linked and revised documents into the archive without rebuilding it."""
     tables = Tables(spark, data_dir)
-    documents = spread(tables.item_documents, "url")
-    merged = maintain.upsert(restored_archive(tables), tables.cached_links, documents)
+    merged = maintain.upsert(restored_archive(tables), tables.cached_links, tables.item_documents)
     return merged.select(*MONTH_KEY, "id", "datetime", "cloud_cover", "action")
 
 

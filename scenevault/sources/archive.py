@@ -8,7 +8,6 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from datetime import UTC, datetime
 from urllib.parse import quote, unquote
 
 import pyarrow.parquet as pq
@@ -157,7 +156,7 @@ class Archive:
     def _swap_in(self, drafts: Mapping[Month, str]) -> None:
         """Put finished folders in their months' places. What lay there is kept, not deleted."""
         store = storage.Folder(self.root)
-        kept = f"{layout.REPLACED_ROOT}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        kept = f"{layout.REPLACED_ROOT}/{layout.new_run_name()}"
 
         def swap(month: Month) -> None:
             place = f"{self.path(month.collection_id)}/{layout.month_folder(month)}"

@@ -46,8 +46,9 @@ class CatalogUpsert(StreamJob):
         parsed = pages.parse_pages(batch)
         parsed = with_columns(parsed, body="IF(entries IS NULL, body, NULL)").checkpoint()
         self.quarantine.append(pages.bad_pages(parsed).hint("rebalance"), batch_id)
-        entries = pages.page_entries(parsed).where("id IS NOT NULL AND updated IS NOT NULL")
-        self.changes.append(newest_revisions(entries), batch_id)
+        entries = pages.read_entries(pages.page_entries(parsed)).drop("entry")
+        revisions = entries.where("id IS NOT NULL AND updated IS NOT NULL")
+        self.changes.append(newest_revisions(revisions), batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self.compacted.append(self.result(), batch_id)
 

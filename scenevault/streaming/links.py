@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scenevault import layout, schemas
-from scenevault.operators.frames import with_columns
+from scenevault.operators.frames import union_all, with_columns
 from scenevault.operators.items import parse_items
-from scenevault.streaming.base import StreamJob
+from scenevault.operators.joins import lookup_join
+from scenevault.sources.documents import DocumentTable
+from scenevault.streaming.base import BatchLog, StreamJob
 
 # A refresh lists the current and the previous month again: two months at their longest.
 STRAGGLER_HORIZON_DAYS = 62
 
 FETCH_LIST = "url string, listed_day date"
-PAIRS = f"{schemas.CACHED_LINKS}, last_modified timestamp, usable boolean, id string"
+VERDICT = "last_modified timestamp, usable boolean, id string"
+PAIRS = f"{schemas.CACHED_LINKS}, {VERDICT}"
 
 
 class LinkDedupe(StreamJob):
@@ -55,14 +58,29 @@ class LinkDedupe(StreamJob):
 class LinkDocumentJoin(StreamJob):
     """Pairs links with their documents, whichever arrives first and however long before.
 
-    Both sides must be remembered for good, so bodies are judged on arrival and never stored
-    in the state.
+    No watermark could ever trim such a join, and a state store would keep every link of a hot
+    url in one partition. So the state is two Parquet tables instead: a short verdict on each
+    document, and the links that still wait for theirs.
     """
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self.verdicts = BatchLog(spark, self.path("documents"), f"url string, {VERDICT}")
+        self.links = BatchLog(spark, self.path("links"), f"{PAIRS}, paired boolean")
+
     def writer(self, links: DataFrame, documents: DataFrame) -> DataStreamWriter:
         judged = parse_items(documents, ["id"]).drop("body")
-        pairs = links.join(judged, "url")
-        return pairs.writeStream.format("parquet").option("path", self.path("pairs"))
+        return union_all([links, judged]).writeStream.foreachBatch(self.pair)
+
+    def pair(self, batch: DataFrame, batch_id: int) -> None:
+        link = ["link_id", "path", "url"]
+        arrived = batch.checkpoint()
+        self.verdicts.append(arrived.where("link_id IS NULL").drop("link_id", "path"), batch_id)
+        waiting = self.links.read(self.links.last_batch()).where("NOT paired")
+        links = union_all([waiting, arrived.where("link_id IS NOT NULL")]).select(*link)
+        verdicts = DocumentTable(self.verdicts.read()).behind(links)
+        joined = lookup_join(links, verdicts, ["url"], "left")
+        self.links.append(with_columns(joined, paired="usable IS NOT NULL"), batch_id, ["paired"])
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(PAIRS).parquet(self.path("pairs"))
+        return self.links.read().where("paired").drop("paired")

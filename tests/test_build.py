@@ -102,6 +102,14 @@ def test_failed_links_are_reported_and_an_empty_month_writes_nothing(spark, tmp_
     assert not data_files(tmp_path, "month=6")
 
 
+@pytest.mark.parametrize(("limit", "n_wanted", "n_given"), [(9, 2, 2), (0, 2, 2), (0, 8, 10)])
+def test_documents_are_thinned_out_where_that_pays(spark, limit, n_wanted, n_given):
+    names = [f"s{number}" for number in range(10)]
+    source = DocumentTable(documents(spark, *names).table, max_broadcast_links=limit)
+    given = rows(source.behind(link_table(spark, may=names[:n_wanted]).links()), "url")
+    assert given == [(url_of(name),) for name in names[:n_given]]
+
+
 def test_a_rerun_replaces_only_its_months(spark, tmp_path):
     archive, bodies = Archive(spark, tmp_path), documents(spark, "old", "new", "june")
     build_months([MAY, JUNE], link_table(spark, may=["old"], june=["june"]), bodies, archive)
@@ -189,6 +197,8 @@ def test_a_second_backfill_writes_no_link_or_archive_file(spark, tmp_path):
         ("empty", 30, 0),
         ("written", 31, 1),
     ]
+    (report,) = (tmp_path / "reports/runs").iterdir()
+    assert report.read_text().splitlines() == [result.to_json() for result in results]
     before = data_files(tmp_path)
     run.backfill([A], run_time=at("2024-11-20"))
     assert data_files(tmp_path) == before

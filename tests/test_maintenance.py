@@ -190,8 +190,8 @@ def test_merging_the_catalogue_again_changes_nothing(spark, tmp_path):
     twice = ingest.upsert_catalog(once.drop("action"), pages, str(tmp_path / "twice"))
     assert rows(once, "title", "action") == [("a", "updated"), ("b", "inserted"), ("d", "kept")]
     assert rows(twice.where("action = 'kept'").drop("action")) == rows(once.drop("action"))
-    quarantine = spark.read.parquet(str(tmp_path / "once/entries/status=quarantined"))
-    assert rows(quarantine, "title", "problem") == [("c", "unreadable_time")]
+    quarantine = spark.read.parquet(str(tmp_path / "once/quarantine"))
+    assert rows(quarantine, "id", "problem") == [("G-c", "unreadable_time")]
 
 
 def test_unusable_documents_are_quarantined_with_their_url(spark, tmp_path):
