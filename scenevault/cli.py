@@ -14,10 +14,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from scenevault import layout
+from scenevault.jobs import maintain
 from scenevault.jobs.audit import audit_store
 from scenevault.jobs.build import MonthResult, build_months
 from scenevault.jobs.cache import cache_links
-from scenevault.jobs.publish import publish_month, read_published
+from scenevault.jobs.publish import (
+    publish_collections,
+    publish_month,
+    published_months,
+    read_published,
+)
 from scenevault.jobs.search import search_archive
 from scenevault.jobs.workflows import Workflow, write_and_publish
 from scenevault.model import (
@@ -141,12 +147,25 @@ def sql(spark: SparkSession, args: Arguments) -> int:
 
 
 def export_geoparquet(spark: SparkSession, args: Arguments) -> int:
-    """Copy the published rows, in their stored order, into GeoParquet files for map readers."""
+    """Copy published months, in their stored order, into a GeoParquet archive, and publish it."""
     rows = read_published(_archive(spark, args), args.collection, in_order=True)
-    files = geoparquet.export_months(rows, args.destination, args.version)
+    if args.month:
+        rows = rows.where(f"file_year = {args.month.year} AND file_month = {args.month.month}")
+    destination = Archive(spark, args.destination, args.archive_version)
+    files = geoparquet.export_months(rows, destination)
+    publish_collections(destination)
     return _emit(_as_json(files.select("path", "n_rows")))
 
 
+def recluster(spark: SparkSession, args: Arguments) -> int:
+    """Rewrite the archive in curve order, optionally without copies, and publish it."""
+    archive = _archive(spark, args)
+    rewrite = maintain.dedupe if args.dedupe else maintain.recluster
+    rewrite(archive.read(), archive)
+    publish_collections(archive)
+    return _emit(_as_json(published_months(archive)))
+
+
 def reconcile(spark: SparkSession, args: Arguments) -> int:
     """Compare the monthly counts of the catalogue and the published archive."""
     collections = _collections(spark, args)
@@ -170,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         sub.set_defaults(command=command)
         sub.add_argument("store", help="root of the store, such as s3a://bucket/scenes")
-        sub.add_argument("--version", default=layout.DEFAULT_VERSION, help="archive version")
+        sub.add_argument("--archive-version", default=layout.DEFAULT_VERSION)
         for add_options in option_groups:
             add_options(sub.add_argument)
         return sub.add_argument
@@ -207,7 +226,12 @@ def build_parser() -> argparse.ArgumentParser:
     option("--unpublished", action="store_true", help="list the folders, not the snapshots")
 
     add(sql, _collection_option, _reading_options)("statement")
-    add(export_geoparquet, _collection_option)("destination")
+
+    option = add(export_geoparquet, _collection_option)
+    option("destination", help="root of the GeoParquet archive")
+    option("--month", type=year_month, help="by default all")
+
+    add(recluster)("--dedupe", action="store_true", help="keep one row per scene")
     add(reconcile, _input_options, _catalog_options, _run_options)
     add(audit, _input_options, _run_options)
     return parser
@@ -313,7 +337,7 @@ def _box(args: Arguments) -> Box | None:
 
 
 def _archive(spark: SparkSession, args: Arguments) -> Archive:
-    return Archive(spark, args.store, args.version)
+    return Archive(spark, args.store, args.archive_version)
 
 
 def _workflow(spark: SparkSession, args: Arguments) -> Workflow:

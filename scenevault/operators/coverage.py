@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenevault.functions import boxes, curve, numbers, tiles, times
-from scenevault.functions.sql import literal
+from scenevault.functions.sql import literal, lookup
 from scenevault.operators.frames import computed_once, summarise, union_all, with_columns
 
 CLEAR_PERCENT = 20
@@ -184,9 +184,9 @@ def adaptive_cells(scenes: DataFrame, n_shares: int = 64) -> DataFrame:
     cells = with_columns(
         summarise(ancestors, keys, n_rows="sum(n)"), n_parent=f"sum(n_rows) OVER ({siblings})"
     )
-    totals = summarise(finest, ["collection_id"], n_all="sum(n)")
+    totals = dict(summarise(finest, ["collection_id"], n="sum(n)").collect())
     return (
-        cells.join(totals, "collection_id")
+        with_columns(cells, n_all=lookup("collection_id", totals, "bigint"))
         .where(f"n_parent * {n_shares} > n_all")
         .where(f"n_rows * {n_shares} <= n_all OR depth = {curve.ORDER}")
         .select(*keys, "n_rows")

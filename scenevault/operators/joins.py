@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scenevault.operators.frames import summarise, with_columns
+from scenevault.operators.frames import summarise
 
 MAX_BROADCAST_ROWS = 500_000
 ROWS_PER_SLICE = 2_000
@@ -43,28 +43,25 @@ def sliced_join(
     rows: DataFrame,
     probes: DataFrame,
     key: str,
-    slice_by: str,
+    most_per_key: int,
     rows_per_slice: int = ROWS_PER_SLICE,
 ) -> DataFrame:
-    """Inner join for a key that is frequent on both sides.
+    """Inner join for a key that is frequent on both sides, with up to `most_per_key` `rows`.
 
-    Adaptive execution sees input bytes, not the pairs that they make. So the `rows` of a
-    crowded key are dealt into slices by a hash of `slice_by`, and only the probes of that key
-    are repeated for each slice. `rows` is read twice and should be cheap to read. Neither side
-    is broadcast, since Spark cannot tell how large an exploded table is.
+    Adaptive execution sees input bytes, not the pairs that they make. So the rows of a crowded
+    key are dealt into slices, and only the probes of that key are repeated for each slice.
+    `rows` may be read twice. Neither side is broadcast, since Spark cannot tell how large an
+    exploded table is.
     """
-    crowded = (
-        summarise(rows, [key], _slices=f"int(ceil(count(*) / {rows_per_slice}))")
-        .where("_slices > 1")
-        .checkpoint()
-    )
-    n_crowded = crowded.count()
-    if n_crowded == 0:
+    if most_per_key <= rows_per_slice:
         return rows.hint("shuffle_hash").join(probes, key)
-    if n_crowded <= MAX_BROADCAST_ROWS:
-        crowded = F.broadcast(crowded)
-    slices = "coalesce(_slices, 1)"
-    rows, probes = (side.join(crowded, key, "left") for side in (rows, probes))
-    rows = with_columns(rows, _slice=f"int(pmod(xxhash64({slice_by}), {slices}))")
-    probes = with_columns(probes, _slice=f"explode(sequence(0, {slices} - 1))")
-    return rows.hint("shuffle_hash").join(probes, [key, "_slice"]).drop("_slice", "_slices")
+    sizes = summarise(rows, [key], _slices=f"int(ceil(count(*) / {rows_per_slice}))")
+    crowded = sizes.where("_slices > 1").checkpoint()
+    slices = F.coalesce("_slices", F.lit(1))
+    dealt = size_checked_join(rows, crowded, [key], "left").withColumn(
+        "_slice", F.pmod(F.hash(*rows.columns), slices)
+    )
+    repeated = size_checked_join(probes, crowded, [key], "left").withColumn(
+        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
+    )
+    return dealt.hint("shuffle_hash").join(repeated, [key, "_slice"]).drop("_slice", "_slices")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from scenevault.functions import boxes, times
-from scenevault.functions.sql import first_label, literal, steps
+from scenevault.functions.sql import first_label, literal, lookup, steps
 from scenevault.model import Box, TimeRange
 from scenevault.operators.frames import computed_once, spread, summarise, with_columns
 from scenevault.operators.joins import size_checked_join
@@ -83,7 +83,11 @@ def prune_files(searches: DataFrame, files: DataFrame) -> DataFrame:
     files = files.checkpoint()
     low, high = map(times.month_number, ("min_datetime", "max_datetime"))
     start, end = map(times.month_number, ("start", "end"))
-    first, last = files.selectExpr(f"nvl(min({low}), 1)", f"nvl(max({high}), 0)").first()
+    stored = summarise(
+        files, ["collection_id"], n="count(*)", months=f"array(min({low}), max({high}))"
+    ).collect()
+    bounds = [month for collection in stored for month in collection.months if month is not None]
+    first, last = min(bounds, default=1), max(bounds, default=0)
     months = steps(f"greatest({start}, {first})", f"least({end}, {last})")
     probes = with_columns(searches, month=f"explode({months})")
     spans = with_columns(files, month=f"explode({steps(low, high)})")
@@ -98,15 +102,11 @@ def prune_files(searches: DataFrame, files: DataFrame) -> DataFrame:
         kept_files="sort_array(collect_list(file_path))",
         rows_to_read="sum(n_rows)",
     )
-    candidates = files.rollup("collection_id").count()
-    is_wanted = searches.wanted_collection.eqNullSafe(candidates.collection_id)
-    return (
-        searches.join(candidates, is_wanted, "left")
-        .join(reads, "search_id", "left")
-        .selectExpr(
-            "search_id",
-            "coalesce(count, 0) AS n_files",
-            "coalesce(kept_files, array()) AS kept_files",
-            "coalesce(rows_to_read, 0) AS rows_to_read",
-        )
+    n_files = {collection.collection_id: collection.n for collection in stored}
+    n_wanted = f"coalesce({lookup('wanted_collection', n_files, 'bigint')}, 0)"
+    return searches.join(reads, "search_id", "left").selectExpr(
+        "search_id",
+        f"IF(wanted_collection IS NULL, {sum(n_files.values())}, {n_wanted}) AS n_files",
+        "coalesce(kept_files, array()) AS kept_files",
+        "coalesce(rows_to_read, 0) AS rows_to_read",
     )

@@ -67,6 +67,7 @@ def summarise_blocks(members: DataFrame, **aggregates: str) -> DataFrame:
     return summarise(
         members,
         ["block"],
+        n_members="count(*)",
         first_datetime="min(datetime)",
         last_datetime="max(datetime)",
         wraps="any(bbox.xmin > bbox.xmax)",
@@ -90,16 +91,19 @@ def match(
         grid=f"CASE {fits} ELSE {GRIDS[-1]} END",
         period=f"shiftright(block.day, {PERIOD_BITS})",
     ).checkpoint()
-    extents = summarise(
+    periods = summarise(
         blocks,
-        ["grid"],
+        ["grid", "period"],
         width=f"max({width})",
         height=f"max({height})",
-        first="min(period)",
-        last="max(period)",
+        n_blocks="count(*)",
+        n_members="max(n_members)",
     ).collect()
+    most_blocks = max((period.n_blocks for period in periods), default=0)
+    most_members = max((period.n_members for period in periods), default=0)
 
-    candidates = sliced_join(_postings(blocks), _probes(searches, extents), "cell", "block").where(
+    near = sliced_join(_postings(blocks), _probes(searches, periods), "cell", most_blocks)
+    candidates = near.where(
         f"""first_datetime <= end AND last_datetime >= start
             AND {boxes.overlaps("hull", wraps="wraps")}
             AND coalesce(wanted_collection = block.collection_id, true)"""
@@ -107,7 +111,7 @@ def match(
     in_full = f"""first_datetime >= start AND last_datetime <= end
                   AND {boxes.overlaps("core", wraps="wraps")} AND {uniform}"""
     cut = candidates.where(f"NOT ({in_full})").select(*searches.columns, "block")
-    rows = sliced_join(members, cut, "block", ", ".join(members.columns)).where(
+    rows = sliced_join(members, cut, "block", most_members).where(
         f"datetime >= start AND datetime <= end AND {boxes.overlaps('bbox')}"
     )
     return Matches(candidates.where(in_full), rows)
@@ -130,28 +134,30 @@ def _postings(blocks: DataFrame) -> DataFrame:
     return with_columns(blocks, cell=f"explode(array({', '.join(cells)}))").drop("grid", "period")
 
 
-def _probes(searches: DataFrame, extents: Sequence[Row]) -> DataFrame:
+def _probes(searches: DataFrame, periods: Sequence[Row]) -> DataFrame:
     """Repeat each search for every cell that can hold the corner of a block that it meets."""
     fine, coarse = SEARCH_GRIDS
     is_small = f"greatest(east - west, north - south) <= {MAX_FINE_SEARCH_DEGREES}"
     start, end = (f"shiftright({times.day_number(at)}, {PERIOD_BITS})" for at in ("start", "end"))
     cells = ["CAST(array() AS array<bigint>)"]
-    for extent in extents:
-        size = f"greatest({extent.grid}, search_grid)"
+    for grid in sorted({period.grid for period in periods}):
+        filled = sorted(period for period in periods if period.grid == grid)
+        size = f"greatest({grid}, search_grid)"
         west, south = (
-            f"{side} - {literal(reach + REACH_MARGIN_DEGREES)}"
-            for side, reach in (("west", extent.width), ("south", extent.height))
+            f"{side} - {literal(max(period[reach] for period in filled) + REACH_MARGIN_DEGREES)}"
+            for side, reach in (("west", "width"), ("south", "height"))
         )
         columns = f"""array_distinct(transform(
             sequence(floor(({west} + 180) / {size}), floor((east + 180) / {size})),
             x -> pmod(x, 360 div {size})))"""
         rows = f"""sequence(greatest(0, floor(({south} + 90) / {size})),
                             floor((north + 90) / {size}))"""
-        periods = steps(f"greatest({start}, {extent.first})", f"least({end}, {extent.last})")
-        cell = _cell(str(extent.grid), "search_grid", "x", "y", "period")
+        first, last = filled[0].period, filled[-1].period
+        spanned = steps(f"greatest({start}, {first})", f"least({end}, {last})")
+        cell = _cell(str(grid), "search_grid", "x", "y", "period")
         cells.append(
             f"""flatten(transform({columns}, x -> flatten(transform({rows}, y ->
-                transform(coalesce({periods}, array()), period -> {cell})))))"""
+                transform(coalesce({spanned}, array()), period -> {cell})))))"""
         )
     gridded = with_columns(searches, search_grid=f"IF({is_small}, {fine}, {coarse})")
     return with_columns(gridded, cell=f"explode(concat({', '.join(cells)}))").drop("search_grid")

@@ -56,7 +56,7 @@ def geoparquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
         MONTH_KEY,
         ["curve_index", "scene_order"],
     )
-    return geoparquet.export_months(ordered, scratch_folder(spark, "geoparquet"))
+    return geoparquet.export_months(ordered, new_archive(spark))
 
 
 def archive_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,8 @@ def portable_table_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_range_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count a time range through the snapshots, opening only files whose bounds allow a match."""
     archive = restored_archive(Tables(spark, data_dir))
-    publish.publish_collections(archive, portable=False)
-    return publish.count_range(archive, TimeRange.parse(SEARCH_RANGE)).select(
+    ids = [s.collection_id for s in publish.publish_collections(archive, portable=False)]
+    return publish.count_range(archive, ids, TimeRange.parse(SEARCH_RANGE)).select(
         "collection_id", "n_rows", "n_months", "n_months_kept"
     )
 

@@ -131,7 +131,7 @@ class Archive:
             for folder in store.folders(staging):
                 month, year, key = folder.removeprefix(f"{DRAFT}=").split("_")
                 written[Month(bytes.fromhex(key).decode(), int(year), int(month))] = folder
-            self._swap_in({month: f"{staging}/{folder}" for month, folder in written.items()})
+            self.swap_in({month: f"{staging}/{folder}" for month, folder in written.items()})
         return set(written)
 
     def write_empty_months(self, months: Iterable[Month]) -> None:
@@ -143,7 +143,7 @@ class Archive:
             for draft in drafts.values():
                 with store.create(f"{draft}/empty-{uuid.uuid4().hex}.parquet") as file:
                     pq.write_table(empty, file)
-            self._swap_in(drafts)
+            self.swap_in(drafts)
 
     def clear_months(self, months: Iterable[Month]) -> set[Month]:
         """Empty those of the months that are stored, and tell which these were."""
@@ -153,8 +153,8 @@ class Archive:
         self.write_empty_months(stored)
         return stored
 
-    def _swap_in(self, drafts: Mapping[Month, str]) -> None:
-        """Put finished folders in their months' places. What lay there is kept, not deleted."""
+    def swap_in(self, drafts: Mapping[Month, str]) -> None:
+        """Put finished folders below the root in their months' places, keeping what lay there."""
         store = storage.Folder(self.root)
         kept = f"{layout.REPLACED_ROOT}/{layout.new_run_name()}"
 

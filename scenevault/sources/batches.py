@@ -1,11 +1,12 @@
-"""Streaming through a sorted partition one key at a time, for tasks that write a file per key."""
+"""Helpers for tasks that write files of their own from Arrow batches."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 
 def consecutive_runs(
@@ -22,3 +23,15 @@ def consecutive_runs(
 
     for value, parts in groupby(slices(), itemgetter(0)):
         yield value, map(itemgetter(1), parts)
+
+
+def for_each_partition(
+    rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]
+) -> None:
+    """Hand each partition to `consume` as Arrow batches. A task may run more than once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        consume(batches)
+        yield from ()
+
+    rows.mapInArrow(run, "nothing boolean").collect()

@@ -4,6 +4,7 @@ Spark's Parquet writer cannot add a key to a file's footer, so tasks write these
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame
 from scenevault import layout
 from scenevault.functions.sql import literal
 from scenevault.layout import MONTH_KEY
+from scenevault.model import Month
 from scenevault.operators import items
 from scenevault.operators.frames import with_columns
 from scenevault.operators.joins import size_checked_join
 from scenevault.operators.quality import geo_extents
 from scenevault.sources import storage
-from scenevault.sources.archive import COMPRESSION, MAX_ROWS_PER_FILE
-from scenevault.sources.batches import consecutive_runs
+from scenevault.sources.archive import COMPRESSION, MAX_ROWS_PER_FILE, Archive
+from scenevault.sources.batches import consecutive_runs, for_each_partition
 
 GEOPARQUET_VERSION = "1.1.0"
 
@@ -48,55 +50,34 @@ def write_month_metadata(
     """Write each month's `geo` document into its folder, and return the extents behind them."""
     root = storage.qualify(scenes.sparkSession, root)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> None:
         store = storage.Folder(root)
         for document in chain.from_iterable(batch.to_pylist() for batch in batches):
             store.write(document["path"], document["geo"].encode())
-        yield from ()
 
     extents = geo_extents(scenes).checkpoint()
     path = f"regexp_replace({_standard_file(version)}, '[^/]+$', '{METADATA_FILE}')"
     documents = extents.selectExpr(f"{path} AS path", f"{geo_document()} AS geo")
-    documents.mapInArrow(write, "path string").collect()
+    for_each_partition(documents, write)
     return extents
 
 
 def export_months(
-    ordered: DataFrame,
-    root: str,
-    version: str = layout.DEFAULT_VERSION,
-    rows_per_file: int = MAX_ROWS_PER_FILE,
+    ordered: DataFrame, destination: Archive, rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> DataFrame:
-    """Write rows that have a `pos` in their month as GeoParquet, under the items' own names.
+    """Replace months by GeoParquet under the items' own names. Rows have a `pos` in their month.
 
     A month that fits gets its one standard file; a larger one is cut, in order, into numbered
     parts that are written side by side. Returns each file's `path`, month, rows and extent.
     """
-    root = storage.qualify(ordered.sparkSession, root)
-    if storage.Folder(root).folders(version):
-        raise FileExistsError(f"an export needs a new folder, but {root} has a {version}")
     keys = [*MONTH_KEY, "part"]
     rows = with_columns(ordered, part=f"(pos - 1) div {rows_per_file} + 1")
-    standard = _standard_file(version)
+    standard = _standard_file(destination.version)
     numbered = rf"regexp_replace({standard}, r'\.parquet$', format_string('-%05d.parquet', part))"
     is_whole = f"count(*) OVER (PARTITION BY {', '.join(MONTH_KEY)}) = 1"
     path = f"IF({is_whole}, {standard}, {numbered})"
     files = with_columns(geo_extents(rows, keys), path=path).checkpoint()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store = storage.Folder(root)
-        for path, parts in consecutive_runs(batches, "path"):
-            first = next(parts)
-            geo = {"geo": first["geo"][0].as_py()}
-            schema = first.drop_columns(["path", "geo"]).schema.with_metadata(geo)
-            with (
-                store.create(path) as file,
-                pq.ParquetWriter(file, schema, compression=COMPRESSION) as writer,
-            ):
-                for part in chain([first], parts):
-                    writer.write_batch(part.select(schema.names))
-        yield from ()
-
     geo = f"IF((pos - 1) % {rows_per_file} = 0, {geo_document()}, NULL) AS geo"
     in_files = (
         size_checked_join(rows, files, keys)
@@ -104,10 +85,31 @@ def export_months(
         .repartition("path")
         .sortWithinPartitions("path", "pos")
     )
-    in_files.drop("pos").mapInArrow(write, "path string").collect()
+    with storage.Folder(destination.root).staging() as staging:
+        write = partial(_write_files, storage.join(destination.root, staging))
+        for_each_partition(in_files.drop("pos"), write)
+        firsts = files.where("part = 1").select("path", *MONTH_KEY).collect()
+        destination.swap_in(
+            {Month(*month): f"{staging}/{path.rpartition('/')[0]}" for path, *month in firsts}
+        )
     return files.select("path", *keys, "n_rows", "geometry_types", *items.BOX_MEMBERS)
 
 
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> None:
+    """Write each `path`'s rows, with the `geo` of its first row in the footer."""
+    store = storage.Folder(root)
+    for path, parts in consecutive_runs(batches, "path"):
+        first = next(parts)
+        geo = {"geo": first["geo"][0].as_py()}
+        schema = first.drop_columns(["path", "geo"]).schema.with_metadata(geo)
+        with (
+            store.create(path) as file,
+            pq.ParquetWriter(file, schema, compression=COMPRESSION) as writer,
+        ):
+            for part in chain([first], parts):
+                writer.write_batch(part.select(schema.names))
+
+
 def _standard_file(version: str) -> str:
     collection = "url_encode(collection_id)"
     return layout.standard_file_sql(literal(version), collection, "file_year", "file_month")

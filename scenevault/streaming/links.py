@@ -1,5 +1,8 @@
 """Streams of links: dropping repeated ones, and pairing them with their documents."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -35,8 +38,9 @@ class LinkDedupe(StreamJob):
         dated = links.selectExpr("url", f"{layout.listed_day_sql()} AS listed_day")
         # Spark's watermark starts at the epoch and would count an earlier day as late.
         listed_at = "timestamp(greatest(listed_day, DATE '1970-01-02'))"
+        thinned = dated.where("listed_day IS NOT NULL").mapInArrow(_drop_copies, FETCH_LIST)
         return (
-            with_columns(dated.where("listed_day IS NOT NULL"), listed_at=listed_at)
+            with_columns(thinned, listed_at=listed_at)
             .withWatermark("listed_at", f"{self.horizon_days} days")
             .dropDuplicatesWithinWatermark(["url"])
             .drop("listed_at")
@@ -55,6 +59,12 @@ class LinkDedupe(StreamJob):
         return self.spark.read.schema(FETCH_LIST).parquet(self.path("fetch_list"))
 
 
+def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop equal rows within each batch, so that a hot url does not flood one state partition."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+
 class LinkDocumentJoin(StreamJob):
     """Pairs links with their documents, whichever arrives first and however long before.
 

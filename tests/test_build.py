@@ -172,7 +172,7 @@ def test_an_incomplete_month_names_expected_and_found_files(spark, tmp_path):
     )
     with pytest.raises(MonthError, match=r"2025-05-31.json'\] but holds \['2025-05-01.json'\]"):
         raise_failures(results)
-    assert not list(tmp_path.iterdir())
+    assert [folder.name for folder in tmp_path.iterdir() if any(folder.iterdir())] == ["reports"]
 
 
 def test_a_failed_publication_fails_the_run_and_a_restart_repairs_it(spark, tmp_path, monkeypatch):

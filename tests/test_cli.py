@@ -34,8 +34,12 @@ def test_cache_write_publish_and_read(run, sample_dir, tmp_path):
     assert 0 < len(items) < month["n_written"]
     assert {item["collection"] for item in items} == {"OPTA30_2.0"}
 
-    _, (file,) = run("export-geoparquet", str(tmp_path / "maps"))
+    _, (file,) = run("export-geoparquet", str(tmp_path / "maps"), "--month", "2025-05")
     assert (tmp_path / "maps" / file["path"]).is_file()
+    assert (tmp_path / "maps/v2/OPTA30_2.0/iceberg/metadata/latest.metadata.json").is_file()
+
+    _, (distinct,) = run("sql", "SELECT count(DISTINCT id) AS n FROM scenes")
+    assert run("recluster", "--dedupe")[1][0]["n_rows"] == distinct["n"]
 
 
 def test_a_workflow_takes_its_collections_from_a_file(run, sample_dir, spark, tmp_path):

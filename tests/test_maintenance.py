@@ -136,7 +136,7 @@ def test_geoparquet_files_carry_their_metadata_and_order(spark, archive, tmp_pat
         for n, month in enumerate([5, 5, 5, 6])
     ]
     ordered = maintain.recluster(scenes_of(spark, *records), archive)
-    geoparquet.export_months(ordered, str(tmp_path / "out"), rows_per_file=2)
+    geoparquet.export_months(ordered, Archive(spark, tmp_path / "out"), rows_per_file=2)
     files = {f.name: pq.ParquetFile(f) for f in sorted((tmp_path / "out").rglob("*.parquet"))}
     assert {name: file.read()["id"].to_pylist() for name, file in files.items()} == {
         "OPTA30_2.0-2025-5-00001.parquet": ["s0", "s1"],

@@ -37,7 +37,7 @@ def test_disorder_is_found_inside_and_between_stretches(spark):
 
 def test_sliced_join_equals_the_plain_join(spark, skewed):
     probes = spark.range(30).selectExpr("id AS probe", "id % 10 AS key")
-    sliced = sliced_join(skewed, probes, "key", "id", rows_per_slice=50)
+    sliced = sliced_join(skewed, probes, "key", most_per_key=3000, rows_per_slice=50)
     assert rows(sliced, "id", "probe") == rows(skewed.join(probes, "key"), "id", "probe")
 
 
