@@ -33,7 +33,7 @@ class Members(NamedTuple):
     of: "Shape"
 
 
-type Shape = dict[str, Shape] | list[Shape] | Members | str
+Shape = dict[str, "Shape"] | list["Shape"] | Members | str
 
 
 def read_object(body: str, shape: dict[str, Shape]) -> str:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scenevault.operators import spatial_order
+from scenevault.operators.frames import spread
 from scenevault.operators.links import in_link_folders
 from scenevault.sources.tables import Tables
 
@@ -19,7 +20,7 @@ def tile_curve_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_curve_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each month's links in stable spatial order and cut them into fetch batches."""
-    links = in_link_folders(Tables(spark, data_dir).cached_links)
+    links = in_link_folders(spread(Tables(spark, data_dir).cached_links, "link_id"))
     month = ("collection_id", "file_year AS year", "file_month AS month")
     return spatial_order.order_links(links).selectExpr(
         "link_id", *month, "curve_index", "pos", "batch_no"
