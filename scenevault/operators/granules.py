@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from scenevault.functions import boxes, times, urls
-from scenevault.functions.sql import first_label, literal
+from scenevault.functions.sql import first_label, let, literal
 from scenevault.model import Box, Collection, TimeRange, check_protocol
 from scenevault.operators.calendar import earliest_origin, of_collections
 from scenevault.operators.frames import computed_once, summarise, with_columns
@@ -28,7 +28,7 @@ def search(
         hits = hits.where(times.span_overlaps(literal(time_range.start), literal(time_range.end)))
     if box:
         meets = boxes.overlaps("footprint", tuple(map(literal, box.sides)))
-        hits = with_footprint(hits).where(meets).drop("footprint")
+        hits = hits.where(let("footprint", boxes.footprint_box(), meets))
     return hits
 
 
