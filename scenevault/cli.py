@@ -13,7 +13,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenevault import layout
+from scenevault import layout, plans
 from scenevault.jobs import maintain
 from scenevault.jobs.audit import audit_store
 from scenevault.jobs.build import MonthResult, build_months
@@ -181,9 +181,14 @@ def audit(spark: SparkSession, args: Arguments) -> int:
     return _emit(_as_json(audit_store(store, months).orderBy("path")))
 
 
+def run(spark: SparkSession, args: Arguments) -> int:
+    """Start one of the ready-made runs on a folder of landed tables."""
+    return _emit(_as_json(args.plan(spark, args.tables)), args.output)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scenevault", description=__doc__)
-    commands = parser.add_subparsers(required=True)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *option_groups: Callable) -> Callable:
         sub = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
@@ -234,6 +239,15 @@ def build_parser() -> argparse.ArgumentParser:
     add(recluster)("--dedupe", action="store_true", help="keep one row per scene")
     add(reconcile, _input_options, _catalog_options, _run_options)
     add(audit, _input_options, _run_options)
+
+    runs = commands.add_parser("run", help=run.__doc__).add_subparsers(
+        required=True, metavar="NAME"
+    )
+    for name, plan in sorted(plans.available().items()):
+        sub = runs.add_parser(name, help=plan.__doc__)
+        sub.set_defaults(command=run, plan=plan)
+        sub.add_argument("tables", help="folder of landed tables")
+        _output_option(sub.add_argument)
     return parser
 
 
@@ -285,6 +299,10 @@ def _run_options(option: Callable) -> None:
 
 def _reading_options(option: Callable) -> None:
     option("--range", help="start/end, both included")
+    _output_option(option)
+
+
+def _output_option(option: Callable) -> None:
     option("--output", help="new folder for the JSON lines, instead of printing them")
 
 

@@ -73,9 +73,9 @@ def _whole(elements: str) -> str:
     return f"IF(forall({elements}, element -> element IS NOT NULL), {elements}, NULL)"
 
 
-def _property(column: str) -> str:
+def _property(column: str, properties: str = "properties") -> str:
     key, shape = PROPERTIES[column]
-    value = f"properties.`{key}`"
+    value = f"{properties}.`{key}`"
     if column in TIME_PROPERTIES:
         return times.instant(value)
     if isinstance(shape, dict):
@@ -83,14 +83,18 @@ def _property(column: str) -> str:
     return _whole(value) if isinstance(shape, list) else value
 
 
-def _readers() -> dict[str, tuple[str, str]]:
-    """Map each column that can be parsed to its top-level field and the SQL that reads it."""
-    corners = named({name: f"item.bbox[{at}]" for at, name in enumerate(BOX_MEMBERS)})
+def _asset_list(assets: str) -> str:
     asset = {
         "asset_name": "asset.key",
         "href": json_values.text("try_element_at(asset.value, 'href')"),
         "details": json_values.other_members("asset.value", ["href"]),
     }
+    return f"transform(map_entries({assets}), asset -> {named(asset)})"
+
+
+def _readers() -> dict[str, tuple[str, str]]:
+    """Map each column that can be parsed to its top-level field and the SQL that reads it."""
+    corners = named({name: f"item.bbox[{at}]" for at, name in enumerate(BOX_MEMBERS)})
     known = [key for key, _ in PROPERTIES.values()]
     properties = json_values.members_of("item.properties")
     has_others = f"""exists(json_object_keys(item.properties),
@@ -106,7 +110,7 @@ def _readers() -> dict[str, tuple[str, str]]:
         "stac_extensions": ("stac_extensions", _whole("item.stac_extensions")),
         "bbox": ("bbox", f"IF(array_size({_whole('item.bbox')}) = 4, {corners}, NULL)"),
         "geojson": ("geometry", "item.geometry"),
-        "assets": ("assets", f"transform(map_entries(item.assets), asset -> {named(asset)})"),
+        "assets": ("assets", _asset_list("item.assets")),
         "n_assets": ("assets", "array_size(map_keys(item.assets))"),
     }
 
@@ -151,6 +155,20 @@ def encode_geometries(documents: DataFrame) -> DataFrame:
     )
 
 
+def with_archive_columns(rows: DataFrame) -> DataFrame:
+    """Give rows of STAC GeoParquet, which go by the items' own names, the archive's columns too."""
+    types = dict(rows.dtypes)
+    columns = {}
+    for column, (key, shape) in PROPERTIES.items():
+        if key in types and column not in types:
+            stated = literal(json_values.spark_type({key: shape}))
+            columns[column] = _property(column, f"from_json(to_json(struct(`{key}`)), {stated})")
+    if types.get("assets", "").startswith(("struct", "map")):
+        stated = literal(json_values.spark_type(ITEM["assets"]))
+        columns["assets"] = _asset_list(f"from_json({_without_nulls('assets')}, {stated})")
+    return with_columns(rows, **columns) if columns else rows
+
+
 def property_values() -> dict[str, str]:
     """Map each property's key to its column, with the member names that documents use."""
     return {

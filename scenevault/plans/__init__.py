@@ -3,3 +3,21 @@
 Each is a function of a session and that folder, and returns a DataFrame. Those that write do so
 into a new folder below `spark.checkpoint.dir`; the tables themselves are only read.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def available() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Find the runs by name."""
+    modules = (import_module(f".{found.name}", __name__) for found in iter_modules(__path__))
+    return {
+        name: run
+        for module in modules
+        for name, run in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "data_dir" in inspect.signature(run).parameters
+    }

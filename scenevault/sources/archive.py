@@ -21,6 +21,7 @@ from scenevault.functions.sql import literal
 from scenevault.layout import MONTH_KEY
 from scenevault.model import Month
 from scenevault.operators.frames import computed_once, local_table, union_all
+from scenevault.operators.items import with_archive_columns
 from scenevault.operators.ordering import number_runs
 from scenevault.session import concurrently
 from scenevault.sources import storage
@@ -72,9 +73,9 @@ class Archive:
             if path.endswith(".parquet") and not re.search(r"/[._]", path)
         ]
 
-    def stored_months(self, collection_id: str) -> dict[Month, str]:
-        """Map each month that has a data file to its folder."""
-        return dict(_month_folders(collection_id, self.data_files(collection_id)))
+    def stored_months(self, collection_id: str) -> set[Month]:
+        """Give the months that have a data file."""
+        return {month for month, _ in _month_folders(collection_id, self.data_files(collection_id))}
 
     def finished_months(self, collection_id: str) -> set[Month]:
         """Give the months that are marked as finished or stored as their one standard file."""
@@ -179,7 +180,7 @@ class Archive:
         wanted = None if months is None else set(months)
         found: dict[str, list[str]] = {}
         for key in self.collection_ids() if collection_ids is None else set(collection_ids):
-            for month, folder in self.stored_months(key).items():
+            for month, folder in sorted(_month_folders(key, self.data_files(key))):
                 if wanted is None or month in wanted:
                     found.setdefault(key, []).append(folder)
         return found
@@ -213,7 +214,7 @@ def read_files(
     if located:
         rows = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
     named = rows.drop("collection").withColumnsRenamed({"year": "file_year", "month": "file_month"})
-    return named.withColumn("collection_id", F.lit(collection_id))
+    return with_archive_columns(named).withColumn("collection_id", F.lit(collection_id))
 
 
 def no_rows(spark: SparkSession, located: bool = False) -> DataFrame:

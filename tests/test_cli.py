@@ -62,3 +62,8 @@ def test_a_workflow_takes_its_collections_from_a_file(run, sample_dir, spark, tm
 def test_bad_arguments_are_refused_before_anything_is_written(run, sample_dir, tmp_path, arguments):
     assert run("backfill", "--tables", sample_dir, *arguments) == (2, [])
     assert not (tmp_path / "store").exists()
+
+
+def test_a_ready_made_run_is_started_by_name(spark, sample_dir, tmp_path):
+    assert main(["run", "archive_preview", sample_dir, "--output", f"{tmp_path}/out"], spark) == 0
+    assert spark.read.json(f"{tmp_path}/out").count() == 20
