@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from datetime import date
 from itertools import pairwise, product
 
@@ -9,7 +10,7 @@ import pytest
 
 from scenevault.functions import curve, json_values, tiles
 from scenevault.functions.sql import literal
-from scenevault.operators.frames import local_table
+from scenevault.operators.frames import computed_once, local_table
 from scenevault.operators.spatial_order import locate_tiles
 from tests.compare import rows
 
@@ -120,6 +121,33 @@ def test_a_value_of_another_type_is_null_and_spares_its_neighbours(spark, shape,
         assert read["c"] == "kept"
 
 
+def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
+    def expected(body: str) -> tuple:
+        try:
+            item = json.loads(body, parse_constant=int)
+        except ValueError:
+            item = None
+        name = item.get("id") if isinstance(item, dict) else None
+        return isinstance(item, dict), name if isinstance(name, str) else None
+
+    rng = random.Random(3)
+    whole = '{"id":"a","bbox":[1,2.5],"x":{"y":[null,1]},"assets":{"b":{"href":"c"}},"p":{"q":1}}'
+    bodies = []
+    for _ in range(5000):
+        start, piece = rng.randrange(len(whole)), rng.choice([*'{}[]",:\\ 0e-\'\n', "", "NaN"])
+        bodies.append(whole[:start] + piece + whole[start + rng.choice([0, 1, 1, 3, 9]) :])
+    shape = {
+        "id": json_values.TEXT,
+        "bbox": [json_values.NUMBER],
+        "assets": json_values.Members({"href": json_values.ANYTHING}),
+        "p": json_values.OBJECT_TEXT,
+    }
+    table = local_table(spark, enumerate(bodies), "at int, body string")
+    read = computed_once(table, "item", json_values.read_object("body", shape))
+    found = rows(read, "at", "body", "item IS NOT NULL", "item.id")
+    assert [row[1:] for row in found] == [(body, *expected(body)) for body in bodies]
+
+
 @pytest.mark.parametrize("value", ["it's \\ ${spark.master} é", -7, 1e-7, date(2025, 5, 1)])
 def test_literals_keep_their_value(spark, value):
     assert rows(spark.range(1), literal(value)) == [(value,)]

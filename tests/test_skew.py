@@ -1,11 +1,16 @@
 """Positions and joins give the plain answer while spreading a hot key over tasks."""
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
+from scenevault.operators import search_join
 from scenevault.operators.joins import lookup_join, size_checked_join, sliced_join
 from scenevault.operators.ordering import out_of_order, with_position
-from tests.compare import rows
+from scenevault.plans.searching import batch_search_counts
+from scenevault.plans.sql import statements
+from tests.compare import assert_same_table, rows, run_sql
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
@@ -41,6 +46,12 @@ def test_sliced_join_equals_the_plain_join(spark, skewed):
     assert rows(sliced, "id", "probe") == rows(skewed.join(probes, "key"), "id", "probe")
 
 
+def test_searches_find_the_same_when_cells_and_blocks_are_sliced(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(search_join, "sliced_join", partial(sliced_join, rows_per_slice=2))
+    expected = run_sql(odd_dir, statements()["batch_search_counts"])
+    assert_same_table(batch_search_counts(spark, odd_dir).toArrow(), expected)
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, skewed, capsys):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
