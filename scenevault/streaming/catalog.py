@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scenevault import schemas
 from scenevault.model import Collection
@@ -22,6 +22,10 @@ DAILY_HITS = (
     "collection_id string, day date, hits bigint, n_stragglers bigint, last_updated timestamp"
 )
 
+# Spark keeps a state store per shuffle partition, far too many for a row per collection and day.
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MAX_COUNT_STORES = 8
+
 
 class CatalogUpsert(StreamJob):
     """Keeps a table with the newest revision of every granule, from a stream of pages.
@@ -102,6 +106,15 @@ class DailyHits(StreamJob):
         counts = freshness.daily_hits(granules, self.collections, self.last)
         return counts.writeStream.outputMode("complete").foreachBatch(self.store)
 
+    def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
+        """Start with few state stores. The query copies the session's setting as it starts."""
+        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), MAX_COUNT_STORES))
+        try:
+            return super().start(*streams, **trigger)
+        finally:
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
     def store(self, counts: DataFrame, batch_id: int) -> None:
         if batch_id in self.versions.batches():
             # A repeated batch is stored already, but must be computed to advance the state.

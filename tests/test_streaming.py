@@ -12,7 +12,12 @@ from scenevault.sources.archive import Archive
 from scenevault.sources.documents import DocumentTable
 from scenevault.streaming import archive_refresh
 from scenevault.streaming.base import BatchLog
-from scenevault.streaming.catalog import CatalogUpsert, DailyHits, HarvestCompletion
+from scenevault.streaming.catalog import (
+    SHUFFLE_PARTITIONS,
+    CatalogUpsert,
+    DailyHits,
+    HarvestCompletion,
+)
 from scenevault.streaming.links import LinkDedupe, LinkDocumentJoin
 from scenevault.streaming.replay import read_inbox
 from tests.builders import A, arrow_table, at, document, entry, frame, granule, page, url_of
@@ -93,6 +98,18 @@ def test_a_repeated_batch_is_counted_once(spark, tmp_path, inbox, stop_after_sto
     ]
 
 
+def test_daily_counts_use_few_state_stores_on_a_large_cluster(spark, tmp_path, inbox):
+    job = DailyHits(spark, tmp_path / "job", [A], date(2025, 8, 31))
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, 300)
+    try:
+        query = job.catch_up(inbox(schemas.GRANULES)(granule("a", "2025-01-05")))
+        assert spark.conf.get(SHUFFLE_PARTITIONS) == "300"
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 8
+
+
 def test_urls_are_remembered_within_the_horizon_and_then_forgotten(spark, tmp_path, inbox):
     deliver, job = inbox(schemas.CACHED_LINKS), LinkDedupe(spark, tmp_path / "job")
     job.catch_up(deliver(link(1, "2025-01-01", "a"), link(2, "2025-02-30", "undated")))
