@@ -45,7 +45,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     size has enough splits and is returned as it is.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 < cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() * 2 <= cores else rows
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
