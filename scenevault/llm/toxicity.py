@@ -199,9 +199,15 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, toxic_share: float) -> tuple[float, float]:
-    """Fit Platt's logistic curve to the examples with evidence, weighted to the true class mix."""
+    """Fit Platt's logistic curve to the examples with evidence, weighted to the true class mix.
+
+    The curve judges no others, and mislabelled ones among them would flatten it. One clean
+    pseudo-example without evidence keeps it rising even if no clean text has any.
+    """
     n_toxic, n_clean = toxic.sum(), (~toxic).sum()
-    weights = len(toxic) * np.where(toxic, toxic_share / n_toxic, (1 - toxic_share) / n_clean)
+    class_weights = len(toxic) * toxic_share / n_toxic, len(toxic) * (1 - toxic_share) / n_clean
+    evidence, toxic = np.append(evidence[evidence > 0], 0.0), np.append(toxic[evidence > 0], False)
+    weights = np.where(toxic, *class_weights)
     targets = np.where(toxic, (n_toxic + 1) / (n_toxic + 2), 1 / (n_clean + 2))
     inputs = np.column_stack([np.ones(len(evidence)), evidence])
     curve = np.zeros(2)

@@ -109,4 +109,4 @@ def test_held_out_documents_are_judged_well(spark, data_root):
         .first()
     )
     assert recall > 0.93
-    assert false_alarms < 0.01
+    assert false_alarms < 0.005
