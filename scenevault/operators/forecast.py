@@ -15,8 +15,8 @@ from scenevault.operators.frames import local_table, summarise, with_columns
 MAX_CYCLE_DAYS = 31
 DAYS_PER_YEAR = 365.25
 
-# A shorter history cannot tell a season from a trend.
-MIN_DAYS_FOR_SEASON = 120
+# The season is pulled to zero as by this many ordinary days, so a short history cannot invent one.
+SEASON_PRIOR_DAYS = 1.0
 THIN_SHARE = 0.5
 FIT_STEPS = 12
 
@@ -65,35 +65,35 @@ def predict(days: np.ndarray, volumes: np.ndarray, future: np.ndarray) -> np.nda
     """
     if volumes.sum() == 0:
         return np.zeros(len(future))
-    seasonal = len(days) >= MIN_DAYS_FOR_SEASON
-    cycle, weights = _best_fit(days, volumes, seasonal)
-    fitted = np.exp(_features(days, cycle, seasonal) @ weights)
+    cycle, weights = _best_fit(days, volumes)
+    fitted = np.exp(_features(days, cycle) @ weights)
     normal = volumes >= np.minimum(THIN_SHARE * fitted, fitted - 3 * np.sqrt(fitted))
-    cycle, weights = _best_fit(days[normal], volumes[normal], seasonal)
-    ceiling = np.log(2 * volumes.max())
-    return np.exp(np.minimum(_features(future, cycle, seasonal) @ weights, ceiling))
+    cycle, weights = _best_fit(days[normal], volumes[normal])
+    return np.exp(_features(future, cycle) @ weights)
 
 
-def _best_fit(days: np.ndarray, volumes: np.ndarray, seasonal: bool) -> tuple[int, np.ndarray]:
+def _best_fit(days: np.ndarray, volumes: np.ndarray) -> tuple[int, np.ndarray]:
+    """No fit is credited with less misfit than chance alone puts into the roots of counts."""
     fits = []
-    for cycle in range(1, max(1, min(MAX_CYCLE_DAYS, len(days) // 2)) + 1):
-        features = _features(days, cycle, seasonal)
+    for cycle in range(1, MAX_CYCLE_DAYS + 1):
+        features = _features(days, cycle)
         weights = _poisson_weights(features, volumes)
         misfit = np.mean((np.sqrt(volumes) - np.exp(features @ weights / 2)) ** 2)
-        criterion = len(days) * np.log(misfit + 1e-6) + cycle * np.log(len(days))
+        criterion = len(days) * np.log(max(misfit, 1 / 4)) + cycle * np.log(len(days))
         fits.append((criterion, cycle, weights))
     return min(fits)[1:]
 
 
-def _features(days: np.ndarray, cycle: int, seasonal: bool) -> np.ndarray:
+def _features(days: np.ndarray, cycle: int) -> np.ndarray:
     angle = 2 * np.pi * days / DAYS_PER_YEAR
-    season = [np.sin(angle), np.cos(angle)] if seasonal else []
+    season = np.sin(angle), np.cos(angle)
     return np.column_stack([np.ones(len(days)), *season, np.eye(cycle)[days % cycle]])
 
 
 def _poisson_weights(features: np.ndarray, volumes: np.ndarray) -> np.ndarray:
     """Take damped Newton steps, with a slight pull to zero on every weight but the level."""
-    penalty = np.diag([0.0] + [1.0] * (features.shape[1] - 1))
+    season = [1.0 + SEASON_PRIOR_DAYS * volumes.mean()] * 2
+    penalty = np.diag([0.0, *season] + [1.0] * (features.shape[1] - 3))
     weights = np.zeros(features.shape[1])
     weights[0] = np.log(volumes.mean())
     for _ in range(FIT_STEPS):
