@@ -10,6 +10,7 @@ from scenevault.model import Collection
 from scenevault.operators.calendar import with_origin
 from scenevault.operators.frames import summarise, with_columns
 from scenevault.operators.joins import size_checked_join
+from scenevault.operators.ordering import with_position
 
 NAMED_FILES = "array_distinct(array_compact(file_paths))"
 
@@ -34,16 +35,16 @@ def file_inventory(
         for part in ("year", "month")
     )
     standard = layout.standard_file_sql(literal(version), "collection_id", year, month)
+    files = with_origin(data_files(listing, version), collections).where("origin_date IS NOT NULL")
     return (
-        with_origin(data_files(listing, version), collections)
-        .where("origin_date IS NOT NULL")
+        with_position(files, ["collection_id"], ["path"])
         .join(_rows_per_file(scenes), "path", "left")
         .selectExpr(
             "path",
             "collection_id",
             f"{year} AS file_year",
             f"{month} AS file_month",
-            "row_number() OVER (PARTITION BY collection_id ORDER BY path) AS file_no",
+            "int(pos) AS file_no",
             f"path <=> {standard} AS is_standard",
             "last_modified",
             "coalesce(n_rows, 0) AS n_rows",
@@ -53,9 +54,13 @@ def file_inventory(
 
 def with_is_latest(snapshots: DataFrame) -> DataFrame:
     """Mark each collection's newest committed snapshot."""
-    newest_first = "ORDER BY committed DESC, created_at DESC, snapshot_id DESC"
-    rank = f"row_number() OVER (PARTITION BY collection_id {newest_first})"
-    return with_columns(snapshots, is_latest=f"committed AND {rank} = 1")
+    newest = summarise(
+        snapshots.where("committed"),
+        ["collection_id"],
+        latest_id="max(struct(created_at, snapshot_id)).snapshot_id",
+    )
+    marked = size_checked_join(snapshots, newest, ["collection_id"], "left")
+    return with_columns(marked, is_latest="snapshot_id <=> latest_id").drop("latest_id")
 
 
 def audit_files(
@@ -78,27 +83,32 @@ def audit_files(
 
 
 def history(snapshots: DataFrame, scenes: DataFrame) -> DataFrame:
-    """Tell how each committed snapshot changed the file list, and what its files hold today."""
-    in_order = "OVER (PARTITION BY collection_id ORDER BY created_at, snapshot_id)"
-    versions = with_columns(
-        with_columns(snapshots.where("committed"), files=NAMED_FILES),
-        version_no=f"row_number() {in_order}",
-        previous=f"coalesce(lag(files) {in_order}, array())",
-    )
-    named = versions.selectExpr(
-        "snapshot_id",
+    """Tell how each committed snapshot changed the file list, and what its files hold today.
+
+    Snapshots are numbered without their lists. Each file then reports to its own version and to
+    the next, so lists are compared path by path, all over the cluster.
+    """
+    committed, version = snapshots.where("committed"), ["collection_id", "version_no"]
+    numbered = with_position(
+        committed.drop("file_paths"), ["collection_id"], ["created_at", "snapshot_id"]
+    ).selectExpr("snapshot_id", "collection_id", "created_at", "int(pos) AS version_no")
+    named = committed.selectExpr("snapshot_id", f"explode({NAMED_FILES}) AS path")
+    reports = size_checked_join(named, numbered, ["snapshot_id"]).selectExpr(
         "collection_id",
-        "created_at",
-        "version_no",
-        "array_size(files) AS n_files",
-        "array_size(array_except(files, previous)) AS n_added",
-        "array_size(array_except(previous, files)) AS n_removed",
-        "files",
+        "path",
+        "stack(2, version_no, true, version_no + 1, false) AS (version_no, is_own)",
     )
-    sized = with_columns(named, path="explode_outer(files)").join(
-        _rows_per_file(scenes), "path", "left"
+    paths = summarise(reports, [*version, "path"], now="any(is_own)", before="any(NOT is_own)")
+    changes = summarise(
+        paths.join(_rows_per_file(scenes), "path", "left"),
+        version,
+        n_files="int(count_if(now))",
+        n_added="int(count_if(NOT before))",
+        n_removed="int(count_if(NOT now))",
+        n_rows="sum(IF(now, n_rows, 0))",
     )
-    return summarise(sized, named.drop("files").columns, n_rows="coalesce(sum(n_rows), 0)")
+    columns = [*numbered.columns, *changes.drop(*version).columns]
+    return numbered.join(changes, version, "left").fillna(0).select(*columns)
 
 
 def visible_rows(snapshots: DataFrame, scenes: DataFrame) -> DataFrame:
