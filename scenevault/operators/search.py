@@ -78,7 +78,8 @@ def file_bounds(scenes: DataFrame) -> DataFrame:
 def prune_files(searches: DataFrame, files: DataFrame) -> DataFrame:
     """Tell for each search which files their time bounds leave to be read.
 
-    Searches and files meet on the months that both span, and count only in the first of them.
+    Two spans overlap if one starts within the other. So a search meets, once each, the files of
+    its collection that start in one of its months, and those that run on into its first month.
     """
     files = files.checkpoint()
     low, high = map(times.month_number, ("min_datetime", "max_datetime"))
@@ -89,12 +90,17 @@ def prune_files(searches: DataFrame, files: DataFrame) -> DataFrame:
     bounds = [month for collection in stored for month in collection.months if month is not None]
     first, last = min(bounds, default=1), max(bounds, default=0)
     months = steps(f"greatest({start}, {first})", f"least({end}, {last})")
-    probes = with_columns(searches, month=f"explode({months})")
-    spans = with_columns(files, month=f"explode({steps(low, high)})")
-    kept = size_checked_join(probes, spans, ["month"]).where(
-        f"""coalesce(wanted_collection = collection_id, true)
-            AND min_datetime <= end AND max_datetime >= start
-            AND month = greatest({low}, {start})"""
+    starting = f"coalesce(transform({months}, month -> struct(month, true AS starts)), array())"
+    probes = searches.selectExpr(
+        "*",
+        "struct(wanted_collection AS id) AS scope",
+        f"inline(array_append({starting}, struct({start} AS month, false AS starts)))",
+    )
+    spanned = f"transform({steps(low, high)}, month -> struct(month, month = {low} AS starts))"
+    scopes = "array(struct(collection_id AS id), struct(NULL AS id))"
+    spans = with_columns(files.selectExpr("*", f"inline({spanned})"), scope=f"explode({scopes})")
+    kept = size_checked_join(probes, spans, ["scope", "month", "starts"]).where(
+        "min_datetime <= end AND max_datetime >= start"
     )
     reads = summarise(
         kept,
