@@ -4,11 +4,20 @@ from pyspark.sql import DataFrame
 
 from scenevault.functions import boxes, wkb
 from scenevault.functions.sql import let, literal
-from scenevault.operators.frames import summarise, union_all, with_columns
+from scenevault.operators.frames import summarise, with_columns
 from scenevault.operators.joins import lookup_join
-from scenevault.operators.search_join import match, searchable, summarise_blocks, with_block
+from scenevault.operators.search_join import (
+    BLOCK,
+    bounds_of,
+    in_every_node,
+    match,
+    searchable,
+    summarise_nodes,
+    with_nodes,
+)
 
 PLACEMENT = ["collection_id", "datetime", "bbox"]
+PLACE = f"struct({', '.join(PLACEMENT)})"
 RATED = "id IS NOT NULL AND cloud_cover BETWEEN 0 AND 100"
 
 # A mosaic is judged on this many sample points along each side of the search box.
@@ -17,38 +26,70 @@ POINTS_PER_SIDE = 4
 
 def count_matches(searches: DataFrame, scenes: DataFrame) -> DataFrame:
     """Count each search's matching rows and distinct scenes, and bound their times."""
-    placed = summarise(searchable(scenes), ["id", *PLACEMENT], n_rows="count(*)")
-    counted = with_columns(_with_shared_id(placed), n_ids="IF(id <=> shared_id, 0L, 1L)")
-    members = with_block(counted.drop("id"), "shared_id")
-    blocks = summarise_blocks(members, n_rows="sum(n_rows)", n_ids="sum(n_ids)")
-    matches = match(searches, members, blocks)
-    counts = ("search_id", "n_rows", "n_ids", "block.shared_id")
-    parts = matches.blocks.select(*counts, "first_datetime", "last_datetime").union(
-        matches.rows.select(*counts, "datetime", "datetime")
-    )
     found = summarise(
-        parts,
+        partial_counts(searches, scenes),
         ["search_id"],
         n_rows="sum(n_rows)",
-        n_scenes="sum(n_ids) + count(DISTINCT shared_id)",
+        n_scenes="sum(n_ids) + count(DISTINCT uncounted_id)",
         first_datetime="min(first_datetime)",
         last_datetime="max(last_datetime)",
     )
     return _for_every_search(searches, found)
 
 
+def partial_counts(searches: DataFrame, scenes: DataFrame) -> DataFrame:
+    """Give the pairs of a search and a node or row that `count_matches` adds up.
+
+    An id that is stored at several times or places is counted at the first, its `anchor`. A node
+    stands for its rows only if the search matches their anchors too. A row whose anchor the search
+    misses hands on its id.
+    """
+    placed = summarise(searchable(scenes), ["id", *PLACEMENT], n_rows="count(*)")
+    members = with_nodes(
+        with_columns(
+            _with_shared_id(placed),
+            anchor=f"IF(anchor = {PLACE}, NULL, anchor)",
+            n_ids=f"IF(id IS NULL OR anchor != {PLACE}, 0L, 1L)",
+        ).drop("id")
+    )
+    nodes = summarise_nodes(
+        members,
+        n_rows="sum(n_rows)",
+        n_ids="sum(n_ids)",
+        first_anchor="min(anchor.datetime)",
+        last_anchor="max(anchor.datetime)",
+        anchor_core=bounds_of("anchor.bbox", "max", "min"),
+        anchored_abroad="any(anchor.collection_id != collection_id)",
+    )
+    anchors_match = f"""first_anchor IS NULL OR first_anchor >= start AND last_anchor <= end
+                        AND {boxes.overlaps("anchor_core", wraps="false")}
+                        AND (wanted_collection IS NULL OR NOT anchored_abroad)"""
+    anchor_matches = f"""anchor.datetime >= start AND anchor.datetime <= end
+                         AND {boxes.overlaps("anchor.bbox")}
+                         AND coalesce(wanted_collection = anchor.collection_id, true)"""
+    matches = match(searches, members, nodes, anchors_match)
+    counts = ("search_id", "n_rows", "n_ids")
+    return matches.nodes.selectExpr(
+        *counts, "first_datetime", "last_datetime", "string(NULL) AS uncounted_id"
+    ).union(
+        matches.rows.selectExpr(
+            *counts, "datetime", "datetime", f"IF(NOT ({anchor_matches}), shared_id, NULL)"
+        )
+    )
+
+
 def clearest_matches(searches: DataFrame, scenes: DataFrame, n_scenes: int = 3) -> DataFrame:
     """Give each search's least cloudy scenes; of equally cloudy ones, the newest."""
     rank = "struct(cloud_cover, -unix_micros(datetime) AS age, id) AS rank"
     ranked = searchable(scenes).where(RATED).selectExpr("id", *PLACEMENT, rank).distinct()
-    members = with_block(_with_shared_id(ranked).drop("id"), "shared_id")
+    members = with_nodes(_with_shared_id(ranked).drop("anchor"))
+    best = summarise(in_every_node(members), ["node", "id", "shared_id"], rank="min(rank)")
     leaders = summarise(
-        _first(members, ["block"], n_scenes), ["block"], leaders="collect_list(rank)"
+        _first(best, ["node"], n_scenes), ["node"], leaders="collect_list(struct(shared_id, rank))"
     )
-    matches = match(searches, members, summarise_blocks(members).join(leaders, "block"))
-    keys = ("search_id", "block.shared_id")
-    offers = matches.blocks.selectExpr(*keys, "explode(leaders) AS rank").union(
-        matches.rows.select(*keys, "rank")
+    matches = match(searches, members, summarise_nodes(members).join(leaders.hint("merge"), "node"))
+    offers = matches.nodes.selectExpr("search_id", "inline(leaders)").union(
+        matches.rows.select("search_id", "shared_id", "rank")
     )
     # Rows of a shared id are ranked apart at first, so that they cannot crowd out other scenes.
     shortlist = _first(offers, ["search_id", "shared_id"], n_scenes)
@@ -61,19 +102,32 @@ def clearest_matches(searches: DataFrame, scenes: DataFrame, n_scenes: int = 3)
 def count_footprint_matches(searches: DataFrame, scenes: DataFrame) -> DataFrame:
     """Count each search's matches by box, and those whose true footprint meets the search box.
 
-    Footprints are decoded before the join, and scenes of a day that share one are tested once.
+    Footprints are decoded before the join. A search that holds a corner of every footprint of a
+    node meets them all, so they are tested only near its edge, and there the scenes of a day that
+    share one are tested once.
     """
     placed = summarise(searchable(scenes), [*PLACEMENT, "geometry"], n_rows="count(*)")
-    decoded = placed.withColumn("outline", wkb.to_outline("geometry"))
-    members = with_block(with_columns(decoded, geometry="unhex(sha2(geometry, 256))"), "geometry")
-    blocks = summarise_blocks(members, n_rows="sum(n_rows)", outline="first(outline)")
-    tested = union_all(
-        pairs.selectExpr("search_id", "n_rows", f"{boxes.outline_meets('outline')} AS meets")
-        for pairs in match(searches, members, blocks)
+    decoded = with_columns(
+        placed.withColumn("outline", wkb.to_outline("geometry")),
+        geometry="unhex(sha2(geometry, 256))",
+        corner="get(flatten(outline), 0)",
     )
-    found = summarise(
-        tested, ["search_id"], n_box="sum(n_rows)", n_footprint="sum(IF(meets, n_rows, 0))"
+    members = with_nodes(decoded, alike="geometry")
+    nodes = summarise_nodes(
+        members,
+        n_rows="sum(n_rows)",
+        n_outlined="sum(IF(corner IS NULL, 0, n_rows))",
+        corners="array(min(corner.x1), min(corner.y1), max(corner.x1), max(corner.y1))",
+        outline=f"first(IF(level = {BLOCK}, outline, NULL))",
     )
+    holds_corners = """n_outlined = 0 OR corners[0] >= west AND corners[1] >= south
+                       AND corners[2] <= east AND corners[3] <= north"""
+    matches = match(searches, members, nodes, f"level = {BLOCK} OR {holds_corners}")
+    n_meeting = f"IF({boxes.outline_meets('outline')}, n_rows, 0)"
+    tested = matches.nodes.selectExpr(
+        "search_id", "n_rows", f"IF({holds_corners}, n_outlined, {n_meeting}) AS n_meeting"
+    ).union(matches.rows.selectExpr("search_id", "n_rows", n_meeting))
+    found = summarise(tested, ["search_id"], n_box="sum(n_rows)", n_footprint="sum(n_meeting)")
     return _for_every_search(searches, found)
 
 
@@ -84,12 +138,12 @@ def mosaic_cover(searches: DataFrame, scenes: DataFrame) -> DataFrame:
     points only the best can ever be picked, which leaves a search at most 15 * 15 options.
     """
     rank = "struct(cloud_cover, id, bbox) AS rank"
-    members = with_block(searchable(scenes).where(RATED).selectExpr(*PLACEMENT, rank))
-    reached, certain = (_covered_points(box, "wraps") for box in ("hull", "core"))
-    blocks = summarise_blocks(members, rank="min(rank)")
-    matches = match(_with_sample_points(searches), members, blocks, f"{reached} = {certain}")
+    members = with_nodes(searchable(scenes).where(RATED).selectExpr(*PLACEMENT, rank))
+    reached, certain = (_covered_points(box, "node.wraps") for box in ("hull", "core"))
+    nodes = summarise_nodes(members, rank="min(rank)")
+    matches = match(_with_sample_points(searches), members, nodes, f"{reached} = {certain}")
     covered = _covered_points("bbox", "bbox.xmin > bbox.xmax")
-    offers = matches.blocks.selectExpr("search_id", "rank", f"{reached} AS points").union(
+    offers = matches.nodes.selectExpr("search_id", "rank", f"{reached} AS points").union(
         matches.rows.selectExpr("search_id", "rank", covered)
     )
     best = summarise(offers.where("points != 0"), ["search_id", "points"], rank="min(rank)")
@@ -137,14 +191,14 @@ def _covered_points(box: str, wraps: str) -> str:
 
 
 def _with_shared_id(rows: DataFrame) -> DataFrame:
-    """Add `shared_id`: the id if several of these rows have it, else null.
+    """Add `shared_id` and its least placement, `anchor`, where several rows have one id.
 
-    Ids that occur once can be counted and ranked block by block. The few others must be kept
-    apart until all of a search's matches are together.
+    Ids that occur once can be counted and ranked part by part. The few others must be kept apart
+    until all of a search's matches are together.
     """
     rows = rows.checkpoint()
-    counts = summarise(rows.where("id IS NOT NULL"), ["id"], n="count(*)")
-    shared = counts.where("n > 1").selectExpr("id", "id AS shared_id")
+    counts = summarise(rows.where("id IS NOT NULL"), ["id"], n="count(*)", anchor=f"min({PLACE})")
+    shared = counts.where("n > 1").selectExpr("id", "id AS shared_id", "anchor")
     return lookup_join(rows, shared, ["id"], "left")
 
 

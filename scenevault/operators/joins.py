@@ -20,7 +20,19 @@ def size_checked_join(
 ) -> DataFrame:
     """Join rows to a narrow table that is usually small, broadcasting it only if it proves so."""
     table = table.checkpoint()
-    if table.count() <= max_rows:
+    return counted_join(rows, table, table.count(), keys, how, max_rows)
+
+
+def counted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    n_rows: int,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """The same for a table that is already known to have at most `n_rows`."""
+    if n_rows <= max_rows:
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup_join(rows, table, keys, how)
 
@@ -50,11 +62,11 @@ def sliced_join(
 
     Adaptive execution sees input bytes, not the pairs that they make. So the rows of a crowded
     key are dealt into slices, and only the probes of that key are repeated for each slice.
-    `rows` may be read twice. Neither side is broadcast, since Spark cannot tell how large an
-    exploded table is.
+    `rows` may be read twice. The join is by sorting, which can spill: neither side is broadcast
+    or held in a hash table.
     """
     if most_per_key <= rows_per_slice:
-        return rows.hint("shuffle_hash").join(probes, key)
+        return rows.hint("merge").join(probes, key)
     sizes = summarise(rows, [key], _slices=f"int(ceil(count(*) / {rows_per_slice}))")
     crowded = sizes.where("_slices > 1").checkpoint()
     slices = F.coalesce("_slices", F.lit(1))
@@ -64,4 +76,4 @@ def sliced_join(
     repeated = size_checked_join(probes, crowded, [key], "left").withColumn(
         "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )
-    return dealt.hint("shuffle_hash").join(repeated, [key, "_slice"]).drop("_slice", "_slices")
+    return dealt.hint("merge").join(repeated, [key, "_slice"]).drop("_slice", "_slices")

@@ -1,12 +1,13 @@
 """Matching many searches with many scenes without forming every matching pair.
 
 Searches and scenes crowd on the same places, so their pairs grow with the square of the data.
-Scenes are therefore gathered into blocks: one collection, one day, nearly the same box. There
-are only so many blocks, however many scenes there are.
+Scenes are therefore summarised in a tree of nodes, each of one collection: coarse cells of the
+globe and a period of days, fine cells within these, and blocks of one day and nearly one box.
+The grid and the calendar bound the number of cells, however many scenes there are.
 
-1. Searches meet blocks in an equi-join on grid cell and period.
-2. A search that matches all of a block takes the block's summary, computed once.
-3. Only a block that the edge of a search cuts through is opened and tested row by row.
+1. Large searches meet coarse cells, and small ones fine cells, in an equi-join.
+2. A search that matches all of a node takes the node's summary, computed once.
+3. Only a node that the edge of a search cuts through is opened, and in the end tested row by row.
 
 The result is exact.
 """
@@ -17,26 +18,30 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 
 from scenevault.functions import boxes, times
-from scenevault.functions.sql import literal, steps
-from scenevault.operators.frames import summarise, with_columns
+from scenevault.functions.sql import literal, named, steps
+from scenevault.operators.frames import summarise, union_all, with_columns
 from scenevault.operators.joins import sliced_join
 
+COARSE_CELL, FINE_CELL, BLOCK = range(3)
 BLOCK_STEPS_PER_DEGREE = 4
 PERIOD_BITS = 3
 
-# Cell sizes in degrees. A search and a block meet on the coarser of their two grids.
+# Cell sizes in degrees. A search and a scene meet on the coarser of their two grids.
 GRIDS = (4, 36, 360)
 SEARCH_GRIDS = GRIDS[:2]
 MAX_FINE_SEARCH_DEGREES = 16
 
-# Widens a block's reach beyond any rounding in its extent.
+# Widens a scene's reach beyond any rounding in its extent.
 REACH_MARGIN_DEGREES = 1e-6
 
+WRAPS = "bbox.xmin > bbox.xmax"
+WIDTH, HEIGHT = f"bbox.xmax - bbox.xmin + IF({WRAPS}, 360, 0)", "bbox.ymax - bbox.ymin"
+
 
 class Matches(NamedTuple):
-    """Searches paired with the blocks that they match in full, and with other matching rows."""
+    """Searches paired with the nodes that they match in full, and with other matching rows."""
 
-    blocks: DataFrame
+    nodes: DataFrame
     rows: DataFrame
 
 
@@ -44,117 +49,137 @@ def searchable(scenes: DataFrame) -> DataFrame:
     return scenes.where(f"datetime IS NOT NULL AND {boxes.is_box()}")
 
 
-def with_block(scenes: DataFrame, *alike: str) -> DataFrame:
-    """Add `block` to searchable rows. Rows share one only if they also agree in `alike`."""
-    shape = "IF(bbox.xmin > bbox.xmax, 1L, 0L)"
+def with_nodes(scenes: DataFrame, alike: str = "X''") -> DataFrame:
+    """Add to searchable rows their `nodes`, one per level. Rows of a block agree in `alike`."""
+    shape = "0L"
     for side in ("xmin", "ymin", "xmax", "ymax"):
         step = f"floor((bbox.{side} + 180) * {BLOCK_STEPS_PER_DEGREE})"
         shape = f"({shape} * {361 * BLOCK_STEPS_PER_DEGREE} + {step})"
-    keys = [f"{shape} AS shape", f"{times.day_number('datetime')} AS day", "collection_id", *alike]
-    return with_columns(scenes, block=f"struct({', '.join(keys)})").checkpoint()
+
+    def node(search_grid: int, shape: str = "-1L", day: str = "0", alike: str = "X''") -> str:
+        size = f"greatest(grid, {search_grid})"
+        column = f"pmod(floor((bbox.xmin + 180) / {size}), 360 div {size})"
+        row = f"floor((bbox.ymin + 90) / {size})"
+        cell = _cell("grid", str(search_grid), column, row, "period")
+        place = {"cell": cell, "shape": shape, "day": day, "alike": alike}
+        return named(place | {"collection_id": "collection_id", "wraps": WRAPS})
+
+    fine, coarse = SEARCH_GRIDS
+    day = times.day_number("datetime")
+    fits = " ".join(f"WHEN greatest({WIDTH}, {HEIGHT}) <= {g} THEN {g}" for g in GRIDS[:-1])
+    placed = with_columns(
+        scenes, grid=f"CASE {fits} ELSE {GRIDS[-1]} END", period=f"shiftright({day}, {PERIOD_BITS})"
+    )
+    nodes = f"array({node(coarse)}, {node(fine)}, {node(fine, shape, day, alike)})"
+    return with_columns(placed.checkpoint(), nodes=nodes)
 
 
-def summarise_blocks(members: DataFrame, **aggregates: str) -> DataFrame:
-    """Give each block's bounds and the aggregates that stand for its rows.
+def in_every_node(members: DataFrame) -> DataFrame:
+    """Repeat each row for its three nodes, with their `level`, `node` and `parent`."""
+    repeated = members.selectExpr("*", "posexplode(nodes) AS (level, node)")
+    return with_columns(repeated, parent="get(nodes, level - 1)").drop("nodes")
+
+
+def summarise_nodes(members: DataFrame, **aggregates: str) -> DataFrame:
+    """Give each node's bounds and the aggregates that stand for its rows.
 
     A search that misses the `hull` meets no row, and one that meets the `core` meets them all.
     """
-    hull, core = (
-        f"""named_struct('xmin', {low}(bbox.xmin), 'ymin', {low}(bbox.ymin),
-                         'xmax', {high}(bbox.xmax), 'ymax', {high}(bbox.ymax))"""
-        for low, high in (("min", "max"), ("max", "min"))
-    )
     return summarise(
-        members,
-        ["block"],
+        in_every_node(members),
+        ["node", "parent", "level", "grid", "period"],
         n_members="count(*)",
         first_datetime="min(datetime)",
         last_datetime="max(datetime)",
-        wraps="any(bbox.xmin > bbox.xmax)",
-        hull=hull,
-        core=core,
+        width=f"max({WIDTH})",
+        height=f"max({HEIGHT})",
+        hull=bounds_of("bbox", "min", "max"),
+        core=bounds_of("bbox", "max", "min"),
         **aggregates,
     )
 
 
+def bounds_of(box: str, low: str, high: str) -> str:
+    """Aggregate boxes side by side: the west and south by `low`, the east and north by `high`."""
+    sides = {"xmin": low, "ymin": low, "xmax": high, "ymax": high}
+    return named({side: f"{aggregate}({box}.{side})" for side, aggregate in sides.items()})
+
+
 def match(
-    searches: DataFrame, members: DataFrame, blocks: DataFrame, uniform: str = "true"
+    searches: DataFrame, members: DataFrame, nodes: DataFrame, uniform: str = "true"
 ) -> Matches:
-    """Pair searches with blocks and rows, so that each matching row is accounted for once.
+    """Pair searches with nodes and rows, so that each matching row is accounted for once.
 
-    `uniform` is a further condition that a block must meet to be taken in full.
+    `uniform` is a further condition that a node must meet to be taken in full.
     """
-    width, height = "hull.xmax - hull.xmin + IF(wraps, 360, 0)", "hull.ymax - hull.ymin"
-    fits = " ".join(f"WHEN greatest({width}, {height}) <= {g} THEN {g}" for g in GRIDS[:-1])
-    blocks = with_columns(
-        blocks,
-        grid=f"CASE {fits} ELSE {GRIDS[-1]} END",
-        period=f"shiftright(block.day, {PERIOD_BITS})",
-    ).checkpoint()
-    periods = summarise(
-        blocks,
-        ["grid", "period"],
-        width=f"max({width})",
-        height=f"max({height})",
-        n_blocks="count(*)",
+    nodes = nodes.checkpoint()
+    layers = summarise(
+        nodes,
+        ["level", "grid"],
+        first="min(period)",
+        last="max(period)",
+        width="max(width)",
+        height="max(height)",
         n_members="max(n_members)",
     ).collect()
-    most_blocks = max((period.n_blocks for period in periods), default=0)
-    most_members = max((period.n_members for period in periods), default=0)
-
-    near = sliced_join(_postings(blocks), _probes(searches, periods), "cell", most_blocks)
-    candidates = near.where(
-        f"""first_datetime <= end AND last_datetime >= start
-            AND {boxes.overlaps("hull", wraps="wraps")}
-            AND coalesce(wanted_collection = block.collection_id, true)"""
-    )
+
+    def most_members(level: int) -> int:
+        return max((layer.n_members for layer in layers if layer.level == level), default=0)
+
+    may_match = f"""first_datetime <= end AND last_datetime >= start
+                    AND {boxes.overlaps("hull", wraps="node.wraps")}
+                    AND coalesce(wanted_collection = node.collection_id, true)"""
     in_full = f"""first_datetime >= start AND last_datetime <= end
-                  AND {boxes.overlaps("core", wraps="wraps")} AND {uniform}"""
-    cut = candidates.where(f"NOT ({in_full})").select(*searches.columns, "block")
-    rows = sliced_join(members, cut, "block", most_members).where(
-        f"datetime >= start AND datetime <= end AND {boxes.overlaps('bbox')}"
+                  AND {boxes.overlaps("core", wraps="node.wraps")} AND ({uniform})"""
+
+    def cut(pairs: DataFrame) -> DataFrame:
+        opened = pairs.where(f"({may_match}) AND ({in_full}) IS NOT TRUE")
+        return opened.selectExpr(*(f"`{name}`" for name in searches.columns), "node AS parent")
+
+    cells = nodes.where(f"level != {BLOCK}")
+    entered = _probes(searches, layers).join(
+        with_columns(cells, cell="node.cell").hint("merge"), "cell"
+    )
+    fine_cells = cut(entered.where(f"level = {COARSE_CELL}")).join(cells.hint("merge"), "parent")
+    in_cells = union_all([entered.drop("cell"), fine_cells])
+    in_blocks = sliced_join(
+        nodes.where(f"level = {BLOCK}"),
+        cut(in_cells.where(f"level = {FINE_CELL}")),
+        "parent",
+        most_members(FINE_CELL),
+    )
+    rows = with_columns(members, parent=f"nodes[{BLOCK}]").drop("nodes")
+    return Matches(
+        union_all([in_cells, in_blocks]).where(f"({may_match}) AND {in_full}"),
+        sliced_join(rows, cut(in_blocks), "parent", most_members(BLOCK)).where(
+            f"datetime >= start AND datetime <= end AND {boxes.overlaps('bbox')}"
+        ),
     )
-    return Matches(candidates.where(in_full), rows)
 
 
-def _cell(block_grid: str, search_grid: str, column: str, row: str, period: str) -> str:
+def _cell(scene_grid: str, search_grid: str, column: str, row: str, period: str) -> str:
     """Pack a place in space and time into one join key."""
-    layer = f"(bigint({period}) * 512 + {block_grid}) * 512 + {search_grid}"
+    layer = f"(bigint({period}) * 512 + {scene_grid}) * 512 + {search_grid}"
     return f"(({layer}) * 128 + {column}) * 128 + {row}"
 
 
-def _postings(blocks: DataFrame) -> DataFrame:
-    """File each block under the cell of its south-west corner, once per grid of searches."""
-    cells = []
-    for search_grid in SEARCH_GRIDS:
-        size = f"greatest(grid, {search_grid})"
-        column = f"pmod(floor((hull.xmin + 180) / {size}), 360 div {size})"
-        row = f"floor((hull.ymin + 90) / {size})"
-        cells.append(_cell("grid", str(search_grid), column, row, "period"))
-    return with_columns(blocks, cell=f"explode(array({', '.join(cells)}))").drop("grid", "period")
-
-
-def _probes(searches: DataFrame, periods: Sequence[Row]) -> DataFrame:
-    """Repeat each search for every cell that can hold the corner of a block that it meets."""
+def _probes(searches: DataFrame, layers: Sequence[Row]) -> DataFrame:
+    """Repeat each search for every cell that can hold the south-west corner of a scene it meets."""
     fine, coarse = SEARCH_GRIDS
     is_small = f"greatest(east - west, north - south) <= {MAX_FINE_SEARCH_DEGREES}"
     start, end = (f"shiftright({times.day_number(at)}, {PERIOD_BITS})" for at in ("start", "end"))
     cells = ["CAST(array() AS array<bigint>)"]
-    for grid in sorted({period.grid for period in periods}):
-        filled = sorted(period for period in periods if period.grid == grid)
-        size = f"greatest({grid}, search_grid)"
-        west, south = (
-            f"{side} - {literal(max(period[reach] for period in filled) + REACH_MARGIN_DEGREES)}"
-            for side, reach in (("west", "width"), ("south", "height"))
-        )
+    for layer in sorted(layer for layer in layers if layer.level == COARSE_CELL):
+        size = f"greatest({layer.grid}, search_grid)"
+        west = f"west - {literal(layer.width + REACH_MARGIN_DEGREES)}"
+        south = f"south - {literal(layer.height + REACH_MARGIN_DEGREES)}"
         columns = f"""array_distinct(transform(
             sequence(floor(({west} + 180) / {size}), floor((east + 180) / {size})),
             x -> pmod(x, 360 div {size})))"""
         rows = f"""sequence(greatest(0, floor(({south} + 90) / {size})),
                             floor((north + 90) / {size}))"""
-        first, last = filled[0].period, filled[-1].period
-        spanned = steps(f"greatest({start}, {first})", f"least({end}, {last})")
-        cell = _cell(str(grid), "search_grid", "x", "y", "period")
+        spanned = steps(f"greatest({start}, {layer.first})", f"least({end}, {layer.last})")
+        cell = _cell(str(layer.grid), "search_grid", "x", "y", "period")
         cells.append(
             f"""flatten(transform({columns}, x -> flatten(transform({rows}, y ->
                 transform(coalesce({spanned}, array()), period -> {cell})))))"""

@@ -5,7 +5,7 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from scenevault.operators import search_join
+from scenevault.operators import batch_search, search_join
 from scenevault.operators.joins import lookup_join, size_checked_join, sliced_join
 from scenevault.operators.ordering import out_of_order, with_position
 from scenevault.plans.searching import batch_search_counts
@@ -52,6 +52,28 @@ def test_searches_find_the_same_when_cells_and_blocks_are_sliced(spark, odd_dir,
     assert_same_table(batch_search_counts(spark, odd_dir).toArrow(), expected)
 
 
+def test_a_world_wide_search_makes_no_more_pairs_for_ten_times_the_scenes(spark, capsys):
+    world = spark.sql(
+        """SELECT 1 AS search_id, string(NULL) AS wanted_collection,
+                  timestamp('2025-01-01') AS start, timestamp('2026-01-01') AS end,
+                  -180D AS west, -90D AS south, 180D AS east, 90D AS north"""
+    )
+
+    def pairs(n_scenes: int):
+        x, y, day = (f"pmod(xxhash64(id, {axis}), 7000) / 100" for axis in range(3))
+        scenes = spark.range(n_scenes).selectExpr(
+            "string(id div 2) AS id",
+            "'c' AS collection_id",
+            f"timestampadd(HOUR, int({day}), timestamp('2025-05-01')) AS datetime",
+            f"struct({x} AS xmin, {y} AS ymin, {x} + 1 AS xmax, {y} + 1 AS ymax) AS bbox",
+        )
+        return batch_search.partial_counts(world, scenes)
+
+    few, many = pairs(2_000), pairs(20_000)
+    assert rows(many, "count(*)", "sum(n_rows)", "sum(n_ids)") == [(few.count(), 20_000, 10_000)]
+    assert "HashJoin" not in final_plan(many, capsys)
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, skewed, capsys):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
