@@ -18,6 +18,7 @@ from scenevault.jobs import maintain
 from scenevault.jobs.audit import audit_store
 from scenevault.jobs.build import MonthResult, build_months
 from scenevault.jobs.cache import cache_links
+from scenevault.jobs.export import export_months
 from scenevault.jobs.publish import (
     publish_collections,
     publish_month,
@@ -36,11 +37,10 @@ from scenevault.model import (
     parse_instant,
 )
 from scenevault.operators.calendar import month_spine
-from scenevault.operators.items import with_item_json
 from scenevault.operators.reconcile import completeness_ratio
 from scenevault.operators.spatial_order import FETCH_BATCH_SIZE
+from scenevault.operators.whole_items import with_item_json
 from scenevault.session import build_session
-from scenevault.sources import geoparquet
 from scenevault.sources.archive import Archive
 from scenevault.sources.catalog import Catalog, CatalogTable, RemoteCatalog
 from scenevault.sources.documents import DocumentSource, DocumentTable, RemoteDocuments
@@ -100,11 +100,11 @@ def write_month(spark: SparkSession, args: Arguments) -> int:
 
 
 def publish(spark: SparkSession, args: Arguments) -> int:
-    """Publish a collection's snapshot, after checking that the named month is stored."""
+    """Publish a collection that has the named month, and tell where its Iceberg metadata is."""
     month = Month(args.collection_id, args.month.year, args.month.month)
     snapshot = publish_month(_archive(spark, args), month)
-    totals = snapshot.manifest(spark).selectExpr("count(*) AS files", "sum(n_rows) AS rows")
-    print(json.dumps({"snapshot": snapshot.pointer_location, **totals.first().asDict()}))
+    totals = {"files": snapshot.n_files, "rows": sum(file.n_rows for file in snapshot.files)}
+    print(json.dumps({"iceberg_metadata": snapshot.pointer_location, **totals}))
     return 0
 
 
@@ -147,21 +147,24 @@ def sql(spark: SparkSession, args: Arguments) -> int:
 
 
 def export_geoparquet(spark: SparkSession, args: Arguments) -> int:
-    """Copy published months, in their stored order, into a GeoParquet archive, and publish it."""
-    rows = read_published(_archive(spark, args), args.collection, in_order=True)
-    if args.month:
-        rows = rows.where(f"file_year = {args.month.year} AND file_month = {args.month.month}")
+    """Copy published months into an archive with standard file names, and publish that."""
+    source = _archive(spark, args)
     destination = Archive(spark, args.destination, args.archive_version)
-    files = geoparquet.export_months(rows, destination)
+    for key in args.collection or source.collection_ids():
+        rows = read_published(source, [key], in_order=True)
+        if args.month:
+            rows = rows.where(f"file_year = {args.month.year} AND file_month = {args.month.month}")
+        _emit(_as_json(export_months(rows, destination).select("path", "n_rows")))
     publish_collections(destination)
-    return _emit(_as_json(files.select("path", "n_rows")))
+    return 0
 
 
 def recluster(spark: SparkSession, args: Arguments) -> int:
     """Rewrite the archive in curve order, optionally without copies, and publish it."""
     archive = _archive(spark, args)
     rewrite = maintain.dedupe if args.dedupe else maintain.recluster
-    rewrite(archive.read(), archive)
+    for key in archive.collection_ids():
+        rewrite(archive.scan([key]), archive)
     publish_collections(archive)
     return _emit(_as_json(published_months(archive)))
 

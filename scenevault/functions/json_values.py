@@ -8,7 +8,7 @@ A shape is a dict for an object, a one-element list for an array, `Members` for
 any keys, or one of the leaves below.
 """
 
-from collections.abc import Iterable
+import secrets
 from typing import NamedTuple
 
 from scenevault.functions.sql import first_label, let, literal, named
@@ -17,6 +17,11 @@ TEXT, NUMBER, INTEGER, LONG, BOOLEAN = "string", "double", "int", "bigint", "boo
 
 # Any JSON value as a VARIANT, and an object that is left as JSON text.
 ANYTHING, OBJECT_TEXT = "variant", "object text"
+MEMBERS = "map<string, variant>"
+
+# A body is parsed as the first of two array elements, and this name, which no body can know, marks
+# the second. So the body is exactly one JSON value if, and only if, the mark is found there.
+SEAL = f"seal_{secrets.token_hex(8)}"
 
 STRICT_OPTIONS = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
@@ -62,6 +67,30 @@ def read_object(body: str, shape: dict[str, Shape]) -> str:
     return let("quick", _parse(body, shape), f"IF({trusted}, quick, {careful})")
 
 
+def read_variant(body: str) -> str:
+    """Read a body as a variant; null unless it is exactly one valid JSON object."""
+    sealed = f"""try_parse_json(concat('[', {body}, ',"{SEAL}"]'))"""
+    is_one_object = f"""try_variant_get(pair, '$[1]', 'string') = '{SEAL}'
+                        AND try_variant_get(pair, '$[0]', 'struct<>') IS NOT NULL"""
+    return let("pair", sealed, f"IF({is_one_object}, try_variant_get(pair, '$[0]'), NULL)")
+
+
+def without_nulls(value: str) -> str:
+    """Write a value as JSON, leaving out the fields that are null."""
+    return f"to_json({value}, map('ignoreNullFields', 'true'))"
+
+
+def as_variant(value: str) -> str:
+    """Turn a value of any type into a variant that has no null members."""
+    return cast(f"parse_json({without_nulls(named({'value': value}))})", "value", ANYTHING)
+
+
+def count_values(text: str) -> str:
+    """Count the strings, numbers and booleans, but not the keys, in JSON without white space."""
+    marked = rf"""regexp_replace({text}, r'"(?:[^"\\]++|\\.)*+"', '#')"""
+    return f"regexp_count({marked}, '#(?!:)|true|false|[-+.0-9Ee]++')"
+
+
 def spark_type(shape: Shape) -> str:
     match shape:
         case dict():
@@ -85,14 +114,7 @@ def text(value: str, key: str | None = None) -> str:
 
 
 def members_of(object_text: str) -> str:
-    return cast(f"try_parse_json({object_text})", None, "map<string, variant>")
-
-
-def other_members(members: str, known: Iterable[str]) -> str:
-    """Write the entries of a map that are not `known` as a JSON object; null without any."""
-    names = ", ".join(map(literal, known))
-    others = f"map_filter({members}, (name, member) -> name NOT IN ({names}))"
-    return let("others", others, "IF(size(others) > 0, to_json(others), NULL)")
+    return cast(f"try_parse_json({object_text})", None, MEMBERS)
 
 
 def type_name(value: str) -> str:
@@ -108,14 +130,14 @@ def type_name(value: str) -> str:
 
 
 def _parse(body: str, shape: dict[str, Shape]) -> str:
-    """Run Spark's reader; null on any error.
-
-    The body is parsed as the first of two array elements, so text after it is a syntax error.
-    """
-    schema = literal(f"pair array<{spark_type(shape)}>, malformed string")
-    parsed = f"""from_json(concat('{{"pair":[', {body}, ',null]}}'), {schema}, {STRICT_OPTIONS})"""
-    whole = "read.malformed IS NULL AND array_size(read.pair) = 2 AND get(read.pair, 1) IS NULL"
-    return let("read", parsed, f"IF({whole}, get(read.pair, 0), NULL)")
+    """Run Spark's reader on the sealed body; null on any error."""
+    schema = literal(f"{SEAL} array<{spark_type(shape | {SEAL: BOOLEAN})}>, malformed string")
+    sealed = f"""concat('{{"{SEAL}":[', {body}, ',{{"{SEAL}":true}}]}}')"""
+    first, second = (f"get(read.{SEAL}, {index})" for index in (0, 1))
+    whole = f"read.malformed IS NULL AND {first} IS NOT NULL AND {second}.{SEAL}"
+    members = named({key: f"{first}.`{key}`" for key in shape})
+    parsed = f"from_json({sealed}, {schema}, {STRICT_OPTIONS})"
+    return let("read", parsed, f"IF({whole}, {members}, NULL)")
 
 
 def _doubts(value: str, shape: Shape) -> str:
@@ -153,7 +175,7 @@ def _from_variant(value: str, key: str | None, shape: Shape) -> str:
             members = {name: _from_variant(own, name, member) for name, member in shape.items()}
             return f"IF({_is_object(value, key)}, {named(members)}, NULL)"
         case Members(member):
-            entries = cast(value, key, "map<string, variant>")
+            entries = cast(value, key, MEMBERS)
             return f"transform_values({entries}, (_, v) -> {_from_variant('v', None, member)})"
         case [element]:
             elements = cast(value, key, "array<variant>")

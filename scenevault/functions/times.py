@@ -9,7 +9,8 @@ from scenevault.functions.sql import steps
 # A date, optionally with a time of day, up to six digits of fraction and a zone.
 TIME_TEXT = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-5][0-9])?)?"
+    r"(T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?"
+    r"(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?)?"
 )
 
 MICROS_PER_HOUR = 3_600_000_000
@@ -25,8 +26,14 @@ LAG_MICROS = "(unix_micros(updated) - unix_micros(time_start))"
 
 
 def instant(text: str) -> str:
-    """Read time text as a timestamp; null if it is anything else."""
-    return rf"try_cast(regexp_extract({text}, r'\A{TIME_TEXT}\z', 0) AS timestamp)"
+    """Read time text as a timestamp; null if it is anything else.
+
+    Spark's cast takes offsets up to 18 hours, so greater ones are subtracted by hand.
+    """
+    checked = rf"regexp_extract({text}, r'\A{TIME_TEXT}\z', 0)"
+    local = rf"try_cast(regexp_extract({checked}, r'(.*T.*)[+-]..:..', 1) AS timestamp)"
+    offset = f"try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
+    return f"coalesce(try_cast({checked} AS timestamp), {local} - {offset})"
 
 
 def written_date(text: str) -> str:

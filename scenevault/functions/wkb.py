@@ -1,6 +1,7 @@
 """Footprints between GeoJSON and two-dimensional well-known binary (WKB).
 
-Spark has no built-in for either direction, so these run as Arrow UDFs on the geometry alone.
+Spark has no built-in for either direction, so these run as Arrow UDFs on the geometry alone. For
+encoding, Spark parses the coordinates, and NumPy lays out a whole batch from their buffers.
 """
 
 import json
@@ -9,12 +10,16 @@ import struct
 from collections.abc import Callable
 from io import BytesIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from scenevault.functions.json_values import STRICT_OPTIONS
+from scenevault.functions.sql import let, named
+
 # WKB type codes.
 POLYGON = 3
 MULTI_POLYGON = 6
@@ -34,9 +39,37 @@ def type_name(wkb: str) -> str:
     return f"CASE {branches} END"
 
 
-def from_geojson(geojson: Column | str) -> Column:
-    """Encode GeoJSON text as a struct of `wkb` and `n_points`; null if it is no (multi)polygon."""
-    return _each(encode, "struct<wkb: binary, n_points: int>")(geojson)
+def read_geojson(geojson: str) -> str:
+    """Give the SQL that reads GeoJSON text as a shape; null if it is no (multi)polygon.
+
+    A shape has `multi`, its `polygons` as nested coordinates, `n_points`, and `exact`, which tells
+    whether WKB holds all of it: no further numbers in a position, and no further members.
+    """
+
+    def coordinates(depth: int) -> str:
+        schema = f"coordinates {'array<' * depth}double{'>' * depth}, malformed string"
+        parsed = f"from_json(geojson, '{schema}', {STRICT_OPTIONS})"
+        return let("parsed", parsed, "IF(parsed.malformed IS NULL, parsed.coordinates, NULL)")
+
+    nested = f"""CASE from_json(geojson, 'type string').type
+        WHEN 'Polygon' THEN struct(false AS multi, array({coordinates(3)}) AS polygons)
+        WHEN 'MultiPolygon' THEN struct(true AS multi, {coordinates(4)} AS polygons) END"""
+    points = "flatten(flatten(nested.polygons))"
+    is_sound = f"""forall({points}, point -> array_size(point) >= 2)
+                   AND forall(flatten({points}), number -> number IS NOT NULL)"""
+    shape = {
+        "multi": "nested.multi",
+        "polygons": "nested.polygons",
+        "n_points": f"size({points})",
+        "exact": f"""size(flatten({points})) = 2 * size({points})
+                     AND size(json_object_keys(geojson)) = 2""",
+    }
+    return let("geojson", geojson, let("nested", nested, f"IF({is_sound}, {named(shape)}, NULL)"))
+
+
+def from_shape(shape: Column | str) -> Column:
+    """Encode what `read_geojson` gave as little-endian WKB."""
+    return F.arrow_udf(encode, T.BinaryType())(shape)
 
 
 def to_geojson(wkb: Column | str) -> Column:
@@ -49,29 +82,29 @@ def to_outline(wkb: Column | str) -> Column:
     return _each(outline, f"array<array<{EDGE}>>")(wkb)
 
 
-def encode(geojson: str) -> tuple[bytes, int] | None:
-    """Give the little-endian WKB of a GeoJSON (multi)polygon and its number of positions."""
-    try:
-        geometry = json.loads(geojson)
-        if geometry["type"] == "Polygon":
-            polygons, parts = [geometry["coordinates"]], []
-        elif geometry["type"] == "MultiPolygon":
-            polygons = _listed(geometry["coordinates"])
-            parts = [struct.pack("<BII", 1, MULTI_POLYGON, len(polygons))]
-        else:
-            return None
-        n_points = 0
-        for rings in polygons:
-            parts.append(struct.pack("<BII", 1, POLYGON, len(_listed(rings))))
-            for ring in rings:
-                if not {type(value) for point in _listed(ring) for value in point} <= {int, float}:
-                    return None
-                values = [value for lon, lat, *_ in ring for value in (lon, lat)]
-                parts.append(struct.pack(f"<I{len(values)}d", len(ring), *values))
-                n_points += len(ring)
-    except (ValueError, TypeError, KeyError, OverflowError, struct.error):
-        return None
-    return b"".join(parts), n_points
+def encode(shapes: pa.Array) -> pa.Array:
+    """Encode a batch of shapes from the inside out: points, rings, polygons, multipolygons."""
+    members = dict(zip(shapes.type.names, shapes.flatten(), strict=True))
+    polygons = members["polygons"].flatten()
+    rings = polygons.flatten()
+    points = rings.flatten()
+    numbers = points.flatten().to_numpy(zero_copy_only=False).astype("<f8")
+    data = numbers[_bounds(points)[:-1, None] + [0, 1]].view(np.uint8).ravel()
+    starts = 16 * np.arange(len(points) + 1)
+    is_multi = members["multi"].fill_null(False).to_numpy(zero_copy_only=False)
+    for lists, tag, has_header in (
+        (rings, b"", np.ones(len(rings), bool)),
+        (polygons, struct.pack("<BI", 1, POLYGON), np.ones(len(polygons), bool)),
+        (members["polygons"], struct.pack("<BI", 1, MULTI_POLYGON), is_multi),
+    ):
+        bounds = _bounds(lists)
+        counts = np.diff(bounds)[has_header].astype("<u4").view(np.uint8).reshape(-1, 4)
+        headers = np.hstack([np.tile(np.frombuffer(tag, np.uint8), (len(counts), 1)), counts])
+        starts, size = starts[bounds], headers.shape[1]
+        data = np.insert(data, np.repeat(starts[:-1][has_header], size), headers.ravel())
+        starts = starts + size * np.concatenate([[0], np.cumsum(has_header)])
+    buffers = [shapes.is_valid().buffers()[1], *map(pa.py_buffer, (starts.astype("<i4"), data))]
+    return pa.Array.from_buffers(pa.binary(), len(shapes), buffers)
 
 
 def decode(wkb: bytes) -> tuple[int, list[list[Ring]]] | None:
@@ -108,10 +141,9 @@ def _edges(ring: Ring) -> list[tuple[float, ...]]:
     return [corners[at - 1] + corner for at, corner in enumerate(corners)]
 
 
-def _listed(value: object) -> list:
-    if not isinstance(value, list):
-        raise TypeError("coordinates are nested lists")
-    return value
+def _bounds(lists: pa.Array) -> np.ndarray:
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
 def _read_header(stream: BytesIO) -> tuple[str, int, int]:

@@ -41,7 +41,7 @@ def upsert_catalog(table: DataFrame, catalog_pages: DataFrame, destination: str)
 
 
 def ingest_documents(
-    documents: DataFrame, destination: str, columns: Sequence[str] = items.WHOLE_ITEM
+    documents: DataFrame, destination: str, columns: Sequence[str] = items.STATED_COLUMNS
 ) -> DataFrame:
     """Write documents as flat rows. Unusable bodies lie in quarantine, with their url."""
     parsed = with_columns(

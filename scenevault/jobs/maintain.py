@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame
 
 from scenevault import layout
-from scenevault.functions.sql import literal
+from scenevault.functions.sql import first_label, literal, named
+from scenevault.functions.types import fields_of
 from scenevault.jobs.build import fetch_items
 from scenevault.layout import MONTH_KEY
 from scenevault.model import Month
 from scenevault.operators import quality
-from scenevault.operators.frames import spread, summarise, union_all, with_columns
-from scenevault.operators.items import usable_items
+from scenevault.operators.frames import spread, summarise, with_columns
+from scenevault.operators.items import PROPERTIES, usable_items
 from scenevault.operators.joins import lookup_join, size_checked_join
 from scenevault.operators.links import in_link_folders
-from scenevault.operators.ordering import nulls_last, out_of_order
+from scenevault.operators.ordering import nulls_last, out_of_order, with_position
 from scenevault.operators.reconcile import archive_counts
 from scenevault.operators.spatial_order import with_curve_index
+from scenevault.operators.whole_items import archive_columns, with_property
+from scenevault.session import concurrently
 from scenevault.sources import storage
-from scenevault.sources.archive import Archive, months_of
+from scenevault.sources.archive import Archive, by_collection, in_months, months_of
 from scenevault.sources.documents import DocumentTable
 from scenevault.sources.outputs import write_report
 
@@ -34,23 +37,30 @@ def recluster(scenes: DataFrame, destination: Archive) -> DataFrame:
     has changed.
     """
     counts = sorted(archive_counts(scenes).collect())
-    _write_in_curve_order(with_curve_index(scenes, "id"), destination)
-    stored = destination.read_in_order()
-    if sorted(archive_counts(destination.scan()).collect()) != counts:
+    written = in_months(_write_in_curve_order(with_curve_index(scenes, "id"), destination))
+    stored = destination.read_in_order().where(written)
+    if sorted(archive_counts(stored).collect()) != counts:
         raise RuntimeError(f"row counts changed on the way to {destination.root}")
     if misplaced := out_of_order(stored, MONTH_KEY, f"struct(curve_index, {SCENE_ORDER})").first():
         raise RuntimeError(f"{misplaced} is out of order below {destination.root}")
     return stored
 
 
+def in_curve_order(scenes: DataFrame) -> DataFrame:
+    """Add each row's `curve_index`, and the `pos` in its month that reclustering would give it."""
+    placed = with_columns(with_curve_index(scenes, "id"), _order=SCENE_ORDER)
+    return with_position(placed, MONTH_KEY, ["curve_index", "_order"]).drop("_order")
+
+
 def dedupe(scenes: DataFrame, destination: Archive) -> DataFrame:
     """Write one row per scene, and return them as stored. Rows without id go to quarantine."""
     quarantine = storage.join(destination.root, layout.report_path("rows_without_id"))
     write_report(scenes.where("id IS NULL"), quarantine)
     months = months_of(scenes)
     kept = with_curve_index(quality.first_copies(scenes.drop("n_copies", "n_months")), "id")
-    destination.clear_months(set(months) - _write_in_curve_order(kept.checkpoint(), destination))
-    return union_all([kept.limit(0), destination.read()])
+    written = _write_in_curve_order(kept, destination)
+    destination.clear_months(set(months) - written)
+    return destination.read(written) if written else kept
 
 
 def upsert(archive: Archive, links: DataFrame, documents: DataFrame) -> DataFrame:
@@ -65,26 +75,38 @@ def upsert(archive: Archive, links: DataFrame, documents: DataFrame) -> DataFram
     if not months:
         return with_columns(archive.read(), action="'kept'")
 
-    revisions = changes.where("is_stored").select(*MERGE_KEY, "revised")
-    is_revised = f"revised != struct({', '.join(REVISED)})"
-    stored = with_curve_index(archive.read(months), "id")
-    kept = with_columns(
-        size_checked_join(stored, revisions, MERGE_KEY, "left"),
-        **{name: f"IF({is_revised}, revised.{name}, {name})" for name in REVISED},
-        merge_action=f"IF({is_revised}, 'updated', 'kept')",
-    )
-    new_links = changes.where("NOT is_stored").select(*MONTH_KEY, "url")
-    added = fetch_items(new_links, DocumentTable(documents)).drop("reason")
-    merged = union_all([kept.drop("revised"), with_columns(added, merge_action="'inserted'")])
-    _write_in_curve_order(with_columns(merged, merge_run=run_id).checkpoint(), archive)
+    def merge(own: tuple[str, set[Month]]) -> None:
+        collection_id, changed = own
+        offered = changes.where(in_months(changed))
+        new_links = offered.where("NOT is_stored").select(*MONTH_KEY, "url")
+        added = fetch_items(new_links, DocumentTable(documents), archive.schema(collection_id))
+        rows = archive.extended(collection_id, changed, with_columns(added, merge_run=run_id))
+        revised = _revised(rows, offered.where("is_stored"), f"merge_run <=> {run_id}")
+        merged = with_columns(revised, merge_run=run_id).checkpoint()
+        _write_in_curve_order(with_curve_index(merged, "id"), archive)
+
+    concurrently(archive.spark, merge, by_collection(months))
     return with_columns(archive.read(), action=f"IF(merge_run = {run_id}, merge_action, 'kept')")
 
 
+def _revised(rows: DataFrame, revisions: DataFrame, is_new: str) -> DataFrame:
+    """Apply revisions to rows in stored form, and note what became of each in `merge_action`."""
+    current = archive_columns(fields_of(rows.schema))
+    differs = f"_revised != {named({name: current.get(name, name) for name in REVISED})}"
+    offers = revisions.selectExpr(*MERGE_KEY, "revised AS _revised")
+    rows = with_columns(
+        size_checked_join(rows, offers, MERGE_KEY, "left"),
+        merge_action=first_label({"inserted": is_new, "updated": differs}, "kept"),
+    )
+    for name in REVISED:
+        key, _ = PROPERTIES[name]
+        rows = with_property(rows, key, f"_revised.{name}", "merge_action = 'updated'")
+    return rows.drop("_revised")
+
+
 def _write_in_curve_order(placed: DataFrame, archive: Archive) -> set[Month]:
     return archive.replace_months(
-        with_columns(placed, scene_order=SCENE_ORDER),
-        order=["curve_index", "scene_order"],
-        unstored=["scene_order"],
+        with_columns(placed, _order=SCENE_ORDER), None, ["curve_index", "_order"], ["_order"]
     )
 
 

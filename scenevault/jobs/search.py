@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from scenevault.jobs.publish import read_published
 from scenevault.model import Box, TimeRange
-from scenevault.operators.items import with_item_json
 from scenevault.operators.search import search
+from scenevault.operators.whole_items import with_item_json
 from scenevault.sources.archive import Archive
 
 

@@ -2,20 +2,24 @@
 
 links/<collection_id>/<yyyy>/<mm>/<yyyy-mm-dd>.json     one JSON array of urls per day
 <version>/<collection_id>/year=<y>/month=<m>/*.parquet  the archive, month unpadded
+<version>/<collection_id>/year=<y>/month=<m>/_month.json  which of these files are current
 <version>/<collection_id>/table/                        snapshots
-<version>/<collection_id>/iceberg/                      the latest snapshot for other engines
-replaced/<run>/                                         months as they were before a rebuild
+<version>/<collection_id>/iceberg/                      their Iceberg form, and the latest pointer
+replaced/<run>/                                         files that a publication has retired
 reports/                                                rows and links that jobs set aside
 """
 
 import uuid
 from datetime import UTC, date, datetime
+from urllib.parse import quote
 
 from scenevault.model import Month
 
 DEFAULT_VERSION = "v2"
 LINK_ROOT = "links"
 REPLACED_ROOT = "replaced"
+MONTH_MARKER = "_month.json"
+RUN_NAME = "[0-9]{8}T[0-9]{6}-[0-9a-f]{12}"
 LINK_FOLDER = r"^links/[^/]+/[0-9]{4}/(0[1-9]|1[0-2])/"
 DAY_FILE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].json"
 
@@ -31,14 +35,27 @@ def day_file(collection_id: str, day: date) -> str:
     return f"{link_folder(Month(collection_id, day.year, day.month))}{day.isoformat()}.json"
 
 
+def collection_folder(version: str, collection_id: str) -> str:
+    """Name a collection's archive folder below the root."""
+    if not collection_id.strip("."):
+        raise ValueError(f"{collection_id!r} cannot name a collection's folder")
+    return f"{version}/{quote(collection_id, safe='')}"
+
+
 def month_folder(month: Month) -> str:
     """Name a month's archive folder below its collection."""
     return f"year={month.year}/month={month.month}"
 
 
 def standard_file(month: Month) -> str:
-    """Name the file, below its collection, of a month that is stored in one piece."""
-    return f"{month_folder(month)}/{month.collection_id}-{month.year}-{month.month}.parquet"
+    """Name the file, below its collection, with which an exported or adopted month starts."""
+    name = f"{quote(month.collection_id, safe='')}-{month.year}-{month.month}.parquet"
+    return f"{month_folder(month)}/{name}"
+
+
+def finishing_files(month: Month) -> tuple[str, str]:
+    """Name the files, below its collection, either of which shows that a month is finished."""
+    return standard_file(month), f"{month_folder(month)}/{MONTH_MARKER}"
 
 
 def new_run_name() -> str:
@@ -62,6 +79,12 @@ def standard_file_sql(version: str, collection_id: str, year: str, month: str) -
     )
 
 
+def finished_by_sql(path: str = "path") -> str:
+    """Map both of a month's `finishing_files` to its standard file; other paths stay."""
+    marker = rf"([^/]+)/year=([0-9]+)/month=([0-9]+)/\Q{MONTH_MARKER}\E\z"
+    return f"regexp_replace({path}, r'{marker}', '$1/year=$2/month=$3/$1-$2-$3.parquet')"
+
+
 def listed_day_sql(path: str = "path") -> str:
     """Take the real date that starts a file's name; null without one."""
     name = f"substring_index({path}, '/', -1)"

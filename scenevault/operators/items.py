@@ -1,21 +1,13 @@
-"""Item documents: from nested JSON to the archive's flat columns, and back."""
+"""Reading the stated fields and properties of item documents into flat, typed columns."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from scenevault.functions import json_values, times, wkb
-from scenevault.functions.json_values import (
-    ANYTHING,
-    INTEGER,
-    LONG,
-    NUMBER,
-    OBJECT_TEXT,
-    TEXT,
-    Members,
-)
-from scenevault.functions.sql import literal, named
-from scenevault.operators.frames import computed_once, with_columns
+from scenevault.functions.json_values import INTEGER, LONG, NUMBER, OBJECT_TEXT, TEXT, Members
+from scenevault.functions.sql import named
+from scenevault.operators.frames import computed_once
 
 # The top level of a document.
 ITEM = {
@@ -27,13 +19,13 @@ ITEM = {
     "bbox": [NUMBER],
     "geometry": OBJECT_TEXT,
     "properties": OBJECT_TEXT,
-    "assets": Members(Members(ANYTHING)),
+    "assets": Members({"href": TEXT}),
     "links": [{"rel": TEXT, "href": TEXT, "type": TEXT, "title": TEXT}],
 }
 
 SOFTWARE = {"atmospheric_correction": "Atmospheric Correction", "cloud_masking": "Cloud Masking"}
 
-# The properties that have a column of their own: column, key in the document, shape.
+# The properties that every reader can rely on: column, key in the document, shape.
 PROPERTIES = {
     "datetime": ("datetime", TEXT),
     "start_datetime": ("start_datetime", TEXT),
@@ -52,9 +44,7 @@ TIME_PROPERTIES = ("datetime", "start_datetime", "end_datetime")
 
 BOX_MEMBERS = ("xmin", "ymin", "xmax", "ymax")
 
-# What the archive stores of an item. Properties without a column are kept, as JSON text, in
-# `other_properties`, and an asset's members besides its href in its `details`.
-WHOLE_ITEM = (
+STATED_COLUMNS = (
     "id",
     "type",
     "stac_version",
@@ -62,13 +52,12 @@ WHOLE_ITEM = (
     "bbox",
     "geometry",
     *PROPERTIES,
-    "other_properties",
     "assets",
     "links",
 )
 
 
-def _whole(elements: str) -> str:
+def whole_list(elements: str) -> str:
     """Keep a list only if every element could be read."""
     return f"IF(forall({elements}, element -> element IS NOT NULL), {elements}, NULL)"
 
@@ -80,37 +69,24 @@ def _property(column: str, properties: str = "properties") -> str:
         return times.instant(value)
     if isinstance(shape, dict):
         return f"CAST({value} AS {json_values.spark_type(dict.fromkeys(SOFTWARE, TEXT))})"
-    return _whole(value) if isinstance(shape, list) else value
-
-
-def _asset_list(assets: str) -> str:
-    asset = {
-        "asset_name": "asset.key",
-        "href": json_values.text("try_element_at(asset.value, 'href')"),
-        "details": json_values.other_members("asset.value", ["href"]),
-    }
-    return f"transform(map_entries({assets}), asset -> {named(asset)})"
+    return whole_list(value) if isinstance(shape, list) else value
 
 
 def _readers() -> dict[str, tuple[str, str]]:
     """Map each column that can be parsed to its top-level field and the SQL that reads it."""
     corners = named({name: f"item.bbox[{at}]" for at, name in enumerate(BOX_MEMBERS)})
-    known = [key for key, _ in PROPERTIES.values()]
+    asset = named({"asset_name": "asset.key", "href": "asset.value.href"})
     properties = json_values.members_of("item.properties")
-    has_others = f"""exists(json_object_keys(item.properties),
-                            key -> key NOT IN ({", ".join(map(literal, known))}))"""
-    others = f"IF({has_others}, {json_values.other_members(properties, known)}, NULL)"
     typed = named({"property": "member.key", "json_type": json_values.type_name("member.value")})
     types = f"transform(map_entries({properties}), member -> {typed})"
     return {
         **{name: (name, f"item.{name}") for name in ITEM},
         **{column: ("properties", _property(column)) for column in PROPERTIES},
-        "other_properties": ("properties", others),
         "property_types": ("properties", types),
-        "stac_extensions": ("stac_extensions", _whole("item.stac_extensions")),
-        "bbox": ("bbox", f"IF(array_size({_whole('item.bbox')}) = 4, {corners}, NULL)"),
-        "geojson": ("geometry", "item.geometry"),
-        "assets": ("assets", _asset_list("item.assets")),
+        "stac_extensions": ("stac_extensions", whole_list("item.stac_extensions")),
+        "bbox": ("bbox", f"IF(array_size({whole_list('item.bbox')}) = 4, {corners}, NULL)"),
+        **dict.fromkeys(["geometry", "shape"], ("geometry", wkb.read_geojson("item.geometry"))),
+        "assets": ("assets", f"transform(map_entries(item.assets), asset -> {asset})"),
         "n_assets": ("assets", "array_size(map_keys(item.assets))"),
     }
 
@@ -118,7 +94,7 @@ def _readers() -> dict[str, tuple[str, str]]:
 READERS = _readers()
 
 
-def parse_items(documents: DataFrame, columns: Sequence[str] = WHOLE_ITEM) -> DataFrame:
+def parse_items(documents: DataFrame, columns: Sequence[str] = STATED_COLUMNS) -> DataFrame:
     """Add `usable`, true if `body` is one valid JSON object, and the asked item columns.
 
     Only the fields behind these columns are built; the rest of a body is merely checked.
@@ -135,89 +111,19 @@ def parse_items(documents: DataFrame, columns: Sequence[str] = WHOLE_ITEM) -> Da
         *(f"{READERS[name][1]} AS {name}" for name in columns),
     )
     if "geometry" in columns:
-        items = items.withColumn("geometry", wkb.from_geojson("geometry")["wkb"])
+        items = computed_once(items, "_shape", "geometry")
+        items = items.withColumn("geometry", wkb.from_shape("_shape")).drop("_shape")
     return items
 
 
-def usable_items(documents: DataFrame, columns: Sequence[str] = WHOLE_ITEM) -> DataFrame:
+def usable_items(documents: DataFrame, columns: Sequence[str] = STATED_COLUMNS) -> DataFrame:
     """Replace `body` by the asked item columns and drop the documents that are not usable."""
     return parse_items(documents, columns).where("usable").drop("body", "usable")
 
 
 def encode_geometries(documents: DataFrame) -> DataFrame:
     """Give each usable document's footprint as WKB, with its type and number of positions."""
-    items = usable_items(documents, ["geojson"])
-    return items.withColumn("encoded", wkb.from_geojson("geojson")).selectExpr(
-        "url",
-        f"{wkb.type_name('encoded.wkb')} AS geometry_type",
-        "encoded.n_points",
-        "encoded.wkb AS geometry",
+    encoded = usable_items(documents, ["shape"]).withColumn("geometry", wkb.from_shape("shape"))
+    return encoded.selectExpr(
+        "url", f"{wkb.type_name('geometry')} AS geometry_type", "shape.n_points", "geometry"
     )
-
-
-def with_archive_columns(rows: DataFrame) -> DataFrame:
-    """Give rows of STAC GeoParquet, which go by the items' own names, the archive's columns too."""
-    types = dict(rows.dtypes)
-    columns = {}
-    for column, (key, shape) in PROPERTIES.items():
-        if key in types and column not in types:
-            stated = literal(json_values.spark_type({key: shape}))
-            columns[column] = _property(column, f"from_json(to_json(struct(`{key}`)), {stated})")
-    if types.get("assets", "").startswith(("struct", "map")):
-        stated = literal(json_values.spark_type(ITEM["assets"]))
-        columns["assets"] = _asset_list(f"from_json({_without_nulls('assets')}, {stated})")
-    return with_columns(rows, **columns) if columns else rows
-
-
-def property_values() -> dict[str, str]:
-    """Map each property's key to its column, with the member names that documents use."""
-    return {
-        key: f"CAST({column} AS {json_values.spark_type(shape)})"
-        if isinstance(shape, dict)
-        else column
-        for column, (key, shape) in PROPERTIES.items()
-    }
-
-
-def asset_map(value: str) -> str:
-    """Map each named `asset` to `value`; of two assets with one name the first counts."""
-    firsts = "filter(assets, (a, i) -> array_position(assets.asset_name, a.asset_name) = i + 1)"
-    return f"map_from_entries(transform({firsts}, asset -> struct(asset.asset_name, {value})))"
-
-
-def with_item_json(scenes: DataFrame) -> DataFrame:
-    """Add `item_json`, each archive row as a nested item document on one line.
-
-    Null values are left out, except for the datetime and geometry that every item must have.
-    """
-    values = property_values() | {name: times.instant_text(name) for name in TIME_PROPERTIES}
-    values["datetime"] = f"coalesce(CAST({values['datetime']} AS variant), parse_json('null'))"
-    properties, asset = named(values), named({"href": "asset.href"})
-    if "other_properties" in scenes.columns:
-        properties = _extended(properties, "other_properties")
-    if "details" in scenes.schema["assets"].dataType.elementType.names:
-        asset = _extended(asset, "asset.details")
-    members = {
-        "type": "'Feature'",
-        "stac_version": "stac_version",
-        "stac_extensions": "stac_extensions",
-        "id": "id",
-        "collection": "collection_id",
-        "bbox": f"IF(bbox IS NULL, NULL, array({', '.join(f'bbox.{m}' for m in BOX_MEMBERS)}))",
-        "geometry": "parse_json(coalesce(geojson, 'null'))",
-        "properties": properties,
-        "assets": asset_map(asset),
-        **({"links": "links"} if "links" in scenes.columns else {}),
-    }
-    decoded = scenes.withColumn("geojson", wkb.to_geojson("geometry"))
-    return with_columns(decoded, item_json=_without_nulls(named(members))).drop("geojson")
-
-
-def _without_nulls(struct: str) -> str:
-    return f"to_json({struct}, map('ignoreNullFields', 'true'))"
-
-
-def _extended(known: str, others: str) -> str:
-    """Join a struct's non-null members and those of a JSON object into one map."""
-    texts = (_without_nulls(known), f"coalesce({others}, '{{}}')")
-    return f"map_concat({', '.join(map(json_values.members_of, texts))})"

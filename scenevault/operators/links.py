@@ -10,7 +10,15 @@ from scenevault.operators.frames import summarise, with_columns
 from scenevault.operators.items import parse_items, usable_items
 from scenevault.operators.joins import lookup_join
 
-NOT_FOUND = "not_found"
+NOT_FOUND, UNAVAILABLE, REFUSED = "not_found", "unavailable", "refused"
+
+# No answer, a timeout, throttling or a server error: the document may well exist.
+IS_PASSING = "status IN (0, 408, 429) OR status >= 500"
+
+# Why a request gave no body; null if it gave one.
+STATUS_PROBLEM = first_label(
+    {UNAVAILABLE: IS_PASSING, REFUSED: "status IN (401, 403, 407)", NOT_FOUND: "status != 200"}
+)
 
 # Why a parsed body is of no use; null if it is usable.
 BODY_PROBLEM = first_label({"empty": is_blank("body"), "unreadable": "NOT usable"})

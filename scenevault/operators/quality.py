@@ -19,6 +19,17 @@ RULES = {
     "cloud_range": "cloud_cover NOT BETWEEN 0 AND 100",
 }
 
+# What a row adds to each side of an extent. A box over the antimeridian spans the globe.
+EXTENT = {
+    side: f"IF({boxes.is_box()}, {value}, NULL)"
+    for side, value in (
+        ("xmin", "IF(bbox.xmin > bbox.xmax, -180, bbox.xmin)"),
+        ("ymin", "bbox.ymin"),
+        ("xmax", "IF(bbox.xmin > bbox.xmax, 180, bbox.xmax)"),
+        ("ymax", "bbox.ymax"),
+    )
+}
+
 # 2^14 registers give a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
@@ -40,26 +51,19 @@ def failures_per_file(scenes: DataFrame) -> DataFrame:
     )
 
 
-def geo_extents(scenes: DataFrame, keys: list[str] = MONTH_KEY) -> DataFrame:
-    """Give each group's geometry types and extent. A box over the antimeridian spans the globe."""
-    wraps = "box.xmin > box.xmax"
+def geo_extents(scenes: DataFrame) -> DataFrame:
+    """Give each month's geometry types and extent."""
     types = ", ".join(
         f"IF(any(geometry_type = '{name}'), '{name}', NULL)"
         for name in sorted(wkb.TYPE_NAMES.values())
     )
-    shapes = with_columns(
-        scenes, box=f"IF({boxes.is_box()}, bbox, NULL)", geometry_type=wkb.type_name("geometry")
-    )
     return summarise(
-        shapes,
-        keys,
+        with_columns(scenes, geometry_type=wkb.type_name("geometry")),
+        MONTH_KEY,
         n_rows="count(*)",
         n_geometries="count(geometry)",
         geometry_types=f"array_compact(array({types}))",
-        xmin=f"min(IF({wraps}, -180, box.xmin))",
-        ymin="min(box.ymin)",
-        xmax=f"max(IF({wraps}, 180, box.xmax))",
-        ymax="max(box.ymax)",
+        **{side: f"{side[1:]}({value})" for side, value in EXTENT.items()},
     )
 
 

@@ -68,7 +68,8 @@ def check_monthly(
     )
     calls = _calls(requests, "write_month", collections)
     calls = with_columns(calls, month_start=times.month_start(times.written_date("yearmonth")))
-    calls = _with_stored(with_columns(calls, path=path), listing).join(
+    finished = listing.selectExpr(f"{layout.finished_by_sql()} AS path").distinct()
+    calls = _with_stored(with_columns(calls, path=path), finished).join(
         _cached_months(listing, collections), ["collection_id", "month_start"], "left"
     )
     return _answer(

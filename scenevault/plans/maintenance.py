@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from scenevault.jobs import maintain
+from scenevault.jobs.export import export_months
 from scenevault.layout import MONTH_KEY
 from scenevault.operators import quality
-from scenevault.operators.frames import with_columns
-from scenevault.operators.ordering import with_position
-from scenevault.operators.spatial_order import with_curve_index
 from scenevault.plans.stores import new_archive, restored_archive
 from scenevault.session import scratch_folder
 from scenevault.sources import geoparquet
@@ -50,13 +48,9 @@ def archive_geo_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geoparquet_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the archive as GeoParquet files in curve order, and describe each file."""
-    placed = with_curve_index(Tables(spark, data_dir).archive_scenes, "id")
-    ordered = with_position(
-        with_columns(placed, scene_order=maintain.SCENE_ORDER),
-        MONTH_KEY,
-        ["curve_index", "scene_order"],
-    )
-    return geoparquet.export_months(ordered, new_archive(spark))
+    ordered = maintain.in_curve_order(Tables(spark, data_dir).archive_scenes.drop("file_path"))
+    files = export_months(ordered, new_archive(spark))
+    return files.drop("size", "min_micros", "max_micros")
 
 
 def archive_preview(spark: SparkSession, data_dir: str) -> DataFrame:

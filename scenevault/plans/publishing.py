@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scenevault.functions.sql import literal
 from scenevault.jobs import publish
 from scenevault.layout import MONTH_KEY
 from scenevault.model import TimeRange
 from scenevault.operators import inventory
+from scenevault.operators.frames import summarise, with_columns
 from scenevault.plans.parameters import SEARCH_RANGE
 from scenevault.plans.stores import restored_archive
 from scenevault.sources import iceberg
@@ -16,31 +16,28 @@ from scenevault.sources.tables import Tables
 def snapshot_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and republish each collection, and give what its latest snapshot holds by month."""
     archive = restored_archive(Tables(spark, data_dir))
-    publish.publish_collections(archive, portable=False)
-    publish.publish_collections(archive, portable=False)
+    publish.publish_collections(archive)
+    publish.publish_collections(archive)
     return publish.published_months(archive)
 
 
 def portable_table_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each collection as a static Iceberg table, and tell what that table holds."""
+    """Publish each collection as a static Iceberg table, and sum up what its manifests list."""
     archive = restored_archive(Tables(spark, data_dir))
-    publish.publish_collections(archive, portable=True)
-    pointer = f"concat_ws('/', {literal(archive.version)}, collection_id, '{iceberg.LATEST}')"
-    return publish.published_months(archive).selectExpr(
-        *MONTH_KEY,
-        "'iceberg' AS table_format",
-        f"{iceberg.FORMAT_VERSION} AS format_version",
-        f"{pointer} AS metadata_path",
-        "n_rows",
-        "min_datetime",
-        "max_datetime",
+    publish.publish_collections(archive)
+    return summarise(
+        with_columns(iceberg.listed_files(archive), table_format="'iceberg'"),
+        [*MONTH_KEY, "table_format", "format_version", "metadata_path"],
+        n_rows="sum(n_rows)",
+        min_datetime="min(min_datetime)",
+        max_datetime="max(max_datetime)",
     )
 
 
 def snapshot_range_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count a time range through the snapshots, opening only files whose bounds allow a match."""
     archive = restored_archive(Tables(spark, data_dir))
-    ids = [s.collection_id for s in publish.publish_collections(archive, portable=False)]
+    ids = [s.collection_id for s in publish.publish_collections(archive)]
     return publish.count_range(archive, ids, TimeRange.parse(SEARCH_RANGE)).select(
         "collection_id", "n_rows", "n_months", "n_months_kept"
     )

@@ -26,7 +26,7 @@ def archive_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Search by time and box through the snapshots, as a reader who may not list the store."""
     archive = restored_archive(Tables(spark, data_dir))
-    ids = [snapshot.collection_id for snapshot in publish_collections(archive, portable=False)]
+    ids = [snapshot.collection_id for snapshot in publish_collections(archive)]
     hits = search_archive(archive, SEARCH_RANGE, SEARCH_BOX.sides, ids, published=True)
     return hits.select(*HIT_COLUMNS)
 

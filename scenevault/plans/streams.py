@@ -12,7 +12,8 @@ from scenevault.session import scratch_folder
 from scenevault.sources.documents import DocumentTable
 from scenevault.sources.tables import Tables
 from scenevault.streaming.archive_refresh import ArchiveRefresh
-from scenevault.streaming.catalog import CatalogUpsert, DailyHits, HarvestCompletion
+from scenevault.streaming.base import stream_session
+from scenevault.streaming.catalog import N_COUNT_STORES, CatalogUpsert, DailyHits, HarvestCompletion
 from scenevault.streaming.links import LinkDedupe, LinkDocumentJoin
 from scenevault.streaming.replay import replay
 
@@ -37,13 +38,13 @@ def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_harvest_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each paged query once, as soon as all of its pages have arrived."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(stream_session(spark), data_dir)
     return replay(HarvestCompletion(spark, _folder(spark)), _pages(tables))
 
 
 def stream_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running counts per collection and day as granules are published."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(stream_session(spark, N_COUNT_STORES), data_dir)
     granules = tables.granules.select("collection_concept_id", "time_start", "time_end", "updated")
     job = DailyHits(spark, _folder(spark), tables.collections, LAST_DAY)
     return replay(job, (granules, "unix_seconds(updated)"))
@@ -51,7 +52,7 @@ def stream_daily_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_link_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop links that are listed again within the horizon, and sum up the fetch list by url."""
-    links = Tables(spark, data_dir).cached_links.select("path", "url")
+    links = Tables(stream_session(spark), data_dir).cached_links.select("path", "url")
     month = times.month_number(layout.listed_day_sql())
     emitted = replay(LinkDedupe(spark, _folder(spark)), (links, month))
     return summarise(emitted, ["url"], listed_day="min(listed_day)", n_emitted="count(*)")
@@ -59,7 +60,7 @@ def stream_link_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_link_document_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair links with their documents as both arrive, in either order."""
-    tables = Tables(spark, data_dir)
+    tables = Tables(stream_session(spark), data_dir)
     return replay(
         LinkDocumentJoin(spark, _folder(spark)),
         (tables.cached_links, "link_id"),

@@ -26,6 +26,8 @@ CACHED_LINKS = "link_id bigint, path string, url string"
 
 ITEM_DOCUMENTS = "url string, last_modified timestamp, body string"
 
+DOCUMENT_REPLIES = "url string, attempt int, http_status int"
+
 # The item columns that readers of the archive can rely on. Files may lack some or have more.
 ITEM_COLUMNS = f"""
     id string, datetime timestamp, start_datetime timestamp, end_datetime timestamp,
@@ -37,6 +39,8 @@ ITEM_COLUMNS = f"""
     processing_software struct<atmospheric_correction: string, cloud_masking: string>
 """
 
+READ_COLUMNS = f"{ITEM_COLUMNS}, url string, curve_index bigint"
+
 ARCHIVE_SCENES = f"""
     collection_id string, file_path string, file_year int, file_month int, {ITEM_COLUMNS}
 """

@@ -73,6 +73,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return storage.join(base, f"scenevault/{label}-{uuid.uuid4().hex}")
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run different jobs `concurrently`, and give their results in order."""
+    return concurrently(spark, lambda job: job(), jobs)
+
+
 def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one Spark job per item side by side, so that the tail of one does not idle the cluster.
 

@@ -1,60 +1,180 @@
-"""The archive: Parquet in one folder per collection, year and month.
+"""The archive: STAC GeoParquet in one folder per collection, year and month.
 
-A month is as many files as its size asks for. In frames, its folder is named by the columns
-`collection_id`, `file_year` and `file_month`.
+A month is as many files as its size asks for. Tasks write them straight into its folder, under
+names that no other run uses, and they count from the moment that the month's marker names them.
+Writing that marker is the only step that changes a month, and it moves no file, so a run may stop
+anywhere and a published snapshot stays readable. A month without a marker is what another writer
+left there.
+
+In frames, a month's folder is named by the columns `collection_id`, `file_year` and `file_month`.
 """
 
+import json
 import re
-import uuid
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import quote, unquote
+from contextlib import suppress
+from datetime import UTC, datetime, timedelta
+from typing import NamedTuple, Self
+from urllib.parse import unquote
 
-import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from scenevault import layout, schemas
+from scenevault.functions import json_values
 from scenevault.functions.sql import literal
+from scenevault.functions.types import (
+    TypeConflict,
+    fields_of,
+    quoted,
+    struct_of,
+    unify,
+    unify_schemas,
+)
 from scenevault.layout import MONTH_KEY
 from scenevault.model import Month
-from scenevault.operators.frames import computed_once, local_table, union_all
-from scenevault.operators.items import with_archive_columns
+from scenevault.operators.frames import local_table, union_all
+from scenevault.operators.item_schema import ASSET_OBJECTS, common_names
+from scenevault.operators.items import TIME_PROPERTIES
 from scenevault.operators.ordering import number_runs
+from scenevault.operators.whole_items import archive_columns, in_stored_form
 from scenevault.session import concurrently
-from scenevault.sources import storage
+from scenevault.sources import geoparquet, storage
+
+ROWS_PER_FILE = 1_000_000
 
-MAX_ROWS_PER_FILE = 2_000_000
-COMPRESSION = "zstd"
+MONTH_FOLDER = re.compile(r"year=(-?[0-9]+)/month=(-?[0-9]+)/")
+OWN_FILE = re.compile(rf".*/{layout.RUN_NAME}(-[0-9]+)*\.parquet")
 
-# Written into a month's folder after its files, so that half a month never counts as finished.
-FINISHED_MARKER = "_SUCCESS"
+# Files that no marker names may belong to a run that is still going, but not for this long.
+ABANDONED_AFTER = timedelta(days=7)
 
-# The column that names a month's folder while it is being written.
-DRAFT = "draft"
 
-MONTH_FOLDER = re.compile(r"year=(-?[0-9]+)/month=(-?[0-9]+)/")
-STATED_ITEM = f"{schemas.ITEM_COLUMNS}, url string, curve_index bigint"
-STATED_COLUMNS = f"collection_id string, file_year int, file_month int, {STATED_ITEM}"
+class DataFile(NamedTuple):
+    """A file below its collection, with the bounds of its `datetime` since the epoch."""
+
+    path: str
+    size: int
+    n_rows: int
+    min_micros: int | None
+    max_micros: int | None
+    last_modified: str | None = None
+
+
+class Marker(NamedTuple):
+    """A month's current files and their schema, and the paths of the files that they replace."""
+
+    files: list[DataFile]
+    schema: T.StructType
+    superseded: list[str]
+
+    @classmethod
+    def from_json(cls, content: bytes) -> Self:
+        fields = json.loads(content)
+        files = [DataFile(**file) for file in fields["files"]]
+        return cls(files, T.StructType.fromJson(fields["schema"]), fields["superseded"])
+
+    def to_json(self) -> bytes:
+        files = [file._asdict() for file in self.files]
+        fields = {"files": files, "schema": self.schema.jsonValue(), "superseded": self.superseded}
+        return json.dumps(fields).encode()
+
+
+class Contents(NamedTuple):
+    """One listing of a collection: all its files, and the markers by month folder."""
+
+    listing: list[storage.StoredFile]
+    markers: dict[str, Marker]
+
+    @property
+    def foreign_files(self) -> list[storage.StoredFile]:
+        """The data files that other writers left in months without a marker."""
+        return [
+            file
+            for file in self.listing
+            if _is_data(file.path)
+            and not OWN_FILE.fullmatch(file.path)
+            and _folder_of(file.path) not in self.markers
+        ]
+
+    @property
+    def data_files(self) -> list[str]:
+        own = [file for marker in self.markers.values() for file in marker.files]
+        return sorted(file.path for file in (*own, *self.foreign_files))
+
+    @property
+    def superseded_files(self) -> list[str]:
+        replaced = {path for marker in self.markers.values() for path in marker.superseded}
+        return [file.path for file in self.listing if file.path in replaced]
+
+    def without(self, months: Iterable[Month]) -> Self:
+        folders = {f"{layout.month_folder(month)}/" for month in months}
+        return type(self)(
+            [file for file in self.listing if _folder_of(file.path) not in folders],
+            {folder: marker for folder, marker in self.markers.items() if folder not in folders},
+        )
+
+
+class FileSet(NamedTuple):
+    """Some files of one collection, and the schema to read them by."""
+
+    collection_id: str
+    location: str
+    paths: Sequence[str]
+    schema: T.StructType
+
+    def read_stored(self, spark: SparkSession, located: bool = False) -> DataFrame:
+        """Read the rows in stored form. `located` adds each one's `_file` name and `_row` there."""
+        return self._select(spark, {name: quoted(name) for name in self.schema.names}, located)
+
+    def read(
+        self, spark: SparkSession, located: bool, names: Mapping[str, str], untyped: Iterable[str]
+    ) -> DataFrame:
+        """Add the archive's own columns, use other `names`, and make some columns variants."""
+        columns = {name: quoted(name) for name in self.schema.names}
+        columns |= archive_columns(fields_of(self.schema))
+        columns = {names.get(name, name): value for name, value in columns.items()}
+        for name in columns.keys() & untyped:
+            columns[name] = json_values.as_variant(columns[name])
+        return self._select(spark, columns, located)
+
+    def _select(self, spark: SparkSession, columns: dict[str, str], located: bool) -> DataFrame:
+        folders = dict.fromkeys(["year", "month"], T.IntegerType())
+        schema = struct_of(fields_of(self.schema) | folders)
+        key = (literal(self.collection_id), "year", "month")
+        columns = dict(zip(MONTH_KEY, key, strict=True)) | columns
+        if not self.paths:
+            rows = local_table(spark, [], schema)
+        else:
+            reader = spark.read.option("basePath", self.location).schema(schema)
+            rows = reader.parquet(*(storage.join(self.location, path) for path in self.paths))
+        if located:
+            columns |= {"_file": "_metadata.file_name", "_row": "_metadata.row_index"}
+        columns.pop("collection", None)
+        return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
 
 
 class Archive:
     """One version of the archive below `root`."""
 
     def __init__(
-        self, spark: SparkSession, root: str, version: str = layout.DEFAULT_VERSION
+        self,
+        spark: SparkSession,
+        root: str,
+        version: str = layout.DEFAULT_VERSION,
+        rows_per_file: int = ROWS_PER_FILE,
     ) -> None:
         self.spark = spark
         self.root = storage.qualify(spark, str(root))
         self.version = version
+        self.rows_per_file = rows_per_file
 
     def path(self, collection_id: str) -> str:
         """Name a collection's folder below the root."""
-        if not collection_id.strip("."):
-            raise ValueError(f"{collection_id!r} cannot name a collection's folder")
-        return f"{self.version}/{quote(collection_id, safe='')}"
+        return layout.collection_folder(self.version, collection_id)
 
     def location(self, collection_id: str) -> str:
         return storage.join(self.root, self.path(collection_id))
@@ -65,39 +185,67 @@ class Archive:
     def collection_ids(self) -> list[str]:
         return [unquote(name) for name in storage.Folder(self.root).folders(self.version)]
 
+    def contents(self, collection_id: str, months: Iterable[Month] | None = None) -> Contents:
+        """List the folders of some months, or all below the collection's `year=` folders."""
+        folder = self.folder(collection_id)
+        if months is None:
+            below = [name for name in folder.folders() if name.startswith("year=")]
+        else:
+            below = sorted(set(map(layout.month_folder, months)))
+        listing = [file for name in below for file in folder.files(name)]
+        marked = [f.path for f in listing if f.path == _folder_of(f.path) + layout.MONTH_MARKER]
+        with ThreadPoolExecutor() as pool:
+            markers = map(Marker.from_json, pool.map(folder.read, marked))
+            return Contents(listing, dict(zip(map(_folder_of, marked), markers, strict=True)))
+
     def data_files(self, collection_id: str) -> list[str]:
-        """List the Parquet files below a collection's `year=` folders, relative to its folder."""
-        return [
-            path
-            for path in self._listing(collection_id)
-            if path.endswith(".parquet") and not re.search(r"/[._]", path)
-        ]
+        """Name the current files of all months, relative to the collection's folder."""
+        return self.contents(collection_id).data_files
 
     def stored_months(self, collection_id: str) -> set[Month]:
         """Give the months that have a data file."""
-        return {month for month, _ in _month_folders(collection_id, self.data_files(collection_id))}
+        return {month_of(collection_id, path) for path in self.data_files(collection_id)} - {None}
 
     def finished_months(self, collection_id: str) -> set[Month]:
-        """Give the months that are marked as finished or stored as their one standard file."""
-        paths = set(self._listing(collection_id))
-        return {
-            month
-            for month, folder in _month_folders(collection_id, paths)
-            if folder + FINISHED_MARKER in paths or layout.standard_file(month) in paths
-        }
+        """Give the months that have one of `layout.finishing_files`."""
+        paths = {file.path for file in self.contents(collection_id).listing}
+        months = {month_of(collection_id, path) for path in paths} - {None}
+        return {month for month in months if paths.intersection(layout.finishing_files(month))}
+
+    def schema(self, collection_id: str, replaced: Iterable[Month] = ()) -> T.StructType:
+        """Unify the columns of a collection's files, except those of the `replaced` months."""
+        return self._schema(collection_id, self.contents(collection_id).without(replaced))
+
+    def files(self, collection_id: str, months: Iterable[Month] | None = None) -> FileSet:
+        """Give the files of some or all months, under the schema of the whole collection."""
+        contents = self.contents(collection_id)
+        placed = {path: month_of(collection_id, path) for path in contents.data_files}
+        wanted = set(placed.values() if months is None else months) - {None}
+        paths = [path for path, month in placed.items() if month in wanted]
+        schema = self._schema(collection_id, contents)
+        return FileSet(collection_id, self.location(collection_id), paths, schema)
 
     def scan(self, collection_ids: Iterable[str] | None = None, located: bool = False) -> DataFrame:
-        """Read the stated item columns of some or all collections, opening no footer up front."""
-        return self._read(self._folders(collection_ids), T.StructType.fromDDL(STATED_ITEM), located)
+        """Read the whole items of some or all collections."""
+        ids = self.collection_ids() if collection_ids is None else sorted(set(collection_ids))
+        return read_file_sets(self.spark, concurrently(self.spark, self.files, ids), located)
 
     def read(self, months: Iterable[Month] | None = None) -> DataFrame:
-        """Read some or all months with every column of any file, matched by name."""
-        return self._read(self._folders(months=months), None)
+        """Read the whole items of some or all months."""
+        if months is None:
+            return self.scan()
+        return read_file_sets(self.spark, [self.files(*own) for own in by_collection(months)])
 
     def read_in_order(self) -> DataFrame:
         """Scan all months and add `pos`, each row's place in its month's files in name order."""
         return with_stored_position(self.scan(located=True))
 
+    def extended(self, collection_id: str, months: Iterable[Month], items: DataFrame) -> DataFrame:
+        """Give the rows of some months followed by further items, all in stored form."""
+        files = self.files(collection_id, months)
+        schema = unify_schemas([files.schema, items.drop(*MONTH_KEY).schema])
+        return union_all([files._replace(schema=schema).read_stored(self.spark), items])
+
     def replace_months(
         self,
         rows: DataFrame,
@@ -115,111 +263,122 @@ class Archive:
             if not (months := set(months)):
                 return set()
             rows = rows.where(in_months(months))
-        # Out of a generator, the folder cannot be folded to a constant, which would lose the sort.
-        name = "concat_ws('_', file_month, file_year, hex(collection_id))"
-        drafts = computed_once(rows, DRAFT, name).drop("file_year", "file_month")
         if order:
-            drafts = drafts.repartitionByRange(DRAFT, *order).sortWithinPartitions(DRAFT, *order)
+            rows = rows.repartitionByRange(*MONTH_KEY, *order)
         else:
-            drafts = drafts.hint("rebalance", DRAFT)
-        writer = drafts.drop(*unstored).withColumnRenamed("collection_id", "collection").write
-        writer = writer.options(compression=COMPRESSION, maxRecordsPerFile=MAX_ROWS_PER_FILE)
-
-        store = storage.Folder(self.root)
-        with store.staging() as staging:
-            writer.partitionBy(DRAFT).parquet(storage.join(self.root, staging))
-            written = {}
-            for folder in store.folders(staging):
-                month, year, key = folder.removeprefix(f"{DRAFT}=").split("_")
-                written[Month(bytes.fromhex(key).decode(), int(year), int(month))] = folder
-            self.swap_in({month: f"{staging}/{folder}" for month, folder in written.items()})
-        return set(written)
+            rows = rows.hint("rebalance", *MONTH_KEY)
+        in_order = rows.sortWithinPartitions(*MONTH_KEY, *order).drop(*unstored)
+        return set(self.store_in_order(in_order))
+
+    def store_in_order(self, rows: DataFrame) -> Counter[Month]:
+        """Replace months by rows that are in order within and across partitions; count them."""
+        store, version, run = storage.Folder(self.root), self.version, layout.new_run_name()
+
+        def path_of(month: Month, part: int) -> str:
+            task = TaskContext.get()
+            name = f"{run}-{task.partitionId():06d}-{part:04d}-{task.taskAttemptId()}.parquet"
+            collection = layout.collection_folder(version, month.collection_id)
+            return f"{collection}/{layout.month_folder(month)}/{name}"
+
+        stored = in_stored_form(rows)
+        row_no = "(monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33))"
+        files = geoparquet.write_files(stored, f"{row_no} div {self.rows_per_file}", store, path_of)
+        written, counts = defaultdict(list), Counter()
+        for file in sorted(files.collect()):
+            month = Month(*(file[key] for key in MONTH_KEY))
+            path = file.path.removeprefix(f"{self.path(month.collection_id)}/")
+            facts = (file.size, file.n_rows, file.min_micros, file.max_micros)
+            written[month].append(DataFile(path, *facts))
+            counts[month] += file.n_rows
+        self._commit(written, stored.drop(*geoparquet.UNSTORED).schema, run)
+        return counts
 
     def write_empty_months(self, months: Iterable[Month]) -> None:
         """Store each month as one file without rows, in place of what it held."""
-        empty = to_arrow_schema(T.StructType.fromDDL(schemas.ITEM_COLUMNS)).empty_table()
-        store = storage.Folder(self.root)
-        with store.staging() as staging:
-            drafts = {month: f"{staging}/{number}" for number, month in enumerate(months)}
-            for draft in drafts.values():
-                with store.create(f"{draft}/empty-{uuid.uuid4().hex}.parquet") as file:
-                    pq.write_table(empty, file)
-            self.swap_in(drafts)
+        schema, run = T.StructType.fromDDL("id string, geometry binary"), layout.new_run_name()
+        content, written = geoparquet.empty_file(schema), {}
+        for month in months:
+            path = f"{layout.month_folder(month)}/{run}.parquet"
+            self.folder(month.collection_id).write(path, content)
+            written[month] = [DataFile(path, len(content), 0, None, None)]
+        self._commit(written, schema, run)
 
     def clear_months(self, months: Iterable[Month]) -> set[Month]:
         """Empty those of the months that are stored, and tell which these were."""
-        months = set(months)
-        keys = {month.collection_id for month in months}
-        stored = months & {month for key in keys for month in self.stored_months(key)}
+        stored = {m for key, own in by_collection(months) for m in self.stored_months(key) & own}
         self.write_empty_months(stored)
         return stored
 
-    def swap_in(self, drafts: Mapping[Month, str]) -> None:
-        """Put finished folders below the root in their months' places, keeping what lay there."""
-        store = storage.Folder(self.root)
-        kept = f"{layout.REPLACED_ROOT}/{layout.new_run_name()}"
-
-        def swap(month: Month) -> None:
-            place = f"{self.path(month.collection_id)}/{layout.month_folder(month)}"
-            store.write(f"{drafts[month]}/{FINISHED_MARKER}", b"")
-            store.move_folder(place, f"{kept}/{place}", FINISHED_MARKER)
-            store.move_folder(drafts[month], place, FINISHED_MARKER)
+    def retire(self, collection_id: str, paths: Sequence[str]) -> None:
+        """Move files that nothing names any more to `replaced/`, out of plain folder scans."""
+        store, kept = storage.Folder(self.root), f"{layout.REPLACED_ROOT}/{layout.new_run_name()}"
+        places = [f"{self.path(collection_id)}/{path}" for path in paths]
 
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(swap, drafts))
+        def move(place: str) -> None:
+            with suppress(FileNotFoundError):
+                store.move(place, f"{kept}/{place}")
 
-    def _listing(self, collection_id: str) -> list[str]:
-        folder = self.folder(collection_id)
-        years = [name for name in folder.folders() if name.startswith("year=")]
-        return [file.path for year in years for file in folder.files(year)]
-
-    def _folders(
-        self, collection_ids: Iterable[str] | None = None, months: Iterable[Month] | None = None
-    ) -> dict[str, list[str]]:
-        """Give the month folders with data, by collection."""
-        wanted = None if months is None else set(months)
-        found: dict[str, list[str]] = {}
-        for key in self.collection_ids() if collection_ids is None else set(collection_ids):
-            for month, folder in sorted(_month_folders(key, self.data_files(key))):
-                if wanted is None or month in wanted:
-                    found.setdefault(key, []).append(folder)
-        return found
-
-    def _read(
-        self, folders: dict[str, list[str]], schema: T.StructType | None, located: bool = False
-    ) -> DataFrame:
-        def read(key: str) -> DataFrame:
-            return read_files(self.spark, key, self.location(key), folders[key], schema, located)
+        with ThreadPoolExecutor(storage.MAX_CONCURRENT_MOVES) as pool:
+            list(pool.map(move, places))
 
-        return union_all([no_rows(self.spark, located), *concurrently(self.spark, read, folders)])
+    def _commit(
+        self, written: Mapping[Month, list[DataFile]], schema: T.StructType, run: str
+    ) -> None:
+        """Write the months' markers, unless their columns cannot be read with the other months'."""
+        markers = {}
+        for collection_id, months in by_collection(written):
+            contents = self.contents(collection_id)
+            unify_schemas([self._schema(collection_id, contents.without(months)), schema])
+            outdated = defaultdict(set)
+            for path in (*contents.data_files, *contents.superseded_files, *_strays(contents, run)):
+                outdated[_folder_of(path)].add(path)
+            for month in months:
+                folder = f"{layout.month_folder(month)}/"
+                superseded = sorted(outdated[folder] - {file.path for file in written[month]})
+                place = f"{self.path(collection_id)}/{folder}{layout.MONTH_MARKER}"
+                markers[place] = Marker(written[month], schema.toNullable(), superseded).to_json()
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(storage.Folder(self.root).write, markers, markers.values()))
 
+    def _schema(self, collection_id: str, contents: Contents) -> T.StructType:
+        paths = [file.path for file in contents.foreign_files]
+        foreign = footer_schema(self.spark, self.location(collection_id), paths)
+        own = dict.fromkeys(marker.schema for marker in contents.markers.values())
+        return unify_schemas([foreign, *own])
 
-def read_files(
-    spark: SparkSession,
-    collection_id: str,
-    location: str,
-    paths: Sequence[str],
-    schema: T.StructType | None = None,
-    located: bool = False,
-) -> DataFrame:
-    """Read files or month folders of one collection, by `schema` or else by all their columns.
 
-    With `located`, each row also carries its `_file` name and `_row` index there.
-    """
-    reader = spark.read.options(basePath=location, pathGlobFilter="*.parquet", mergeSchema=True)
-    if schema is not None:
-        folders = [T.StructField(name, T.IntegerType()) for name in ("year", "month")]
-        reader = reader.schema(T.StructType([*schema, *folders]))
-    rows = reader.parquet(*(storage.join(location, path) for path in paths))
-    if located:
-        rows = rows.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
-    named = rows.drop("collection").withColumnsRenamed({"year": "file_year", "month": "file_month"})
-    return with_archive_columns(named).withColumn("collection_id", F.lit(collection_id))
+def footer_schema(spark: SparkSession, location: str, paths: Sequence[str]) -> T.StructType:
+    if not paths:
+        return T.StructType()
+    files = (storage.join(location, path) for path in paths)
+    return spark.read.option("mergeSchema", True).parquet(*files).schema
 
 
-def no_rows(spark: SparkSession, located: bool = False) -> DataFrame:
-    """Give the stated columns without rows: in a union, it adds those that no file has."""
-    return local_table(spark, [], STATED_COLUMNS + (", _file string, _row long" if located else ""))
+def read_file_sets(
+    spark: SparkSession, file_sets: Iterable[FileSet], located: bool = False
+) -> DataFrame:
+    """Read collections as one table. A column whose types conflict between them is a variant."""
+    file_sets = [files for files in file_sets if files.paths]
+    if not file_sets:
+        columns = f"collection_id string, file_year int, file_month int, {schemas.READ_COLUMNS}"
+        return local_table(spark, [], columns + (", _file string, _row long" if located else ""))
+    names = common_names(name for files in file_sets for name in files.schema.names)
+    common, conflicts = {}, set()
+    for name, data_type in ((names[f.name], f.dataType) for each in file_sets for f in each.schema):
+        try:
+            common[name] = unify(common.get(name, data_type), data_type)
+        except TypeConflict:
+            conflicts.add(name)
+    # Times and the list of assets are given one type by `archive_columns`.
+    untyped = {ASSET_OBJECTS if name == "assets" else name for name in conflicts}
+    untyped -= set(TIME_PROPERTIES)
+
+    def read(files: FileSet) -> DataFrame:
+        widened = {n: common[names[n]] for n in files.schema.names if names[n] not in conflicts}
+        schema = struct_of(fields_of(files.schema) | widened)
+        return files._replace(schema=schema).read(spark, located, names, untyped)
+
+    return union_all(concurrently(spark, read, file_sets))
 
 
 def with_stored_position(located: DataFrame) -> DataFrame:
@@ -230,6 +389,18 @@ def months_of(rows: DataFrame) -> list[Month]:
     return sorted(Month(*row) for row in rows.select(*MONTH_KEY).distinct().collect())
 
 
+def month_of(collection_id: str, path: str) -> Month | None:
+    match = MONTH_FOLDER.match(path)
+    return match and Month(collection_id, int(match[1]), int(match[2]))
+
+
+def by_collection(months: Iterable[Month]) -> list[tuple[str, set[Month]]]:
+    grouped = defaultdict(set)
+    for month in months:
+        grouped[month.collection_id].add(month)
+    return sorted(grouped.items())
+
+
 def in_months(months: Iterable[Month]) -> str:
     """Give the SQL condition that a row belongs to one of these months."""
     years: dict[tuple[str, int], list[str]] = {}
@@ -243,6 +414,17 @@ def in_months(months: Iterable[Month]) -> str:
     return " OR ".join(tests) or "false"
 
 
-def _month_folders(collection_id: str, paths: Iterable[str]) -> set[tuple[Month, str]]:
-    matches = filter(None, map(MONTH_FOLDER.match, paths))
-    return {(Month(collection_id, int(m[1]), int(m[2])), m[0]) for m in matches}
+def _strays(contents: Contents, run: str) -> list[str]:
+    """Name the files of this run, repeated tasks' included, and of runs that stopped long ago."""
+    long_ago = datetime.now(UTC) - ABANDONED_AFTER
+    own = (file for file in contents.listing if OWN_FILE.fullmatch(file.path))
+    return [file.path for file in own if run in file.path or file.last_modified < long_ago]
+
+
+def _is_data(path: str) -> bool:
+    return path.endswith(".parquet") and not re.search(r"/[._]", path)
+
+
+def _folder_of(path: str) -> str:
+    match = MONTH_FOLDER.match(path)
+    return match[0] if match else ""

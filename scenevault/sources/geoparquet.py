@@ -1,131 +1,143 @@
-"""GeoParquet for map readers: the `geo` metadata of months, and files that carry it.
+"""Writing GeoParquet: files whose footers carry the `geo` metadata that map readers rely on.
 
 Spark's Parquet writer cannot add a key to a file's footer, so tasks write these files with Arrow.
 """
 
-from collections.abc import Iterator
-from functools import partial
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import chain
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from scenevault import layout
-from scenevault.functions.sql import literal
+from scenevault.functions import wkb
 from scenevault.layout import MONTH_KEY
 from scenevault.model import Month
-from scenevault.operators import items
-from scenevault.operators.frames import with_columns
-from scenevault.operators.joins import size_checked_join
-from scenevault.operators.quality import geo_extents
+from scenevault.operators.items import BOX_MEMBERS
+from scenevault.operators.quality import EXTENT, geo_extents
 from scenevault.sources import storage
-from scenevault.sources.archive import COMPRESSION, MAX_ROWS_PER_FILE, Archive
 from scenevault.sources.batches import consecutive_runs, for_each_partition
 
 GEOPARQUET_VERSION = "1.1.0"
+COMPRESSION = "zstd"
+ROW_GROUP_BYTES = 32 << 20
 
 # Starts with an underscore so that Parquet readers pass over it.
 METADATA_FILE = "_geo.json"
 
+# What a row's folder and place tell anyway.
+UNSTORED = (*MONTH_KEY, "pos")
 
-def geo_document() -> str:
-    """Give the SQL for GeoParquet's `geo` JSON from the columns of `quality.geo_extents`."""
-    sides = items.BOX_MEMBERS
-    covering = ", ".join(f"'{side}', array('bbox', '{side}')" for side in sides)
-    return f"""to_json(named_struct(
-        'version', '{GEOPARQUET_VERSION}',
-        'primary_column', 'geometry',
-        'columns', named_struct('geometry', named_struct(
-            'encoding', 'WKB',
-            'geometry_types', geometry_types,
-            'bbox', IF(xmin IS NULL, NULL, array({", ".join(sides)})),
-            'covering', named_struct('bbox', named_struct({covering}))))),
-        map('ignoreNullFields', 'true'))"""
+WRITTEN_FILES = """
+    path string, collection_id string, file_year int, file_month int, part bigint, size bigint,
+    n_rows bigint, min_micros bigint, max_micros bigint, geometry_types array<string>,
+    xmin double, ymin double, xmax double, ymax double
+"""
+
+
+def geo_document(extent: Mapping, covered: bool = True) -> str:
+    """Give the `geo` JSON for `geometry_types` and the four sides of their extent."""
+    column = {"encoding": "WKB", "geometry_types": extent["geometry_types"]}
+    if extent.get("xmin") is not None:
+        column["bbox"] = [extent[side] for side in BOX_MEMBERS]
+    if covered:
+        column["covering"] = {"bbox": {side: ["bbox", side] for side in BOX_MEMBERS}}
+    described = {"primary_column": "geometry", "columns": {"geometry": column}}
+    return json.dumps({"version": GEOPARQUET_VERSION, **described})
 
 
 def write_month_metadata(
     scenes: DataFrame, root: str, version: str = layout.DEFAULT_VERSION
 ) -> DataFrame:
     """Write each month's `geo` document into its folder, and return the extents behind them."""
-    root = storage.qualify(scenes.sparkSession, root)
+    store = storage.Folder(storage.qualify(scenes.sparkSession, root))
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
-        store = storage.Folder(root)
-        for document in chain.from_iterable(batch.to_pylist() for batch in batches):
-            store.write(document["path"], document["geo"].encode())
+        for extent in chain.from_iterable(batch.to_pylist() for batch in batches):
+            month = Month(*(extent[key] for key in MONTH_KEY))
+            collection = layout.collection_folder(version, month.collection_id)
+            path = f"{collection}/{layout.month_folder(month)}/{METADATA_FILE}"
+            store.write(path, geo_document(extent).encode())
 
     extents = geo_extents(scenes).checkpoint()
-    path = f"regexp_replace({_standard_file(version)}, '[^/]+$', '{METADATA_FILE}')"
-    documents = extents.selectExpr(f"{path} AS path", f"{geo_document()} AS geo")
-    for_each_partition(documents, write)
+    for_each_partition(extents, write)
     return extents
 
 
-def export_months(
-    ordered: DataFrame, destination: Archive, rows_per_file: int = MAX_ROWS_PER_FILE
+def write_files(
+    rows: DataFrame, part: str, store: storage.Folder, path_of: Callable[[Month, int], str]
 ) -> DataFrame:
-    """Replace months by GeoParquet under the items' own names. Rows have a `pos` in their month.
+    """Plan one file for each run of rows with the same month and `part`, and describe the files.
 
-    A month that fits gets its one standard file; a larger one is cut, in order, into numbered
-    parts that are written side by side. Returns each file's `path`, month, rows and extent.
+    They are written when the result is computed.
     """
-    keys = [*MONTH_KEY, "part"]
-    rows = with_columns(ordered, part=f"(pos - 1) div {rows_per_file} + 1")
-    standard = _standard_file(destination.version)
-    numbered = rf"regexp_replace({standard}, r'\.parquet$', format_string('-%05d.parquet', part))"
-    is_whole = f"count(*) OVER (PARTITION BY {', '.join(MONTH_KEY)}) = 1"
-    path = f"IF({is_whole}, {standard}, {numbered})"
-    files = with_columns(geo_extents(rows, keys), path=path).checkpoint()
-
-    geo = f"IF((pos - 1) % {rows_per_file} = 0, {geo_document()}, NULL) AS geo"
-    in_files = (
-        size_checked_join(rows, files, keys)
-        .selectExpr("path", "pos", geo, *_item_columns(rows))
-        .repartition("path")
-        .sortWithinPartitions("path", "pos")
-    )
-    with storage.Folder(destination.root).staging() as staging:
-        write = partial(_write_files, storage.join(destination.root, staging))
-        for_each_partition(in_files.drop("pos"), write)
-        firsts = files.where("part = 1").select("path", *MONTH_KEY).collect()
-        destination.swap_in(
-            {Month(*month): f"{staging}/{path.rpartition('/')[0]}" for path, *month in firsts}
-        )
-    return files.select("path", *keys, "n_rows", "geometry_types", *items.BOX_MEMBERS)
-
-
-def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> None:
-    """Write each `path`'s rows, with the `geo` of its first row in the footer."""
-    store = storage.Folder(root)
-    for path, parts in consecutive_runs(batches, "path"):
-        first = next(parts)
-        geo = {"geo": first["geo"][0].as_py()}
-        schema = first.drop_columns(["path", "geo"]).schema.with_metadata(geo)
-        with (
-            store.create(path) as file,
-            pq.ParquetWriter(file, schema, compression=COMPRESSION) as writer,
-        ):
-            for part in chain([first], parts):
-                writer.write_batch(part.select(schema.names))
-
-
-def _standard_file(version: str) -> str:
-    collection = "url_encode(collection_id)"
-    return layout.standard_file_sql(literal(version), collection, "file_year", "file_month")
-
-
-def _item_columns(rows: DataFrame) -> list[str]:
-    """Select archive columns under the names of the item fields and properties."""
-    return [
-        "'Feature' AS type",
-        "stac_version",
-        "stac_extensions",
-        "id",
-        "collection_id AS collection",
-        "geometry",
-        "bbox",
-        *(f"{value} AS `{key}`" for key, value in items.property_values().items()),
-        f"{items.asset_map('struct(asset.href AS href)')} AS assets",
-        *(name for name in ("links", "other_properties") if name in rows.columns),
-    ]
+    facts = {}
+    if "datetime" in rows.columns:
+        facts |= dict.fromkeys(["min_micros", "max_micros"], "unix_micros(timestamp(datetime))")
+    if "bbox" in rows.columns:
+        facts |= EXTENT
+    if "geometry" in rows.columns:
+        facts["geometry_types"] = wkb.type_name("geometry")
+    with_facts = rows.selectExpr(
+        "*",
+        f"concat_ws('/', file_year, file_month, {part}, collection_id) AS _name",
+        *(f"{value} AS _{fact}" for fact, value in facts.items()),
+    ).drop(*UNSTORED)
+    columns, described = with_facts.columns, to_arrow_schema(T.StructType.fromDDL(WRITTEN_FILES))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = (batch.rename_columns(columns) for batch in batches)
+        for name, parts in consecutive_runs(batches, "_name"):
+            year, month, number, collection_id = name.split("/", 3)
+            month = Month(collection_id, int(year), int(month))
+            file = dict(zip(MONTH_KEY, month, strict=True), part=int(number))
+            file["path"] = path_of(month, file["part"])
+            with store.create(file["path"]) as stream:
+                file |= _write_file(stream, (each.drop_columns("_name") for each in parts), facts)
+            yield pa.RecordBatch.from_pylist([file], described)
+
+    # Spark would take a dot in a column's name for a path, so the columns travel under numbers.
+    return with_facts.toDF(*(f"c{n}" for n in range(len(columns)))).mapInArrow(write, WRITTEN_FILES)
+
+
+def empty_file(schema: T.StructType) -> bytes:
+    table = to_arrow_schema(schema).empty_table()
+    geo = geo_document({"geometry_types": []}, "bbox" in schema.names)
+    content = pa.BufferOutputStream()
+    pq.write_table(table.replace_schema_metadata({"geo": geo}), content)
+    return content.getvalue().to_pybytes()
+
+
+def _write_file(stream: pa.NativeFile, parts: Iterator[pa.RecordBatch], facts: Mapping) -> dict:
+    """Write rows, and sum up their `facts`, which come along as columns with an underscore."""
+    first, extras = next(parts), [f"_{fact}" for fact in facts]
+    seen = {fact: set() for fact in facts}
+    schema, n_rows = first.drop_columns(extras).schema, 0
+    with pq.ParquetWriter(stream, schema, compression=COMPRESSION, store_schema=False) as writer:
+        for group in _row_groups(chain([first], parts)):
+            writer.write_table(group.drop_columns(extras))
+            n_rows += group.num_rows
+            for fact, values in seen.items():
+                values.update(pc.min_max(group[f"_{fact}"]).as_py().values())
+        found = {fact: sorted(values - {None}) for fact, values in seen.items()}
+        for fact in found.keys() - {"geometry_types"}:
+            found[fact] = (min if "min" in fact else max)(found[fact], default=None)
+        if "geometry_types" in found:
+            writer.add_key_value_metadata({"geo": geo_document(found, "bbox" in schema.names)})
+    return found | {"n_rows": n_rows, "size": stream.tell()}
+
+
+def _row_groups(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        if (size := size + part.nbytes) >= ROW_GROUP_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)

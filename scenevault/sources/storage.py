@@ -1,7 +1,8 @@
 """Direct access to a store, for what Spark's writers cannot do: files with exact names.
 
 Locations are written as Spark takes them (`s3a://bucket/key`, `hdfs://host/path`,
-`file:/path`) and are never percent-decoded. Everything here also works inside tasks.
+`file:/path`) and are never percent-decoded. A `Folder` reaches S3 by the session's `fs.s3a.*`
+settings, as Spark does, and takes them along when it is sent to a task.
 """
 
 import io
@@ -9,7 +10,6 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 from datetime import datetime
 from typing import NamedTuple
@@ -23,6 +23,15 @@ LOCATION = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTA
 # Hadoop's names for stores that Arrow knows under another scheme.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# Hadoop's S3A settings, and the options of Arrow's client that mean the same.
+S3_OPTIONS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
 STAGING = "_staging"
 MAX_CONCURRENT_MOVES = 32
 
@@ -33,11 +42,38 @@ class StoredFile(NamedTuple):
     last_modified: datetime
 
 
+def hadoop_setting(spark: SparkSession, key: str) -> str | None:
+    """Read a file system setting as Spark's readers do: the session's, or else the cluster's."""
+    return spark.conf.get(key, None) or spark.sparkContext._jsc.hadoopConfiguration().get(key)
+
+
+def s3_options(spark: SparkSession, bucket: str) -> dict[str, str | bool]:
+    """Give Arrow the endpoint, region and credentials by which Spark reaches a bucket."""
+
+    def setting(name: str) -> str:
+        keys = (f"fs.s3a.bucket.{bucket}.{name}", f"fs.s3a.{name}")
+        return next(filter(None, (hadoop_setting(spark, key) for key in keys)), "").strip()
+
+    options = {option: value for name, option in S3_OPTIONS.items() if (value := setting(name))}
+    if setting("connection.ssl.enabled").lower() == "false":
+        options["scheme"] = "http"
+    if "endpoint_override" in options:
+        options["force_virtual_addressing"] = setting("path.style.access").lower() != "true"
+    elif "region" not in options:
+        options["region"] = fs.resolve_s3_region(bucket)
+    if "access_key" not in options:
+        if role := setting("assumed.role.arn"):
+            options["role_arn"] = role
+        elif "Anonymous" in setting("aws.credentials.provider").partition(",")[0]:
+            options["anonymous"] = True
+    return options
+
+
 def qualify(spark: SparkSession, location: str) -> str:
     """Give a location its scheme, so that Spark and Arrow mean the same place by it."""
     if LOCATION.fullmatch(location):
         return location
-    default = spark.sql("SET fs.defaultFS").collect()[0].value
+    default = hadoop_setting(spark, "fs.defaultFS")
     if default.startswith("file:"):
         return f"file:{os.path.abspath(location)}"
     if not location.startswith("/"):
@@ -61,9 +97,11 @@ class Folder:
         scheme, authority, path = match.groups("") if match else ("file", "", location)
         if scheme == "file":
             self._files, self._base = fs.LocalFileSystem(), os.path.abspath(path)
+        elif ARROW_SCHEMES.get(scheme, scheme) == "s3":
+            self._files = fs.S3FileSystem(**s3_options(SparkSession.active(), authority))
+            self._base = (authority + path).rstrip("/")
         else:
-            uri = f"{ARROW_SCHEMES.get(scheme, scheme)}://{authority}/"
-            self._files, bucket = fs.FileSystem.from_uri(uri)
+            self._files, bucket = fs.FileSystem.from_uri(f"{scheme}://{authority}/")
             self._base = (bucket.rstrip("/") + path).rstrip("/")
 
     @property
@@ -127,34 +165,6 @@ class Folder:
         self._make_parent(target)
         self._files.move(join(self._base, path), target)
 
-    def move_folder(self, path: str, new_path: str, seal: str) -> None:
-        """Move a folder, if it has files. It has the file `seal` only while it is whole.
-
-        An object store cannot rename a folder, so there the seal leaves first and arrives last.
-        """
-        names = [file.path.removeprefix(f"{path}/") for file in self.files(path)]
-        if names and self.has_folders:
-            self.move(path, new_path)
-            return
-        in_transit = f"{STAGING}/{uuid.uuid4().hex}"
-        if seal in names:
-            self.move(f"{path}/{seal}", in_transit)
-        others = [name for name in names if name != seal]
-        with ThreadPoolExecutor(MAX_CONCURRENT_MOVES) as pool:
-            list(pool.map(lambda name: self.move(f"{path}/{name}", f"{new_path}/{name}"), others))
-        if seal in names:
-            self.move(in_transit, f"{new_path}/{seal}")
-
-    @contextmanager
-    def staging(self) -> Iterator[str]:
-        """Make a new folder for drafts, and remove what is left of it when the block ends."""
-        path = f"{STAGING}/{uuid.uuid4().hex}"
-        try:
-            yield path
-        finally:
-            with suppress(OSError):
-                self._files.delete_dir(join(self._base, path))
-
     @contextmanager
     def marker(self, below: str) -> Iterator[str]:
         """Keep an empty file with a new name in a subfolder for as long as the block runs."""

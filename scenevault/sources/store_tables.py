@@ -19,13 +19,13 @@ class StoreTables:
 
     @property
     def store_objects(self) -> DataFrame:
-        """The `path` of every link file and data file."""
-        data_files = [
-            f"{self.archive.path(key)}/{path}"
+        """The `path` of every file in a month's link folder or archive folder."""
+        archived = [
+            f"{self.archive.path(key)}/{file.path}"
             for key in self.archive.collection_ids()
-            for path in self.archive.data_files(key)
+            for file in self.archive.contents(key).listing
         ]
-        return local_table(self.spark, zip([*self.cache.files(), *data_files]), "path string")
+        return local_table(self.spark, zip([*self.cache.files(), *archived]), "path string")
 
     @property
     def cached_links(self) -> DataFrame:

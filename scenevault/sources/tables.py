@@ -9,8 +9,6 @@ from scenevault.model import Collection
 from scenevault.session import configure
 from scenevault.sources import storage
 
-MAX_COLLECTIONS = 1000
-
 
 class Tables:
     """Lazy scans of the tables in `folder`, each by its stated schema."""
@@ -23,10 +21,7 @@ class Tables:
     def collections(self) -> list[Collection]:
         """The archived collections. They are configuration, so jobs hold them as plain values."""
         table = self._scan("scene_collections", schemas.COLLECTIONS)
-        rows = table.select(*Collection._fields).take(MAX_COLLECTIONS + 1)
-        if len(rows) > MAX_COLLECTIONS:
-            raise ValueError(f"one run handles at most {MAX_COLLECTIONS} collections")
-        return sorted(Collection(*row) for row in rows)
+        return sorted(Collection(*row) for row in table.select(*Collection._fields).collect())
 
     @property
     def granules(self) -> DataFrame:
@@ -53,6 +48,11 @@ class Tables:
         """What fetching each url gave."""
         return self._scan("item_documents", schemas.ITEM_DOCUMENTS)
 
+    @property
+    def document_replies(self) -> DataFrame:
+        """What the document stores answered, one row per request for a url."""
+        return self._scan("document_replies", schemas.DOCUMENT_REPLIES)
+
     @property
     def archive_scenes(self) -> DataFrame:
         """The rows of the archive files."""

@@ -8,28 +8,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from scenevault.jobs.build import fetch_items
 from scenevault.jobs.publish import publish_collections, read_published
 from scenevault.layout import MONTH_KEY
-from scenevault.model import Collection
+from scenevault.model import Collection, Month
 from scenevault.operators import pages
 from scenevault.operators.calendar import of_collections
-from scenevault.operators.frames import local_table, union_all
-from scenevault.operators.items import usable_items
-from scenevault.sources.archive import Archive, in_months, months_of
+from scenevault.operators.frames import local_table, union_all, with_columns
+from scenevault.operators.joins import lookup_join
+from scenevault.operators.spatial_order import with_curve_index
+from scenevault.session import concurrently
+from scenevault.sources.archive import Archive, by_collection, in_months, months_of
 from scenevault.sources.documents import DocumentSource
-from scenevault.streaming.base import BatchLog, StreamJob
-
-LISTING = [*MONTH_KEY, "query_day", "url"]
-FETCHED = """
-    collection_id string, file_year int, file_month int, query_day date, url string,
-    curve_index bigint, body string
-"""
+from scenevault.streaming.base import StreamJob
 
 
 class ArchiveRefresh(StreamJob):
-    """Rebuilds and publishes the months that new pages add items to.
+    """Adds the items that new pages list to their months, and publishes these.
 
-    Each batch fetches only the listings that are new and logs their items. Months are rebuilt
-    from that log, never from their own files, so a batch that stops halfway can be repeated.
-    The job owns the months that it writes.
+    A month keeps all its rows, whoever wrote them. A listing adds nothing if the month has its url
+    for the same day, or has its url or id from another job. A batch thus reads only the months
+    that it touches, and one that stops anywhere is simply repeated. So is one that meets a store
+    which is unavailable or refuses access: it fails instead of passing over the listing.
     """
 
     def __init__(
@@ -46,8 +43,6 @@ class ArchiveRefresh(StreamJob):
         self.documents = documents
         self.archive = archive
         self.protocol = protocol
-        self.schema = usable_items(local_table(spark, [], FETCHED)).schema
-        self.items = BatchLog(spark, self.path("items"), self.schema)
 
     def writer(self, catalog_pages: DataFrame) -> DataStreamWriter:
         wanted = of_collections(catalog_pages, self.collections).where("query_day >= origin_date")
@@ -62,14 +57,32 @@ class ArchiveRefresh(StreamJob):
 
     def refresh(self, batch: DataFrame, batch_id: int) -> None:
         listings = batch.distinct().checkpoint()
-        known = self.items.read().where(in_months(months_of(listings))).select(*LISTING)
-        fetched = fetch_items(listings.join(known, LISTING, "left_anti"), self.documents)
-        self.items.append(fetched.where("reason IS NULL").drop("reason"), batch_id, MONTH_KEY)
-
-        changed = months_of(self.items.read(batch_id))
-        order = ["curve_index", "query_day", "url"]
-        self.archive.replace_months(self.items.read(), changed, order)
-        publish_collections(self.archive, (month.collection_id for month in changed))
+        touched = by_collection(months_of(listings))
+        concurrently(self.spark, lambda own: self._add(listings, *own), touched)
+        stored = (key for key, months in touched if self.archive.contents(key, months).data_files)
+        publish_collections(self.archive, stored)
 
     def result(self) -> DataFrame:
-        return union_all([local_table(self.spark, [], self.schema), read_published(self.archive)])
+        return self._with_query_day(read_published(self.archive))
+
+    def _add(self, listings: DataFrame, collection_id: str, months: set[Month]) -> None:
+        stored = self._with_query_day(self.archive.read(months))
+        by_others = stored.where("query_day IS NULL")
+        new = _lacking(listings.where(in_months(months)), stored, "query_day", "url")
+        items = fetch_items(
+            _lacking(new, by_others, "url"), self.documents, self.archive.schema(collection_id)
+        )
+        items = _lacking(items, by_others, "id").checkpoint()
+        if changed := months_of(items):
+            rows = self.archive.extended(collection_id, changed, items)
+            placed = with_curve_index(with_columns(rows, _name="coalesce(url, id)"), "_name")
+            order = ["curve_index", "query_day", "_name"]
+            self.archive.replace_months(placed, changed, order, unstored=["_name"])
+
+    def _with_query_day(self, rows: DataFrame) -> DataFrame:
+        return union_all([rows, local_table(self.spark, [], "query_day date")])
+
+
+def _lacking(rows: DataFrame, stored: DataFrame, *columns: str) -> DataFrame:
+    keys = [*MONTH_KEY, *columns]
+    return lookup_join(rows, stored.select(*keys).distinct(), keys, "left_anti")

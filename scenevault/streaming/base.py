@@ -1,16 +1,35 @@
 """What the streaming jobs share: how they are run, and a table that takes each batch once."""
 
+import json
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scenevault.operators.frames import local_table
+from scenevault.session import DEFAULT_SETTINGS, configure
 from scenevault.sources import storage
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
+def stream_session(spark: SparkSession, n_state_stores: int | None = None) -> SparkSession:
+    """Give a stream a session of its own, to open its inputs with.
+
+    Spark keeps a state store per shuffle partition, and fixes their number when the stream first
+    starts. That number, by default one per core, is set here without touching other jobs.
+    """
+    session = configure(spark).newSession()
+    session.conf.set(STATE_STORE, DEFAULT_SETTINGS[STATE_STORE])
+    inherited = session.conf.getAll
+    for key, value in spark.conf.getAll.items() - inherited.items():
+        session.conf.set(key, value)
+    session.conf.set(SHUFFLE_PARTITIONS, n_state_stores or spark.sparkContext.defaultParallelism)
+    return session
+
 
 class StreamJob(ABC):
     """A streaming job that lives in the folder `location`."""
@@ -45,37 +64,35 @@ class StreamJob(ABC):
 class BatchLog:
     """A Parquet table with a folder per micro-batch.
 
-    A batch counts once its `_SUCCESS` marker exists. One that Spark repeats after a stop is
-    written again only if it has none, and then into a new folder, so nothing is ever replaced.
+    A batch is written into a new folder, `_batches/<number>` names that folder, and the batch
+    counts once `_last` has reached its number. One that Spark repeats after a stop is written
+    again only if it does not count yet. Appending, and reading the last batches, list no folder,
+    so their cost does not grow with the history.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: str | T.StructType) -> None:
         self.spark = spark
-        self.location = location
+        self.folder = storage.Folder(location)
         self.schema = schema
 
-    def batches(self) -> dict[int, str]:
-        """Map each finished batch to its folder."""
-        log = storage.Folder(self.location)
-        finished = (name for name in log.folders() if log.has_file(f"{name}/_SUCCESS"))
-        return {int(name.removeprefix("batch=").partition("-")[0]): name for name in finished}
-
     def last_batch(self) -> int:
-        return max(self.batches(), default=-1)
+        return json.loads(self.folder.read("_last")) if self.folder.has_file("_last") else -1
 
-    def append(self, rows: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-        if batch_id not in self.batches():
-            folder = f"batch={batch_id}-{uuid.uuid4().hex}"
-            rows.write.partitionBy(*partition_by).parquet(storage.join(self.location, folder))
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        if batch_id > self.last_batch():
+            name = f"batch-{batch_id}-{uuid.uuid4().hex}"
+            rows.write.parquet(storage.join(self.folder.location, name))
+            self.folder.write(f"_batches/{batch_id}", name.encode())
+            self.folder.write("_last", json.dumps(batch_id).encode())
 
     def read(self, since: int = 0) -> DataFrame:
         """Read the batches from number `since` on."""
-        folders = [
-            storage.join(self.location, name)
-            for batch_id, name in self.batches().items()
-            if batch_id >= since
-        ]
-        if not folders:
+        entries = (f"_batches/{number}" for number in range(since, self.last_batch() + 1))
+        names = [self.folder.read(each).decode() for each in filter(self.folder.has_file, entries)]
+        if not names:
             return local_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.location)
-        return reader.parquet(*folders).drop("batch")
+        folders = (storage.join(self.folder.location, name) for name in names)
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def read_last(self) -> DataFrame:
+        return self.read(self.last_batch())

@@ -4,27 +4,23 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from scenevault import schemas
 from scenevault.model import Collection
 from scenevault.operators import freshness, pages
-from scenevault.operators.frames import with_columns
+from scenevault.operators.frames import summarise, with_columns
 from scenevault.operators.granules import newest_revisions
 from scenevault.streaming.base import BatchLog, StreamJob
 
 REVISIONS = f"harvest_id bigint, page_no int, entry_no int, {schemas.GRANULES}"
 HARVESTS = "harvest_id bigint, n_pages int, n_entries bigint, completed_at timestamp"
-WAITING_PAGES = (
-    "harvest_id bigint, page_no int, fetched_at timestamp, n_entries int, closing boolean"
-)
 DAILY_HITS = (
     "collection_id string, day date, hits bigint, n_stragglers bigint, last_updated timestamp"
 )
 
-# Spark keeps a state store per shuffle partition, far too many for a row per collection and day.
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-MAX_COUNT_STORES = 8
+# Enough state stores for one row per collection and day, on a cluster of any size.
+N_COUNT_STORES = 8
 
 
 class CatalogUpsert(StreamJob):
@@ -64,25 +60,30 @@ class CatalogUpsert(StreamJob):
 class HarvestCompletion(StreamJob):
     """Announces each harvest once, as soon as its pages from 1 to a closing one have arrived.
 
-    Between batches it keeps a short row for each page of the unfinished harvests.
+    Spark's state stores keep a short row per page, and a batch sees only the harvests that it adds
+    a page to. Of these it announces the ones that are complete with its pages but not without.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         self.announced = BatchLog(spark, self.path("announced"), HARVESTS)
-        self.waiting = BatchLog(spark, self.path("waiting"), WAITING_PAGES)
 
     def writer(self, catalog_pages: DataFrame) -> DataStreamWriter:
-        return catalog_pages.writeStream.foreachBatch(self.announce)
+        # In a stream, the current time names the batch, and stays the same if that is repeated.
+        summaries = pages.page_summaries(pages.parse_pages(catalog_pages))
+        harvests = summarise(
+            with_columns(summaries, arrived_in="current_timestamp()"),
+            ["harvest_id"],
+            pages="collect_list(struct(page_no, fetched_at, n_entries, closing, arrived_in))",
+        )
+        touched = with_columns(harvests, this_batch="current_timestamp()")
+        return touched.writeStream.outputMode("update").foreachBatch(self.announce)
 
     def announce(self, batch: DataFrame, batch_id: int) -> None:
-        waiting = self.waiting.read(self.waiting.last_batch())
-        arrived = pages.page_summaries(pages.parse_pages(batch)).select(*waiting.columns)
-        known = waiting.union(arrived).distinct()
-        unfinished = known.join(self.announced.read(), "harvest_id", "left_anti").checkpoint()
-        self.announced.append(pages.complete_harvests(unfinished), batch_id)
-        left_over = unfinished.join(self.announced.read(batch_id), "harvest_id", "left_anti")
-        self.waiting.append(left_over, batch_id)
+        known = batch.selectExpr("harvest_id", "this_batch", "inline(pages)").checkpoint()
+        before = pages.complete_harvests(known.where("arrived_in != this_batch"))
+        completed = pages.complete_harvests(known).join(before, "harvest_id", "left_anti")
+        self.announced.append(completed, batch_id)
 
     def result(self) -> DataFrame:
         return self.announced.read()
@@ -91,7 +92,8 @@ class HarvestCompletion(StreamJob):
 class DailyHits(StreamJob):
     """Keeps running counts of granules and stragglers per collection and day, up to `last`.
 
-    There is no watermark, since a granule may be months late. The calendar bounds the state.
+    There is no watermark, since a granule may be months late. The calendar bounds the state,
+    so a `stream_session` with `N_COUNT_STORES` suits it.
     """
 
     def __init__(
@@ -106,20 +108,11 @@ class DailyHits(StreamJob):
         counts = freshness.daily_hits(granules, self.collections, self.last)
         return counts.writeStream.outputMode("complete").foreachBatch(self.store)
 
-    def start(self, *streams: DataFrame, **trigger: object) -> StreamingQuery:
-        """Start with few state stores. The query copies the session's setting as it starts."""
-        usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, min(int(usual), MAX_COUNT_STORES))
-        try:
-            return super().start(*streams, **trigger)
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
     def store(self, counts: DataFrame, batch_id: int) -> None:
-        if batch_id in self.versions.batches():
+        if batch_id <= self.versions.last_batch():
             # A repeated batch is stored already, but must be computed to advance the state.
             counts.write.format("noop").mode("append").save()
         self.versions.append(counts.repartition(1), batch_id)
 
     def result(self) -> DataFrame:
-        return self.versions.read(self.versions.last_batch())
+        return self.versions.read_last()

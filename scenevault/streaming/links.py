@@ -4,28 +4,31 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from scenevault import layout, schemas
-from scenevault.operators.frames import union_all, with_columns
+from scenevault.operators.frames import summarise, union_all, with_columns
 from scenevault.operators.items import parse_items
-from scenevault.operators.joins import lookup_join
-from scenevault.sources.documents import DocumentTable
 from scenevault.streaming.base import BatchLog, StreamJob
 
 # A refresh lists the current and the previous month again: two months at their longest.
 STRAGGLER_HORIZON_DAYS = 62
+STORES_PER_URL = 8
 
 FETCH_LIST = "url string, listed_day date"
-VERDICT = "last_modified timestamp, usable boolean, id string"
-PAIRS = f"{schemas.CACHED_LINKS}, {VERDICT}"
+PAIRS = f"{schemas.CACHED_LINKS}, last_modified timestamp, usable boolean, id string"
+
+# Spark's watermark starts at the epoch and would count an earlier day as late.
+WATERMARK_DAY = "greatest(listed_day, DATE '1970-01-02')"
 
 
 class LinkDedupe(StreamJob):
     """Appends each url to a fetch list, unless it was listed within the horizon before.
 
-    Urls beyond the horizon are forgotten, which bounds the state. Links must arrive in calendar
-    order of their months; `catch_up` fails if any came so late that it was passed over.
+    Urls beyond the horizon are forgotten, which bounds the state. A link that arrives from beyond
+    it cannot be checked any more and is appended all the same: fetching a document twice does no
+    harm, and never fetching it does.
     """
 
     def __init__(
@@ -33,30 +36,32 @@ class LinkDedupe(StreamJob):
     ) -> None:
         super().__init__(spark, location)
         self.horizon_days = horizon_days
+        self.fetch_list = BatchLog(spark, self.path("fetch_list"), FETCH_LIST)
+        self.newest = BatchLog(spark, self.path("newest_day"), "listed_day date")
 
     def writer(self, links: DataFrame) -> DataStreamWriter:
         dated = links.selectExpr("url", f"{layout.listed_day_sql()} AS listed_day")
-        # Spark's watermark starts at the epoch and would count an earlier day as late.
-        listed_at = "timestamp(greatest(listed_day, DATE '1970-01-02'))"
         thinned = dated.where("listed_day IS NOT NULL").mapInArrow(_drop_copies, FETCH_LIST)
-        return (
-            with_columns(thinned, listed_at=listed_at)
+        firsts = (
+            with_columns(thinned, listed_at=f"timestamp({WATERMARK_DAY})")
             .withWatermark("listed_at", f"{self.horizon_days} days")
             .dropDuplicatesWithinWatermark(["url"])
-            .drop("listed_at")
-            .writeStream.format("parquet")
-            .option("path", self.path("fetch_list"))
+            .selectExpr("url", "listed_day", "true AS is_first")
         )
-
-    def catch_up(self, links: DataFrame) -> StreamingQuery:
-        query = super().catch_up(links)
-        operators = (state for batch in query.recentProgress for state in batch.stateOperators)
-        if n_late := sum(state.numRowsDroppedByWatermark for state in operators):
-            raise RuntimeError(f"{n_late} links arrived beyond the horizon; backfill their months")
-        return query
+        return union_all([firsts, thinned]).writeStream.foreachBatch(self.emit)
+
+    def emit(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the links that Spark found new, and those too late for it to look at."""
+        rows, newest = batch.checkpoint(), self.newest.read_last()
+        (newest_day,) = newest.first() or (None,)
+        age = F.datediff(F.lit(newest_day).cast("date"), F.expr(WATERMARK_DAY))
+        due = rows.where(F.col("is_first") | (age >= self.horizon_days))
+        self.fetch_list.append(summarise(due, ["url"], listed_day="max(listed_day)"), batch_id)
+        days = newest.union(rows.select("listed_day"))
+        self.newest.append(summarise(days, [], listed_day="max(listed_day)"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(FETCH_LIST).parquet(self.path("fetch_list"))
+        return self.fetch_list.read()
 
 
 def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,29 +73,26 @@ def _drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LinkDocumentJoin(StreamJob):
     """Pairs links with their documents, whichever arrives first and however long before.
 
-    No watermark could ever trim such a join, and a state store would keep every link of a hot
-    url in one partition. So the state is two Parquet tables instead: a short verdict on each
-    document, and the links that still wait for theirs.
+    Links and a short verdict on each document wait in Spark's state stores, where a batch looks up
+    only its own urls. The links of one url are dealt over `stores_per_url` stores, each of which
+    gets the verdict, so that a hot url does not fill a single one. That number must not change
+    once the job has run.
     """
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(
+        self, spark: SparkSession, location: str, stores_per_url: int = STORES_PER_URL
+    ) -> None:
         super().__init__(spark, location)
-        self.verdicts = BatchLog(spark, self.path("documents"), f"url string, {VERDICT}")
-        self.links = BatchLog(spark, self.path("links"), f"{PAIRS}, paired boolean")
+        self.stores_per_url = stores_per_url
 
     def writer(self, links: DataFrame, documents: DataFrame) -> DataStreamWriter:
-        judged = parse_items(documents, ["id"]).drop("body")
-        return union_all([links, judged]).writeStream.foreachBatch(self.pair)
-
-    def pair(self, batch: DataFrame, batch_id: int) -> None:
-        link = ["link_id", "path", "url"]
-        arrived = batch.checkpoint()
-        self.verdicts.append(arrived.where("link_id IS NULL").drop("link_id", "path"), batch_id)
-        waiting = self.links.read(self.links.last_batch()).where("NOT paired")
-        links = union_all([waiting, arrived.where("link_id IS NOT NULL")]).select(*link)
-        verdicts = DocumentTable(self.verdicts.read()).behind(links)
-        joined = lookup_join(links, verdicts, ["url"], "left")
-        self.links.append(with_columns(joined, paired="usable IS NOT NULL"), batch_id, ["paired"])
+        dealt = with_columns(links, salt=f"pmod(hash(link_id), {self.stores_per_url})")
+        verdicts = with_columns(
+            parse_items(documents, ["id"]).drop("body"),
+            salt=f"explode(sequence(0, {self.stores_per_url - 1}))",
+        )
+        pairs = dealt.join(verdicts, ["url", "salt"]).drop("salt")
+        return pairs.writeStream.format("parquet").option("path", self.path("pairs"))
 
     def result(self) -> DataFrame:
-        return self.links.read().where("paired").drop("paired")
+        return self.spark.read.schema(PAIRS).parquet(self.path("pairs"))

@@ -37,6 +37,8 @@ def many_tasks(spark: SparkSession) -> Iterator[None]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

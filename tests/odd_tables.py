@@ -97,6 +97,7 @@ def write_all(folder: Path) -> None:
         "table_snapshots": (schemas.TABLE_SNAPSHOTS, table_snapshots(rng)),
         "run_requests": (schemas.RUN_REQUESTS, run_requests(rng)),
         "search_requests": (schemas.SEARCH_REQUESTS, search_requests(rng)),
+        "document_replies": (schemas.DOCUMENT_REPLIES, document_replies(rng)),
     }
     for name, (schema, records) in tables.items():
         rng.shuffle(records)
@@ -298,6 +299,17 @@ def item_documents(rng: random.Random) -> list[dict]:
     ]
 
 
+def document_replies(rng: random.Random) -> list[dict]:
+    settled = [[200], [429, 200], [None, 503, 200], [200, 500], [404, 200], [500, 410], []]
+    blocked = [[503, 503, 503, 200], [None], [429, 403, 200]]
+    return [
+        {"url": url, "attempt": attempt, "http_status": status}
+        for name in NAMES
+        for url in addresses(name)
+        for attempt, status in [*enumerate(rng.choice(settled * 12 + blocked), 1)] * 2
+    ]
+
+
 def scene_shape(rng: random.Random) -> tuple[dict | None, bytes | None]:
     """Give a box and a footprint, mostly near one place so that boxes nearly coincide."""
     west = rng.choice([-88, -88, -88, -85, -91, 179, -180]) + rng.choice([0, 0, 0.0625, 0.125])

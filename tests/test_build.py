@@ -1,8 +1,6 @@
 """Building months, and the workflows around that."""
 
-import json
 from datetime import date
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,16 +8,16 @@ import pytest
 from scenevault import layout, schemas
 from scenevault.jobs import workflows
 from scenevault.jobs.build import MonthError, build_months, raise_failures
-from scenevault.jobs.publish import read_published
+from scenevault.jobs.publish import publish_collections, read_published
 from scenevault.jobs.workflows import Workflow, write_and_publish
 from scenevault.model import Month
-from scenevault.operators.items import with_item_json
+from scenevault.operators.requests import check_monthly
 from scenevault.sources.archive import Archive
 from scenevault.sources.catalog import CatalogTable
 from scenevault.sources.documents import DocumentTable
 from scenevault.sources.link_files import LinkCache, LinkTable
-from scenevault.sources.storage import Folder
-from tests.builders import A, at, document, frame, granule, rectangle, scene, url_of
+from scenevault.sources.store_tables import StoreTables
+from tests.builders import A, at, document, frame, granule, scene, url_of
 from tests.compare import rows
 
 MAY, JUNE = Month(A.collection_id, 2025, 5), Month(A.collection_id, 2025, 6)
@@ -53,41 +51,43 @@ def data_files(root, below: str = "") -> dict:
     return {file: file.stat().st_mtime_ns for file in found if below in str(file)}
 
 
-def test_curve_order_reaches_the_files_and_ties_keep_listing_order(spark, tmp_path, many_tasks):
+def test_curve_order_reaches_the_files_and_ties_keep_listing_order(spark, tmp_path):
     listed = [f"S.T{tile}.{99 - n}" for n in range(30) for tile in reversed(TILES)]
     links = link_table(spark, may=listed)
-    build_months([MAY], links, documents(spark, *listed), Archive(spark, tmp_path))
+    archive = Archive(spark, tmp_path, rows_per_file=50)
+    build_months([MAY], links, documents(spark, *listed), archive)
     files = sorted(tmp_path.glob("v2/OPTA30_2.0/year=2025/month=5/*.parquet"))
     stored = [name for file in files for name in pq.ParquetFile(file).read()["id"].to_pylist()]
     assert len(files) > 1
     assert stored == [f"S.T{tile}.{99 - n}" for tile in TILES for n in range(30)]
 
 
-def test_an_item_survives_the_archive_whole(spark, tmp_path):
-    item = {
-        "type": "Feature",
-        "stac_version": "1.1.0",
-        "stac_extensions": ["https://schemas.example/eo.json"],
-        "id": "a",
-        "collection": "wrong",
-        "bbox": [1.5, 2, 3, 4],
-        "geometry": {"type": "Polygon", "coordinates": [rectangle(1.5, 2, 3, 4)]},
-        "properties": {
-            "datetime": "2025-05-02T10:00:00.123456Z",
-            "eo:cloud_cover": 7.5,
-            "proj:shape": [3660, 3660],
-            "processing:software": {"Atmospheric Correction": "x", "Cloud Masking": "y"},
-            "instruments": ["imager"],
-            "description": "é",
-        },
-        "assets": {"B1": {"href": "b1", "roles": ["data"]}, "preview": {"href": "p"}},
-        "links": [{"rel": "self", "href": "h", "type": "application/json"}],
-    }
-    table = frame(spark, [document("a") | {"body": json.dumps(item)}], schemas.ITEM_DOCUMENTS)
-    archive = Archive(spark, tmp_path)
-    build_months([MAY], link_table(spark, may=["a"]), DocumentTable(table), archive)
-    exported = with_item_json(archive.read()).first().item_json
-    assert json.loads(exported) == item | {"collection": A.collection_id}
+def test_no_document_is_checkpointed(spark, tmp_path, monkeypatch):
+    frame_type, columns = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+
+    def record(rows):
+        columns.extend(rows.columns)
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame_type, "checkpoint", record)
+    links = link_table(spark, may=["a"])
+    build_months([MAY], links, documents(spark, "a"), Archive(spark, tmp_path))
+    assert "url" in columns and not {"body", "document", "geometry"} & set(columns)
+
+
+def test_the_request_check_skips_what_the_build_skips(spark, tmp_path):
+    run = workflow(spark, tmp_path, a="2025-05-02")
+    run.backfill([A], MAY.start, JUNE.start)
+    calls = [
+        {"request_id": m.month, "entry_point": "write_month", "yearmonth": str(m.start)}
+        | {"short_name": "OPTA30"}
+        for m in (MAY, JUNE)
+    ]
+    listing = StoreTables(run.cache, run.archive).store_objects
+    checked = check_monthly(frame(spark, calls, schemas.RUN_REQUESTS), [A], listing)
+    assert rows(checked, "request_id", "action") == [(5, "skip"), (6, "run")]
+    assert run.archive.finished_months(A.collection_id) == {MAY}
 
 
 def test_failed_links_are_reported_and_an_empty_month_writes_nothing(spark, tmp_path):
@@ -106,7 +106,7 @@ def test_failed_links_are_reported_and_an_empty_month_writes_nothing(spark, tmp_
 def test_documents_are_thinned_out_where_that_pays(spark, limit, n_wanted, n_given):
     names = [f"s{number}" for number in range(10)]
     source = DocumentTable(documents(spark, *names).table, max_broadcast_links=limit)
-    given = rows(source.behind(link_table(spark, may=names[:n_wanted]).links()), "url")
+    given = rows(source.behind(link_table(spark, may=names[:n_wanted]).links(), n_wanted), "url")
     assert given == [(url_of(name),) for name in names[:n_given]]
 
 
@@ -122,19 +122,13 @@ def test_a_rerun_replaces_only_its_months(spark, tmp_path):
     assert data_files(tmp_path, "month=6") == june_files
 
 
-@pytest.mark.parametrize("has_folders", [True, False])
-def test_a_replaced_month_is_kept_and_no_draft_is_left(spark, tmp_path, monkeypatch, has_folders):
-    def make_parent(folder, path):
-        Path(path).parent.mkdir(parents=True, exist_ok=True)
-
-    monkeypatch.setattr(Folder, "has_folders", has_folders)
-    monkeypatch.setattr(Folder, "_make_parent", make_parent)
+def test_a_replaced_month_is_kept_and_no_draft_is_left(spark, tmp_path):
     archive = Archive(spark, tmp_path)
     for name in ("old", "new"):
         archive.replace_months(frame(spark, [scene(name, None)], schemas.ARCHIVE_SCENES))
-    (kept,) = (tmp_path / "replaced").iterdir()
+    publish_collections(archive)
     assert rows(archive.read(), "id") == [("new",)]
-    assert rows(Archive(spark, kept).read(), "id") == [("old",)]
+    assert rows(spark.read.parquet(f"{tmp_path}/replaced/*/v2/*/*/*"), "id") == [("old",)]
     assert archive.finished_months(A.collection_id) == {MAY}
     assert not list((tmp_path / "_staging").iterdir())
 
@@ -185,7 +179,7 @@ def test_a_failed_publication_fails_the_run_and_a_restart_repairs_it(spark, tmp_
         run.run_month([A], run_time=at("2025-06-06"))
     (result,) = run.run_month([A], run_time=at("2025-05-30"), month_offset=0)
     assert (result.month, result.outcome, result.days_cached) == (MAY, "skipped", 0)
-    assert result.snapshot.endswith("v2/OPTA30_2.0/table/latest.json")
+    assert result.snapshot.endswith("v2/OPTA30_2.0/iceberg/metadata/latest.metadata.json")
     assert rows(read_published(run.archive), "id") == [("a",)]
 
 

@@ -27,7 +27,9 @@ def test_cache_write_publish_and_read(run, sample_dir, tmp_path):
     assert (status, month["n_written"] + month["n_failed"]) == (0, sum(d["links"] for d in days))
 
     assert run("publish", "OPTA30", "2025-06") == (2, [])
-    assert run("publish", "OPTA30", "2025-05")[1][0]["rows"] == month["n_written"] > 0
+    _, (published,) = run("publish", "OPTA30", "2025-05")
+    assert published["rows"] == month["n_written"] > 0
+    assert published["iceberg_metadata"].endswith("/iceberg/metadata/latest.metadata.json")
     assert run("sql", "SELECT count(*) AS n FROM scenes") == (0, [{"n": month["n_written"]}])
 
     _, items = run("search", "--range", "2025-05-01/2025-05-05", "--box", "-180", "0", "180", "90")

@@ -8,8 +8,9 @@ from itertools import pairwise, product
 
 import pytest
 
-from scenevault.functions import curve, json_values, tiles
+from scenevault.functions import curve, json_values, tiles, times
 from scenevault.functions.sql import literal
+from scenevault.model import parse_instant
 from scenevault.operators.frames import computed_once, local_table
 from scenevault.operators.spatial_order import locate_tiles
 from tests.compare import rows
@@ -93,7 +94,11 @@ def test_only_exactly_one_json_object_is_parsed(spark):
     # Corrupted on purpose.
     bad = ['{"a":"x"} y', '{"a":"x"}{}', '{"a":"x"},{}', '{"a":"x"}]}', '[{"a":"x"}]', "{'a':'x'}"]
     bad += ['{"a":"x",}', '{"b":NaN,"a":"x"}', '{"b":[01],"a":"x"}', '{"a":"x"', "null", '""', ""]
+    bad += ['{"a":"x"},null]} junk', '{"a":"y"}],"pair":[{"a":"x"}', '{"a":"x"},null],"b":[1']
+    bad += ['{"a":"x"}] junk', '{"a":"x"},{"a":"x"}']
     bodies = local_table(spark, [(body,) for body in good + bad], "body string")
+    as_variants = rows(bodies, "body", f"{json_values.read_variant('body')} IS NOT NULL")
+    assert sorted(body for body, is_object in as_variants if is_object) == sorted(good)
     item = json_values.read_object("body", {"a": json_values.TEXT})
     found = rows(bodies, "body", f"{item} IS NOT NULL", f"{item}.a")
     assert set(found) == {(b, True, "x") for b in good} | {(b, False, None) for b in bad}
@@ -146,6 +151,17 @@ def test_randomly_damaged_bodies_are_judged_as_python_judges_them(spark):
     read = computed_once(table, "item", json_values.read_object("body", shape))
     found = rows(read, "at", "body", "item IS NOT NULL", "item.id")
     assert [row[1:] for row in found] == [(body, *expected(body)) for body in bodies]
+    as_variants = rows(table, "at", f"{json_values.read_variant('body')} IS NOT NULL")
+    assert as_variants == [(row[0], row[2]) for row in found]
+
+
+def test_every_zone_offset_is_read_as_python_reads_it(spark):
+    zones = ["", "Z", "+18:00", "+18:01", "+19:00", "-19:30", "-23:59", "-00:30"]
+    texts = [f"2025-05-01T03:04:05.25{zone}" for zone in zones]
+    unreadable = ["2025-05-01T00:00:00+24:00", "2025-02-30T00:00:00+19:00", "x+19:00", None]
+    table = local_table(spark, enumerate(texts + unreadable), "at int, text string")
+    expected = [*map(parse_instant, texts), *[None] * len(unreadable)]
+    assert rows(table, "at", times.instant("text")) == list(enumerate(expected))
 
 
 @pytest.mark.parametrize("value", ["it's \\ ${spark.master} é", -7, 1e-7, date(2025, 5, 1)])

@@ -7,6 +7,7 @@ import pytest
 
 from scenevault import schemas
 from scenevault.jobs import ingest, maintain
+from scenevault.jobs.export import export_months
 from scenevault.jobs.search import export_items, search_archive
 from scenevault.operators import quality
 from scenevault.sources import geoparquet
@@ -47,7 +48,7 @@ def test_recluster_fails_if_the_order_is_lost(spark, archive, monkeypatch):
     replace_months = Archive.replace_months
 
     def by_id(self, placed, months=None, order=(), unstored=()):
-        replace_months(self, placed, months, ["id"], unstored)
+        return replace_months(self, placed, months, ["id"], unstored)
 
     monkeypatch.setattr(Archive, "replace_months", by_id)
     scenes = scenes_of(spark, scene("S.T15TVM.1", None), scene("S.T21JXN.1", None))
@@ -136,11 +137,15 @@ def test_geoparquet_files_carry_their_metadata_and_order(spark, archive, tmp_pat
         for n, month in enumerate([5, 5, 5, 6])
     ]
     ordered = maintain.recluster(scenes_of(spark, *records), archive)
-    geoparquet.export_months(ordered, Archive(spark, tmp_path / "out"), rows_per_file=2)
+    destination = Archive(spark, tmp_path / "out", rows_per_file=2)
+    export_months(ordered, destination)
+    assert len(destination.finished_months("OPTA30_2.0")) == 2
+    with pytest.raises(FileExistsError):
+        export_months(ordered, destination)
     files = {f.name: pq.ParquetFile(f) for f in sorted((tmp_path / "out").rglob("*.parquet"))}
     assert {name: file.read()["id"].to_pylist() for name, file in files.items()} == {
-        "OPTA30_2.0-2025-5-00001.parquet": ["s0", "s1"],
-        "OPTA30_2.0-2025-5-00002.parquet": ["s2"],
+        "OPTA30_2.0-2025-5.parquet": ["s0", "s1"],
+        "OPTA30_2.0-2025-5_00002.parquet": ["s2"],
         "OPTA30_2.0-2025-6.parquet": ["s3"],
     }
     first = next(iter(files.values()))

@@ -34,7 +34,8 @@ def test_collection_and_time_reach_the_catalogue_scan(plan_of):
     [documents.failed_links, documents.item_geometry_encode, catalog.catalog_paging_audit],
 )
 def test_one_step_parses_the_bodies(plan_of, run):
-    assert sum("from_json" in line for line in plan_of(run).splitlines()) == 1
+    steps = plan_of(run).splitlines()
+    assert sum("from_json" in step and "body#" in step for step in steps) == 1
 
 
 @pytest.mark.parametrize(

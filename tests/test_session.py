@@ -1,5 +1,6 @@
 """The shared folder, and files that appear whole or not at all."""
 
+import pickle
 from types import SimpleNamespace
 
 import pytest
@@ -35,3 +36,27 @@ def test_an_interrupted_write_keeps_the_old_file_and_leaves_nothing(tmp_path):
         raise KeyboardInterrupt
     assert [file.path for file in folder.files()] == ["a/b.json"]
     assert folder.read("a/b.json") == b"old"
+
+
+def test_folders_reach_s3_by_the_settings_that_spark_uses(spark):
+    # The endpoints and keys are made up for the test, and nothing is contacted.
+    settings = {
+        "fs.s3a.endpoint": "other.example",
+        "fs.s3a.bucket.scenes.endpoint": "store.example:9000",
+        "fs.s3a.endpoint.region": "eu-north-1",
+        "fs.s3a.access.key": "id",
+        "fs.s3a.secret.key": "key",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.connection.ssl.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        in_a_task = pickle.loads(pickle.dumps(Folder("s3a://scenes/archive")))
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    _, (options,) = in_a_task._files.__reduce__()
+    expected = {"endpoint_override": "store.example:9000", "region": "eu-north-1", "scheme": "http"}
+    expected |= {"access_key": "id", "secret_key": "key", "force_virtual_addressing": False}
+    assert {name: options[name] for name in expected} == expected

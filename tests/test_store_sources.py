@@ -43,7 +43,7 @@ def test_a_live_store_is_audited(spark, tmp_path):
         Folder(str(tmp_path)).write(layout.day_file(key, date(2024, 8, day)), b'["x"]')
     for month in (5, 6):
         archive.replace_months(frame(spark, [scene("a", None, month)], schemas.ARCHIVE_SCENES))
-        latest = publish_collection(archive, key, portable=False)
+        latest = publish_collection(archive, key)
     snapshots.write_snapshot(archive, key, archive.data_files(key), latest)
 
     assert store.cached_links.count() == 19
@@ -51,6 +51,7 @@ def test_a_live_store_is_audited(spark, tmp_path):
     history = inventory.history(store.table_snapshots, store.archive_scenes)
     assert rows(history, "version_no", "n_added", "n_rows") == [(1, 1, 1), (2, 1, 2)]
 
+    (tmp_path / archive.path(key) / latest.files[0].path).unlink()
     archive.replace_months(frame(spark, [scene("b", None)], schemas.ARCHIVE_SCENES))
     problems = audit_store(store, month_spine(spark, [A], A.origin_date))
     assert rows(problems, "regexp_extract(path, '(month=.|..[.]json)')", "problem") == [

@@ -10,17 +10,13 @@ from pyspark.errors import StreamingQueryException
 from scenevault import schemas
 from scenevault.sources.archive import Archive
 from scenevault.sources.documents import DocumentTable
+from scenevault.sources.storage import Folder
 from scenevault.streaming import archive_refresh
-from scenevault.streaming.base import BatchLog
-from scenevault.streaming.catalog import (
-    SHUFFLE_PARTITIONS,
-    CatalogUpsert,
-    DailyHits,
-    HarvestCompletion,
-)
+from scenevault.streaming.base import SHUFFLE_PARTITIONS, BatchLog, stream_session
+from scenevault.streaming.catalog import CatalogUpsert, DailyHits, HarvestCompletion
 from scenevault.streaming.links import LinkDedupe, LinkDocumentJoin
 from scenevault.streaming.replay import read_inbox
-from tests.builders import A, arrow_table, at, document, entry, frame, granule, page, url_of
+from tests.builders import A, arrow_table, at, document, entry, frame, granule, page, scene, url_of
 from tests.compare import rows
 
 
@@ -28,13 +24,13 @@ from tests.compare import rows
 def inbox(spark, tmp_path):
     """Open an inbox; calling it drops records there and gives the stream over it."""
 
-    def open_inbox(schema: str):
+    def open_inbox(schema: str, session=spark, max_files=None):
         folder = tmp_path / uuid.uuid4().hex
         folder.mkdir()
 
         def deliver(*records: dict):
             pq.write_table(arrow_table(list(records), schema), folder / f"{uuid.uuid4()}.parquet")
-            return read_inbox(spark, str(folder), schema)
+            return read_inbox(session, str(folder), schema, max_files)
 
         return deliver
 
@@ -69,7 +65,7 @@ def test_an_older_revision_never_replaces_a_newer_one(spark, tmp_path, inbox, st
     stop_after_storing(job, deliver(page(1, 1, [newest]), page(1, 2, [], http_status=500)))
     job.catch_up(deliver(page(2, 1, [oldest, entry("b")])))
     job.catch_up(deliver(page(3, 1, [oldest, entry("b")])))
-    assert list(job.compacted.batches()) == [1]
+    assert job.compacted.last_batch() == 1
     assert rows(job.result(), "title", "harvest_id", "cloud_cover") == [
         ("a", 1, None),
         ("b", 3, None),
@@ -77,12 +73,12 @@ def test_an_older_revision_never_replaces_a_newer_one(spark, tmp_path, inbox, st
     assert rows(job.quarantine.read(), "page_no", "problem") == [(2, "http_error")]
 
 
-def test_a_harvest_is_announced_once_when_its_last_gap_closes(spark, tmp_path, inbox):
+def test_a_harvest_is_announced_once_when_it_is_whole(spark, tmp_path, inbox, stop_after_storing):
     deliver, job = inbox(schemas.CATALOG_PAGES), HarvestCompletion(spark, tmp_path / "job")
     first, second = page(1, 1, [entry("a")]), page(1, 2, [entry("b"), entry("c")])
     job.catch_up(deliver(page(1, 3, [], closing=True), first, first, page(2, 2, [], closing=True)))
     assert rows(job.result()) == []
-    job.catch_up(deliver(second, first))
+    stop_after_storing(job, deliver(second, first))
     job.catch_up(deliver(second, page(1, 4, [entry("d")], closing=True)))
     assert rows(job.result()) == [(1, 3, 3, at("2025-06-01T00:03:00"))]
 
@@ -98,16 +94,36 @@ def test_a_repeated_batch_is_counted_once(spark, tmp_path, inbox, stop_after_sto
     ]
 
 
-def test_daily_counts_use_few_state_stores_on_a_large_cluster(spark, tmp_path, inbox):
+def test_a_stream_chooses_its_state_stores_without_touching_other_jobs(spark, tmp_path, inbox):
     job = DailyHits(spark, tmp_path / "job", [A], date(2025, 8, 31))
     usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, 300)
-    try:
-        query = job.catch_up(inbox(schemas.GRANULES)(granule("a", "2025-01-05")))
-        assert spark.conf.get(SHUFFLE_PARTITIONS) == "300"
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
-    assert query.lastProgress.stateOperators[0].numShufflePartitions == 8
+    deliver = inbox(schemas.GRANULES, stream_session(spark, n_state_stores=2))
+    assert spark.conf.get(SHUFFLE_PARTITIONS) == usual != "2"
+    query = job.catch_up(deliver(granule("a", "2025-01-05")))
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
+
+
+def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, inbox, monkeypatch):
+    session, n_batches = stream_session(spark, n_state_stores=1), 6
+    pages, links, documents = (
+        inbox(schema, session, max_files=1)
+        for schema in (schemas.CATALOG_PAGES, schemas.CACHED_LINKS, schemas.ITEM_DOCUMENTS)
+    )
+    for n in range(n_batches):
+        harvests = pages(page(n, 1, [], closing=True), page(100 + n, 2, []))
+        listed = links(link(n, "x", f"s{n}"), link(100 + n, "x", "lost"))
+        fetched = documents(document(f"s{n}"))
+    monkeypatch.delattr(Folder, "_list")
+    jobs = {
+        HarvestCompletion(spark, tmp_path / "harvests"): [harvests],
+        LinkDocumentJoin(spark, tmp_path / "pairs"): [listed, fetched],
+    }
+    for job, streams in jobs.items():
+        with monkeypatch.context() as patch:
+            patch.delattr(BatchLog, "read")
+            batches = job.catch_up(*streams).recentProgress
+        work = {(b.numInputRows, *(s.numRowsUpdated for s in b.stateOperators)) for b in batches}
+        assert (len(batches), len(work), job.result().count()) == (n_batches, 1, n_batches)
 
 
 def test_urls_are_remembered_within_the_horizon_and_then_forgotten(spark, tmp_path, inbox):
@@ -120,8 +136,11 @@ def test_urls_are_remembered_within_the_horizon_and_then_forgotten(spark, tmp_pa
         (url_of("a"), date(2025, 8, 1)),
         (url_of("b"), date(2025, 7, 1)),
     ]
-    with pytest.raises(RuntimeError, match="beyond the horizon"):
-        job.catch_up(deliver(link(6, "2024-01-01", "far too late")))
+    late = {"far too late": "2024-01-01", "at the horizon": "2025-05-31", "within": "2025-06-01"}
+    job.catch_up(deliver(*(link(6, day, name) for name, day in [*late.items()] * 2)))
+    assert [row for row in rows(job.result()) if row[0] in map(url_of, late)] == sorted(
+        (url_of(name), date.fromisoformat(day)) for name, day in late.items()
+    )
 
 
 def test_links_and_documents_pair_up_in_either_order(spark, tmp_path, inbox):
@@ -155,3 +174,17 @@ def test_a_refresh_touches_only_its_months_and_survives_a_stop(spark, tmp_path,
     job.catch_up(deliver())
     assert rows(job.result(), "id", "file_month") == [("a", 6), ("b", 5), ("c", 5)]
     assert june_files < set(archive.data_files(A.collection_id))
+
+
+def test_a_streamed_page_removes_nothing_from_a_backfilled_month(spark, tmp_path, inbox):
+    archive = Archive(spark, tmp_path / "store")
+    stored = [scene(name, None, platform="backfilled") for name in "ab"]
+    archive.replace_months(frame(spark, stored, schemas.ARCHIVE_SCENES))
+    documents = DocumentTable(frame(spark, list(map(document, "bc")), schemas.ITEM_DOCUMENTS))
+    job = archive_refresh.ArchiveRefresh(spark, tmp_path / "job", [A], documents, archive)
+    job.catch_up(inbox(schemas.CATALOG_PAGES)(page(1, 1, [entry("b"), entry("c")])))
+    assert rows(job.result(), "id", "platform") == [
+        ("a", "backfilled"),
+        ("b", "backfilled"),
+        ("c", None),
+    ]
