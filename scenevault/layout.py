@@ -1,12 +1,12 @@
 """Where things lie in a store, as Python strings for jobs and as SQL expressions for tables.
 
-links/<collection_id>/<yyyy>/<mm>/<yyyy-mm-dd>.json     one JSON array of urls per day
-<version>/<collection_id>/year=<y>/month=<m>/*.parquet  the archive, month unpadded
+links/<collection_id>/<yyyy>/<mm>/<yyyy-mm-dd>.json       one JSON array of urls per day
+<version>/<collection_id>/year=<y>/month=<m>/*.parquet    the archive, month unpadded
 <version>/<collection_id>/year=<y>/month=<m>/_month.json  which of these files are current
-<version>/<collection_id>/table/                        snapshots
-<version>/<collection_id>/iceberg/                      their Iceberg form, and the latest pointer
-replaced/<run>/                                         files that a publication has retired
-reports/                                                rows and links that jobs set aside
+<version>/<collection_id>/table/                          snapshots
+<version>/<collection_id>/iceberg/                        their Iceberg form, and the pointer
+replaced/<run>/                                           files that a publication has retired
+reports/                                                  rows and links that jobs set aside
 """
 
 import uuid

@@ -12,13 +12,14 @@ In frames, a month's folder is named by the columns `collection_id`, `file_year`
 import json
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import UTC, datetime, timedelta
 from typing import NamedTuple, Self
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -43,6 +44,7 @@ from scenevault.operators.ordering import number_runs
 from scenevault.operators.whole_items import archive_columns, in_stored_form
 from scenevault.session import concurrently
 from scenevault.sources import geoparquet, storage
+from scenevault.sources.batches import for_each_partition
 
 ROWS_PER_FILE = 1_000_000
 
@@ -312,14 +314,15 @@ class Archive:
     def retire(self, collection_id: str, paths: Sequence[str]) -> None:
         """Move files that nothing names any more to `replaced/`, out of plain folder scans."""
         store, kept = storage.Folder(self.root), f"{layout.REPLACED_ROOT}/{layout.new_run_name()}"
-        places = [f"{self.path(collection_id)}/{path}" for path in paths]
+        places = [(f"{self.path(collection_id)}/{path}",) for path in paths]
 
-        def move(place: str) -> None:
-            with suppress(FileNotFoundError):
-                store.move(place, f"{kept}/{place}")
+        def move(batches: Iterator[pa.RecordBatch]) -> None:
+            for place in (place for batch in batches for place in batch["place"].to_pylist()):
+                with suppress(FileNotFoundError):
+                    store.move(place, f"{kept}/{place}")
 
-        with ThreadPoolExecutor(storage.MAX_CONCURRENT_MOVES) as pool:
-            list(pool.map(move, places))
+        if places:
+            for_each_partition(local_table(self.spark, places, "place string"), move)
 
     def _commit(
         self, written: Mapping[Month, list[DataFile]], schema: T.StructType, run: str
