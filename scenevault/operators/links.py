@@ -65,6 +65,18 @@ def failed_links(links: DataFrame, documents: DataFrame) -> DataFrame:
     return failed.fillna({"reason": NOT_FOUND}).select(*links.columns, "reason")
 
 
+def download_outcomes(links: DataFrame, answers: DataFrame, documents: DataFrame) -> DataFrame:
+    """Tell how each link fared, from its url's final `status` and `n_requests`, and its body."""
+    verdicts = parse_items(documents, []).selectExpr(
+        "url", f"coalesce({BODY_PROBLEM}, 'fetched') AS of_body"
+    )
+    by_url = lookup_join(answers, verdicts, ["url"], "left")
+    outcome = f"IF(status IS NULL, '{NOT_FOUND}', coalesce({STATUS_PROBLEM}, of_body, 'empty'))"
+    return lookup_join(links, by_url, ["url"], "left").selectExpr(
+        "link_id", "url", "status", "coalesce(n_requests, 0) AS n_requests", f"{outcome} AS outcome"
+    )
+
+
 def fetch_outcomes(links: DataFrame, documents: DataFrame) -> DataFrame:
     """Count per month the links that a build would write, lose, or file under a new label."""
     labels = with_columns(usable_items(documents, ["collection"]), usable="true")

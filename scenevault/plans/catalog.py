@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scenevault.functions import numbers
 from scenevault.jobs import ingest
 from scenevault.model import TimeRange
-from scenevault.operators import freshness, granules, pages
+from scenevault.operators import freshness, granules, pages, replies
 from scenevault.operators.frames import spread
 from scenevault.plans.parameters import COLLECTION_B, SEARCH_BOX, SEARCH_RANGE
 from scenevault.session import scratch_folder
@@ -42,6 +42,12 @@ def catalog_paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def logged_harvest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow tokens and retries through the catalogue's logged answers, and audit each query."""
+    logged = Tables(spark, data_dir).catalog_replies
+    return replies.final_harvests(spread(logged, *replies.QUERY_KEY, "token"))
+
+
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge harvested entries into the granule table; the newest revision wins."""
     merged = ingest.upsert_catalog(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scenevault.functions import times
 from scenevault.jobs.ingest import ingest_documents
 from scenevault.jobs.search import export_items
-from scenevault.operators import items, links
+from scenevault.operators import items, links, replies
 from scenevault.operators.frames import spread
 from scenevault.session import scratch_folder
 from scenevault.sources.tables import Tables
@@ -68,5 +68,12 @@ def fetch_outcome_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.withColumnsRenamed(CALENDAR_NAMES)
 
 
+def logged_download_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from the log of the stores' answers how the download of every cached link ended."""
+    tables = Tables(spark, data_dir)
+    answers = replies.final_answers(tables.document_replies)
+    return links.download_outcomes(tables.cached_links, answers, _documents(spark, data_dir))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(Tables(spark, data_dir).item_documents, "url")

@@ -20,6 +20,11 @@ CATALOG_PAGES = """
     fetched_at timestamp, http_status int, hits int, search_after string, body string
 """
 
+CATALOG_REPLIES = """
+    region_id bigint, collection_concept_id string, query_day date, attempt int, token string,
+    http_status int, hits int, search_after string, body string
+"""
+
 STORE_OBJECTS = "path string, last_modified timestamp, e_tag string"
 
 CACHED_LINKS = "link_id bigint, path string, url string"

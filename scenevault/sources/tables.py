@@ -33,6 +33,11 @@ class Tables:
         """Raw answers of the catalogue. A harvest is one paged query for a collection and day."""
         return self._scan("catalog_pages", schemas.CATALOG_PAGES)
 
+    @property
+    def catalog_replies(self) -> DataFrame:
+        """What the catalogue service answered, one row per request."""
+        return self._scan("catalog_replies", schemas.CATALOG_REPLIES)
+
     @property
     def store_objects(self) -> DataFrame:
         """A listing of the store that holds link cache and archive."""

@@ -98,6 +98,7 @@ def write_all(folder: Path) -> None:
         "run_requests": (schemas.RUN_REQUESTS, run_requests(rng)),
         "search_requests": (schemas.SEARCH_REQUESTS, search_requests(rng)),
         "document_replies": (schemas.DOCUMENT_REPLIES, document_replies(rng)),
+        "catalog_replies": (schemas.CATALOG_REPLIES, catalog_replies(rng)),
     }
     for name, (schema, records) in tables.items():
         rng.shuffle(records)
@@ -198,6 +199,27 @@ def catalog_pages(rng: random.Random) -> list[dict]:
     return records
 
 
+def catalog_replies(rng: random.Random) -> list[dict]:
+    """Tokens lead anywhere: to the end, in circles, and to replies that are missing."""
+    query = {"collection_concept_id": A.concept_id, "query_day": date(2025, 5, 1)}
+    good = json.dumps({"feed": {"entry": [{}]}})
+    records = [
+        query
+        | {"region_id": region_id, "attempt": attempt, "token": token}
+        | {
+            "http_status": rng.choice([200] * 9 + [503]),
+            "hits": rng.choice([None, 1, 2]),
+            "search_after": rng.choice([None, "", "a", "a", "b", "b", "lost"]),
+            "body": rng.choice([good] * 8 + [good[:-1], None]),
+        }
+        for region_id in range(80)
+        for attempt in range(1, 5)
+        for token in ("", "a", "b")
+        if rng.random() < 0.85
+    ]
+    return records + records[::7]
+
+
 STRAY_FILES = [
     "links/OPTA30_2.0/2024/08/2024-08-12.json",
     "links/OPTA30_2.0/2025/03/2025-03-14.json.bak",
