@@ -13,6 +13,7 @@ The result is exact.
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame, Row
 from scenevault.functions import boxes, times
 from scenevault.functions.sql import literal, named, steps
 from scenevault.operators.frames import summarise, union_all, with_columns
-from scenevault.operators.joins import sliced_join
+from scenevault.operators.joins import counted_join, sliced_join
 
 COARSE_CELL, FINE_CELL, BLOCK = range(3)
 BLOCK_STEPS_PER_DEGREE = 4
 PERIOD_BITS = 3
+MAX_BROADCAST_CELLS = 100_000
 
 # Cell sizes in degrees. A search and a scene meet on the coarser of their two grids.
 GRIDS = (4, 36, 360)
@@ -120,6 +122,7 @@ def match(
         last="max(period)",
         width="max(width)",
         height="max(height)",
+        n_nodes="count(*)",
         n_members="max(n_members)",
     ).collect()
 
@@ -137,10 +140,11 @@ def match(
         return opened.selectExpr(*(f"`{name}`" for name in searches.columns), "node AS parent")
 
     cells = nodes.where(f"level != {BLOCK}")
-    entered = _probes(searches, layers).join(
-        with_columns(cells, cell="node.cell").hint("merge"), "cell"
-    )
-    fine_cells = cut(entered.where(f"level = {COARSE_CELL}")).join(cells.hint("merge"), "parent")
+    n_cells = sum(layer.n_nodes for layer in layers if layer.level != BLOCK)
+    join_cells = partial(counted_join, n_rows=n_cells, max_rows=MAX_BROADCAST_CELLS)
+    by_cell = with_columns(cells, cell="node.cell")
+    entered = join_cells(_probes(searches, layers), by_cell, keys=["cell"])
+    fine_cells = join_cells(cut(entered.where(f"level = {COARSE_CELL}")), cells, keys=["parent"])
     in_cells = union_all([entered.drop("cell"), fine_cells])
     in_blocks = sliced_join(
         nodes.where(f"level = {BLOCK}"),

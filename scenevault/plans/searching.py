@@ -10,7 +10,7 @@ from scenevault.model import TimeRange
 from scenevault.operators import batch_search, search
 from scenevault.plans.parameters import SEARCH_BOX, SEARCH_RANGE
 from scenevault.plans.stores import restored_archive
-from scenevault.session import scratch_folder
+from scenevault.session import scratch_folder, side_by_side
 from scenevault.sources.outputs import write_report
 from scenevault.sources.tables import Tables
 
@@ -52,8 +52,12 @@ def search_file_pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the matches of every well-formed search, and report the other searches."""
     rejected = search.malformed(Tables(spark, data_dir).search_requests)
-    write_report(rejected, scratch_folder(spark, "rejected-searches"))
-    return batch_search.count_matches(*_searches_and_scenes(spark, data_dir))
+    counts, _ = side_by_side(
+        spark,
+        lambda: batch_search.count_matches(*_searches_and_scenes(spark, data_dir)),
+        lambda: write_report(rejected, scratch_folder(spark, "rejected-searches")),
+    )
+    return counts
 
 
 def batch_search_clearest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ def test_sliced_join_equals_the_plain_join(spark, skewed):
 
 def test_searches_find_the_same_when_cells_and_blocks_are_sliced(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(search_join, "sliced_join", partial(sliced_join, rows_per_slice=2))
+    monkeypatch.setattr(search_join, "MAX_BROADCAST_CELLS", 0)
     expected = run_sql(odd_dir, statements()["batch_search_counts"])
     assert_same_table(batch_search_counts(spark, odd_dir).toArrow(), expected)
 
@@ -71,7 +72,7 @@ def test_a_world_wide_search_makes_no_more_pairs_for_ten_times_the_scenes(spark,
 
     few, many = pairs(2_000), pairs(20_000)
     assert rows(many, "count(*)", "sum(n_rows)", "sum(n_ids)") == [(few.count(), 20_000, 10_000)]
-    assert "HashJoin" not in final_plan(many, capsys)
+    assert "ShuffledHashJoin" not in final_plan(many, capsys)
 
 
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, skewed, capsys):
