@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 from typing import Self
 from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -60,6 +61,12 @@ JSON_TYPES = {
     T.StructType(): ("OBJECT",),
 }
 
+# The types that hold each of these as it is. Numbers count as doubles.
+HOLDERS = {name: (type(kind),) for kind, names in JSON_TYPES.items() for name in names} | {
+    "BIGINT": (T.DoubleType, T.IntegralType),
+    "OBJECT": (T.StructType, T.MapType),
+}
+
 # Parquet has no struct without fields, so one for objects that were all empty gets this field.
 PLACEHOLDER = {"_empty": T.BooleanType()}
 
@@ -98,12 +105,29 @@ def shape_of(document: str) -> str:
     return f"regexp_replace(schema_of_variant({document}), r'{digits}', '$1')"
 
 
+def with_shape_id(rows: DataFrame) -> DataFrame:
+    """Add `shape_id`, and keep the long `shape` only in the first row of a batch that has it."""
+
+    def is_first(ids: pa.Array) -> pa.Array:
+        first = np.zeros(len(ids), bool)
+        first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(first)
+
+    named = rows.withColumn("shape_id", F.xxhash64("collection_id", "shape"))
+    first = F.arrow_udf(is_first, T.BooleanType())("shape_id")
+    return named.withColumn("shape", F.when(first, F.col("shape")))
+
+
 def usage_by_collection(shapes: DataFrame) -> dict[str, Usage]:
     """Sum up rows of `collection_id, shape, n_links`."""
     member = pa.struct({"path": pa.list_(pa.string()), "type": pa.string()})
 
     def take_apart(texts: pa.Array) -> pa.Array:
-        return pa.array([list(_members(text or "")) for text in texts.tolist()], pa.list_(member))
+        typed = [
+            [each for each in _members(text) if len(each[0]) <= MAX_DEPTH and each[1] != "VARIANT"]
+            for text in texts.tolist()
+        ]
+        return pa.array(typed, pa.list_(member))
 
     members = F.arrow_udf(take_apart, "array<struct<path: array<string>, type: string>>")
     counts = summarise(
@@ -148,6 +172,23 @@ def item_schema(usage: Usage, stored: T.StructType) -> T.StructType:
     return struct_of(columns)
 
 
+def fits(shape: str, document_type: T.StructType) -> bool:
+    """Tell whether a type has a place of the right kind for everything in a shape."""
+    for path, type_name in _members(shape):
+        place = document_type
+        for step in path:
+            match place:
+                case T.StructType():
+                    place = fields_of(place).get(step)
+                case T.ArrayType():
+                    place = place.elementType
+                case T.MapType():
+                    place = place.valueType
+        if not isinstance(place, (T.VariantType, *HOLDERS.get(type_name, ()))):
+            return False
+    return True
+
+
 def property_keys(columns: Iterable[str]) -> dict[str, str]:
     """Map those of the columns that hold a property to its key."""
     return {
@@ -204,14 +245,14 @@ def _type_for(usage: Usage, stored: T.DataType, whole_numbers: bool = False) ->
 
 
 def _members(shape: str) -> Iterator[tuple[list[str | None], str]]:
-    """Yield the path and type of everything in a shape. In a path, None steps into an array."""
+    """Yield the path and type of all but nulls in a shape. In a path, None steps into an array."""
     parents: list[str | None] = []
     for name, type_name, opens in SHAPE_PART.findall(shape):
         if not type_name:
             parents.pop()
             continue
         step = name[1:-1].replace("``", "`") if name.startswith("`") else name or None
-        if len(parents) <= MAX_DEPTH and type_name not in ("VOID", "VARIANT"):
+        if type_name != "VOID":
             yield [*parents, step][1:], type_name
         if opens:
             parents.append(step)

@@ -1,14 +1,14 @@
 """Whole items as the columns of STAC GeoParquet, and back, without losing a member.
 
-A document is cast to its columns in one step, and the result is checked by writing it as JSON
-again. Only where that differs is the document read value by value, so that one of another type
-becomes null, and the members that the columns cannot give back go to the `REMAINDER` column.
+Nearly all documents have one of a few shapes that are known to fit the columns, and take one pass
+of Spark's JSON reader. The others are read value by value, so that one of another type becomes
+null, and the members that the columns cannot give back go to the `REMAINDER` column.
 
 Files hold rows in this stored form. Readers also get the archive's own columns, such as
 `cloud_cover` for `eo:cloud_cover`, which have the same types in every collection.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +16,12 @@ from pyspark.sql import types as T
 
 from scenevault import schemas
 from scenevault.functions import json_values, times, wkb
-from scenevault.functions.json_values import MEMBERS, cast, without_nulls
+from scenevault.functions.json_values import MEMBERS, STRICT_OPTIONS, cast, without_nulls
 from scenevault.functions.sql import let, literal, named
 from scenevault.functions.types import ddl, fields_of, quoted, struct_of
 from scenevault.layout import MONTH_KEY
 from scenevault.operators.frames import computed_once, summarise
-from scenevault.operators.item_schema import ASSET_OBJECTS, REMAINDER, property_keys
+from scenevault.operators.item_schema import ASSET_OBJECTS, REMAINDER, fits, property_keys
 from scenevault.operators.items import (
     BOX_MEMBERS,
     PROPERTIES,
@@ -47,45 +47,41 @@ def with_document(bodies: DataFrame) -> DataFrame:
     return computed_once(bodies, "document", json_values.read_variant("body"))
 
 
-def to_item_columns(bodies: DataFrame, schema: T.StructType, kept: Sequence[str]) -> DataFrame:
-    """Give the `kept` columns, those of `schema` and the remainder for each usable `body`."""
+def to_item_columns(
+    bodies: DataFrame, schema: T.StructType, shapes: Mapping[int, str], kept: Sequence[str]
+) -> DataFrame:
+    """Give the columns of `schema`, the remainder and the `kept` columns for each usable `body`.
+
+    Each comes with a `shape_id`, and `shapes` has the common ones.
+    """
     types, keys = fields_of(schema), property_keys(schema.names)
     timed = [name for name in keys if isinstance(types[name], TIME_TYPES)]
     as_read = {name: T.StringType() if name in timed else types[name] for name in keys}
     fields = {name: types[name] for name in PLAIN_FIELDS if name in types}
-    item_type = struct_of(
-        fields
-        | dict.fromkeys(["collection", "geometry"], T.VariantType())
-        | {"bbox": T.ArrayType(T.DoubleType())}
-        | {"properties": struct_of({keys[name]: kind for name, kind in as_read.items()})}
-    )
-
+    members = fields | {
+        "bbox": T.ArrayType(T.DoubleType()),
+        "properties": struct_of({keys[name]: kind for name, kind in as_read.items()}),
+    }
     values = {name: f"properties.{quoted(name)}" for name in keys}
     values |= {n: f"CAST({times.instant(values[n])} AS {ddl(types[n])})" for n in timed}
     n_sides = f"array_size({whole_list('item.bbox')})"
     upper = "size(item.bbox) div 2"
     sides = (f"item.bbox[{at}]" for at in (0, 1, f"int({upper})", f"int({upper}) + 1"))
     box = f"IF({n_sides} IN (4, 6), {named(dict(zip(BOX_MEMBERS, sides, strict=True)))}, NULL)"
-    reshaped = {
-        "bbox": f"item.bbox IS NOT NULL AND NOT {n_sides} <=> 4",
-        "geometry": "shape.exact IS NOT TRUE AND to_json(item.geometry) != 'null'",
-    }
-    unreadable = {
-        keys[name]: f"properties.{quoted(name)} IS NOT NULL AND typed.{quoted(name)} IS NULL"
-        for name in timed
-    }
+    reshaped = {"bbox": f"NOT {n_sides} <=> 4", "geometry": "shape.exact IS NOT TRUE"}
+    unreadable = {keys[name]: f"typed.{quoted(name)} IS NULL" for name in timed}
+    doubts = [
+        "NOT exact OR properties IS NULL",
+        *(f"item.{name} IS NOT NULL AND {test}" for name, test in reshaped.items()),
+        *(f"properties.{quoted(name)} IS NOT NULL AND {unreadable[keys[name]]}" for name in timed),
+    ]
 
-    is_exact = f"to_json(try_parse_json({without_nulls('quick')})) <=> to_json(document)"
     parsed = (
-        with_document(bodies.select(*kept, "body"))
-        .where("document IS NOT NULL")
-        .selectExpr(*kept, "document", f"{cast('document', None, ddl(item_type))} AS quick")
-        .selectExpr("*", f"{is_exact} AS exact")
-        .selectExpr("*", f"IF(exact, quick, {_strictly('document', item_type)}) AS item")
+        bodies.selectExpr(*kept, "body", f"inline(array({_read_item(members, shapes)}))")
         .selectExpr(
             "*",
             f"CAST(item.properties AS {ddl(struct_of(as_read))}) AS properties",
-            f"{wkb.read_geojson('to_json(item.geometry)')} AS shape",
+            f"{wkb.read_geojson('item.geometry')} AS shape",
         )
         .selectExpr("*", f"{named(values)} AS typed")
     )
@@ -94,7 +90,7 @@ def to_item_columns(bodies: DataFrame, schema: T.StructType, kept: Sequence[str]
         "shape AS geometry",
         f"{box} AS bbox",
         "typed.*",
-        f"{_remainder(reshaped, unreadable)} AS {REMAINDER}",
+        f"IF({' OR '.join(doubts)}, {_remainder(reshaped, unreadable)}, NULL) AS {REMAINDER}",
         *kept,
     ).withColumn("geometry", wkb.from_shape("geometry"))
 
@@ -212,6 +208,29 @@ def profile_properties(stored: DataFrame) -> DataFrame:
     )
 
 
+def _read_item(members: dict[str, T.DataType], shapes: Mapping[int, str]) -> str:
+    """Give the `item`, with its geometry as text, and whether it is known to be `exact`."""
+    any_object = T.MapType(T.StringType(), T.VariantType())
+    readable = struct_of(members | {"geometry": any_object, "collection": T.VariantType()})
+    fitting = [f"{key}L" for key, shape in shapes.items() if fits(shape, readable)]
+    texts = dict.fromkeys(["geometry", "malformed"], T.StringType())
+    quick = f"from_json(body, {literal(ddl(struct_of(members | texts)))}, {STRICT_OPTIONS})"
+    as_read = named({name: f"quick.{name}" for name in (*members, "geometry")})
+    values = {name: f"try_element_at(fields, '{name}')" for name in (*members, "geometry")}
+    careful = {name: _strictly(values[name], kind) for name, kind in members.items()}
+    careful = let(
+        "fields",
+        json_values.members_of("body"),
+        named(careful | {"geometry": f"to_json({values['geometry']})"}),
+    )
+    is_exact = "quick IS NOT NULL AND quick.malformed IS NULL"
+    return let(
+        "quick",
+        f"IF(shape_id IN ({', '.join(fitting) or 'NULL'}), {quick}, NULL)",
+        named({"exact": is_exact, "item": f"IF({is_exact}, {as_read}, {careful})"}),
+    )
+
+
 def _strictly(value: str, data_type: T.DataType) -> str:
     """Read a variant so that whatever has another JSON type than asked for is null."""
     match data_type:
@@ -240,24 +259,23 @@ def _strictly(value: str, data_type: T.DataType) -> str:
 
 
 def _remainder(reshaped: dict[str, str], unreadable: dict[str, str]) -> str:
-    """Write the fields and properties of `document` that `item` lacks or that meet a condition."""
+    """Write the fields and properties of `body` that `item` lacks or that meet a condition."""
 
     def lost(key: str | None, conditions: dict[str, str]) -> str:
+        differs = "NOT to_json(value) <=> to_json(try_element_at(given_back, key))"
         cases = " ".join(f"WHEN {literal(name)} THEN {test}" for name, test in conditions.items())
-        differs = f"""NOT is_variant_null(value) AND (CASE key {cases} ELSE false END
-                      OR NOT to_json(value) <=> to_json(try_element_at(given_back, key)))"""
-        members = f"map_filter({cast('document', key, MEMBERS)}, (key, value) -> {differs})"
+        is_lost = f"NOT is_variant_null(value) AND CASE key {cases} ELSE {differs} END"
+        members = f"map_filter({cast('document', key, MEMBERS)}, (key, value) -> {is_lost})"
         given_back = cast(f"parse_json({without_nulls('item')})", key, MEMBERS)
         return let("given_back", given_back, members)
 
-    fields = lost(None, reshaped)
-    fields = f"map_filter({fields}, (key, value) -> key NOT IN ('collection', 'properties'))"
+    fields = lost(None, reshaped | dict.fromkeys(["collection", "properties"], "false"))
     properties = f"""coalesce(
         parse_json(to_json({lost("properties", unreadable)})),
         {cast("document", "properties", "variant")}, parse_json('null'))"""
-    doubts = ["NOT exact", "properties IS NULL", *reshaped.values(), *unreadable.values()]
     written = f"to_json(map_concat({fields}, map('properties', {properties})))"
-    return f"""IF({" OR ".join(doubts)}, nullif({written}, '{{"properties":{{}}}}'), NULL)"""
+    written = let("document", "parse_json(body)", written)
+    return let("text", written, """nullif(text, '{"properties":{}}')""")
 
 
 def _overlaid(item: str, changes: str) -> str:

@@ -37,9 +37,10 @@ from scenevault.functions.types import (
 )
 from scenevault.layout import MONTH_KEY
 from scenevault.model import Month
-from scenevault.operators.frames import local_table, union_all
+from scenevault.operators.frames import local_table, union_all, with_columns
 from scenevault.operators.item_schema import ASSET_OBJECTS, common_names
 from scenevault.operators.items import TIME_PROPERTIES
+from scenevault.operators.joins import counted_join
 from scenevault.operators.ordering import number_runs
 from scenevault.operators.whole_items import archive_columns, in_stored_form
 from scenevault.session import concurrently
@@ -48,6 +49,7 @@ from scenevault.sources.batches import for_each_partition
 
 ROWS_PER_FILE = 1_000_000
 
+MONTH_COLUMNS = "collection_id string, file_year int, file_month int"
 MONTH_FOLDER = re.compile(r"year=(-?[0-9]+)/month=(-?[0-9]+)/")
 OWN_FILE = re.compile(rf".*/{layout.RUN_NAME}(-[0-9]+)*\.parquet")
 
@@ -121,11 +123,11 @@ class Contents(NamedTuple):
 
 
 class FileSet(NamedTuple):
-    """Some files of one collection, and the schema to read them by."""
+    """Some files of one collection with their row counts, if known, and the schema to read by."""
 
     collection_id: str
     location: str
-    paths: Sequence[str]
+    paths: Mapping[str, int | None]
     schema: T.StructType
 
     def read_stored(self, spark: SparkSession, located: bool = False) -> DataFrame:
@@ -223,7 +225,8 @@ class Archive:
         contents = self.contents(collection_id)
         placed = {path: month_of(collection_id, path) for path in contents.data_files}
         wanted = set(placed.values() if months is None else months) - {None}
-        paths = [path for path, month in placed.items() if month in wanted]
+        n_rows = {f.path: f.n_rows for marker in contents.markers.values() for f in marker.files}
+        paths = {path: n_rows.get(path) for path, month in placed.items() if month in wanted}
         schema = self._schema(collection_id, contents)
         return FileSet(collection_id, self.location(collection_id), paths, schema)
 
@@ -240,7 +243,8 @@ class Archive:
 
     def read_in_order(self) -> DataFrame:
         """Scan all months and add `pos`, each row's place in its month's files in name order."""
-        return with_stored_position(self.scan(located=True))
+        file_sets = concurrently(self.spark, self.files, self.collection_ids())
+        return read_in_order(self.spark, file_sets)
 
     def extended(self, collection_id: str, months: Iterable[Month], items: DataFrame) -> DataFrame:
         """Give the rows of some months followed by further items, all in stored form."""
@@ -363,7 +367,7 @@ def read_file_sets(
     """Read collections as one table. A column whose types conflict between them is a variant."""
     file_sets = [files for files in file_sets if files.paths]
     if not file_sets:
-        columns = f"collection_id string, file_year int, file_month int, {schemas.READ_COLUMNS}"
+        columns = f"{MONTH_COLUMNS}, {schemas.READ_COLUMNS}"
         return local_table(spark, [], columns + (", _file string, _row long" if located else ""))
     names = common_names(name for files in file_sets for name in files.schema.names)
     common, conflicts = {}, set()
@@ -384,8 +388,20 @@ def read_file_sets(
     return union_all(concurrently(spark, read, file_sets))
 
 
-def with_stored_position(located: DataFrame) -> DataFrame:
-    return number_runs(located, ["_file"], "_row", pos=MONTH_KEY).drop("_file", "_row")
+def read_in_order(spark: SparkSession, file_sets: Sequence[FileSet]) -> DataFrame:
+    """Read whole months and add `pos`. Only files of other writers have to be counted for that."""
+    located = read_file_sets(spark, file_sets, located=True)
+    if not all(OWN_FILE.fullmatch(path) for files in file_sets for path in files.paths):
+        return number_runs(located, ["_file"], "_row", pos=MONTH_KEY).drop("_file", "_row")
+    firsts, seen = [], Counter()
+    for files in file_sets:
+        for path, n_rows in sorted(files.paths.items()):
+            month = month_of(files.collection_id, path)
+            firsts.append((*month, path.rpartition("/")[2], seen[month] + 1))
+            seen[month] += n_rows
+    table = local_table(spark, firsts, f"{MONTH_COLUMNS}, _file string, pos bigint")
+    numbered = counted_join(located, table, len(firsts), [*MONTH_KEY, "_file"])
+    return with_columns(numbered, pos="pos + _row").drop("_file", "_row")
 
 
 def months_of(rows: DataFrame) -> list[Month]:

@@ -33,7 +33,6 @@ S3_OPTIONS = {
 }
 
 STAGING = "_staging"
-MAX_CONCURRENT_MOVES = 32
 
 
 class StoredFile(NamedTuple):
