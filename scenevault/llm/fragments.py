@@ -15,49 +15,66 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from scenevault.llm.texts import Texts
+from scenevault.llm.texts import Texts, ranges
 
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 ID = np.dtype("<i4")
-MAX_CACHE_BYTES = 160 << 20
-BYTES_PER_ENTRY = 130
-SLICE_BYTES = 5 << 20
+MAX_CACHE_BYTES = 48 << 20
+SLICE_BYTES = 5 << 19
+
+FragmentEncoder = Callable[[list[bytes]], list[bytes]]
 
 
 class FragmentCache:
-    """The packed ids of fragments seen so far, within a fixed amount of memory."""
+    """The packed ids of fragments seen so far, within a fixed amount of memory.
+
+    Entries lie in flat arrays, which take a third of the room of a dict. They are found through
+    their sorted `hashes`, and confirmed by their bytes. Entry 0 is the empty fragment.
+    """
 
     def __init__(self, max_bytes: int = MAX_CACHE_BYTES) -> None:
-        self.known: dict[bytes, bytes] = {}
         self.max_bytes = max_bytes
-        self.n_bytes = 0
+        self.fragments = self.ids = pa.array([b""], pa.binary())
+        self.hashes, self.entries = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    @property
+    def n_bytes(self) -> int:
+        return sum(each.nbytes for each in (self.fragments, self.ids, self.hashes, self.entries))
 
-    def encode(self, texts: Texts, encode_new: Callable[[list[bytes]], list[bytes]]) -> pa.Array:
+    def encode(self, texts: Texts, encode_new: FragmentEncoder) -> pa.Array:
         """Give each text's packed ids, calling `encode_new` for the fragments not yet known."""
         cuts = _cuts(texts)
         fragments = texts.between(cuts).dictionary_encode()
-        distinct = as_bytes(fragments.dictionary)
-        packed = list(map(self.known.get, distinct))
-        missing = [index for index, ids in enumerate(packed) if ids is None]
-        new = [distinct[index] for index in missing]
-        encoded = encode_new(new)
-        for index, ids in zip(missing, encoded, strict=True):
-            packed[index] = ids
-        self._remember(new, encoded)
-        in_order = Texts.of(pa.array(packed, pa.large_binary()).take(fragments.indices))
+        entries = self._find_or_add(fragments.dictionary.cast(pa.binary()), encode_new)
+        in_order = Texts.of(self.ids.take(entries).take(fragments.indices))
+        self._trim()
         return in_order.between(in_order.bounds[np.searchsorted(cuts, texts.bounds)])
 
-    def _remember(self, fragments: list[bytes], encoded: list[bytes]) -> None:
+    def _find_or_add(self, distinct: pa.Array, encode_new: FragmentEncoder) -> np.ndarray:
+        hashes = _hashes(Texts.of(distinct))
+        places = np.searchsorted(self.hashes, hashes)
+        entries = self.entries.take(places, mode="clip")
+        new = np.flatnonzero(pc.not_equal(self.fragments.take(entries), distinct))
+        new = new[np.argsort(hashes[new])]
+        entries[new] = len(self.ids) + np.arange(len(new))
+        encoded = pa.array(encode_new(as_bytes(distinct.take(new))), pa.binary())
+        self.ids = pa.concat_arrays([self.ids, encoded])
+        self.fragments = pa.concat_arrays([self.fragments, distinct.take(new)])
+        self.hashes = np.insert(self.hashes, places[new], hashes[new])
+        self.entries = np.insert(self.entries, places[new], entries[new])
+        return entries
+
+    def _trim(self) -> None:
         """When full, forget the later half: frequent fragments tend to be met first."""
-        self.known.update(zip(fragments, encoded, strict=True))
-        self.n_bytes += sum(map(len, fragments + encoded)) + BYTES_PER_ENTRY * len(fragments)
-        if self.n_bytes > self.max_bytes:
-            while self.n_bytes > self.max_bytes // 2:
-                fragment, ids = self.known.popitem()
-                self.n_bytes -= len(fragment) + len(ids) + BYTES_PER_ENTRY
+        while self.n_bytes > self.max_bytes and (n_kept := len(self.ids) // 2):
+            self.fragments, self.ids = self.fragments[:n_kept], self.ids[:n_kept]
+            kept = self.entries < n_kept
+            self.hashes, self.entries = self.hashes[kept], self.entries[kept]
+        pa.default_memory_pool().release_unused()
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -82,6 +99,14 @@ def id_arrays(lists: pa.ListArray) -> Iterator[np.ndarray]:
     return (ids[start:end] for start, end in pairwise([0, *ends.tolist()]))
 
 
+def _hashes(fragments: Texts) -> np.ndarray:
+    """Add up the bytes of each fragment, times a random number for each place."""
+    multipliers = np.random.default_rng(0).integers(2**64, size=256, dtype=np.uint64)
+    places = ranges(np.zeros(len(fragments), np.int64), np.diff(fragments.bounds))
+    weighted = multipliers[places.astype(np.uint8)] * fragments.data
+    return np.add.reduceat(weighted, fragments.bounds[:-1])
+
+
 def _cuts(texts: Texts) -> np.ndarray:
     cut = np.zeros(len(texts.data) + 1, np.bool_)
     cut[1:-1] = texts.matching(r"[^\s\p{Z}\p{C}]")[:-1] & texts.matching(r"[ \t\r\n]")[1:]
