@@ -20,8 +20,8 @@ from scenevault.llm.cap_filters import N_FILTERS, ProductCode
 from scenevault.llm.components import smallest_reachable_ids, spanning_links
 from scenevault.llm.runtime import prepare
 from scenevault.llm.texts import ranges
-from scenevault.operators.frames import summarise
-from scenevault.operators.joins import lookup_join, size_checked_join
+from scenevault.operators.frames import summarise, with_columns
+from scenevault.operators.joins import counted_join, lookup_join, size_checked_join
 
 MIN_COSINE = 0.98
 N_CODES = 3
@@ -31,6 +31,9 @@ VECTORS_PER_STEP = 512
 
 BUCKET = ["label", "dimension", "filter"]
 CELL = [*BUCKET, "low_tile", "high_tile"]
+
+# 128 bits that stand for a label and vector, so that results find their rows without the vectors.
+DIGEST = "struct(xxhash64(0, label, embedding) AS high, xxhash64(1, label, embedding) AS low)"
 COMPARABLE = """label IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"""
 
@@ -69,14 +72,14 @@ def near_duplicates(
     linked = summarise(verified, ["node"], n_linked="sum(n_linked)").join(
         smallest_reachable_ids(nodes, links).hint("merge"), "node"
     )
-    grouped = lookup_join(nodes.drop("filters"), linked, ["node"], "left").selectExpr(
-        *same,
+    grouped = lookup_join(with_columns(nodes, digest=DIGEST), linked, ["node"], "left").selectExpr(
+        "digest",
         "weight - 1 + coalesce(n_linked, 0) AS n_links",
         "coalesce(component_id, first_id) AS component_id",
     )
+    named = rows.select("vec_id", F.when(comparable, F.expr(DIGEST)).alias("digest"))
     return (
-        lookup_join(rows.where(comparable), grouped.where("n_links > 0"), same, "left")
-        .unionByName(rows.where(~comparable), allowMissingColumns=True)
+        lookup_join(named, grouped.where("n_links > 0"), ["digest"], "left")
         .selectExpr(
             "vec_id",
             "coalesce(n_links, 0L) AS n_links",
@@ -109,15 +112,21 @@ def _filters(embedding: str, n_codes: int) -> Column:
 
 
 def _cells(nodes: DataFrame, tile_size: int) -> DataFrame:
-    """Join nodes on their filters. Small cells are dealt into packs that one call verifies."""
+    """Join nodes on their filters. Small cells are dealt into packs that one call verifies.
+
+    Close vectors share most of their filters, so of the filters with the same members one is kept.
+    """
     passed = nodes.selectExpr(
         "node", "label", "size(embedding) AS dimension", "explode(filters) AS filter"
     )
-    buckets = summarise(passed, BUCKET, size="count(*)").where("size > 1")
-    buckets = buckets.selectExpr("*", f"int(ceil(size / {tile_size})) AS n_tiles").checkpoint()
-    n_rows = buckets.selectExpr("coalesce(sum(size * n_tiles), 0)").first()[0]
+    in_company = summarise(passed, BUCKET, size="count(*)").where("size > 1")
+    met = size_checked_join(passed, in_company, BUCKET).checkpoint()
+    signed = summarise(met, [*BUCKET, "size"], members="bit_xor(xxhash64(node))")
+    buckets = summarise(signed, ["label", "dimension", "size", "members"], filter="min(filter)")
+    buckets = with_columns(buckets, n_tiles=f"int(ceil(size / {tile_size}))").checkpoint()
+    n_buckets, n_rows = buckets.selectExpr("count(*)", "coalesce(sum(size * n_tiles), 0)").first()
     shared = summarise(
-        size_checked_join(passed, buckets.drop("size"), BUCKET),
+        counted_join(met, buckets.select(*BUCKET, "n_tiles"), n_buckets, BUCKET),
         ["node"],
         shared="collect_list(struct(filter, n_tiles))",
     )
