@@ -100,8 +100,10 @@ def match_passages(passages: DataFrame, templates: DataFrame) -> DataFrame:
     size of the template. A passage that shares no term with any template has no row.
     """
     postings, n_templates = _postings(templates)
-    # Equal passages collapse before the only shuffle of text; all later groups stay within it.
-    distinct = passages.dropDuplicates(["passage"])
+    # All later groups lie within a passage and need no shuffle. Few bytes make many terms, so the
+    # width is stated, or adaptive execution would merge the partitions.
+    width = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = passages.distinct().repartition(width, "passage")
     terms = size_checked_join(_term_counts(distinct, "passage"), postings, ["term"], "left")
     weighted = terms.selectExpr(
         "*", f"frequency * coalesce(idf, 1 + ln({1 + n_templates})) AS weight"
