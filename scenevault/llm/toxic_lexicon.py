@@ -1,10 +1,10 @@
 """Log-odds of toxic against clean text for words and word stems, under a Dirichlet prior.
 
 A word counts once per example. One that is frequent, or significantly toxic, is a token of its
-own. The rest are pooled under ever shorter stems until these are, which lets a lexicon learnt
-from few examples recognise other forms of the same word. All tokens that are not significantly
-toxic share one slightly negative score, so that clean text drifts downwards instead of adding
-up noise.
+own. The rest are pooled under ever shorter stems until these are, and each token weighs on its
+stem like one rare word. So a lexicon learnt from few examples recognises other forms of the same
+word. All tokens that are not significantly toxic share one slightly negative score, so that clean
+text drifts downwards instead of adding up noise.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scenevault.llm.texts import Texts, map_texts
-from scenevault.operators.frames import summarise
+from scenevault.operators.frames import summarise, with_columns
 
 WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
 WORD_END = " "
@@ -26,13 +26,17 @@ STEM_LENGTHS = (8, 7, 6, 5, 4, 3)
 # Pseudo-counts per token, shared between the classes in proportion to their sizes.
 PRIOR_COUNT = 1.0
 FREQUENT_COUNT = 50
+RARE_COUNT = 2
 MIN_LOG_ODDS = 2.0
 MIN_LOG_LIKELIHOOD_RATIO = 11.0
 MAX_BACKGROUND_SCORE = -1e-3
 
 
 class Lexicon(NamedTuple):
-    """Scores by token. A token is a whole word followed by `WORD_END`, or a stem."""
+    """Scores by token: a whole word followed by `WORD_END`, or a stem.
+
+    A stem stands only for longer words, as the same letters alone are often another word.
+    """
 
     tokens: dict[str, float]
     background: float
@@ -48,10 +52,10 @@ class Lexicon(NamedTuple):
         return scores[numbered.indices.to_numpy()]
 
     def score(self, word: str) -> float:
-        ended = word + WORD_END
-        for length in (len(ended), *STEM_LENGTHS):
-            if (score := self.tokens.get(ended[:length])) is not None:
-                return score
+        stems = (word[:length] for length in STEM_LENGTHS if length < len(word))
+        for token in (word + WORD_END, *stems):
+            if token in self.tokens:
+                return self.tokens[token]
         return self.background
 
 
@@ -71,24 +75,18 @@ def learn_lexicon(examples: DataFrame) -> Lexicon:
         f"{log_odds} >= {MIN_LOG_ODDS} AND {likelihood_ratio} >= {MIN_LOG_LIKELIHOOD_RATIO}"
         " AND NOT first_witness <=> last_witness"
     )
-    settled = f"({is_toxic}) OR n_toxic + n_clean >= {FREQUENT_COUNT}"
+    is_token = f"({is_toxic}) OR n_toxic + n_clean >= {FREQUENT_COUNT}"
+    counts = with_columns(counts, settled="false")
     for length in STEM_LENGTHS:
-        counts = summarise(
-            counts.withColumn("token", F.expr(f"IF({settled}, token, left(token, {length}))")),
-            ["token"],
-            n_toxic="sum(n_toxic)",
-            n_clean="sum(n_clean)",
-            first_witness="min(first_witness)",
-            last_witness="max(last_witness)",
-        )
-    scored = counts.where(settled).selectExpr(
+        counts = _pooled(counts, is_token, length)
+    scored = counts.where(is_token).selectExpr(
         "token", "n_toxic", "n_clean", f"IF({is_toxic}, {log_odds}, NULL) AS score"
     )
     tokens = scored.collect()
 
     toxic = [token for token in tokens if token.score is not None]
-    rest_toxic = 1 - sum(token.n_toxic for token in toxic) / (all_toxic + PRIOR_COUNT)
-    rest_clean = 1 - sum(token.n_clean for token in toxic) / (all_clean + PRIOR_COUNT)
+    rest_toxic = max(all_toxic - sum(token.n_toxic for token in toxic), PRIOR_COUNT) / all_toxic
+    rest_clean = max(all_clean - sum(token.n_clean for token in toxic), PRIOR_COUNT) / all_clean
     background = min(math.log(rest_toxic / rest_clean), MAX_BACKGROUND_SCORE)
     # Harmless tokens matter only as exceptions to a toxic stem.
     stems = tuple(token.token for token in toxic)
@@ -98,6 +96,23 @@ def learn_lexicon(examples: DataFrame) -> Lexicon:
     )
 
 
+def _pooled(counts: DataFrame, is_token: str, length: int) -> DataFrame:
+    """Settle the new tokens, and pool the rest and a trace of each under shorter stems."""
+    marked = with_columns(counts, is_new=f"NOT settled AND ({is_token})")
+    split = with_columns(marked, settled="explode(IF(is_new, array(true, false), array(settled)))")
+    is_trace = "is_new AND NOT settled"
+    weight = f"IF({is_trace}, {RARE_COUNT} / (n_toxic + n_clean), 1)"
+    is_longer = f"length(rtrim(token)) > {length}"
+    return summarise(
+        with_columns(split, token=f"IF({is_longer} AND NOT settled, left(token, {length}), token)"),
+        ["token", "settled"],
+        n_toxic=f"sum(n_toxic * {weight})",
+        n_clean=f"sum(n_clean * {weight})",
+        first_witness="min(first_witness)",
+        last_witness=f"max(IF({is_trace}, first_witness, last_witness))",
+    )
+
+
 def _word_counts(examples: DataFrame) -> DataFrame:
     """Count examples per word. The witnesses differ if more than one toxic example has it."""
 
@@ -128,7 +143,7 @@ def _word_counts(examples: DataFrame) -> DataFrame:
 
 def _log_odds(count: str, total: int, class_share: float) -> str:
     prior = PRIOR_COUNT * class_share
-    return f"ln(({count} + {prior}D) / ({total} - {count} + {PRIOR_COUNT}D))"
+    return f"ln(({count} + {prior}D) / (greatest({total} - {count}, 0) + {PRIOR_COUNT}D))"
 
 
 def _surprise(count: str, class_share: float) -> str:

@@ -35,20 +35,28 @@ MIN_HASH_MULTIPLIERS = (1, 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
 class ExtremeValueLaw(NamedTuple):
-    """How often clean text has a segment, per word, and how fast high scores get rarer."""
+    """The `rate` per word of clean segments above a `threshold`, and how fast it falls beyond."""
 
+    threshold: float
     rate: float
     decay: float
 
     @classmethod
     def fit(cls, n_words: int, scores: Sequence[float]) -> Self:
-        """Estimate from clean text, with one pseudo-segment at the theoretical decay of 1."""
-        n_segments = len(scores) + 1
-        return cls(n_segments / (n_words + 1), n_segments / (sum(scores) + 1))
+        """Fit an exponential to the peaks over the median; only the tail of the scores follows one.
+
+        In theory log-odds decay at 1. Words that come in bursts can only lower that, so it is the
+        upper bound, and also what one pseudo-peak stands for.
+        """
+        threshold = float(np.median(scores or [0.0]))
+        excesses = [score - threshold for score in scores if score >= threshold]
+        n_peaks = len(excesses) + 1
+        return cls(threshold, n_peaks / (n_words + 1), min(n_peaks / (sum(excesses) + 1), 1.0))
 
     def surprise(self, n_words: int, scores: Sequence[float]) -> np.ndarray:
         """Give minus the logarithm of each segment's p-value, also where that would underflow."""
-        log_expected = np.log(self.rate * max(n_words, 1)) - self.decay * np.asarray(scores)
+        excesses = np.asarray(scores) - self.threshold
+        log_expected = np.log(self.rate * max(n_words, 1)) - self.decay * excesses
         floored = np.maximum(log_expected, -30.0)
         return floored - log_expected - np.log(-np.expm1(-np.exp(floored)))
 

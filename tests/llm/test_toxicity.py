@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from scenevault.llm import plans
 from scenevault.llm.corpus import Corpus
 from scenevault.llm.segments import maximal_segments
+from scenevault.llm.toxic_lexicon import learn_lexicon
 from scenevault.llm.toxicity import ExtremeValueLaw, drop_toxic, fit_toxicity, score_toxicity
 from scenevault.operators.frames import local_table
 from tests.llm.samples import documents, in_any_order, odd_rows, prose, with_clashing_columns
@@ -74,6 +75,15 @@ def test_stems_generalise_and_copies_do_not_taint_their_words(model):
     assert model.lexicon.score("bystander") == model.lexicon.background < 0
 
 
+def test_many_toxic_forms_vouch_for_their_stem_but_one_does_not(spark):
+    forms = [STEM + ending for ending in "abcdefgh"]
+    toxic = [(f"{prose(number, 30)} {forms[number % 8]} zork", True) for number in range(80)]
+    clean = [(prose(number, 30), False) for number in range(100, 700)]
+    lexicon = learn_lexicon(local_table(spark, toxic + clean, "text string, toxic boolean"))
+    assert {f"{form} " for form in forms} < set(lexicon.tokens)
+    assert lexicon.score(STEM + "z") > 0 > max(lexicon.score("zorking"), lexicon.score(STEM))
+
+
 def test_every_passage_is_found_wherever_it_lies(spark, model):
     first, last = "ZORK, “blümf” zork", "grokish blümf zork"
     text = f"Éé {prose(1, 20)} {first} {prose(2, 3_000)} {last}."
