@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Row
 
 from scenevault.functions import boxes, times
 from scenevault.functions.sql import literal, named, steps
-from scenevault.operators.frames import summarise, union_all, with_columns
+from scenevault.operators.frames import spread, summarise, union_all, with_columns
 from scenevault.operators.joins import counted_join, sliced_join
 
 COARSE_CELL, FINE_CELL, BLOCK = range(3)
@@ -88,7 +88,7 @@ def summarise_nodes(members: DataFrame, **aggregates: str) -> DataFrame:
     A search that misses the `hull` meets no row, and one that meets the `core` meets them all.
     """
     return summarise(
-        in_every_node(members),
+        in_every_node(spread(members, "grid", "period")),
         ["node", "parent", "level", "grid", "period"],
         n_members="count(*)",
         first_datetime="min(datetime)",
