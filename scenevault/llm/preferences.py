@@ -67,7 +67,11 @@ def format_preferences(
         readable(F.coalesce("role", F.lit(UNKNOWN_ROLE))).alias("role"),
         readable("text").alias("text"),
     )
-    parts = size_checked_join(_parts(rows), _early_forks(rows), ["pair_id"], "left")
+    # Only these pairs can have several parts, and a scan finds them by its statistics of `turn`.
+    is_far = f"turn >= {turns_per_part} OR turn <= -{turns_per_part}"
+    long_pairs = turns.where(is_far).select("pair_id").distinct()
+    long_rows = size_checked_join(rows, long_pairs, ["pair_id"], "left_semi")
+    parts = size_checked_join(_parts(rows), _early_forks(long_rows), ["pair_id"], "left")
     split = with_columns(
         parts.selectExpr("*", f"IF(part > fork, 0, {N_COMMON_TURNS}) AS n_prompt_turns"),
         prompt="slice(chosen, 1, n_prompt_turns)",

@@ -73,6 +73,17 @@ def test_the_parts_of_a_long_pair_add_up_to_the_whole(spark):
         assert parts[0][column] + parts[1][column] + parts[2][column] == whole[column]
 
 
+@pytest.mark.parametrize("first_turn", [-5, -3, 0, 2, 7])
+def test_a_fork_holds_for_later_parts_wherever_the_numbers_start(spark, first_turn):
+    rows = turn_rows(1, [RIGHT, *OPENING], [WRONG, *OPENING])
+    rows = [(pair_id, side, first_turn + n, *turn) for pair_id, side, n, *turn in rows]
+    rows += turn_rows(2, [THANKS, RIGHT], [THANKS, WRONG])
+    first, *later, short = formatted(spark, rows, turns_per_part=3)
+    assert (first.status, {part.status for part in later}) == ("ok", {"continued"})
+    assert "".join(part.chosen for part in (first, *later)) == chat_ml([RIGHT, *OPENING])
+    assert (short.status, short.prompt) == ("ok", chat_ml([THANKS]))
+
+
 def test_nulls_ties_repeats_and_forged_markers(spark):
     shared = [(None, None, None), (1, "user", "b"), (1, "user", "a"), (1, "user", "a")]
     rows = [(1, side, *turn) for side in SIDES for turn in shared]
