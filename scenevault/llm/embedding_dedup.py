@@ -1,10 +1,10 @@
 """Near-duplicate embeddings: list-decode to spherical-cap filters, join on them, verify.
 
-Equal vectors collapse into one weighted node first. Only the nodes that share a filter with
-another are shuffled with their vectors. A crowded filter is cut into tiles, and each pair of
-tiles is a cell of its own, so no task holds an unbounded group. Pairs exist only inside a cell's
-matrix product: it hands on a count per node and a spanning forest. A pair counts in the first
-filter that it shares, and so exactly once.
+Equal vectors collapse into one weighted node first, which is stored with its filters and without
+its vector. Only the nodes that share a filter with another get their vectors back from the input.
+A crowded filter is cut into tiles, and each pair of tiles is a cell of its own, so no task holds
+an unbounded group. Pairs exist only inside a cell's matrix product: it hands on a count per node
+and a spanning forest. A pair counts in the first filter that it shares, and so exactly once.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scenevault.llm.cap_filters import N_FILTERS, ProductCode
 from scenevault.llm.components import smallest_reachable_ids, spanning_links
-from scenevault.llm.runtime import prepare
+from scenevault.llm.runtime import prepare, stored
 from scenevault.llm.texts import ranges
 from scenevault.operators.frames import summarise, with_columns
 from scenevault.operators.joins import counted_join, lookup_join, size_checked_join
@@ -58,28 +58,22 @@ def near_duplicates(
     Other columns are ignored, and no rows give no rows.
     """
     prepare(embeddings.sparkSession)
-    rows = embeddings.select("vec_id", "label", "embedding")
-    comparable = F.coalesce(F.expr(COMPARABLE), F.lit(False))
-    same = ["label", "embedding"]
-    nodes = (
-        summarise(rows.where(comparable), same, first_id="min(vec_id)", weight="count(*)")
-        .withColumn("filters", _filters("embedding", n_codes))
-        .withColumn("node", F.monotonically_increasing_id())
-        .checkpoint()
+    rows = embeddings.selectExpr(
+        "vec_id", "label", "embedding", f"IF({COMPARABLE}, {DIGEST}, NULL) AS digest"
     )
-    verified = _verify(_cells(nodes, tile_size), min_cosine).checkpoint()
+    nodes = _nodes(rows.where(COMPARABLE), n_codes)
+    verified = _verify(_cells(nodes, rows, tile_size), min_cosine).checkpoint()
     links = verified.where("parent IS NOT NULL").selectExpr("node AS a", "parent AS b")
     linked = summarise(verified, ["node"], n_linked="sum(n_linked)").join(
         smallest_reachable_ids(nodes, links).hint("merge"), "node"
     )
-    grouped = lookup_join(with_columns(nodes, digest=DIGEST), linked, ["node"], "left").selectExpr(
+    grouped = lookup_join(nodes, linked, ["node"], "left").selectExpr(
         "digest",
         "weight - 1 + coalesce(n_linked, 0) AS n_links",
         "coalesce(component_id, first_id) AS component_id",
     )
-    named = rows.select("vec_id", F.when(comparable, F.expr(DIGEST)).alias("digest"))
     return (
-        lookup_join(named, grouped.where("n_links > 0"), ["digest"], "left")
+        lookup_join(rows, grouped.where("n_links > 0"), ["digest"], "left")
         .selectExpr(
             "vec_id",
             "coalesce(n_links, 0L) AS n_links",
@@ -89,6 +83,14 @@ def near_duplicates(
     )
 
 
+def _nodes(rows: DataFrame, n_codes: int) -> DataFrame:
+    """Number the distinct vectors, and keep all that is needed of each until it is compared."""
+    distinct = summarise(rows, ["label", "embedding"], first_id="min(vec_id)", weight="count(*)")
+    described = with_columns(distinct, digest=DIGEST, dimension="size(embedding)")
+    decoded = described.withColumn("filters", _filters("embedding", n_codes)).drop("embedding")
+    return stored(decoded.withColumn("node", F.monotonically_increasing_id()), "vector-nodes")
+
+
 def _filters(embedding: str, n_codes: int) -> Column:
     """List the filters that a vector passes, numbered across all codes."""
 
@@ -111,14 +113,12 @@ def _filters(embedding: str, n_codes: int) -> Column:
     return F.arrow_udf(decode, "array<long>")(embedding)
 
 
-def _cells(nodes: DataFrame, tile_size: int) -> DataFrame:
+def _cells(nodes: DataFrame, rows: DataFrame, tile_size: int) -> DataFrame:
     """Join nodes on their filters. Small cells are dealt into packs that one call verifies.
 
     Close vectors share most of their filters, so of the filters with the same members one is kept.
     """
-    passed = nodes.selectExpr(
-        "node", "label", "size(embedding) AS dimension", "explode(filters) AS filter"
-    )
+    passed = nodes.selectExpr("node", "label", "dimension", "explode(filters) AS filter")
     in_company = summarise(passed, BUCKET, size="count(*)").where("size > 1")
     met = size_checked_join(passed, in_company, BUCKET).checkpoint()
     signed = summarise(met, [*BUCKET, "size"], members="bit_xor(xxhash64(node))")
@@ -130,11 +130,12 @@ def _cells(nodes: DataFrame, tile_size: int) -> DataFrame:
         ["node"],
         shared="collect_list(struct(filter, n_tiles))",
     )
-    members = lookup_join(nodes, shared, ["node"], "inner").selectExpr(
+    candidates = lookup_join(nodes.drop("filters", "first_id"), shared, ["node"], "inner")
+    members = _with_vectors(candidates.checkpoint(), rows).selectExpr(
         "node",
         "weight",
         "label",
-        "size(embedding) AS dimension",
+        "dimension",
         "embedding",
         "shared.filter AS filters",
         "inline(shared)",
@@ -148,6 +149,12 @@ def _cells(nodes: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
+def _with_vectors(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Add each node's `embedding`. Every task passes on at most one row of a group of copies."""
+    wanted = counted_join(rows, nodes.select("digest"), nodes.count(), ["digest"], "left_semi")
+    return lookup_join(nodes, wanted.select("digest", "embedding").distinct(), ["digest"], "inner")
+
+
 def _verify(cells: DataFrame, min_cosine: float) -> DataFrame:
     """Give `node, n_linked, parent`: partial counts of linked rows, and spanning links."""
 

@@ -1,11 +1,11 @@
-"""What the operators need from a session: its settings, and a way to hand models to tasks."""
+"""What the operators need from a session: settings, models in tasks, and stored results."""
 
 import pickle
 
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from scenevault.session import configure
+from scenevault.session import configure, scratch_folder
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
@@ -23,6 +23,14 @@ def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
     return prepare(spark).sparkContext.broadcast(_WithCode(value))
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Cut lineage by a table in the shared folder. Unlike a checkpoint, it is read by column."""
+    spark = rows.sparkSession
+    location = scratch_folder(spark, label)
+    rows.write.parquet(location, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(location)
+
+
 class _WithCode:
     """Unpickles as the wrapped value, also on a worker that cannot import the value's class."""
 

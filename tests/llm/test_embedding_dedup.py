@@ -1,12 +1,14 @@
+from functools import partial
 from itertools import product
 
 import numpy as np
 import pytest
 
-from scenevault.llm import plans
+from scenevault.llm import embedding_dedup, plans
 from scenevault.llm.cap_filters import MIN_FILTERS, ProductCode, list_decode
 from scenevault.llm.corpus import Corpus
 from scenevault.llm.embedding_dedup import N_CODES, near_duplicates
+from scenevault.operators import joins
 from scenevault.operators.frames import local_table
 from tests.llm.brute_force import least_reachable
 from tests.llm.samples import in_any_order, with_clashing_columns
@@ -53,7 +55,10 @@ def test_pairs_at_the_threshold_share_a_filter(dimension):
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_tiled_clusters_and_chains_match_all_pairs_comparison(spark):
+@pytest.mark.parametrize("max_rows", [0, joins.MAX_BROADCAST_ROWS], ids=["shuffled", "broadcast"])
+def test_tiled_clusters_and_chains_match_all_pairs_comparison(spark, monkeypatch, max_rows):
+    for join in (joins.counted_join, joins.size_checked_join):
+        monkeypatch.setattr(embedding_dedup, join.__name__, partial(join, max_rows=max_rows))
     choose = np.random.default_rng(2)
     loners = unit(choose.normal(size=(300, 64)))
     cluster = loners[0] + 0.017 * choose.normal(size=(250, 64))
@@ -81,6 +86,11 @@ def test_odd_rows(spark):
     assert near_duplicates(embeddings(spark, [])).count() == 0
 
 
+def test_copies_that_differ_in_the_sign_of_a_zero_are_one_node(spark):
+    rows = [(1, [1.0, 0.0], "a"), (2, [1.0, -0.0], "a"), (3, [1.0, 0.01], "a")]
+    assert sorted(near_duplicates(embeddings(spark, rows)).collect()) == all_pairs_result(rows)
+
+
 def test_the_sample_table_matches_all_pairs_comparison(spark, sample_dir):
     expected = all_pairs_result(Corpus(spark, sample_dir).embeddings.collect())
     assert sorted(plans.embedding_groups(spark, sample_dir).collect()) == expected
