@@ -5,8 +5,8 @@ bullet or number and a hanging indent. Table cells are padded into columns; a ta
 deeply nested for that holds a page's layout rather than data, and its cells become plain blocks.
 
 Visibility follows the standard's hidden elements, the `hidden` and `open` attributes, and the
-`display` and `visibility` properties of inline styles and of style sheet rules that name one tag,
-class or id.
+`display` and `visibility` properties of inline styles and of screen style sheet rules that name
+one tag, class or id. Input buttons and text fields show their value.
 """
 
 import re
@@ -14,9 +14,10 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import accumulate
+from string import ascii_lowercase
 from typing import NamedTuple
 
-from scenevault.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, Page
+from scenevault.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, Page, decoded
 
 # Elements whose content a browser with scripting does not show.
 NEVER_SHOWN = frozenset(
@@ -28,6 +29,8 @@ PARAGRAPHS = HEADINGS | LISTS | frozenset("blockquote dl figure hr p pre table".
 ON_OWN_LINES = BLOCKS | CELLS | frozenset("caption legend option".split())
 LINE_BREAKS = dict.fromkeys(ON_OWN_LINES, 1) | dict.fromkeys(PARAGRAPHS, 2)
 INDENTED = {"blockquote": "  ", "dd": "  "}
+INPUTS_WITHOUT_TEXT = frozenset("checkbox color file hidden image password radio range".split())
+ROMAN_DIGITS = ("", "i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix")
 
 # Bounds on padding, which keep the text in proportion to the page. They never hide content.
 MAX_INDENT = 60
@@ -36,7 +39,9 @@ MAX_TABLE_DEPTH = 8
 COLUMN_GAP = 2
 
 COLLAPSIBLE = re.compile(r"[\t\n\r\f][ \t\n\r\f]*| [ \t\n\r\f]+")
-DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)")
+DECLARATION = re.compile(
+    r"(?<![\w-])(display|visibility|white-space|text-align)\s*:\s*([\w-]+)\s*+(!\s*+important)?"
+)
 CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 CSS_PIECE = re.compile(r"([^{}]*+)([{}]|\Z)")
 INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
@@ -85,6 +90,7 @@ class _Numbering:
 
     def __init__(self, element: Element) -> None:
         self.ordered = element.tag == "ol"
+        self.kind = element.attributes.get("type", "1")
         self.step = -1 if "reversed" in element.attributes else 1
         n_items = sum(getattr(child, "tag", "") == "li" for child in element.children)
         self.upcoming = _integer(element, "start", 1 if self.step > 0 else n_items)
@@ -94,7 +100,7 @@ class _Numbering:
             return "* "
         number = _integer(item, "value", self.upcoming)
         self.upcoming = number + self.step
-        return f"{number}. "
+        return f"{_numeral(number, self.kind)}. "
 
 
 class _Context(NamedTuple):
@@ -116,6 +122,9 @@ class _Cell(NamedTuple):
 
 Steps = Iterator[tuple[Element, _Context]]
 
+# A property's name, its value, and `!important` or nothing.
+Declaration = tuple[str, str, str]
+
 
 def render(page: Page) -> str:
     """Walk the tree with a stack of generators, since pages nest deeper than Python recurses."""
@@ -149,6 +158,8 @@ class _Layout:
                 n_breaks = n_breaks or 1
         if tag == "br":
             flow.owed_breaks += 1
+        elif tag == "input":
+            element = element._replace(children=_input_text(element))
         elif tag in LISTS:
             context = context._replace(numbering=_Numbering(element))
         if not n_breaks:
@@ -221,30 +232,53 @@ class _Layout:
             return None
         if tag == "dialog" and "open" not in attributes:
             return None
-        style = {"white-space": "pre"} if tag in PREFORMATTED else {}
+        declared = [("white-space", "pre", "")] if tag in PREFORMATTED else []
         if self.rules:
             classes = [f".{name}" for name in attributes.get("class", "").split()]
             for selectors in ([tag], classes, [f"#{attributes.get('id', '')}"]):
-                matched = (pair for each in selectors for pair in self.rules.get(each, {}).items())
-                style |= {name: value for name, (_, value) in sorted(matched, key=lambda m: m[1])}
+                matched = (rule for each in selectors for rule in self.rules.get(each, {}).values())
+                declared += [declaration for _, declaration in sorted(matched)]
         if "style" in attributes:
-            style.update(DECLARATION.findall(attributes["style"].lower()))
+            declared += DECLARATION.findall(attributes["style"].lower())
+        style = {name: value for name, value, _ in declared}
+        style |= {name: value for name, value, important in declared if important}
         return None if style.get("display") == "none" else style
 
 
-def _plain_rules(css: str) -> dict[str, dict[str, tuple[int, str]]]:
-    """Give the place and value of each selector's properties, leaving out conditional rules."""
+def _plain_rules(css: str) -> dict[str, dict[tuple[str, bool], tuple[int, Declaration]]]:
+    """Give each selector's last declarations with their places, leaving out conditional rules."""
     rules, selectors, depth = defaultdict(dict), "", 0
     for place, (text, brace) in enumerate(CSS_PIECE.findall(css)):
         if brace == "{":
             selectors, depth = text.rpartition(";")[2] if depth == 0 else selectors, depth + 1
         elif depth > 0 and (depth := depth - 1) == 0:
-            for name, value in dict(DECLARATION.findall(text.lower())).items():
-                for selector in selectors.split(","):
-                    rules[selector.strip()][name] = (place, value)
+            last = {
+                (name, bool(important)): (place, (name, value, important))
+                for name, value, important in DECLARATION.findall(text.lower())
+            }
+            for selector in selectors.split(",") if last else ():
+                rules[selector.strip()] |= last
     return rules
 
 
+def _input_text(element: Element) -> list[str]:
+    value, kind = (element.attributes.get(name, "") for name in ("value", "type"))
+    return [f" {decoded(value)} "] if value and kind.lower() not in INPUTS_WITHOUT_TEXT else []
+
+
+def _numeral(number: int, kind: str) -> str:
+    """Write a number as a list of this `type` does, or in digits if it has no such form."""
+    text = ""
+    if kind in ("a", "A") and number > 0:
+        while number:
+            number, letter = divmod(number - 1, len(ascii_lowercase))
+            text = ascii_lowercase[letter] + text
+    elif kind in ("i", "I") and 0 < number < 4000:
+        for digit, letters in zip(f"{number:04}", ("m--", "cdm", "xlc", "ivx"), strict=True):
+            text += ROMAN_DIGITS[int(digit)].translate(str.maketrans("ivx", letters))
+    return (text.upper() if kind.isupper() else text) or str(number)
+
+
 def _inherited(context: _Context, style: dict[str, str]) -> _Context:
     if style.get("visibility") in ("visible", "hidden", "collapse"):
         context = context._replace(visible=style["visibility"] == "visible")

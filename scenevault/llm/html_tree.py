@@ -41,7 +41,7 @@ IMPLIED_ENDS = {
     "optgroup": (_tags("optgroup"), _tags("select")),
     "rp": (_tags("rp rt"), _tags("ruby")),
     "rt": (_tags("rp rt"), _tags("ruby")),
-    "table": (_tags("table"), CELLS | _tags("caption")),
+    "table": (_tags("table"), CELLS | _tags("caption template")),
 }
 
 MARKUP = re.compile(
@@ -52,6 +52,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.I) for tag in RAW_TEXT}
+SCREEN_MEDIA = re.compile(r"(?:\A|,)\s*+(?:(?:only\s++)?(?:all|screen)\s*+)?(?:,|\Z)", re.I)
 OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
@@ -72,7 +73,7 @@ def parse(html: str) -> Page:
     builder, title, style_sheets, position = _Builder(), None, [], 0
     while match := MARKUP.search(html, position):
         if match.start() > position:
-            builder.text(_decoded(html[position : match.start()]))
+            builder.text(decoded(html[position : match.start()]))
         position = match.end()
         slash, name, attributes, finished = match.groups()
         if not finished:
@@ -88,12 +89,14 @@ def parse(html: str) -> Page:
             content = html[position : RAW_TEXT_ENDS[tag].search(html, position).start()]
             position += len(content)
             if tag == "style":
-                style_sheets.append(content)
-            elif tag == "title" and title is None and not builder.innermost(("svg",)):
-                title = " ".join(_decoded(content).split())
+                on_screen = SCREEN_MEDIA.search(_attributes(attributes).get("media", ""))
+                if on_screen and not builder.innermost(("template",)):
+                    style_sheets.append(content)
+            elif tag == "title" and title is None and not builder.innermost(("svg", "template")):
+                title = " ".join(decoded(content).split())
             else:
-                builder.text(_decoded(content) if tag == "textarea" else content)
-    builder.text(_decoded(html[position:]))
+                builder.text(decoded(content) if tag == "textarea" else content)
+    builder.text(decoded(html[position:]))
     return Page(builder.open[0], title, style_sheets)
 
 
@@ -117,7 +120,7 @@ class _Builder:
         if tag in ("html", "head", "body", "colgroup"):
             return
         if tag in TABLE_PARTS:
-            if not self.innermost(("table",)):
+            if self.innermost(("table",)) <= self.innermost(("template",)):
                 return
             self._enter_parent_of(tag)
         if tag in IMPLIED_ENDS:
@@ -138,7 +141,7 @@ class _Builder:
         if tag == self.open[-1].tag:
             self._close_from(len(self.open) - 1)
         elif tag == "table" or tag in TABLE_PARTS:
-            self._close((tag,), ("table",))
+            self._close((tag,), ("table", "template"))
         elif tag == "template":
             self._close((tag,), ())
         elif tag in STRUCTURAL:
@@ -188,7 +191,8 @@ def _attributes(source: str) -> dict[str, str]:
     return {name.lower(): double or single or bare for name, double, single, bare in found}
 
 
-def _decoded(text: str) -> str:
+def decoded(text: str) -> str:
+    """Resolve character references."""
     if "&" not in text:
         return text
     return unescape(OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))

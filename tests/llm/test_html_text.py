@@ -26,6 +26,8 @@ CASES = {
     "bullets": ("<ul><li>a<br>b<li>c<ul><li>d</ul><li></ul>e", "* a\n  b\n* c\n  * d\n\ne"),
     "numbers": ("<ol start=9><li>a<li hidden>x<li>b<li value=2>c</ol>", "9. a\n10. b\n2. c"),
     "reversed": ("<ol reversed><li>a<li>b</ol>", "2. a\n1. b"),
+    "letters": ("<ol type=a start=26><li>a<li>b<li value=0>c</ol>", "z. a\naa. b\n0. c"),
+    "roman": ("<ol type=I start=1994><li>a<li value=4000>b</ol>", "MCMXCIV. a\n4000. b"),
     "definitions": ("<dl><dt>a<dd>b<dt>c<dd>d</dl>", "a\n  b\nc\n  d"),
     "quotation": ("a<blockquote>b<br>c</blockquote>", "a\n\n  b\n  c"),
     "columns": (
@@ -45,6 +47,20 @@ CASES = {
     "layout table": (f"<table><tr><td>{'a' * 300}<td>b", f"{'a' * 300}\nb"),
     "scripts": ('a<script>var t="</p><p>x";</script><style>p{}</style><!-- <p>y -->b', "ab"),
     "templates": ("a<template><td><p>x</template><noscript><p>y</noscript>b", "ab"),
+    "row template": ("<table><template><tr><td>x</td></tr></template><tr><td>a<td>b", "a  b"),
+    "template in a cell": ("<table><td>a<template></td><td>x</table></template><td>b", "a  b"),
+    "inert style sheet": ("<template><style>p{display:none}</style></template><p>a", "a"),
+    "media": (
+        "<style media=print>nav{display:none}</style><nav>a</nav>"
+        '<style media="print, Screen">p{display:none}</style><p>x',
+        "a",
+    ),
+    "important": (
+        "<style>.x{display:none !important} .x, #y{display:block}</style>"
+        '<p class=x id=y style="display:block">x<p class=x style="display:block!important">a',
+        "a",
+    ),
+    "inputs": ('a<input type=Hidden value=x><input type=submit value="b &amp; c">d', "a b & c d"),
     "display": ('<p style="top:0; DISPLAY : none">x<div style="display:inline">a</div>b', "ab"),
     "visibility": ('<p style="visibility:hidden">x<b style="visibility:visible">a</b>y', "a"),
     "style sheet": (
