@@ -31,6 +31,10 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    # Streams and workflows repeat their plans. With room for Spark's usual 100 generated classes,
+    # a session that alternates between a few jobs compiles each of them anew every time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 MAX_CONCURRENT_JOBS = 8
