@@ -8,6 +8,7 @@ The grid and the calendar bound the number of cells, however many scenes there a
 1. Large searches meet coarse cells, and small ones fine cells, in an equi-join.
 2. A search that matches all of a node takes the node's summary, computed once.
 3. Only a node that the edge of a search cuts through is opened, and in the end tested row by row.
+   If few cells are cut, the blocks and rows of all others are dropped before these joins shuffle.
 
 The result is exact.
 """
@@ -17,6 +18,7 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from scenevault.functions import boxes, times
 from scenevault.functions.sql import literal, named, steps
@@ -146,13 +148,16 @@ def match(
     entered = join_cells(_probes(searches, layers), by_cell, keys=["cell"])
     fine_cells = join_cells(cut(entered.where(f"level = {COARSE_CELL}")), cells, keys=["parent"])
     in_cells = union_all([entered.drop("cell"), fine_cells])
-    in_blocks = sliced_join(
-        nodes.where(f"level = {BLOCK}"),
-        cut(in_cells.where(f"level = {FINE_CELL}")),
-        "parent",
-        most_members(FINE_CELL),
-    )
-    rows = with_columns(members, parent=f"nodes[{BLOCK}]").drop("nodes")
+    cutting = cut(in_cells.where(f"level = {FINE_CELL}")).checkpoint()
+
+    blocks = nodes.where(f"level = {BLOCK}")
+    rows = with_columns(members, parent=f"nodes[{FINE_CELL}]")
+    cut_cells = cutting.select("parent").distinct()
+    if n_cells <= MAX_BROADCAST_CELLS or cut_cells.count() <= MAX_BROADCAST_CELLS:
+        blocks = blocks.join(F.broadcast(cut_cells), "parent", "left_semi")
+        rows = rows.join(F.broadcast(cut_cells), "parent", "left_semi")
+    in_blocks = sliced_join(blocks, cutting, "parent", most_members(FINE_CELL))
+    rows = with_columns(rows, parent=f"nodes[{BLOCK}]").drop("nodes")
     return Matches(
         union_all([in_cells, in_blocks]).where(f"({may_match}) AND {in_full}"),
         sliced_join(rows, cut(in_blocks), "parent", most_members(BLOCK)).where(

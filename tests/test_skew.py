@@ -75,6 +75,31 @@ def test_a_world_wide_search_makes_no_more_pairs_for_ten_times_the_scenes(spark,
     assert "ShuffledHashJoin" not in final_plan(many, capsys)
 
 
+@pytest.mark.parametrize(("max_cells", "n_joined"), [(1_000, 2), (1, 2), (0, 60)])
+def test_only_scenes_in_cut_cells_reach_the_sorted_joins(spark, monkeypatch, max_cells, n_joined):
+    sizes = []
+
+    def counting_join(scenes, *arguments):
+        sizes.append(scenes.count())
+        return sliced_join(scenes, *arguments)
+
+    monkeypatch.setattr(search_join, "sliced_join", counting_join)
+    monkeypatch.setattr(search_join, "MAX_BROADCAST_CELLS", max_cells)
+    search = spark.sql(
+        """SELECT 1 AS search_id, string(NULL) AS wanted_collection,
+                  timestamp('2025-01-01') AS start, timestamp('2026-01-01') AS end,
+                  0D AS west, 0D AS south, 9.5D AS east, 1D AS north"""
+    )
+    scenes = spark.range(60).selectExpr(
+        "string(id) AS id",
+        "'c' AS collection_id",
+        "timestamp('2025-05-01') AS datetime",
+        "struct(2D * id AS xmin, 0D AS ymin, 2D * id + 1 AS xmax, 1D AS ymax) AS bbox",
+    )
+    assert rows(batch_search.count_matches(search, scenes), "n_rows", "n_scenes") == [(5, 5)]
+    assert sizes == [n_joined, n_joined]
+
+
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, skewed, capsys):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
