@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scenevault import schemas
+from scenevault.session import build_session
 from scenevault.sources.archive import Archive
 from scenevault.sources.documents import DocumentTable
 from scenevault.sources.storage import Folder
@@ -103,6 +104,14 @@ def test_a_stream_chooses_its_state_stores_without_touching_other_jobs(spark, tm
     assert query.lastProgress.stateOperators[0].numShufflePartitions == 2
 
 
+def test_a_stream_takes_what_settings_it_can_from_a_joined_session(spark):
+    joined = build_session(settings={"spark.executor.memory": "3g", "scenevault.label": "joined"})
+    try:
+        assert stream_session(joined).conf.get("scenevault.label") == "joined"
+    finally:
+        joined.conf.unset("scenevault.label")
+
+
 def test_the_work_of_a_batch_does_not_grow_with_the_history(spark, tmp_path, inbox, monkeypatch):
     session, n_batches = stream_session(spark, n_state_stores=1), 6
     pages, links, documents = (
