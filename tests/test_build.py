@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from scenevault import layout, schemas
-from scenevault.jobs import workflows
+from scenevault.jobs import build, workflows
 from scenevault.jobs.build import MonthError, build_months, raise_failures
 from scenevault.jobs.publish import publish_collections, read_published
 from scenevault.jobs.workflows import Workflow, write_and_publish
@@ -51,6 +51,10 @@ def data_files(root, below: str = "") -> dict:
     return {file: file.stat().st_mtime_ns for file in found if below in str(file)}
 
 
+def ids_by_file(root) -> list[list[str]]:
+    return [pq.ParquetFile(file).read()["id"].to_pylist() for file in sorted(data_files(root))]
+
+
 def test_curve_order_reaches_the_files_and_ties_keep_listing_order(spark, tmp_path):
     listed = [f"S.T{tile}.{99 - n}" for n in range(30) for tile in reversed(TILES)]
     links = link_table(spark, may=listed)
@@ -62,6 +66,42 @@ def test_curve_order_reaches_the_files_and_ties_keep_listing_order(spark, tmp_pa
     assert stored == [f"S.T{tile}.{99 - n}" for tile in TILES for n in range(30)]
 
 
+@pytest.mark.parametrize("length", [2_000, 8_000])
+def test_longer_documents_get_more_writing_tasks(spark, tmp_path, monkeypatch, length):
+    monkeypatch.setattr(build, "BYTES_PER_TASK", 50_000)
+    listed = [f"S.T{tile}.{99 - n}" for n in range(10) for tile in reversed(TILES)]
+    records = [document(name, description="x" * length) for name in listed]
+    bodies = DocumentTable(frame(spark, records, schemas.ITEM_DOCUMENTS))
+    build_months([MAY], link_table(spark, may=listed), bodies, Archive(spark, tmp_path))
+    files = ids_by_file(tmp_path)
+    assert max(map(len, files)) * length <= 1.5 * build.BYTES_PER_TASK
+    assert sum(files, []) == [f"S.T{tile}.{99 - n}" for tile in TILES for n in range(10)]
+
+
+def test_repeats_are_stored_and_null_links_and_bodies_fail(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(build, "BYTES_PER_TASK", 100)
+    # The broken bodies are made up for the test.
+    broken = {"null": None, "blank": "", "cut": '{"id": '}
+    records = [document(name) | {"body": body} for name, body in broken.items()]
+    records += [document("a"), document("twice"), document("twice"), document("x") | {"url": None}]
+    urls = [None, *map(url_of, ["a", *broken, "a", "twice"])]
+    path = layout.day_file(A.collection_id, MAY.start)
+    links = [{"link_id": at, "path": path, "url": url} for at, url in enumerate(urls)]
+    (may,) = build_months(
+        [MAY],
+        LinkTable(frame(spark, links, schemas.CACHED_LINKS)),
+        DocumentTable(frame(spark, records, schemas.ITEM_DOCUMENTS)),
+        Archive(spark, tmp_path),
+    )
+    assert sum(ids_by_file(tmp_path), []) == ["a"] * 2 + ["twice"] * 4
+    assert dict(spark.read.parquet(may.failed_links).select("url", "reason").collect()) == {
+        None: "not_found",
+        url_of("null"): "empty",
+        url_of("blank"): "empty",
+        url_of("cut"): "unreadable",
+    }
+
+
 def test_no_document_is_checkpointed(spark, tmp_path, monkeypatch):
     frame_type, columns = type(spark.range(0)), []
     checkpoint = frame_type.checkpoint
