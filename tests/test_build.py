@@ -14,10 +14,10 @@ from scenevault.model import Month
 from scenevault.operators.requests import check_monthly
 from scenevault.sources.archive import Archive
 from scenevault.sources.catalog import CatalogTable
-from scenevault.sources.documents import DocumentTable
+from scenevault.sources.documents import DocumentTable, RecordedDownloads
 from scenevault.sources.link_files import LinkCache, LinkTable
 from scenevault.sources.store_tables import StoreTables
-from tests.builders import A, at, document, frame, granule, scene, url_of
+from tests.builders import A, B, at, document, frame, granule, scene, url_of
 from tests.compare import rows
 
 MAY, JUNE = Month(A.collection_id, 2025, 5), Month(A.collection_id, 2025, 6)
@@ -116,6 +116,54 @@ def test_no_document_is_checkpointed(spark, tmp_path, monkeypatch):
     assert "url" in columns and not {"body", "document", "geometry"} & set(columns)
 
 
+def test_no_shape_text_is_joined_to_the_links(spark, tmp_path, monkeypatch):
+    frame_type, columns = type(spark.range(0)), set()
+    join = frame_type.join
+
+    def record(*arguments):
+        joined = join(*arguments)
+        if "link_id" in joined.columns:
+            columns.update(joined.columns)
+        return joined
+
+    monkeypatch.setattr(frame_type, "join", record)
+    links = link_table(spark, may=["a"])
+    build_months([MAY], links, documents(spark, "a"), Archive(spark, tmp_path))
+    assert "reason" in columns and "shape" not in columns
+
+
+def test_columns_come_only_from_the_fetched_documents_of_a_collection(spark, tmp_path):
+    other_may = Month(B.collection_id, 2025, 5)
+    cases = [
+        ("unlinked", None, 200, "shared"),
+        ("stray", None, 200, "unseen"),
+        ("a", MAY, 200, "shared"),
+        ("gone", MAY, 404, "unseen"),
+        ("silent", JUNE, None, "unseen"),
+        ("b", other_may, 200, "shared"),
+        ("c", other_may, 200, "own"),
+    ]
+    records, replies, links = [], [], []
+    for name, month, status, key in cases:
+        records.append(document(name, properties={key: 1}))
+        replies += [{"url": url_of(name), "attempt": 1, "http_status": status}] * 2
+        if month:
+            path = layout.day_file(month.collection_id, month.start)
+            links.append({"link_id": len(links), "path": path, "url": url_of(name)})
+    bodies = DocumentTable(frame(spark, records, schemas.ITEM_DOCUMENTS), max_broadcast_links=0)
+    downloads = RecordedDownloads(frame(spark, replies, schemas.DOCUMENT_REPLIES), bodies)
+    archive, source = Archive(spark, tmp_path), LinkTable(frame(spark, links, schemas.CACHED_LINKS))
+    results = build_months([MAY, JUNE, other_may], source, downloads, archive)
+    assert [(r.outcome, r.n_written, r.n_failed) for r in results] == [
+        ("written", 1, 1),
+        ("held", 0, 1),
+        ("written", 2, 0),
+    ]
+    keys = {"shared", "own", "unseen"}
+    assert keys.intersection(archive.schema(A.collection_id).names) == {"shared"}
+    assert keys.intersection(archive.schema(B.collection_id).names) == {"shared", "own"}
+
+
 def test_the_request_check_skips_what_the_build_skips(spark, tmp_path):
     run = workflow(spark, tmp_path, a="2025-05-02")
     run.backfill([A], MAY.start, JUNE.start)
