@@ -1,6 +1,7 @@
 """Building months, and the workflows around that."""
 
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,6 +79,21 @@ def test_longer_documents_get_more_writing_tasks(spark, tmp_path, monkeypatch, l
     assert sum(files, []) == [f"S.T{tile}.{99 - n}" for tile in TILES for n in range(10)]
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 1000])
+def test_a_hot_url_is_split_over_writing_tasks(spark, tmp_path, monkeypatch, max_broadcast):
+    monkeypatch.setattr(build, "BYTES_PER_TASK", 50_000)
+    monkeypatch.setattr(build, "counted_join", partial(build.counted_join, max_rows=max_broadcast))
+    names, length = [f"S.T{tile}.1" for tile in TILES], 5_000
+    records = [document(name, description="x" * length) for name in names]
+    bodies = DocumentTable(frame(spark, records, schemas.ITEM_DOCUMENTS))
+    may = [*reversed(names), *[names[2]] * 50]
+    links = link_table(spark, may=may, june=names[::-1])
+    build_months([MAY, JUNE], links, bodies, Archive(spark, tmp_path))
+    files = ids_by_file(tmp_path)
+    assert max(map(len, files)) * length <= 1.5 * build.BYTES_PER_TASK
+    assert sum(files, []) == sorted(may, key=names.index) + names
+
+
 def test_repeats_are_stored_and_null_links_and_bodies_fail(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(build, "BYTES_PER_TASK", 100)
     # The broken bodies are made up for the test.
